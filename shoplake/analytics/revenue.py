@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shoplake.functions.columns import sum_or_zero
 from shoplake.functions.dates import month_start
-from shoplake.functions.money import from_cents, sum_cents, sum_money, to_cents
+from shoplake.functions.money import from_cents, sum_cents, to_cents
+from shoplake.operators.id_sets import cube_with_distinct_ids
 
 
 def daily_totals(orders: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def category_trend(bronze: DataFrame) -> DataFrame:
     by_day = Window.partitionBy("category").orderBy(F.unix_date("order_date"))
     in_month = Window.partitionBy("category", month_start("order_date")).orderBy("order_date")
 
-    def revenue_over(window) -> Column:
+    def revenue_over(window: WindowSpec) -> Column:
         return from_cents(F.coalesce(F.sum("cents").over(window), F.lit(0)))
 
     return category_days(bronze).select(
@@ -47,19 +47,18 @@ def monthly_rollup(bronze: DataFrame, products: DataFrame) -> DataFrame:
 
     ``level`` names the columns that a row is grouped by, which tells a subtotal from the null category.
     """
-    levels = F.lit(["month_category", "month", "category", "total"])
-    return (
+    orders = (
         bronze.drop("category")
         .join(products.select("product_id", "category"), "product_id", "left")
         .withColumn("order_month", month_start("order_date"))
-        .cube("order_month", "category")
-        .agg(
-            F.get(levels, F.grouping_id().cast("int")).alias("level"),
-            F.count("*").alias("row_count"),
-            F.count_distinct("order_id").alias("orders"),
-            F.count_distinct("customer_id").alias("customers"),
-            sum_or_zero("qty").alias("units"),
-            sum_money("order_total").alias("revenue"),
-        )
-        .select("level", "order_month", "category", "row_count", "orders", "customers", "units", "revenue")
+    )
+    cube = cube_with_distinct_ids(
+        orders,
+        ["order_month", "category"],
+        distinct={"orders": "order_id", "customers": "customer_id"},
+        sums={"row_count": F.lit(1), "units": F.col("qty"), "cents": to_cents("order_total")},
+    )
+    level = F.get(F.lit(["month_category", "month", "category", "total"]), F.col("grouping_id"))
+    return cube.withColumns({"level": level, "revenue": from_cents("cents")}).select(
+        "level", "order_month", "category", "row_count", "orders", "customers", "units", "revenue"
     )

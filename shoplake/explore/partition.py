@@ -28,8 +28,9 @@ MAX_DAYS = 36500
 
 @dataclass(frozen=True)
 class Partitioning:
-    """The written ``files``, sorted by path, and the ``counts`` per partition, read from them."""
+    """The written ``dataset``, its ``files`` sorted by path, and the ``counts`` per partition."""
 
+    dataset: DayDataset
     files: DataFrame
     counts: DataFrame
 
@@ -70,11 +71,11 @@ def partition_table(spark: SparkSession, source: str, target: str) -> Partitioni
     if f"{storage.qualify(source)}/".startswith(f"{storage.qualify(target)}/"):
         raise LakeError(f"replacing {target} would destroy the input {source}")
     table = read_parquet(spark, source)
-    placed = table.withColumn("_place", F.struct("_metadata.file_path", "_metadata.row_index"))
     if DATE_COLUMN not in table.columns:
+        placed = table.withColumn("_place", F.struct("_metadata.file_path", "_metadata.row_index"))
         table = ensure_dates(placed, ["_place"]).drop("_place", "row_index")
 
     dataset = DayDataset(spark, target, table.schema)
     dataset.replace_all(table, F.col(DATE_COLUMN))
     files = list_parquet_files(spark, target).orderBy("path")
-    return Partitioning(files, in_calendar_order(count_partitions(dataset.read())))
+    return Partitioning(dataset, files, in_calendar_order(count_partitions(dataset.read())))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.explore.metrics import TEXT_SUM_DECIMALS, TOP_KEYS
 from shoplake.explore.roles import KEY_NAMES, METRIC_NAMES, ORDER_NAMES, first_present
 from shoplake.feeds.parse import data_records, feed_files, field_named, with_record_counts
+from shoplake.functions.columns import evaluated_once
 from shoplake.functions.values import as_number, is_missing, type_of_rank, type_rank, without_missing
 from shoplake.operators.joins import with_group_totals
 from shoplake.operators.ranking import top_k_per_group
@@ -33,20 +34,26 @@ def column_types(files: DataFrame) -> DataFrame:
 
     The common type is the widest that any file of the source needs for a column of that name.
     """
-    field = F.get("fields", F.col("index"))
+
+    def judge_column(name: Column, index: Column) -> Column:
+        return F.struct(
+            (index + 1).alias("position"),
+            name.alias("column_name"),
+            F.size(F.filter("records", lambda fields: is_missing(fields[index]))).cast("bigint").alias("null_count"),
+            F.array_max(F.transform("records", lambda fields: type_rank(fields[index]))).alias("rank"),
+        )
+
     per_file = (
         feed_files(files)
-        .select("out_path", "source_id", "column_names", F.explode_outer(data_records()).alias("fields"))
-        .select("out_path", "source_id", "fields", F.posexplode("column_names").alias("index", "column_name"))
-        .groupBy("out_path", "source_id", "index", "column_name")
-        .agg(F.count_if(is_missing(field)).alias("null_count"), F.max(type_rank(field)).alias("rank"))
+        .withColumn("records", evaluated_once(data_records()))
+        .select("out_path", "source_id", F.inline(F.transform("column_names", judge_column)))
     )
     widened = with_group_totals(
         materialize(per_file), ["source_id", "column_name"], "out_path", widest=(F.max, F.col("rank"))
     )
     return widened.select(
         "out_path",
-        (F.col("index") + 1).alias("position"),
+        "position",
         "column_name",
         "null_count",
         type_of_rank(F.col("rank")).alias("file_type"),

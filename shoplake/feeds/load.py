@@ -68,7 +68,8 @@ def typed_records(files: DataFrame, columns: StructType) -> DataFrame:
 def unread_input(files: DataFrame) -> DataFrame:
     """The CSV files that are ``unreadable`` as a whole or have ``bad_records``."""
     judged = with_record_counts(with_headers(files)).withColumn("unreadable", F.col("column_names").isNull())
-    return judged.where(F.col("unreadable") | (F.col("bad_records") > 0)).select("out_path", "unreadable", "bad_records")
+    faulty = judged.where(F.col("unreadable") | (F.col("bad_records") > 0))
+    return faulty.select("out_path", "unreadable", "bad_records")
 
 
 def load_feed(lake: Lake, feed: Feed, files: DataFrame | None = None) -> FeedLoad:

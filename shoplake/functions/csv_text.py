@@ -17,7 +17,7 @@ _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 _DOCUMENT = rf"{_RECORD}(?:\r?\n{_RECORD})*+"
 _UP_TO_LINE_END = r'(?:[^"\r\n]++|"[^"]*+")++'
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def is_record(text: Column) -> Column:

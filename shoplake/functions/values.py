@@ -6,6 +6,8 @@ Spark's casts forgive too much to judge data by: they read ``3d`` and ``NaN`` as
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,8 +33,8 @@ def as_integer(text: Column) -> Column:
 
 def as_number(text: Column, pattern: str = NUMBER_PATTERN) -> Column:
     """A decimal number with an optional exponent that is finite as a double."""
-    value = text.try_cast("double")
-    return F.when(matches(text, pattern) & (F.abs(value) < float("inf")), value)
+    value = F.when(matches(text, pattern), text).try_cast("double")
+    return F.nullif(F.nullif(value, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def as_date(text: Column) -> Column:

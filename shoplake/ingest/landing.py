@@ -72,7 +72,7 @@ class Ingestion:
         run_id = run_id or f"{datetime.now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         self.recover()
         if not self.lake.manifest.has_run(run_id):
-            self._journal.commit(lambda folder: self._decide(calls, folder, run_id), run_id)
+            self._journal.commit(lambda folder: self._decide(calls, folder), run_id)
         return run_id
 
     def recover(self) -> None:
@@ -93,15 +93,18 @@ class Ingestion:
     def _outcomes_path(self, run_id: str) -> str:
         return self.lake.path(f"runs/ingest/outcomes/{run_id}")
 
-    def _decide(self, calls: DataFrame, folder: str, run_id: str) -> None:
+    def _decide(self, calls: DataFrame, folder: str) -> None:
         calls = calls.select("request_id", "requested_at", "url", "source_id", "force", "out_path")
         landed = self.lake.raw_zone.sizes(calls.select("out_path").distinct())
         calls = materialize(calls.join(landed.withColumnRenamed("bytes", "landed_bytes"), "out_path", "left"))
         answers = download_needed(calls, self.web, f"{folder}/answers")
-        outcomes = play_in_order(calls.join(answers.drop("body"), "url", "left"))
-        outcomes.write.mode("overwrite").parquet(self._outcomes_path(run_id))
+        play_in_order(calls.join(answers.drop("body"), "url", "left")).write.parquet(f"{folder}/outcomes")
 
     def _publish(self, folder: str, run_id: str) -> None:
+        storage = self.lake.storage
+        if storage.exists(f"{folder}/outcomes"):
+            storage.make_folder(self._outcomes_path(""))
+            storage.move(f"{folder}/outcomes", self._outcomes_path(run_id))
         outcomes = self.outcomes(run_id)
         bodies = self.lake.spark.read.parquet(f"{folder}/answers").select("url", F.col("body").alias("content"))
         last_fetches = (

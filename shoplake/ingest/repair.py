@@ -23,7 +23,8 @@ def repair(ingestion: Ingestion, manifest: DataFrame | None = None) -> DataFrame
     lake = ingestion.lake
     entries = latest_fetches(lake.manifest.read() if manifest is None else manifest, "input_url")
     stored = fingerprints(lake.raw_zone.read(entries)).select("out_path", F.col("checksum").alias("actual"))
-    problem = F.when(F.col("actual").isNull(), "missing").when(~F.col("actual").eqNullSafe(F.col("checksum")), "damaged")
+    actual = F.col("actual")
+    problem = F.when(actual.isNull(), "missing").when(~actual.eqNullSafe(F.col("checksum")), "damaged")
     broken = materialize(
         entries.join(stored, "out_path", "left")
         .select("out_path", "source_id", "input_url", problem.alias("problem"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.operators.joins import join_matching_nulls
+from shoplake.operators.joins import join_matching_nulls, with_group_totals
 from shoplake.operators.ordering import in_order
 from shoplake.operators.ranking import top_k_per_group
 from shoplake.scratch import materialize
@@ -23,28 +23,27 @@ PRIOR_PURCHASES = 2.0
 def recommend(history: DataFrame, k: int = 10) -> DataFrame:
     """Each customer's ``k`` best products by ``position``, among those in ``history`` they never bought."""
     owned = materialize(history.select("customer_id", "product_id").distinct())
-    catalogue = materialize(
-        _categories(history).join(owned.groupBy("product_id").agg(F.count("*").alias("buyers")), "product_id")
-    )
+    catalogue = _categories(history).join(owned.groupBy("product_id").agg(F.count("*").alias("buyers")), "product_id")
     # A shelf is a category; the null shelf holds the whole shop.
     shelved = catalogue.withColumn("shelf", F.explode(F.array("category", F.lit(None)))).drop("category")
     ranked = in_order(shelved, [F.desc("buyers"), "product_id"], by=["shelf"]).running(rank=(F.sum, F.lit(1))).rows
-    shares = shelved.groupBy("shelf").agg((F.sum("buyers") / owned.count()).alias("share"))
-    shelves = join_matching_nulls(ranked, shares, ["shelf"])
+    shelves = materialize(with_group_totals(ranked, ["shelf"], "product_id", shelf_buyers=(F.sum, F.col("buyers"))))
 
-    # However a customer's own products are spread over a shelf, its first bought + k hold k others.
+    # From here on a customer has a few rows per product at most, and they stay in one task.
+    first_unowned = F.slice(F.array_except(F.sequence(F.lit(1), F.count("*") + k), F.collect_list("rank")), 1, k)
     wanted = (
-        owned.join(shelved, "product_id")
+        owned.repartition("customer_id")
+        .join(shelves, "product_id")
         .groupBy("customer_id", "shelf")
-        .agg(F.count("*").alias("bought"))
-        .withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("bought") + k)))
+        .agg(F.count("*").alias("bought"), first_unowned.alias("ranks"))
+        .select("customer_id", "shelf", "bought", F.explode("ranks").alias("rank"))
     )
-    taste = F.when(F.col("shelf").isNull(), 0).otherwise(F.col("bought") / F.col("share")) + PRIOR_PURCHASES
+    usual_share = F.col("shelf_buyers") / max(owned.count(), 1)
+    taste = F.when(F.col("shelf").isNull(), 0).otherwise(F.col("bought") / usual_share) + PRIOR_PURCHASES
     scored = (
         join_matching_nulls(wanted, shelves, ["shelf", "rank"])
         .groupBy("customer_id", "product_id")
         .agg(F.max(taste * F.col("buyers")).alias("score"))
-        .join(owned, ["customer_id", "product_id"], "left_anti")
     )
     best = top_k_per_group(scored, ["customer_id"], [F.desc("score"), F.asc("product_id")], k)
     return best.select("customer_id", "position", "product_id")

@@ -26,6 +26,7 @@ from shoplake.orders.lines import (
     loadable_rows,
     rejected_lines,
 )
+from shoplake.schemas import EXTRACT
 from shoplake.scratch import cached
 from shoplake.sources.partitioned import DayDataset
 from shoplake.tasks import run_together
@@ -87,7 +88,7 @@ def load_day(lake: Lake, day: Day, lines: DataFrame | None = None) -> DayLoad:
 
 def load_raw_days(lake: Lake, days: Sequence[date], strict: bool = False) -> list[DayLoad]:
     """Load the lake's raw folders of ``days`` in one job; see :func:`load_lines` for ``strict``."""
-    return _load(lake, check_files(lake.raw_orders, days), days, strict) if days else []
+    return _load(lake, check_files(lake.raw_orders, days), days, strict, clustered=True) if days else []
 
 
 def load_lines(lake: Lake, lines: DataFrame, strict: bool = False) -> list[DayLoad]:
@@ -95,7 +96,7 @@ def load_lines(lake: Lake, lines: DataFrame, strict: bool = False) -> list[DayLo
 
     With ``strict``, a day that has a malformed line is not loaded and keeps its old partition.
     """
-    return _load(lake, check_lines(lines), (), strict)
+    return _load(lake, check_lines(lines), (), strict, clustered=False)
 
 
 def require_loaded(loads: Sequence[DayLoad]) -> None:
@@ -107,20 +108,20 @@ def require_loaded(loads: Sequence[DayLoad]) -> None:
 
 def quarantine_lines(lake: Lake, lines: DataFrame) -> DataFrame:
     """Replace the quarantine of the days in ``lines`` without loading anything, and return it."""
-    with cached(check_lines(lines).drop("record")) as checked:
+    with cached(check_lines(lines).drop(*EXTRACT.names)) as checked:
         loads = _tally(checked, (), strict=False)
         _set_aside(lake, checked, loads)
     return with_extract_day(lake.quarantine.read_days([load.day for load in loads]))
 
 
-def _load(lake: Lake, checked: DataFrame, days: Sequence[date], strict: bool) -> list[DayLoad]:
+def _load(lake: Lake, checked: DataFrame, days: Sequence[date], strict: bool, clustered: bool) -> list[DayLoad]:
     with cached(checked):
         loads = _tally(checked, days, strict)
         accepted = {load.day: load.good_lines for load in loads if load.loaded}
         run_together(
             lake.spark,
             [
-                lambda: _replace(lake.bronze, loadable_rows(checked), accepted),
+                lambda: _replace(lake.bronze, loadable_rows(checked), accepted, clustered),
                 lambda: _set_aside(lake, checked, loads),
             ],
         )
@@ -141,10 +142,10 @@ def _set_aside(lake: Lake, checked: DataFrame, loads: Sequence[DayLoad]) -> None
     _replace(lake.quarantine, rejected_lines(checked), {load.day: load.bad_lines for load in loads})
 
 
-def _replace(dataset: DayDataset, rows: DataFrame, row_counts: dict[date, int]) -> None:
+def _replace(dataset: DayDataset, rows: DataFrame, row_counts: dict[date, int], clustered: bool = False) -> None:
     """Replace exactly the days in ``row_counts``, including those that have no rows."""
     day = F.col("extract_day")
     filled = [each for each, count in row_counts.items() if count]
     if filled:
-        dataset.replace_days(rows.where(on_days(day, filled)), day)
+        dataset.replace_days(rows.where(on_days(day, filled)), day, clustered)
     dataset.clear_days([each for each, count in row_counts.items() if not count])

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType
+from pyspark.sql.types import DateType, IntegerType
 
 from shoplake.functions.dates import date_from_parts, padded_parts
 from shoplake.schemas import struct
-from shoplake.sources.partitioned import FILE_SLOT, DayDataset
+from shoplake.sources.partitioned import FILE_NUMBER, DayDataset
 from shoplake.sources.tables import literal_table
 from shoplake.sources.trees import list_parquet_files, parts_of_path
 
@@ -70,12 +71,16 @@ def compact(dataset: DayDataset, target_bytes: int = TARGET_FILE_BYTES) -> list[
 
 
 def _rewrite(dataset: DayDataset, files_wanted: dict[date, int]) -> None:
-    """Deal each day's rows, by where they lie now, over the number of files it should have."""
-    one_row_per_day = literal_table(dataset.spark, files_wanted.items(), struct(_day=DateType(), _files=LongType()))
+    """Deal each day's rows, by where they lie now, over the files it should have."""
+    one_row_per_day = literal_table(
+        dataset.spark,
+        zip(files_wanted, files_wanted.values(), accumulate(files_wanted.values(), initial=0)),
+        struct(_day=DateType(), _files=IntegerType(), _first_file=IntegerType()),
+    )
     rows = dataset.read_days(files_wanted).withColumns(
-        {"_day": date_from_parts(), FILE_SLOT: F.xxhash64("_metadata.file_path", "_metadata.row_index")}
+        {"_day": date_from_parts(), "_place": F.hash("_metadata.file_path", "_metadata.row_index")}
     )
     dealt = rows.join(F.broadcast(one_row_per_day), "_day").withColumns(
-        {FILE_SLOT: F.pmod(FILE_SLOT, "_files"), **padded_parts(F.col("_day"))}
+        {FILE_NUMBER: F.col("_first_file") + F.pmod("_place", "_files"), **padded_parts(F.col("_day"))}
     )
-    dataset.rewrite(dealt.drop("_day", "_files"))
+    dataset.rewrite(dealt.drop("_place", *one_row_per_day.columns))

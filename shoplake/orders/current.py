@@ -32,7 +32,7 @@ def upsert_lines(table: KeyedTable, lines: DataFrame) -> DataFrame:
     Returns the ``order_id`` and ``action``, ``inserted`` or ``updated``, of the rows that changed.
     Lines that change nothing cause no write, so applying them again is harmless.
     """
-    loadable = check_lines(lines).where(is_well_formed()).select("record.*", "extract_day", "line_id")
+    loadable = check_lines(lines).where(is_well_formed())
     latest = greatest_per_key(loadable, [KEY], ["extract_day", "line_id"]).select(*FACT_ORDERS.names)
     with cached(latest):
         stored = table.read_near(latest).select(KEY, F.struct(*MEASURES).alias("stored"))

@@ -9,8 +9,8 @@ well-formed line, ``header`` for a header, and otherwise the first of these faul
 ``missing``      an id or the order date is empty
 ``bad_value``    a field does not have the form of its type
 
-For the last two, ``field_name`` is the leftmost field at fault. Well-formed lines carry their
-typed fields in ``record``; faulty ones keep their text in ``line``.
+For the last two, ``field_name`` is the leftmost field at fault. Well-formed lines carry the
+extract's twelve typed columns; faulty ones keep their text in ``line``.
 """
 
 from __future__ import annotations
@@ -76,7 +76,7 @@ def is_malformed() -> Column:
 
 def loadable_rows(checked: DataFrame) -> DataFrame:
     """The typed fields and ``extract_day`` of the well-formed lines."""
-    return checked.where(is_well_formed()).select("record.*", "extract_day")
+    return checked.where(is_well_formed()).select(*EXTRACT.names, "extract_day")
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
@@ -98,7 +98,7 @@ def _check_fields(lines: DataFrame, line_fault: Column) -> DataFrame:
 
     judged = lines.withColumn("record", record).withColumn("fault", evaluated_once(fault))
     faulty_text = F.when(F.col("fault").isNotNull(), F.col("line"))
-    return judged.select("line_id", "extract_day", "record", "fault.*", faulty_text.alias("line"))
+    return judged.select("line_id", "extract_day", "record.*", "fault.*", faulty_text.alias("line"))
 
 
 def _fault(reason: Column, field_name: str | None = None) -> Column:

@@ -69,9 +69,12 @@ def replace_dimension(lake: Lake, name: str, bronze: DataFrame) -> DataFrame:
 def merge_days(lake: Lake, days: Collection[date]) -> None:
     """Bring the star up to date after bronze's ``days`` were loaded, reloaded or emptied.
 
-    The outcome is that of :func:`build_silver`. The facts are replaced last, so a merge that
-    stopped midway can simply be run again.
+    The outcome is that of :func:`build_silver`, which runs instead if there is no whole star yet.
+    The facts are replaced last, so a merge that stopped midway can simply be run again.
     """
+    if not all(lake.warehouse.is_complete(name) for name in (FACTS, *DIMENSIONS)):
+        build_silver(lake)
+        return
     arriving = read_bronze(lake, days)
     leaving = read_facts(lake).where(on_days(F.col("extract_day"), days))
     if leaving.isEmpty():

@@ -9,7 +9,7 @@ name ending in ``_SQL``, and the tests compare the two.
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +21,14 @@ MODULES = ("orders", "files", "feeds", "explore", "quality", "analytics", "model
 
 def all_plans() -> dict[str, Plan]:
     """Every plan, by the name of its function."""
-    modules = [import_module(f"{__name__}.{name}") for name in MODULES]
+    return plans_in(f"{__name__}.{name}" for name in MODULES)
+
+
+def plans_in(module_names: Iterable[str]) -> dict[str, Plan]:
+    """The public functions that the named modules define."""
     return {
         name: plan
-        for module in modules
+        for module in map(import_module, module_names)
         for name, plan in vars(module).items()
         if inspect.isfunction(plan) and plan.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -25,7 +25,9 @@ def top_days_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TOP_DAYS_BY_REVENUE_SQL = f"""
 WITH {PAIRINGS},
-days AS (SELECT order_date AS day_key, sum(order_total::DECIMAL(18, 2))::DOUBLE AS total_metric FROM pairings GROUP BY 1)
+days AS (
+    SELECT order_date AS day_key, sum(order_total::DECIMAL(18, 2))::DOUBLE AS total_metric FROM pairings GROUP BY 1
+)
 SELECT row_number() OVER (ORDER BY total_metric DESC NULLS LAST, day_key)::INTEGER AS position, *
 FROM days QUALIFY position <= 10
 """
@@ -236,7 +238,8 @@ WITH days AS (
 ),
 islands AS (
     SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY order_date)
-              - row_number() OVER (PARTITION BY customer_id, customer_name, customer_email ORDER BY order_date) AS island
+              - row_number() OVER (PARTITION BY customer_id, customer_name, customer_email ORDER BY order_date)
+              AS island
     FROM days
 )
 SELECT customer_id, (row_number() OVER own)::INTEGER AS version, customer_name, customer_email,

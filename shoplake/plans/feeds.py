@@ -8,8 +8,8 @@ from shoplake.feeds import discover
 from shoplake.feeds.load import TILLS, load_feed
 from shoplake.functions.dates import PARTS
 from shoplake.lake import Lake
+from shoplake.plans.inputs import open_payloads
 from shoplake.plans.sql_parts import FEEDS, integer, iso_date, number
-from shoplake.sources.tables import read_table
 
 
 def _first_present(*names: str) -> str:
@@ -26,7 +26,7 @@ _METRIC = _first_present("sales", "amount", "value", "revenue", "example_metric"
 
 def explore_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every landed CSV's columns, its record counts and the roles that its columns offer."""
-    return discover.describe_feeds(read_table(spark, data_dir, "landed_files"))
+    return discover.describe_feeds(open_payloads(spark, data_dir))
 
 
 EXPLORE_FEED_FILES_SQL = f"""
@@ -40,7 +40,7 @@ FROM feeds
 
 def infer_feed_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each landed CSV column's type, and the type under which its whole source can be read."""
-    return discover.column_types(read_table(spark, data_dir, "landed_files"))
+    return discover.column_types(open_payloads(spark, data_dir))
 
 
 INFER_FEED_TYPES_SQL = f"""
@@ -65,7 +65,7 @@ FROM widths
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each source's header layouts and how they differ from its usual one."""
-    return discover.header_layouts(read_table(spark, data_dir, "landed_files"))
+    return discover.header_layouts(open_payloads(spark, data_dir))
 
 
 FEED_SCHEMA_DRIFT_SQL = f"""
@@ -89,7 +89,7 @@ FROM compared
 
 def till_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the tills' landed CSVs into one typed dataset partitioned by date; return the dataset."""
-    load = load_feed(Lake.scratch(spark), TILLS, read_table(spark, data_dir, "landed_files"))
+    load = load_feed(Lake.scratch(spark), TILLS, open_payloads(spark, data_dir))
     return load.dataset.read().drop(*PARTS)
 
 
@@ -103,7 +103,7 @@ FROM feed_records WHERE starts_with(out_path, 'files/tills/')
 
 def feed_top_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each source's ten best days over all its landed CSVs."""
-    return discover.best_days(read_table(spark, data_dir, "landed_files"))
+    return discover.best_days(open_payloads(spark, data_dir))
 
 
 FEED_TOP_DAYS_SQL = f"""

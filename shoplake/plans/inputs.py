@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.ingest.landing import Ingestion
 from shoplake.lake import Lake
@@ -10,6 +10,7 @@ from shoplake.orders.bronze import import_history
 from shoplake.orders.store import Store
 from shoplake.sources.tables import ParquetFolder, read_table
 from shoplake.sources.web import RecordedWeb
+from shoplake.tasks import widen
 
 STORE_PREFIX = "ops_"
 
@@ -24,6 +25,16 @@ def open_web(spark: SparkSession, data_dir: str) -> RecordedWeb:
     return RecordedWeb(read_table(spark, data_dir, "http_responses"))
 
 
+def open_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The waiting extracts, ``raw_order_lines``, ready to be parsed on all cores."""
+    return widen(read_table(spark, data_dir, "raw_order_lines"))
+
+
+def open_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw zone as a table, ``landed_files``, ready to be parsed on all cores."""
+    return widen(read_table(spark, data_dir, "landed_files"))
+
+
 def lake_with_history(spark: SparkSession, data_dir: str) -> Lake:
     """A new lake whose bronze is ``bronze_orders``."""
     lake = Lake.scratch(spark)

@@ -14,7 +14,7 @@ from shoplake.functions.money import sum_money
 from shoplake.lake import Lake
 from shoplake.orders import bronze, current, erasure, extract, health, seed, silver
 from shoplake.orders.daily import DailyRun
-from shoplake.plans.inputs import lake_with_history, open_store
+from shoplake.plans.inputs import lake_with_history, open_lines, open_store
 from shoplake.plans.sql_parts import CHECKED_LINES, EXTRACT_COLUMNS, FACT_COLUMNS, PAIRINGS, RELOADED, money, parts
 from shoplake.schemas import FACT_ORDERS, ORDERS, struct
 from shoplake.scratch import materialize
@@ -45,7 +45,7 @@ EXTRACT_DAY_SQL = f"WITH {PAIRINGS} SELECT {EXTRACT_COLUMNS} FROM extracted WHER
 def bronze_day(spark: SparkSession, data_dir: str, day: Day = LOAD_DAY) -> DataFrame:
     """Load one day's waiting lines into its bronze partition; return the partition."""
     lake = Lake.scratch(spark)
-    load = bronze.load_day(lake, day, read_table(spark, data_dir, "raw_order_lines"))
+    load = bronze.load_day(lake, day, open_lines(spark, data_dir))
     return lake.bronze.read_days([load.day])
 
 
@@ -58,7 +58,7 @@ SELECT {EXTRACT_COLUMNS}, {parts("extract_day")} FROM good_lines WHERE extract_d
 def bronze_reload_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all waiting days over the history, replacing exactly their partitions; return all of bronze."""
     lake = lake_with_history(spark, data_dir)
-    bronze.load_lines(lake, read_table(spark, data_dir, "raw_order_lines"))
+    bronze.load_lines(lake, open_lines(spark, data_dir))
     return lake.bronze.read()
 
 
@@ -68,7 +68,7 @@ BRONZE_RELOAD_DAYS_SQL = f"WITH {RELOADED} SELECT {EXTRACT_COLUMNS}, {parts('ext
 def bronze_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load only the waiting days without a malformed line; report each day's lines and stored rows."""
     lake = lake_with_history(spark, data_dir)
-    lines = read_table(spark, data_dir, "raw_order_lines")
+    lines = open_lines(spark, data_dir)
     days = [day for (day,) in lines.select("extract_day").distinct().collect()]
     before = bronze.rows_per_day(lake, days)
     loads = bronze.load_lines(lake, lines, strict=True)
@@ -124,7 +124,7 @@ def silver_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = lake_with_history(spark, data_dir)
     silver.build_silver(lake)
     before = materialize(_members(lake, "held_before"))
-    loads = bronze.load_lines(lake, read_table(spark, data_dir, "raw_order_lines"))
+    loads = bronze.load_lines(lake, open_lines(spark, data_dir))
     silver.merge_days(lake, [load.day for load in loads])
 
     member = ["dimension", "member_id"]
@@ -249,7 +249,7 @@ def fact_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one fact per order and upsert the waiting lines; return the table with each row's ``action``."""
     table = current.current_facts(Lake.scratch(spark))
     current.rebuild_from_history(table, read_table(spark, data_dir, "bronze_orders"))
-    changes = current.upsert_lines(table, read_table(spark, data_dir, "raw_order_lines"))
+    changes = current.upsert_lines(table, open_lines(spark, data_dir))
     return table.read().join(changes, "order_id", "left").fillna({"action": "unchanged"})
 
 

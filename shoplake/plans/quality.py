@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplake.lake import Lake
 from shoplake.orders.bronze import quarantine_lines
 from shoplake.orders.store import with_list_prices
+from shoplake.plans.inputs import open_lines
 from shoplake.plans.sql_parts import CHECKED_LINES, EXTRACT_COLUMNS, money
 from shoplake.quality import extracts, history
 from shoplake.sources.tables import read_table
@@ -73,7 +74,7 @@ FROM counted GROUP BY order_day
 
 def raw_order_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every malformed line of the waiting extracts; return the reasons as stored."""
-    rejects = quarantine_lines(Lake.scratch(spark), read_table(spark, data_dir, "raw_order_lines"))
+    rejects = quarantine_lines(Lake.scratch(spark), open_lines(spark, data_dir))
     return rejects.select("line_id", "extract_day", "reason", "field_name")
 
 
@@ -87,8 +88,7 @@ FROM checked_lines WHERE reason IS NOT NULL
 
 def reextract_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which orders the new extract of an already loaded day adds, removes or changes."""
-    bronze, lines = (read_table(spark, data_dir, name) for name in ("bronze_orders", "raw_order_lines"))
-    return extracts.reload_diff(bronze, lines)
+    return extracts.reload_diff(read_table(spark, data_dir, "bronze_orders"), open_lines(spark, data_dir))
 
 
 REEXTRACT_DIFF_SQL = f"""

@@ -11,12 +11,12 @@ from shoplake.explore.partition import count_partitions, partition_table
 from shoplake.lake import Lake
 from shoplake.orders.extract import extract_days, read_extracts
 from shoplake.orders.lines import check_lines, loadable_rows
-from shoplake.plans.inputs import lake_with_history, open_store, open_web
+from shoplake.plans.inputs import lake_with_history, open_lines, open_store, open_web
 from shoplake.plans.sql_parts import CHECKED_LINES, EXTRACT_COLUMNS, FACT_COLUMNS, PAIRINGS, parts
 from shoplake.schemas import ORDERS
 from shoplake.scratch import scratch_path
 from shoplake.sources.csv_files import read_csv, write_csv
-from shoplake.sources.tables import read_parquet, read_table, replace_parquet, table_path
+from shoplake.sources.tables import read_table, replace_parquet, table_path
 from shoplake.sources.trees import list_parquet_files, read_dated_tree
 
 
@@ -57,9 +57,7 @@ CSV_SINK_SQL = 'SELECT "day" AS day_key, sum(amount)::DOUBLE AS total_metric FRO
 
 def partitioned_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ledger in year, month and day folders, all other columns unchanged."""
-    target = scratch_path(spark, "by-date")
-    partition_table(spark, table_path(data_dir, "ledger_entries"), target)
-    return read_parquet(spark, target)
+    return partition_table(spark, table_path(data_dir, "ledger_entries"), scratch_path(spark, "by-date")).dataset.read()
 
 
 PARTITIONED_SINK_SQL = f"""SELECT * EXCLUDE ("day"), {parts("date")} FROM ledger_entries"""
@@ -75,7 +73,8 @@ PARTITIONED_SCAN_SQL = f"SELECT {EXTRACT_COLUMNS}, {parts('extract_day')} FROM b
 
 def recursive_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read bronze as a plain tree of files, taking the date parts from their paths."""
-    return read_dated_tree(spark, lake_with_history(spark, data_dir).bronze.path)
+    bronze = lake_with_history(spark, data_dir).bronze
+    return read_dated_tree(spark, bronze.path, bronze.schema)
 
 
 RECURSIVE_SCAN_SQL = PARTITIONED_SCAN_SQL
@@ -94,7 +93,7 @@ DATASET_FILES_SQL = "SELECT DISTINCT strftime(extract_day, 'year=%Y/month=%m/day
 def partition_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overwrite the bronze partitions for which rows are waiting; count every partition's rows."""
     lake = lake_with_history(spark, data_dir)
-    waiting = loadable_rows(check_lines(read_table(spark, data_dir, "raw_order_lines")))
+    waiting = loadable_rows(check_lines(open_lines(spark, data_dir)))
     lake.bronze.replace_days(waiting, F.col("extract_day"))
     return count_partitions(lake.bronze.read())
 

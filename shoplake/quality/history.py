@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.columns import sum_or_zero
 from shoplake.functions.dates import spanned_days
+from shoplake.operators.id_sets import rows_at_run_edges
 from shoplake.operators.ordering import in_order
 from shoplake.orders.silver import DIMENSIONS
 from shoplake.scratch import materialize
@@ -50,16 +51,20 @@ def rule_violations(bronze: DataFrame) -> DataFrame:
 
 def id_gaps(bronze: DataFrame) -> DataFrame:
     """The runs of order ids that are missing between those present, with the dates on either side."""
-    ids = bronze.groupBy("order_id").agg(F.min("order_date").alias("earliest"), F.max("order_date").alias("latest"))
-    neighbours = in_order(ids, ["order_id"]).looking_back(
-        1, lambda window: {"lower": F.lag("order_id").over(window), "date_before": F.lag("latest").over(window)}
+    edges = (
+        rows_at_run_edges(bronze, "order_id")
+        .groupBy("order_id", "ends_run")
+        .agg(F.min("order_date").alias("earliest"), F.max("order_date").alias("latest"))
     )
-    lower, higher = F.col("lower"), F.col("order_id")
-    return neighbours.rows.where(lower + 1 < higher).select(
+    neighbours = in_order(edges, ["order_id"]).looking_back(
+        1, lambda window: {"previous": F.lag(F.struct("order_id", "ends_run", "latest")).over(window)}
+    )
+    lower, higher = F.col("previous.order_id"), F.col("order_id")
+    return neighbours.rows.where(F.col("previous.ends_run") & (lower + 1 < higher)).select(
         (lower + 1).alias("gap_start"),
         (higher - 1).alias("gap_end"),
         (higher - 1 - lower).alias("missing_ids"),
-        "date_before",
+        F.col("previous.latest").alias("date_before"),
         F.col("earliest").alias("date_after"),
     )
 

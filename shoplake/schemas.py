@@ -6,7 +6,6 @@ from pyspark.sql.types import (
     DataType,
     DateType,
     DoubleType,
-    IntegerType,
     LongType,
     StringType,
     StructField,

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shoplake.sources.storage import SUCCESS_MARKER, Storage
 from shoplake.sources.tables import required_input
 
 
@@ -36,6 +37,10 @@ class Database:
         """The name under which SQL finds ``table``."""
         return f"{self.name}.{_require_identifier(table)}"
 
+    def is_complete(self, table: str) -> bool:
+        """Whether the last :meth:`replace_table` of ``table`` ran to its end."""
+        return Storage(self.spark).exists(f"{self.path(table)}/{SUCCESS_MARKER}")
+
     def table(self, name: str, schema: StructType | None = None) -> DataFrame:
         """The table called ``name``; read from its folder if this session's catalog lacks it.
 

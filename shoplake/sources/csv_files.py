@@ -17,6 +17,16 @@ WRITE_OPTIONS = {
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    # A file with quoted line breaks is read by one task, so none may grow large.
+    "maxRecordsPerFile": "250000",
+}
+READ_OPTIONS = {
+    **DIALECT,
+    # By default this is NUL, which then vanishes from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
+    # Otherwise columns bind by position, whatever the header says.
+    "enforceSchema": "false",
+    "mode": "FAILFAST",
 }
 
 
@@ -40,7 +50,7 @@ def read_csv(
     A header that differs from the schema and a malformed record are errors. Files whose fields may
     hold line breaks are read by one task each; pass ``multiline=False`` to have large files split.
     """
-    settings = {**DIALECT, "multiLine": multiline, "enforceSchema": "false", "mode": "FAILFAST", **options}
+    settings = {**READ_OPTIONS, "multiLine": multiline, **options}
     with required_input(str(path)):
         return spark.read.options(**settings).csv(path, schema)
 

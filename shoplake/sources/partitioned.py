@@ -18,25 +18,21 @@ from shoplake.scratch import cached
 from shoplake.sources.journal import Journal
 from shoplake.sources.storage import Storage
 from shoplake.sources.tables import literal_table
-from shoplake.tasks import run_together
+from shoplake.tasks import cluster_by, run_together
 
 # Where Spark's streaming file sink lists the files that it has committed.
 STREAM_LOG = "_spark_metadata"
 
-# An optional column of rows to be written: those of a partition that agree in it share a file.
-FILE_SLOT = "_file_slot"
+# An optional column of rows to be written, which numbers the files from 0: one task writes each.
+FILE_NUMBER = "_file_number"
 
 BUCKET = "bucket"
-BUCKETS = 1024
-IDS_PER_BUCKET = 1 << 24
+BUCKETS = 1 << 14
+IDS_PER_BUCKET = 1 << 20
 
 
 class PartitionedDataset:
-    """Plain Parquet under ``path``, with the columns of ``schema``, in integer-valued partitions.
-
-    Rows are rebalanced on the partition columns before they are written, which gives a small
-    partition one file and shares a hot one among many tasks.
-    """
+    """Plain Parquet under ``path``, with the columns of ``schema``, in integer-valued partitions."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: tuple[str, ...]) -> None:
         self.spark = spark
@@ -70,14 +66,15 @@ class PartitionedDataset:
     def _publish(self, folder: str, _label: str) -> None:
         self._write(self.spark.read.parquet(f"{folder}/rows"), "dynamic")
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+    def _write(self, rows: DataFrame, overwrite_mode: str, clustered: bool = False) -> None:
         if overwrite_mode == "dynamic" and self._is_streamed():
             raise LakeError(f"a stream writes {self.path}; readers would not see a batch job's partitions")
-        if FILE_SLOT in rows.columns:
-            arranged = rows.repartition(*self.partition_by, FILE_SLOT).drop(FILE_SLOT)
-        else:
-            arranged = rows.hint("rebalance", *self.partition_by)
-        writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+        if FILE_NUMBER in rows.columns:
+            last_file = rows.agg(F.max(FILE_NUMBER)).first()[0] or 0
+            rows = rows.repartitionById(last_file + 1, F.col(FILE_NUMBER)).drop(FILE_NUMBER)
+        elif not clustered:
+            rows = cluster_by(rows, *self.partition_by)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
         writer.partitionBy(*self.partition_by).parquet(self.path)
 
     def _read(self, folders: list[str]) -> DataFrame:
@@ -118,10 +115,13 @@ class DayDataset(PartitionedDataset):
         """Replace the whole dataset. Rows whose ``day`` is null share one partition."""
         self._write(self.filed_under(rows, day), "static")
 
-    def replace_days(self, rows: DataFrame, day: Column) -> None:
-        """Replace the days that occur in ``rows`` and leave the files of the others alone."""
+    def replace_days(self, rows: DataFrame, day: Column, clustered: bool = False) -> None:
+        """Replace the days that occur in ``rows`` and leave the files of the others alone.
+
+        ``clustered`` says that each task already holds the rows of few days, which saves the shuffle.
+        """
         self.recover()
-        self._write(self.filed_under(rows, day), "dynamic")
+        self._write(self.filed_under(rows, day), "dynamic", clustered)
 
     def clear_days(self, days: Collection[date]) -> None:
         """Replace ``days`` with no rows, which :meth:`replace_days` has no way to express."""

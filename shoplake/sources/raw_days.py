@@ -18,7 +18,7 @@ from shoplake.sources.catalog import sql_string
 from shoplake.sources.csv_files import WRITE_OPTIONS, read_csv, write_csv
 from shoplake.sources.storage import SUCCESS_MARKER, Storage, WorkFolder
 from shoplake.sources.tables import literal_table
-from shoplake.tasks import run_together
+from shoplake.tasks import cluster_by, run_together
 
 
 class RawDays:
@@ -80,7 +80,7 @@ class RawDays:
             )
             try:
                 self.spark.sql(f"ALTER TABLE {table} ADD {partitions}")
-                filed = rows.withColumn("folder", day.cast("date")).hint("rebalance", "folder")
+                filed = cluster_by(rows.withColumn("folder", day.cast("date")), "folder")
                 filed.write.insertInto(table, overwrite=True)
             finally:
                 self.spark.sql(f"DROP TABLE {table}")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoplake.functions.dates import PARTS
 from shoplake.sources.tables import required_input
@@ -12,14 +13,16 @@ from shoplake.sources.tables import required_input
 _DATED_FILE = r"/(?:year=)?([0-9]+)/(?:month=)?([0-9]+)/(?:day=)?([0-9]+)/[^/]*\z"
 
 
-def read_dated_tree(spark: SparkSession, root: str) -> DataFrame:
+def read_dated_tree(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame:
     """Every ``*.parquet`` file under ``root`` as one table, with ``year``, ``month`` and ``day``.
 
     Spark's partition discovery reads only labelled folders and refuses a mix of styles, so the
-    parts are taken from each file's path. They are null for a file outside such folders.
+    parts are taken from each file's path. They are null for a file outside such folders. The other
+    columns are those of ``schema``, or else those of the files.
     """
+    reader = _tree_reader(spark) if schema is None else _tree_reader(spark).schema(schema)
     with required_input(root):
-        rows = _tree_reader(spark).parquet(root)
+        rows = reader.parquet(root)
     return rows.withColumns(parts_of_path(F.col("_metadata.file_path")))
 
 

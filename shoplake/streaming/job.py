@@ -4,17 +4,17 @@ from __future__ import annotations
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from functools import cached_property
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from shoplake.errors import LakeError
 from shoplake.lake import Lake
+from shoplake.session import temporary_settings
 from shoplake.sources.partitioned import DayDataset, KeyedTable
 from shoplake.sources.tables import literal_table
 
@@ -47,7 +47,8 @@ class StreamJob(ABC):
     def start(self, rows: DataFrame, once: bool = False) -> list[StreamingQuery]:
         """Continue from the job's checkpoint. With ``once``, stop after what has arrived so far."""
         queries = []
-        with _session_settings(self.lake.spark, self.settings()):
+        # A query copies the session's settings when it starts, so they need only hold that long.
+        with temporary_settings(self.lake.spark, self.settings()):
             for index, writer in enumerate(self.writers(rows)):
                 triggered = writer.trigger(availableNow=True) if once else writer
                 queries.append(triggered.option("checkpointLocation", self._checkpoint(index)).start())
@@ -118,19 +119,3 @@ def append_to(dataset: DayDataset, rows: DataFrame, day: Column) -> DataStreamWr
         raise LakeError(f"batch jobs wrote {dataset.path}; a stream's log would hide their rows")
     writer = dataset.filed_under(rows, day).writeStream.format("parquet")
     return writer.partitionBy(*dataset.partition_by).option("path", dataset.path)
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they need only hold that long."""
-    previous = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

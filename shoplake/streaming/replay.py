@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.sources.storage import WorkFolder
-from shoplake.sources.tables import conform
 from shoplake.streaming.job import StreamJob
 
 DELIVERIES = 3
@@ -25,20 +24,23 @@ def replay(job: StreamJob, history: DataFrame, arrival: Column, deliveries: int
     every delivery after the first resumes from the checkpoint.
     """
     storage, inbox = job.lake.storage, inbox_of(job)
-    quantiles = [index / deliveries for index in range(deliveries)]
-    cuts = (history.agg(F.percentile_approx(arrival, quantiles).cast("array<string>")).first()[0] or [])[1:]
-    kind = history.select(arrival).schema[0].dataType
-    delivery = sum((F.when(arrival > F.lit(cut).cast(kind), 1).otherwise(0) for cut in cuts), F.lit(0))
-
+    parcels = history.select(*job.schema.names, _delivery(history, arrival, deliveries).alias("delivery"))
     storage.make_folder(inbox)
     outbox = WorkFolder(storage, job.lake.path("runs/replay"))
     with outbox as folder:
-        conform(history, job.schema).withColumn("delivery", delivery).write.partitionBy("delivery").parquet(
-            f"{folder}/rows"
-        )
+        parcels.write.partitionBy("delivery").parquet(f"{folder}/rows")
         for index in range(deliveries):
             parcel = f"{folder}/rows/delivery={index}"
             if storage.exists(parcel):
                 storage.move(parcel, f"{inbox}/{outbox.name}-{index}")
                 job.run(inbox, once=True)
     return job.read()
+
+
+def _delivery(history: DataFrame, arrival: Column, deliveries: int) -> Column:
+    """The number of a row's delivery: how many of the quantiles of ``arrival`` it lies beyond."""
+    quantiles = F.percentile_approx(arrival, [index / deliveries for index in range(deliveries)])
+    # As text, a time makes the trip through Python without being given a time zone.
+    starts = history.agg(quantiles.cast("array<string>")).first()[0] or []
+    kind = history.select(arrival).schema[0].dataType
+    return sum((F.when(arrival > F.lit(start).cast(kind), 1).otherwise(0) for start in starts[1:]), F.lit(0))

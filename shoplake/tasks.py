@@ -1,4 +1,4 @@
-"""Running Python inside Spark tasks, and Spark actions side by side."""
+"""Dividing work into Spark tasks, running Python inside them, and running actions side by side."""
 
 from __future__ import annotations
 
@@ -9,11 +9,13 @@ from concurrent.futures import ThreadPoolExecutor
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 Batches = Iterator[pa.RecordBatch]
 
 CONCURRENT_ACTIONS = 8
+WRITE_LANES = 8
 
 
 def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
@@ -31,6 +33,21 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
+def widen(scan: DataFrame) -> DataFrame:
+    """Spread a file scan that has fewer tasks than there are cores, ahead of costly work per row."""
+    return spread(scan) if scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism else scan
+
+
+def cluster_by(rows: DataFrame, *partition_columns: str) -> DataFrame:
+    """Bring each partition's rows together for writing, without leaving a hot one to a single task.
+
+    A rebalance splits only what exceeds its advisory size. Keeping apart the rows that come from
+    different input tasks, in a few lanes, also splits a partition that is large only in proportion.
+    """
+    laned = rows.withColumn("_lane", F.spark_partition_id() % WRITE_LANES)
+    return laned.hint("rebalance", *partition_columns, "_lane").drop("_lane")
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
     """Run independent Spark actions at once, wait for all of them, and raise the first failure."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:

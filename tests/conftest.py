@@ -4,6 +4,8 @@ import pytest
 
 from shoplake.lake import Lake
 from shoplake.session import build_session
+from tests.awkward import Awkward, write_tables
+from tests.support import data_dir
 
 
 @pytest.fixture(scope="session")
@@ -22,6 +24,15 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session", params=["sf0.01", "awkward", "empty"])
+def tables(request, tmp_path_factory):
+    """A folder of all tables: realistic ones, small ones full of edge cases, and ones without rows."""
+    if request.param.startswith("sf"):
+        return data_dir(request.param)
+    rows = Awkward(seed=1).tables() if request.param == "awkward" else {}
+    return write_tables(tmp_path_factory.mktemp(request.param), rows)
+
+
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"))

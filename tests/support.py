@@ -5,9 +5,8 @@ from __future__ import annotations
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
-from datetime import date, datetime
+from collections.abc import Iterable, Mapping
+from datetime import date, datetime, time
 from pathlib import Path
 
 import duckdb
@@ -21,6 +20,10 @@ from shoplake.schemas import BRONZE_ROWS, CUSTOMERS, ORDERS, PRODUCTS, RAW_LINES
 from shoplake.sources.tables import literal_table
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
 def data_dir(name: str) -> str:
     """One of the table folders under ``TEST_DATA_DIR``; the test is skipped if that one is absent."""
     folder = Path(os.environ["TEST_DATA_DIR"]) / name
@@ -49,19 +52,6 @@ def data_files(folder: str) -> set[Path]:
     return set(local(folder).rglob("part-*"))
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for a ``with`` block."""
-    previous = {key: spark.conf.get(key) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in previous.items():
-            spark.conf.set(key, value)
-
-
 def bronze_row(order_id: int, day: date, **changes: object) -> tuple:
     """An ordinary bronze row, with ``changes`` to its columns."""
     ordinary = (order_id, day, 1, "Ada", "ada@example.com", 1, "Mug", "Home", 2, 5.0, 10.0, "paid", day)
@@ -80,7 +70,7 @@ def lines_table(spark: SparkSession, lines: Iterable[tuple[date, str | None]]) -
 
 def small_store(spark: SparkSession, orders_per_day: Mapping[date, int]) -> Store:
     """A store with two customers, one product and the given number of orders on each day."""
-    moments = [datetime(day.year, day.month, day.day, 23, 59, 59) for day, count in orders_per_day.items() for _ in range(count)]
+    moments = [datetime.combine(day, time.max) for day, count in orders_per_day.items() for _ in range(count)]
     orders = [(number, moment, 1 + number % 2, 1, 2, 5.0, 10.0, "paid") for number, moment in enumerate(moments)]
     return Store(
         table(spark, ORDERS, orders),

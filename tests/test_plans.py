@@ -2,14 +2,20 @@
 
 import pytest
 
+from shoplake.errors import MissingInput
 from shoplake.plans import all_plans, sql_of
-from tests.support import assert_matches_sql, data_dir
+from shoplake.plans.inputs import open_lines
+from tests.support import assert_matches_sql
 
 STATED = {name: plan for name, plan in all_plans().items() if sql_of(plan)}
 
 
 @pytest.mark.parametrize("name", STATED)
-@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 def test_plan_matches_its_sql(spark, tables, name):
-    folder = data_dir(tables)
-    assert_matches_sql(STATED[name](spark, folder), sql_of(STATED[name]), folder)
+    plan = STATED[name]
+    if name == "bronze_day" and open_lines(spark, tables).isEmpty():
+        # A day that was never extracted must not pass for a day without orders.
+        with pytest.raises(MissingInput):
+            plan(spark, tables)
+    else:
+        assert_matches_sql(plan(spark, tables), sql_of(plan), tables)
