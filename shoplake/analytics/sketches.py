@@ -7,12 +7,17 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, DateType, LongType
 
 from shoplake.functions.dates import month_start
+from shoplake.lake import Lake
+from shoplake.schemas import struct
+from shoplake.sources.partitioned import KeyedTable
 
 # 2^15 HyperLogLog registers: a standard error of 0.6% from 32 kB per day.
 SKETCH_BITS = 15
 ACTIVE_SPANS = (1, 7, 30)
+DAILY_SKETCHES = struct(order_date=DateType(), row_count=LongType(), sketch=BinaryType())
 
 # Ranks are off by at most one part in this many.
 QUANTILE_ACCURACY = 10_000
@@ -20,12 +25,24 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 HEAVY_SHARE = 0.005
 
+# The sketches of all input tasks are merged in this many tasks first, and only then in one.
+MERGE_LANES = 256
 
-def daily_customer_sketches(bronze: DataFrame) -> DataFrame:
-    """Per ``order_date``, its ``row_count`` and a ``sketch`` of its customers. Meant to be stored."""
-    return bronze.groupBy("order_date").agg(
-        F.count("*").alias("row_count"), F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("sketch")
-    )
+
+def customer_sketches(lake: Lake) -> KeyedTable:
+    """The lake's table of each ``order_date`` with its ``row_count`` and a ``sketch`` of its customers."""
+    return KeyedTable(lake.spark, lake.path("warehouse/customer_sketches"), DAILY_SKETCHES, F.year("order_date"))
+
+
+def add_to_sketches(table: KeyedTable, new_rows: DataFrame) -> None:
+    """Fold newly loaded bronze rows into the sketches of their days; older rows are not read again."""
+
+    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+        merged = F.sum("row_count").alias("row_count"), F.hll_union_agg("sketch").alias("sketch")
+        return stored.unionByName(new).groupBy("order_date").agg(*merged)
+
+    summary = F.count("*").alias("row_count"), F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("sketch")
+    table.merge(new_rows.groupBy("order_date").agg(*summary), combine)
 
 
 def active_customers(sketches: DataFrame, spans: Sequence[int] = ACTIVE_SPANS) -> DataFrame:
@@ -65,16 +82,19 @@ def heavy_members(facts: DataFrame, dimensions: Mapping[str, str], share: float
     is sized so that its counts are off by less than a tenth of ``share``.
     """
     candidates, tracked = F.lit(math.ceil(2 / share)), F.lit(math.ceil(40 / share))
-    sketches = [
-        F.struct(
-            F.lit(name).alias("dimension"),
-            F.call_function("approx_top_k", F.col(key), candidates, tracked).alias("members"),
-        )
-        for name, key in dimensions.items()
-    ]
+    members = facts.select(*(F.col(key).alias(name) for name, key in dimensions.items()))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    most_frequent = F.call_function("approx_top_k_estimate", merged, candidates)
     return (
-        facts.agg(F.array(*sketches).alias("sketches"), F.count("*").alias("total_rows"))
-        .select(F.inline("sketches"), "total_rows")
+        members.unpivot([], list(dimensions), "dimension", "member_id")
+        .withColumn("lane", F.spark_partition_id() % MERGE_LANES)
+        .groupBy("dimension", "lane")
+        .agg(
+            F.call_function("approx_top_k_accumulate", F.col("member_id"), tracked).alias("sketch"),
+            F.count("*").alias("rows"),
+        )
+        .groupBy("dimension")
+        .agg(most_frequent.alias("members"), F.sum("rows").alias("total_rows"))
         .select("dimension", F.inline("members").alias("member_id", "estimated_rows"), "total_rows")
         .where(F.col("estimated_rows") > F.col("total_rows") * share * 0.75)
     )

@@ -67,7 +67,7 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 def _verify(spark: SparkSession, args: Namespace) -> None:
     """List the landed files that disagree with the manifest."""
     lake = open_lake(spark, args)
-    verdicts = verify_files(lake.manifest.read(), lake.raw_zone.read(lake.raw_zone.list(FILES_FOLDER)))
+    verdicts = verify_files(lake.manifest.read(), lake.raw_zone.read(lake.raw_zone.list_files(FILES_FOLDER)))
     deliver(verdicts.where(F.col("verdict") != "ok"), args)
 
 

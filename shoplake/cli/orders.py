@@ -18,6 +18,7 @@ from shoplake.cli.arguments import (
     output_options,
     store_options,
 )
+from shoplake.days import days_between, days_in
 from shoplake.orders import seed
 from shoplake.orders.bronze import load_raw_days, require_loaded
 from shoplake.orders.catchup import catch_up
@@ -27,6 +28,7 @@ from shoplake.orders.erasure import erase_deleted_customers
 from shoplake.orders.extract import extract_day
 from shoplake.orders.health import require_day, require_healthy
 from shoplake.orders.silver import build_silver, merge_days, star_counts
+from shoplake.quality.layers import audit_layers
 
 
 def add_commands(commands: Commands) -> None:
@@ -58,6 +60,10 @@ def add_commands(commands: Commands) -> None:
     parser.add_argument("--first", type=day)
     parser.add_argument("--last", type=day)
 
+    parser = add_command(commands, "audit", _audit, lake_options, output_options)
+    parser.add_argument("--first", type=day, required=True)
+    parser.add_argument("--last", type=day, required=True)
+
     add_command(commands, "catch-up", _catch_up, lake_options, store_options, output_options)
     add_command(commands, "compact", _compact, lake_options)
     add_command(commands, "erase", _erase, lake_options, store_options)
@@ -124,8 +130,16 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 
 def _catch_up(spark: SparkSession, args: Namespace) -> None:
-    """Reload the raw CSV and bronze partition of the days that have gained late orders."""
-    deliver(catch_up(open_lake(spark, args), open_store(spark, args)).where("reloaded").orderBy("order_day"), args)
+    """Reload the days that have gained late orders, and merge them into the star."""
+    lake = open_lake(spark, args)
+    reloaded = catch_up(lake, open_store(spark, args)).where("reloaded")
+    merge_days(lake, days_in(reloaded, "order_day"))
+    deliver(reloaded.orderBy("order_day"), args)
+
+
+def _audit(spark: SparkSession, args: Namespace) -> None:
+    """Check that raw, bronze and silver hold the same orders on each day of a range."""
+    deliver(audit_layers(open_lake(spark, args), days_between(args.first, args.last)).orderBy("extract_day"), args)
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 from datetime import date, datetime, timedelta
 
+from pyspark.sql import DataFrame
+
 from shoplake.errors import InvalidDay
 
 Day = str | date
@@ -43,3 +45,8 @@ def days_ending(last: Day, count: int) -> list[date]:
     """The ``count`` consecutive days that end on ``last``."""
     end = parse_day(last)
     return [end - timedelta(days=back) for back in reversed(range(count))]
+
+
+def days_in(rows: DataFrame, moment: str) -> list[date]:
+    """The days on which a date or timestamp column has values, in order. The calendar bounds the list."""
+    return sorted(day for (day,) in rows.select(rows[moment].cast("date")).dropna().distinct().collect())

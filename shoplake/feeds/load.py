@@ -75,7 +75,7 @@ def unread_input(files: DataFrame) -> DataFrame:
 def load_feed(lake: Lake, feed: Feed, files: DataFrame | None = None) -> FeedLoad:
     """Replace the lake's dataset of ``feed`` from the raw zone, or from a table of landed ``files``."""
     if files is None:
-        files = lake.raw_zone.read(lake.raw_zone.list(feed.folder))
+        files = lake.raw_zone.read(lake.raw_zone.list_files(feed.folder))
     own = files.where(F.col("out_path").startswith(f"{feed.folder}/"))
     records = typed_records(own, feed.columns)
     dataset = DayDataset(lake.spark, lake.path(f"bronze/feeds/{feed.source_id}"), records.schema)

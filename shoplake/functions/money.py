@@ -1,7 +1,8 @@
 """Money arithmetic.
 
 Amounts are stored as doubles that hold whole cents. Adding doubles gives a slightly different
-total for every way of splitting the work, so they are added as integer cents.
+total for every way of splitting the work, so they are added as whole numbers of cents. Those stay
+doubles: sums are exact up to 2^53 cents, and one absurd amount cannot overflow and fail a job.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from shoplake.functions.columns import sum_or_zero
 
 def to_cents(amount: Column | str) -> Column:
     """An amount as the nearest whole number of cents."""
-    return F.rint(_as_column(amount) * 100).cast("bigint")
+    return F.rint(_as_column(amount) * 100)
 
 
 def from_cents(cents: Column | str) -> Column:
@@ -34,7 +35,8 @@ def sum_money(amount: Column | str) -> Column:
 
 def line_total(price: Column | str, qty: Column | str) -> Column:
     """Price times quantity, to the cent."""
-    return F.rint(_as_column(price) * _as_column(qty) * 100) / 100 + 0.0
+    # Adding zero turns the -0.0 of a free item with a negative quantity into 0.0.
+    return from_cents(to_cents(_as_column(price) * _as_column(qty))) + 0.0
 
 
 def _as_column(value: Column | str) -> Column:

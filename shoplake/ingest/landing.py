@@ -25,7 +25,7 @@ from shoplake.ingest.targets import with_targets
 from shoplake.lake import Lake
 from shoplake.operators.ordering import in_order
 from shoplake.schemas import MANIFEST, REQUESTS, extend
-from shoplake.scratch import materialize
+from shoplake.scratch import disposable_scratch, materialize
 from shoplake.sources.journal import Journal
 from shoplake.sources.manifest import FETCHED, SKIP_NOTE, SKIPPED, SOURCE_TYPE
 from shoplake.sources.tables import literal_table
@@ -95,10 +95,12 @@ class Ingestion:
 
     def _decide(self, calls: DataFrame, folder: str) -> None:
         calls = calls.select("request_id", "requested_at", "url", "source_id", "force", "out_path")
-        landed = self.lake.raw_zone.sizes(calls.select("out_path").distinct())
-        calls = materialize(calls.join(landed.withColumnRenamed("bytes", "landed_bytes"), "out_path", "left"))
-        answers = download_needed(calls, self.web, f"{folder}/answers")
-        play_in_order(calls.join(answers.drop("body"), "url", "left")).write.parquet(f"{folder}/outcomes")
+        targets = self.lake.raw_zone.inspect(calls.select("out_path").distinct())
+        calls = calls.join(targets.withColumnRenamed("bytes", "landed_bytes"), "out_path", "left")
+        with disposable_scratch(self.lake.spark):
+            calls = materialize(calls.withColumn("out_path", F.when(F.col("usable"), F.col("out_path"))))
+            answers = download_needed(calls, self.web, f"{folder}/answers")
+            play_in_order(calls.join(answers.drop("body"), "url", "left")).write.parquet(f"{folder}/outcomes")
 
     def _publish(self, folder: str, run_id: str) -> None:
         storage = self.lake.storage

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions.files import is_safe_path
 from shoplake.ingest.audit import fingerprints, latest_fetches
 from shoplake.ingest.landing import Ingestion
 from shoplake.scratch import materialize
@@ -38,7 +37,7 @@ def repair(ingestion: Ingestion, manifest: DataFrame | None = None) -> DataFrame
         F.col("input_url").alias("url"),
         "source_id",
         F.lit(True).alias("force"),
-        F.when(is_safe_path(F.col("out_path")), F.col("out_path")).alias("out_path"),
+        "out_path",
     )
     fetched = ingestion.outcomes(ingestion.run_targets(calls)).where(F.col("status") == FETCHED)
     return broken.join(fetched.select("out_path", "bytes", "checksum"), "out_path", "left").select(

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.analytics.revenue import category_days
+from shoplake.days import days_in
 from shoplake.functions.columns import sum_or_zero
 from shoplake.functions.money import from_cents
 from shoplake.scratch import materialize
@@ -27,7 +28,7 @@ def forecast_revenue(bronze: DataFrame, horizon_days: int = HORIZON_DAYS) -> Dat
     through its own means. So it takes only sums. A forecast is null if the days do not determine it.
     """
     daily = materialize(category_days(bronze))
-    training_days = [day for (day,) in daily.select("order_date").distinct().collect()]
+    training_days = days_in(daily, "order_date")
     last_day = max(training_days, default=date.today())
     offsets = defaultdict(list)
     for day in training_days:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.days import days_in
 from shoplake.functions.money import from_cents, sum_cents
 from shoplake.lake import Lake
 from shoplake.orders.bronze import load_raw_days, read_bronze
@@ -24,8 +25,7 @@ def catch_up(lake: Lake, store: Store) -> DataFrame:
     before = materialize(
         days.join(due, "order_day", "left").join(_totals(read_bronze(lake), "before"), "order_day", "left").fillna(0)
     )
-    behind = before.where(F.col("rows_due") > F.col("rows_before")).select("order_day")
-    stale = sorted(day for (day,) in behind.collect())
+    stale = days_in(before.where(F.col("rows_due") > F.col("rows_before")), "order_day")
 
     extract_days(lake, store, stale)
     load_raw_days(lake, stale)

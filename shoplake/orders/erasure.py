@@ -8,12 +8,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.days import days_in
 from shoplake.lake import Lake
 from shoplake.orders.bronze import read_bronze
-from shoplake.scratch import materialize
+from shoplake.scratch import disposable_scratch, materialize
 
 log = logging.getLogger(__name__)
 
+DIMENSION = "dim_customer"
 PERSONAL_COLUMNS = ("customer_name", "customer_email")
 
 
@@ -24,21 +26,30 @@ def erase_deleted_customers(lake: Lake, customers: DataFrame) -> list[date]:
     retention period. Only partitions with something to erase are rewritten, in place, and their
     days are returned.
     """
-    accounts = materialize(customers.select("customer_id").distinct())
-    exposed = _erasable(read_bronze(lake), accounts).select("extract_day").distinct()
-    days = sorted(day for (day,) in exposed.collect())
+    with disposable_scratch(lake.spark):
+        accounts = materialize(customers.select("customer_id").distinct())
+        days = _erase_from_bronze(lake, accounts)
+        if lake.storage.exists(lake.warehouse.path(DIMENSION)):
+            _erase_from_dimension(lake, accounts)
+    log.info("erased deleted customers from %d bronze partitions", len(days))
+    return days
+
+
+def _erase_from_bronze(lake: Lake, accounts: DataFrame) -> list[date]:
+    lake.bronze.recover()
+    days = days_in(_erasable(read_bronze(lake), accounts), "extract_day")
     if days:
         erased = _erased(read_bronze(lake, days), accounts)
         lake.bronze.rewrite(lake.bronze.filed_under(erased, F.col("extract_day")))
-
-    if lake.storage.exists(lake.warehouse.path("dim_customer")):
-        dimension = lake.warehouse.table("dim_customer")
-        if not _erasable(dimension, accounts).isEmpty():
-            lake.warehouse.replace_table("dim_customer", materialize(_erased(dimension, accounts)))
-    log.info("erased deleted customers from %d bronze partitions", len(days))
     return days
 
 
+def _erase_from_dimension(lake: Lake, accounts: DataFrame) -> None:
+    dimension = lake.warehouse.table(DIMENSION)
+    if not _erasable(dimension, accounts).isEmpty():
+        lake.warehouse.replace_table(DIMENSION, materialize(_erased(dimension, accounts)))
+
+
 def _erasable(rows: DataFrame, accounts: DataFrame) -> DataFrame:
     return rows.dropna(how="all", subset=PERSONAL_COLUMNS).join(accounts, "customer_id", "left_anti")
 

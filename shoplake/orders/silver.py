@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
+from shoplake.days import days_in
 from shoplake.functions.dates import on_days
 from shoplake.lake import Lake
 from shoplake.orders.bronze import read_bronze
 from shoplake.schemas import DIM_CUSTOMER, DIM_PRODUCT, EXTRACT, FACT_ORDERS, extend
-from shoplake.scratch import materialize
+from shoplake.scratch import disposable_scratch, materialize
 from shoplake.sources.catalog import table_counts
 from shoplake.sources.partitioned import clear_partitions
 from shoplake.sources.tables import conform
@@ -84,8 +85,8 @@ def merge_days(lake: Lake, days: Collection[date]) -> None:
     folder = lake.warehouse.path(FACTS)
     writer = fact_rows(arriving).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("extract_day").parquet(folder)
-    filled = {day for (day,) in arriving.select("extract_day").distinct().collect()}
-    clear_partitions(lake.spark, [f"{folder}/extract_day={day}" for day in set(days) - filled], FACT_ORDERS)
+    emptied = set(days).difference(days_in(arriving, "extract_day"))
+    clear_partitions(lake.spark, [f"{folder}/extract_day={day}" for day in emptied], FACT_ORDERS)
     lake.warehouse.refresh_partitions(FACTS)
 
 
@@ -117,9 +118,10 @@ def _merge_dimension(lake: Lake, name: str, arriving: DataFrame, leaving: DataFr
     schema = DIMENSIONS[name]
     key = schema.names[0]
     known = lake.warehouse.table(name)
-    if leaving is not None:
-        shaken = materialize(leaving.select(key).distinct())
-        history = read_bronze(lake).select(*schema.names).join(shaken, key, "left_semi")
-        known = known.join(shaken, key, "left_anti").unionByName(history)
-    merged = dimension_rows(known.unionByName(arriving.select(*schema.names)), schema)
-    lake.warehouse.replace_table(name, materialize(merged))
+    with disposable_scratch(lake.spark):
+        if leaving is not None:
+            shaken = materialize(leaving.select(key).distinct())
+            history = read_bronze(lake).select(*schema.names).join(shaken, key, "left_semi")
+            known = known.join(shaken, key, "left_anti").unionByName(history)
+        merged = dimension_rows(known.unionByName(arriving.select(*schema.names)), schema)
+        lake.warehouse.replace_table(name, materialize(merged))

@@ -3,18 +3,16 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, datetime, time
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.days import days_in
 from shoplake.functions.money import from_cents, line_total, to_cents
 from shoplake.schemas import CUSTOMERS, ORDERS, PRODUCTS
 from shoplake.sources.tables import TableSource, conform
 
-# A day is extracted at this time on the next morning.
-EXTRACT_TIME = time(6, 10)
-
 
 @dataclass(frozen=True)
 class Store:
@@ -35,40 +33,12 @@ class Store:
 
     def order_days(self, first: date | None = None, last: date | None = None) -> list[date]:
         """The days that have orders, in order, optionally within a range."""
-        day = F.col("order_date").cast("date")
-        dated = self.orders.where(day.isNotNull())
+        day, dated = F.col("order_date").cast("date"), self.orders
         if first is not None:
             dated = dated.where(day >= first)
         if last is not None:
             dated = dated.where(day <= last)
-        return sorted(found for (found,) in dated.select(day).distinct().collect())
-
-
-def missed_its_extract() -> Column:
-    """Whether an order version was recorded too late for the scheduled extract of its day."""
-    midnight = F.col("order_date").cast("date").cast("timestamp_ntz")
-    delay = F.make_dt_interval(F.lit(1), F.lit(EXTRACT_TIME.hour), F.lit(EXTRACT_TIME.minute))
-    return F.col("recorded_at") >= midnight + delay
-
-
-def orders_known_at(versions: DataFrame, moment: datetime) -> DataFrame:
-    """Each order as the store knew it just before ``moment``, to reproduce an earlier report.
-
-    ``versions`` counts the order's versions until then, and ``changed_later`` says whether
-    another one followed.
-    """
-    known = F.col("recorded_at") < F.lit(moment.isoformat()).cast("timestamp_ntz")
-    return (
-        versions.distinct()
-        .groupBy("order_id")
-        .agg(
-            F.max_by(F.struct(*versions.columns), F.when(known, F.col("recorded_at"))).alias("latest"),
-            F.count_if(known).alias("versions"),
-            F.bool_or(~known).alias("changed_later"),
-        )
-        .where(F.col("versions") > 0)
-        .select("latest.*", "versions", "changed_later")
-    )
+        return days_in(dated, "order_date")
 
 
 def with_list_prices(orders: DataFrame, products: DataFrame, strict: bool = False) -> DataFrame:

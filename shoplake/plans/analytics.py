@@ -10,9 +10,9 @@ from shoplake.analytics import customers, products, revenue, sketches
 from shoplake.explore.metrics import top_keys
 from shoplake.lake import Lake
 from shoplake.orders.extract import extract_rows
-from shoplake.orders.store import orders_known_at
+from shoplake.orders.versions import orders_known_at, status_changes
 from shoplake.plans.inputs import open_store
-from shoplake.plans.sql_parts import PAIRINGS, money
+from shoplake.plans.sql_parts import PAIRINGS, ascii_lower, money
 from shoplake.sources.tables import read_table
 
 REPORT_MOMENT = datetime(2025, 9, 11, 6, 10)
@@ -46,6 +46,21 @@ QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY recorded_at DESC) = 1
 """
 
 
+def order_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count how later versions of orders changed their status, and the revenue that they restate."""
+    return status_changes(read_table(spark, data_dir, "ops_orders"))
+
+
+ORDER_STATUS_CHANGES_SQL = f"""
+WITH steps AS (
+    SELECT {ascii_lower("trim(status, ' ')")} AS to_status, lag(to_status) OVER own AS from_status, order_total
+    FROM (SELECT DISTINCT * FROM ops_orders)
+    WINDOW own AS (PARTITION BY order_id ORDER BY recorded_at) QUALIFY row_number() OVER own > 1
+)
+SELECT from_status, to_status, count(*) AS changes, {money("order_total")} AS revenue FROM steps GROUP BY 1, 2
+"""
+
+
 def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report daily revenue per category with a three-day sum, month to date and the week before."""
     return revenue.category_trend(read_table(spark, data_dir, "bronze_orders"))
@@ -256,11 +271,10 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.identities(current.union(past))
 
 
-CUSTOMER_IDENTITY_CLUSTERS_SQL = """
+CUSTOMER_IDENTITY_CLUSTERS_SQL = f"""
 WITH RECURSIVE
 addresses AS (
-    SELECT DISTINCT customer_id,
-           translate(trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS address
+    SELECT DISTINCT customer_id, {ascii_lower("trim(email, ' ')")} AS address
     FROM (SELECT customer_id, email FROM ops_customers UNION SELECT customer_id, customer_email FROM bronze_orders)
 ),
 links AS (
@@ -277,8 +291,9 @@ SELECT customer_id, min(account) AS identity_id, count(*) AS accounts FROM reach
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one customer sketch per day; estimate daily, weekly and monthly active customers from them."""
-    daily = sketches.daily_customer_sketches(read_table(spark, data_dir, "bronze_orders"))
-    return sketches.active_customers(Lake.scratch(spark).warehouse.replace_table("customer_sketches", daily))
+    table = sketches.customer_sketches(Lake.scratch(spark))
+    sketches.add_to_sketches(table, read_table(spark, data_dir, "bronze_orders"))
+    return sketches.active_customers(table.read())
 
 
 def approx_order_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

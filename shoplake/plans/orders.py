@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType
 
-from shoplake.days import Day, days_between, parse_day
+from shoplake.days import Day, days_between, days_in, parse_day
 from shoplake.functions.money import sum_money
 from shoplake.lake import Lake
 from shoplake.orders import bronze, current, erasure, extract, health, seed, silver
@@ -69,7 +69,7 @@ def bronze_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load only the waiting days without a malformed line; report each day's lines and stored rows."""
     lake = lake_with_history(spark, data_dir)
     lines = open_lines(spark, data_dir)
-    days = [day for (day,) in lines.select("extract_day").distinct().collect()]
+    days = days_in(lines, "extract_day")
     before = bronze.rows_per_day(lake, days)
     loads = bronze.load_lines(lake, lines, strict=True)
     after = bronze.rows_per_day(lake, days)

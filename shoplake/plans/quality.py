@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.lake import Lake
-from shoplake.orders.bronze import quarantine_lines
+from shoplake.orders.bronze import load_raw_days, quarantine_lines
+from shoplake.orders.extract import extract_days
+from shoplake.orders.silver import build_silver
 from shoplake.orders.store import with_list_prices
-from shoplake.plans.inputs import open_lines
-from shoplake.plans.sql_parts import CHECKED_LINES, EXTRACT_COLUMNS, money
+from shoplake.orders.versions import lateness
+from shoplake.plans.inputs import open_lines, open_store
+from shoplake.plans.sql_parts import CHECKED_LINES, EXTRACT_COLUMNS, PAIRINGS, money
 from shoplake.quality import extracts, history
+from shoplake.quality.layers import audit_layers
 from shoplake.sources.tables import read_table
 
 
@@ -72,6 +76,38 @@ FROM counted GROUP BY order_day
 """
 
 
+def order_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many orders reach the store how many morning runs too late."""
+    return lateness(read_table(spark, data_dir, "ops_orders"))
+
+
+ORDER_LATENESS_SQL = f"""
+SELECT greatest((recorded_at - INTERVAL '6 hours 10 minutes')::DATE - order_date::DATE, 0)::INTEGER AS mornings_late,
+       count(*) AS row_count, {money("order_total")} AS revenue
+FROM ops_orders WHERE order_date IS NOT NULL GROUP BY 1
+"""
+
+
+def layer_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every day of the store, then check that raw, bronze and silver hold the same orders on each."""
+    lake, store = Lake.scratch(spark), open_store(spark, data_dir)
+    days = store.order_days()
+    extract_days(lake, store, days)
+    load_raw_days(lake, days)
+    build_silver(lake)
+    return audit_layers(lake, days)
+
+
+LAYER_AUDIT_SQL = f"""
+WITH {PAIRINGS}
+SELECT extract_day, count(order_id) AS raw_rows, raw_rows AS bronze_rows, raw_rows AS fact_rows,
+       NULL::VARCHAR AS stale_layer
+FROM (SELECT DISTINCT order_date::DATE AS extract_day FROM ops_orders WHERE order_date IS NOT NULL)
+LEFT JOIN pairings ON order_date = extract_day
+GROUP BY extract_day
+"""
+
+
 def raw_order_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every malformed line of the waiting extracts; return the reasons as stored."""
     rejects = quarantine_lines(Lake.scratch(spark), open_lines(spark, data_dir))

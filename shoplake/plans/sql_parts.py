@@ -20,6 +20,11 @@ def parts(day: str) -> str:
     return f'year({day})::INTEGER AS "year", month({day})::INTEGER AS "month", day({day})::INTEGER AS "day"'
 
 
+def ascii_lower(text: str) -> str:
+    """Text with A to Z lower-cased."""
+    return f"translate({text}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+
 def integer(text: str) -> str:
     """Text as an integer, or null."""
     return f"CASE WHEN regexp_full_match({text}, '-?[0-9]+') THEN try_cast({text} AS BIGINT) END"
@@ -155,9 +160,7 @@ split_files AS (
 feeds AS (
     SELECT out_path, modified_at, len(records) - 1 AS later_records,
            CASE WHEN len(string_split(out_path, '/')) > 2 THEN string_split(out_path, '/')[2] END AS source_id,
-           list_transform(
-               records[1], lambda n: translate(n, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
-           ) AS column_names,
+           list_transform(records[1], lambda n: {ascii_lower("n")}) AS column_names,
            list_filter(records[2:], lambda r: len(r) = len(records[1])) AS data_records
     FROM split_files WHERE len(records) > 0
 ),

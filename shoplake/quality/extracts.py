@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from shoplake.days import days_in
 from shoplake.functions.columns import sum_or_zero
 from shoplake.functions.dates import on_days
 from shoplake.functions.money import from_cents, sum_cents, to_cents
@@ -59,10 +60,8 @@ def reload_diff(bronze: DataFrame, lines: DataFrame) -> DataFrame:
     The two sides are compared as multisets of rows, and empty text as null, which CSV makes of it.
     """
     day = F.col("extract_day")
-    waiting = [found for (found,) in lines.select(day).distinct().collect()]
-    old = bronze.where(on_days(day, waiting))
-    shared = [found for (found,) in old.select(day).distinct().collect()]
-    new = loadable_rows(check_lines(lines.where(on_days(day, shared))))
+    old = bronze.where(on_days(day, days_in(lines, "extract_day")))
+    new = loadable_rows(check_lines(lines.where(on_days(day, days_in(old, "extract_day")))))
 
     as_loaded = {
         entry.name: F.nullif(F.col(entry.name), F.lit("")) for entry in EXTRACT if entry.dataType == StringType()

@@ -6,13 +6,17 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.errors import LakeError
+from shoplake.sources.storage import Storage, WorkFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_disposable_folder: ContextVar[str | None] = ContextVar("disposable_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -38,11 +42,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     optimizer their real size.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
+    folder = _disposable_folder.get()
+    path = scratch_path(spark, "rows") if folder is None else f"{folder}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def disposable_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove what a ``with`` block materializes when it ends. No DataFrame of the block may outlive it."""
+    with WorkFolder(Storage(spark), f"{shared_folder(spark)}/shoplake") as folder:
+        outer = _disposable_folder.set(folder)
+        try:
+            yield
+        finally:
+            _disposable_folder.reset(outer)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions in a ``with`` block. Lost blocks are recomputed."""

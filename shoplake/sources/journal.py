@@ -46,12 +46,19 @@ class Journal:
         published = self._read_note("published")
         return bool(label) and published is not None and published[1] == label
 
-    def recover(self) -> None:
-        """Finish a change that an earlier job staged but did not publish completely."""
+    def unpublished(self) -> str | None:
+        """The folder of a change that is staged in full but not yet published in full, if there is one."""
         pending = self._read_note("pending")
-        if pending is not None and pending != self._read_note("published"):
-            self._apply(*pending)
-            log.warning("finished an interrupted change; %s/%s can be deleted", self._folder, pending[0])
+        if pending is None or pending == self._read_note("published"):
+            return None
+        return f"{self._folder}/{pending[0]}"
+
+    def recover(self) -> None:
+        """Publish that change. Its folder is another job's, so it is left for an operator to delete."""
+        folder = self.unpublished()
+        if folder is not None:
+            self._apply(*self._read_note("pending"))
+            log.warning("finished an interrupted change; %s can be deleted", folder)
 
     def _apply(self, name: str, label: str) -> None:
         self._publish(f"{self._folder}/{name}", label)

@@ -12,12 +12,12 @@ from pyspark.sql.types import IntegerType, StructType
 
 from shoplake.errors import LakeError
 from shoplake.functions.columns import column, whole_quotient
-from shoplake.functions.dates import PARTS, padded_parts
+from shoplake.functions.dates import PARTS, date_from_parts, on_days, padded_parts
 from shoplake.schemas import extend
 from shoplake.scratch import cached
 from shoplake.sources.journal import Journal
 from shoplake.sources.storage import Storage
-from shoplake.sources.tables import literal_table
+from shoplake.sources.tables import conform, literal_table
 from shoplake.tasks import cluster_by, run_together
 
 # Where Spark's streaming file sink lists the files that it has committed.
@@ -44,7 +44,7 @@ class PartitionedDataset:
 
     def read(self) -> DataFrame:
         """All rows with their partition columns; none if nothing was written yet."""
-        return self._read([self.path])
+        return self._read([self.path], F.lit(True))
 
     def rewrite(self, rows: DataFrame, label: str = "") -> None:
         """Replace the partitions that ``rows`` fall in, all of them or none.
@@ -56,19 +56,33 @@ class PartitionedDataset:
         self._journal.commit(lambda folder: rows.write.parquet(f"{folder}/rows"), label)
 
     def recover(self) -> None:
-        """Finish a rewrite that was stopped while publishing. Every read and write begins with this."""
+        """Finish a rewrite that stopped while publishing. Call it before reading rows to write back."""
         self._journal.recover()
 
     def has_batch_rows(self) -> bool:
         """Whether the dataset was written by batch jobs, as opposed to a stream or not at all."""
         return not self._storage.is_empty(self.path) and not self._is_streamed()
 
-    def _publish(self, folder: str, _label: str) -> None:
-        self._write(self.spark.read.parquet(f"{folder}/rows"), "dynamic")
+    def _read(self, folders: list[str], wanted: Column) -> DataFrame:
+        """The ``wanted`` partitions, which lie in ``folders``. Reading never changes the dataset."""
+        schema = extend(self.schema, **dict.fromkeys(self.partition_by, IntegerType()))
+        # Only a reader of the root consults a stream's log, and so passes over uncommitted files.
+        present = [self.path] if self._is_streamed() else list(filter(self._storage.exists, folders))
+        if present:
+            rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*present)
+        else:
+            rows = literal_table(self.spark, [], schema)
+
+        unpublished = self._journal.unpublished()
+        if unpublished is not None:
+            staged = conform(self._staged_rows(unpublished), schema)
+            replaced = staged.select(*self.partition_by).distinct()
+            rows = staged.unionByName(rows.join(replaced, list(self.partition_by), "left_anti"))
+        return rows.where(wanted)
 
     def _write(self, rows: DataFrame, overwrite_mode: str, clustered: bool = False) -> None:
-        if overwrite_mode == "dynamic" and self._is_streamed():
-            raise LakeError(f"a stream writes {self.path}; readers would not see a batch job's partitions")
+        if overwrite_mode == "dynamic":
+            self._require_batch_dataset()
         if FILE_NUMBER in rows.columns:
             last_file = rows.agg(F.max(FILE_NUMBER)).first()[0] or 0
             rows = rows.repartitionById(last_file + 1, F.col(FILE_NUMBER)).drop(FILE_NUMBER)
@@ -77,17 +91,19 @@ class PartitionedDataset:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
         writer.partitionBy(*self.partition_by).parquet(self.path)
 
-    def _read(self, folders: list[str]) -> DataFrame:
-        self.recover()
-        schema = extend(self.schema, **dict.fromkeys(self.partition_by, IntegerType()))
-        present = [folder for folder in folders if self._storage.exists(folder)]
-        if not present:
-            return literal_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*present)
+    def _publish(self, folder: str, _label: str) -> None:
+        self._write(self._staged_rows(folder), "dynamic")
+
+    def _staged_rows(self, folder: str) -> DataFrame:
+        return self.spark.read.parquet(f"{folder}/rows")
 
     def _is_streamed(self) -> bool:
         return self._storage.exists(f"{self.path}/{STREAM_LOG}")
 
+    def _require_batch_dataset(self) -> None:
+        if self._is_streamed():
+            raise LakeError(f"a stream writes {self.path}; readers would not see a batch job's partitions")
+
 
 class DayDataset(PartitionedDataset):
     """A dataset in zero-padded ``year=YYYY/month=MM/day=DD`` folders."""
@@ -102,9 +118,7 @@ class DayDataset(PartitionedDataset):
 
     def read_days(self, days: Collection[date]) -> DataFrame:
         """The rows of ``days``, found without listing any other partition."""
-        if self._is_streamed():
-            return self.read().where(F.make_date(*PARTS).isin(*days))
-        return self._read([self.day_path(day) for day in days])
+        return self._read([self.day_path(day) for day in days], on_days(date_from_parts(), days))
 
     def filed_under(self, rows: DataFrame, day: Column) -> DataFrame:
         """The dataset's columns of ``rows``, followed by the folder names of ``day``."""
@@ -125,6 +139,7 @@ class DayDataset(PartitionedDataset):
 
     def clear_days(self, days: Collection[date]) -> None:
         """Replace ``days`` with no rows, which :meth:`replace_days` has no way to express."""
+        self._require_batch_dataset()
         self.recover()
         clear_partitions(self.spark, [self.day_path(day) for day in days], self.schema)
 
@@ -134,7 +149,7 @@ class KeyedTable(PartitionedDataset):
 
     ``bucket`` has to depend on the key alone. Choose it so that the keys of one batch of changes
     share few buckets, as :func:`id_range_bucket` does for ids that are issued in sequence. Bucket
-    numbers wrap around, so scattered keys cannot multiply the folders.
+    numbers wrap around, so scattered keys cannot multiply the folders without end.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, bucket: Column) -> None:
@@ -145,17 +160,15 @@ class KeyedTable(PartitionedDataset):
         """The table's current rows."""
         return super().read().drop(BUCKET)
 
+    def read_near(self, changes: DataFrame) -> DataFrame:
+        """The stored rows of the buckets that ``changes`` fall in."""
+        return self._read_buckets(self._buckets_of(changes))
+
     def replace_all(self, rows: DataFrame) -> None:
         """Replace the whole table."""
         self._write(self._bucketed(rows), "static")
 
-    def read_near(self, changes: DataFrame) -> DataFrame:
-        """The stored rows of the buckets that ``changes`` fall in."""
-        return self._read(self._touched_folders(changes)).drop(BUCKET)
-
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], label: str = ""
-    ) -> None:
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], label: str = "") -> None:
         """Replace the touched buckets with ``combine(their rows, changes)``, all of them or none.
 
         Repeating the last merge under the same ``label`` does nothing.
@@ -163,17 +176,20 @@ class KeyedTable(PartitionedDataset):
         if self._journal.has_applied(label):
             return
         with cached(changes):
-            touched = self._touched_folders(changes)
+            touched = self._buckets_of(changes)
             if touched:
-                self.rewrite(self._bucketed(combine(self._read(touched).drop(BUCKET), changes)), label)
+                self.rewrite(self._bucketed(combine(self._read_buckets(touched), changes)), label)
 
-    def upsert(self, changes: DataFrame, key: str, label: str = "") -> None:
+    def upsert(self, changes: DataFrame, key: str) -> None:
         """Insert ``changes``, one row per key, in place of the stored rows with the same key."""
-        self.merge(changes, lambda stored, new: stored.join(new, key, "left_anti").unionByName(new), label)
+        self.merge(changes, lambda stored, new: stored.join(new, key, "left_anti").unionByName(new))
+
+    def _buckets_of(self, changes: DataFrame) -> list[int]:
+        return [bucket for (bucket,) in changes.select(self._bucket).distinct().collect()]
 
-    def _touched_folders(self, changes: DataFrame) -> list[str]:
-        buckets = changes.select(self._bucket).distinct().collect()
-        return [f"{self.path}/{BUCKET}={bucket}" for (bucket,) in buckets]
+    def _read_buckets(self, buckets: list[int]) -> DataFrame:
+        folders = [f"{self.path}/{BUCKET}={bucket}" for bucket in buckets]
+        return self._read(folders, F.col(BUCKET).isin(buckets)).drop(BUCKET)
 
     def _bucketed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names, self._bucket.alias(BUCKET))

@@ -22,7 +22,7 @@ from shoplake.tasks import cluster_by, run_together
 
 
 class RawDays:
-    """CSV files under ``<root>/<YYYY-MM-DD>/``. A day counts once its success marker is there."""
+    """CSV files under ``<root>/<YYYY-MM-DD>/``."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
@@ -34,8 +34,11 @@ class RawDays:
         return f"{self.root}/{day.isoformat()}"
 
     def is_complete(self, day: date) -> bool:
-        """Whether ``day`` was written to the end."""
-        return self._storage.exists(f"{self.path(day)}/{SUCCESS_MARKER}")
+        """Whether Spark wrote ``day`` to the end, or another tool, which leaves no marker, delivered it."""
+        if self._storage.exists(f"{self.path(day)}/{SUCCESS_MARKER}"):
+            return True
+        names = self._storage.names(self.path(day))
+        return any(name.endswith(".csv") and not name.startswith("part-") for name in names)
 
     def replace(self, rows: DataFrame, day: Column, days: Sequence[date]) -> None:
         """Replace the folders of ``days`` with the rows that ``day`` assigns to each.

@@ -9,23 +9,27 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from collections.abc import Collection, Iterator
 from datetime import timezone
 from functools import partial
+from itertools import accumulate
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import BooleanType, StringType
+from pyspark.sql.types import BooleanType, LongType, StringType
 
 from shoplake.functions.files import is_safe_path
 from shoplake.schemas import LANDED_FILES, struct
+from shoplake.scratch import materialize
 from shoplake.sources.storage import Storage, WorkFolder
 from shoplake.sources.tables import literal_table
 from shoplake.tasks import Batches, map_batches, spread
 
 _ENTRIES = struct(out_path=StringType(), is_folder=BooleanType())
+_TARGETS = struct(out_path=StringType(), bytes=LongType(), usable=BooleanType())
 
 # Files lie in files/<source>/<day>/. Each of these levels is listed in a step of its own.
 _FOLDER_LEVELS = 3
@@ -55,23 +59,27 @@ class RawZone:
             stored = map_batches(spread(checked, "out_path"), partial(_store, self.root, staging), "files bigint")
             stored.write.format("noop").mode("append").save()
 
-    def sizes(self, paths: DataFrame) -> DataFrame:
-        """The ``out_path`` and ``bytes`` of those ``paths`` that hold a file."""
-        return map_batches(self._inside(paths), partial(_measure, self.root), "out_path string, bytes bigint")
+    def inspect(self, paths: DataFrame) -> DataFrame:
+        """Those ``paths`` that lie in the zone, with their file's ``bytes`` if there is one.
+
+        A path is not ``usable`` if a folder has its name, or a file that of one of its folders.
+        """
+        return map_batches(self._inside(paths), partial(_inspect, self.root), _TARGETS)
 
     def read(self, paths: DataFrame | None = None) -> DataFrame:
         """The ``out_path``, ``modified_at`` (UTC) and ``content`` of the files at ``paths``, or of all."""
-        wanted = self._inside(self.list() if paths is None else paths)
+        wanted = self._inside(self.list_files() if paths is None else paths)
         return map_batches(wanted, partial(_load, self.root), LANDED_FILES)
 
-    def list(self, folder: str = "") -> DataFrame:
+    def list_files(self, folder: str = "") -> DataFrame:
         """The ``out_path`` of every file under ``folder``."""
         entries = literal_table(self.spark, [(folder, True)], _ENTRIES)
         depth = len(folder.split("/")) if folder else 0
         for _ in range(depth, _FOLDER_LEVELS):
             entries = spread(map_batches(entries, partial(_expand, self.root, False), _ENTRIES), "out_path")
         entries = map_batches(entries, partial(_expand, self.root, True), _ENTRIES)
-        return entries.where(~F.col("is_folder")).select("out_path")
+        # Unless it is stored, Spark takes the listing to be as small as the one row it grew from.
+        return materialize(entries.where(~F.col("is_folder")).select("out_path"))
 
     @staticmethod
     def _inside(paths: DataFrame) -> DataFrame:
@@ -100,18 +108,26 @@ def _store(root: str, staging: str, batches: Batches) -> Batches:
         yield pa.record_batch({"files": [len(targets)]})
 
 
-def _existing(system: fs.FileSystem, base: str, batch: pa.RecordBatch) -> list[tuple[str, fs.FileInfo]]:
-    paths = batch.column("out_path").to_pylist()
-    found = system.get_file_info([f"{base}/{path}" for path in paths])
-    return [(path, info) for path, info in zip(paths, found) if info.is_file]
+def _look_up(system: fs.FileSystem, base: str, paths: Collection[str]) -> dict[str, fs.FileInfo]:
+    return dict(zip(paths, system.get_file_info([f"{base}/{path}" for path in paths])))
+
+
+def _folders_of(path: str) -> Iterator[str]:
+    return accumulate(path.split("/")[:-1], posixpath.join)
 
 
-def _measure(root: str, batches: Batches) -> Batches:
+def _inspect(root: str, batches: Batches) -> Batches:
     system, base = _open(root)
-    schema = pa.schema({"out_path": pa.string(), "bytes": pa.int64()})
+    schema = to_arrow_schema(_TARGETS)
     for batch in batches:
-        sizes = [{"out_path": path, "bytes": info.size} for path, info in _existing(system, base, batch)]
-        yield pa.RecordBatch.from_pylist(sizes, schema)
+        targets = _look_up(system, base, batch.column("out_path").to_pylist())
+        folders = _look_up(system, base, {folder for path in targets for folder in _folders_of(path)})
+        taken = {folder for folder, info in folders.items() if info.is_file}
+        sizes = [info.size if info.is_file else None for info in targets.values()]
+        usable = [
+            info.type != fs.FileType.Directory and taken.isdisjoint(_folders_of(path)) for path, info in targets.items()
+        ]
+        yield pa.record_batch([list(targets), sizes, usable], schema)
 
 
 def _load(root: str, batches: Batches) -> Batches:
@@ -119,7 +135,9 @@ def _load(root: str, batches: Batches) -> Batches:
     schema = to_arrow_schema(LANDED_FILES)
     files, held = [], 0
     for batch in batches:
-        for path, info in _existing(system, base, batch):
+        for path, info in _look_up(system, base, batch.column("out_path").to_pylist()).items():
+            if not info.is_file:
+                continue
             modified_at = info.mtime.astimezone(timezone.utc).replace(tzinfo=None)
             with system.open_input_stream(info.path, compression=None) as stream:
                 files.append({"out_path": path, "modified_at": modified_at, "content": stream.read()})

@@ -35,6 +35,11 @@ class Storage:
         system, location = self._resolve(folder)
         return not system.exists(location) or len(system.listStatus(location)) == 0
 
+    def names(self, folder: str) -> list[str]:
+        """The names of what a small ``folder`` holds; none if it is missing."""
+        system, location = self._resolve(folder)
+        return [entry.getPath().getName() for entry in system.listStatus(location)] if system.exists(location) else []
+
     def make_folder(self, folder: str) -> None:
         """Create ``folder`` and its parents."""
         system, location = self._resolve(folder)

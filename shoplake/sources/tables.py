@@ -10,11 +10,11 @@ from typing import Protocol
 import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shoplake.errors import MissingInput
+from shoplake.functions.columns import column
 
 
 class TableSource(Protocol):
@@ -65,7 +65,7 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructT
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The columns of ``schema``, in its order and cast to its types."""
-    return rows.select(*(F.col(entry.name).cast(entry.dataType).alias(entry.name) for entry in schema))
+    return rows.select(*(column(entry.name).cast(entry.dataType).alias(entry.name) for entry in schema))
 
 
 @dataclass(frozen=True)

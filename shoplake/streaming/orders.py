@@ -17,7 +17,8 @@ from shoplake.operators.periods import merge_spans
 from shoplake.operators.ranking import greatest_per_key
 from shoplake.orders.extract import extract_rows
 from shoplake.orders.lines import check_lines, loadable_rows, rejected_lines
-from shoplake.orders.store import Store, missed_its_extract
+from shoplake.orders.store import Store
+from shoplake.orders.versions import missed_its_extract
 from shoplake.schemas import BRONZE_ROWS, EXTRACT, ORDER_VERSIONS, RAW_LINES
 from shoplake.sources.partitioned import DayDataset, KeyedTable, id_range_bucket
 from shoplake.sources.tables import literal_table

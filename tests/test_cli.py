@@ -27,6 +27,7 @@ def test_the_stages_run_one_by_one_on_a_seeded_store(run, tmp_path):
     assert run(f"health {lake} --date 2025-08-26") == (0, "OK: 5 rows for 2025-08-26\n")
     assert run(f"health {lake} --date 2025-08-25") == (1, "FAIL: no rows for 2025-08-25\n")
     assert "2025-08-25" in run(f"catch-up {lake}")[1]
+    assert run(f"audit {lake} --first 2025-08-25 --last 2025-08-26")[1].count("NULL") == 2
     assert "fact_orders: 10" in run(f"silver {lake} --merge 2025-08-25")[1]
     assert run(f"daily {lake} --date 2025-08-25 --retries 0 --incremental") == (0, "OK: 5 rows for 2025-08-25\n")
     assert [run(f"{command} {lake}")[0] for command in ("backfill --retries 0", "compact", "erase")] == [0, 0, 0]

@@ -108,6 +108,16 @@ def test_failed_requests_fail_the_call_after_the_others_are_recorded(spark, lake
     assert bag(lake.manifest.read().select("input_url", "status")) == bag([("x/good", "OK")])
 
 
+def test_a_target_that_a_folder_or_file_stands_in_the_way_of_fails_alone(spark, lake):
+    blockers = {f"{FOLDER}/taken/inner": b"", "files/flat": b""}
+    lake.raw_zone.write(table(spark, "out_path string, content binary", blockers.items()))
+    ingestion = Ingestion(lake, web_of(spark, {"x/taken": b"1"}))
+    for source in ("feed", "flat"):
+        with pytest.raises(IngestFailed, match="unsafe_target"):
+            ingestion.ingest_url("x/taken", source, DAY)
+    assert stored(lake) == blockers and not ingestion.web.fetched
+
+
 def test_files_landed_by_a_stopped_run_get_their_manifest_rows_without_a_second_fetch(spark, lake, monkeypatch):
     ingestion = Ingestion(lake, web_of(spark, {"x/a": b"1", "x/b": b"22"}))
     requests = requests_of(spark, [("x/a", False), ("x/b", False)])

@@ -1,6 +1,7 @@
 """Jobs that change a loaded lake: catch-up, upsert, compaction and erasure."""
 
 import shutil
+from dataclasses import replace
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -11,9 +12,11 @@ from shoplake.orders.bronze import import_history, load_raw_days, read_bronze
 from shoplake.orders.catchup import catch_up
 from shoplake.orders.compaction import Compaction, compact, partition_sizes
 from shoplake.orders.current import current_facts, rebuild_from_history, upsert_lines
+from shoplake.orders.daily import DailyRun, Retry
 from shoplake.orders.erasure import erase_deleted_customers
 from shoplake.orders.extract import extract_days, read_extracts
 from shoplake.orders.silver import build_silver
+from shoplake.quality.layers import audit_layers
 from shoplake.schemas import BRONZE_ROWS
 from shoplake.sources.partitioned import PartitionedDataset
 from tests.support import Stopped, bag, bronze_row, data_files, lines_table, local, order_line, small_store, table
@@ -39,6 +42,18 @@ def test_catching_up_reloads_only_stale_days(spark, lake):
     assert catch_up(lake, store).where("reloaded").isEmpty() and data_files(lake.root) == files
 
 
+def test_an_audit_names_the_first_layer_that_is_behind(spark, lake):
+    def stale_layers():
+        return dict(audit_layers(lake, [ONE, TWO]).select("extract_day", "stale_layer").collect())
+
+    store = small_store(spark, {ONE: 2, TWO: 2})
+    DailyRun(lake, store, Retry(retries=0)).run([ONE, TWO])
+    extract_days(lake, replace(store, orders=store.orders.withColumn("status", F.lit("refunded"))), [TWO])
+    assert stale_layers() == {ONE: None, TWO: "bronze"}
+    load_raw_days(lake, [TWO])
+    assert stale_layers() == {ONE: None, TWO: "silver"}
+
+
 def test_applying_the_same_lines_again_writes_nothing(spark, lake):
     facts = current_facts(lake)
     rebuild_from_history(facts, table(spark, BRONZE_ROWS, [bronze_row(1, ONE), bronze_row(1, ONE), bronze_row(2, ONE)]))
@@ -91,8 +106,11 @@ def test_a_compaction_that_stops_between_dropping_and_moving_a_partition_loses_n
         patched.setattr(PartitionedDataset, "_write", drop_and_stop)
         compact(lake.bronze)
 
+    torn = data_files(lake.bronze.path)
+    assert bag(read_bronze(lake)) == rows and read_bronze(lake, [ONE]).count() == 2
+    assert data_files(lake.bronze.path) == torn
+    assert compact(lake.bronze) == [Compaction(ONE, 1, 1), Compaction(TWO, 1, 1)]
     assert bag(read_bronze(lake)) == rows
-    assert {size.files for size in partition_sizes(lake.bronze).values()} == {1}
 
 
 def test_erasure_leaves_no_copy_and_spares_everything_else(spark, lake):

@@ -1,5 +1,7 @@
 """Every plan that has SQL returns what that SQL does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from shoplake.errors import MissingInput
@@ -10,8 +12,7 @@ from tests.support import assert_matches_sql
 STATED = {name: plan for name, plan in all_plans().items() if sql_of(plan)}
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_plan_matches_its_sql(spark, tables, name):
+def compare(spark, tables, name):
     plan = STATED[name]
     if name == "bronze_day" and open_lines(spark, tables).isEmpty():
         # A day that was never extracted must not pass for a day without orders.
@@ -19,3 +20,16 @@ def test_plan_matches_its_sql(spark, tables, name):
             plan(spark, tables)
     else:
         assert_matches_sql(plan(spark, tables), sql_of(plan), tables)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, tables):
+    """The selected comparisons, run a few at a time because one small job leaves most cores idle."""
+    selected = {item.callspec.params["name"] for item in request.session.items if item.path == request.path}
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, spark, tables, name) for name in STATED if name in selected}
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_plan_matches_its_sql(comparisons, name):
+    comparisons[name].result()

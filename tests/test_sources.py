@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoplake.errors import LakeError, MissingInput
-from shoplake.scratch import CHECKPOINT_SETTING, materialize, shared_folder
+from shoplake.scratch import CHECKPOINT_SETTING, disposable_scratch, materialize, shared_folder
 from shoplake.sources.catalog import Database
 from shoplake.sources.csv_files import read_csv, write_csv
 from shoplake.sources.journal import Journal
@@ -162,6 +162,13 @@ def test_working_tables_go_to_the_shared_folder(spark):
     assert all(local(file).is_relative_to(local(folder)) for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_disposable_working_tables_are_removed_and_others_kept(spark):
+    with disposable_scratch(spark):
+        files = materialize(spark.range(3)).inputFiles()
+    assert files and not any(local(file).exists() for file in files)
+    assert materialize(spark.range(3)).count() == 3
+
+
 def test_a_cluster_has_to_name_its_shared_folder():
     session = MagicMock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
