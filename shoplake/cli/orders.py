@@ -27,7 +27,7 @@ from shoplake.orders.daily import DailyRun, Retry
 from shoplake.orders.erasure import erase_deleted_customers
 from shoplake.orders.extract import extract_day
 from shoplake.orders.health import require_day, require_healthy
-from shoplake.orders.silver import build_silver, merge_days, star_counts
+from shoplake.orders.silver import merge_days, replace_star, star_counts
 from shoplake.quality.layers import audit_layers
 
 
@@ -74,11 +74,18 @@ def _run_options(parser: ArgumentParser) -> None:
     parser.add_argument("--retry-seconds", type=float, default=Retry.delay.total_seconds())
     parser.add_argument("--days-per-step", type=int, help="days taken through a stage at once; all by default")
     parser.add_argument("--incremental", action="store_true", help="merge into the star instead of rebuilding it")
+    parser.add_argument("--fresh", action="store_true", help="start over even if the same run was stopped midway")
 
 
 def _daily_run(spark: SparkSession, args: Namespace) -> DailyRun:
-    retry = Retry(args.retries, timedelta(seconds=args.retry_seconds))
-    return DailyRun(open_lake(spark, args), open_store(spark, args), retry, args.days_per_step, args.incremental)
+    return DailyRun(
+        open_lake(spark, args),
+        open_store(spark, args),
+        Retry(args.retries, timedelta(seconds=args.retry_seconds)),
+        days_per_step=args.days_per_step,
+        incremental=args.incremental,
+        resume=not args.fresh,
+    )
 
 
 def _seed(spark: SparkSession, args: Namespace) -> None:
@@ -107,8 +114,8 @@ def _silver(spark: SparkSession, args: Namespace) -> None:
     if args.merge:
         merge_days(lake, args.merge)
     else:
-        build_silver(lake)
-    for name, rows in star_counts(lake).collect():
+        replace_star(lake)
+    for name, rows in star_counts(lake).items():
         print(f"{name}: {rows}")
 
 

@@ -13,6 +13,7 @@ from shoplake.explore.overview import HEAD_ROWS, explore
 from shoplake.explore.partition import partition_table
 from shoplake.explore.profile import profile
 from shoplake.explore.roles import KEY_NAMES, METRIC_NAMES
+from shoplake.functions.values import MISSING_MARKERS
 from shoplake.plans import all_plans
 from shoplake.sources.tables import read_parquet
 
@@ -23,6 +24,7 @@ def add_commands(commands: Commands) -> None:
     parser.add_argument("csv")
     parser.add_argument("parquet")
     parser.add_argument("--single-line", action="store_true", help="no field holds a line break, so files can be split")
+    parser.add_argument("--missing", nargs="+", default=MISSING_MARKERS, metavar="TEXT", help="what means null: NA")
 
     parser = add_command(commands, "explore", _explore)
     parser.add_argument("table")
@@ -41,7 +43,7 @@ def add_commands(commands: Commands) -> None:
 
 def _convert(spark: SparkSession, args: Namespace) -> None:
     """Convert a CSV of unknown layout to Parquet; a missing CSV gives the demo table."""
-    conversion = convert_csv(spark, args.csv, args.parquet, multiline=not args.single_line)
+    conversion = convert_csv(spark, args.csv, args.parquet, multiline=not args.single_line, missing=args.missing)
     print(f"{conversion.rows} rows in {args.parquet}")
     conversion.table.show(HEAD_ROWS)
 

@@ -34,18 +34,21 @@ def demo_sales(spark: SparkSession) -> DataFrame:
     return literal_table(spark, enumerate(DEMO_SALES, start=1), struct(day=LongType(), sales=LongType()))
 
 
-def read_csv_or(default: DataFrame, path: str, multiline: bool = True) -> DataFrame:
+def read_csv_or(default: DataFrame, path: str, **options) -> DataFrame:
     """The CSV at ``path``, or ``default`` if nothing is there. An unreadable CSV is still an error."""
     try:
-        return read_inferred_csv(default.sparkSession, path, multiline)
+        return read_inferred_csv(default.sparkSession, path, **options)
     except MissingInput:
         log.warning("%s does not exist; using the default table", path)
         return default
 
 
-def convert_csv(spark: SparkSession, csv_path: str, parquet_path: str, multiline: bool = True) -> Conversion:
-    """Replace the table at ``parquet_path`` with the CSV's rows, or the demo table if it is missing."""
-    table = replace_parquet(read_csv_or(demo_sales(spark), csv_path, multiline), parquet_path)
+def convert_csv(spark: SparkSession, csv_path: str, parquet_path: str, **options) -> Conversion:
+    """Replace the table at ``parquet_path`` with the CSV's rows, or the demo table if it is missing.
+
+    ``options`` are those of :func:`read_inferred_csv`.
+    """
+    table = replace_parquet(read_csv_or(demo_sales(spark), csv_path, **options), parquet_path)
     conversion = Conversion(table, table.count(), table.take(HEAD_ROWS))
     log.info("wrote %d rows to %s, starting with %s", conversion.rows, parquet_path, conversion.head)
     return conversion

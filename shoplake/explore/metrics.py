@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from shoplake.functions.columns import column
+from shoplake.functions.columns import column, precise_sum
 from shoplake.functions.values import TYPED_NUMBER_PATTERN, as_number
 from shoplake.operators.ordering import in_order
 from shoplake.operators.ranking import top_k
@@ -73,7 +73,7 @@ def sum_text_per_key(table: DataFrame, key: str, metric: str, strict: bool = Fal
     if strict:
         parsed = parsed.where(F.assert_true(~is_bad, F.concat(F.lit(f"{metric} is no number: "), text)).isNull())
     return parsed.groupBy("day_key").agg(
-        F.round(F.sum(value), TEXT_SUM_DECIMALS).alias("total_metric"),
+        F.round(precise_sum(value), TEXT_SUM_DECIMALS).alias("total_metric"),
         F.count(value).alias("good_values"),
         F.count_if(is_bad).alias("bad_values"),
         F.count_if(text.isNull()).alias("null_values"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoplake.explore.metrics import TEXT_SUM_DECIMALS, TOP_KEYS
 from shoplake.explore.roles import KEY_NAMES, METRIC_NAMES, ORDER_NAMES, first_present
 from shoplake.feeds.parse import data_records, feed_files, field_named, with_record_counts
-from shoplake.functions.columns import evaluated_once
+from shoplake.functions.columns import evaluated_once, precise_sum
 from shoplake.functions.values import as_number, is_missing, type_of_rank, type_rank, without_missing
 from shoplake.operators.joins import with_group_totals
 from shoplake.operators.ranking import top_k_per_group
@@ -90,7 +90,7 @@ def header_layouts(files: DataFrame) -> DataFrame:
 
 def best_days(files: DataFrame, k: int = TOP_KEYS) -> DataFrame:
     """Each source's ``k`` key values with the largest metric sum, both columns being detected per file."""
-    names = F.col("column_names")
+    names, total = F.col("column_names"), F.round(precise_sum(F.col("value")), TEXT_SUM_DECIMALS)
     totals = (
         feed_files(files)
         .withColumns({"key": first_present(names, KEY_NAMES), "metric": first_present(names, METRIC_NAMES)})
@@ -102,7 +102,7 @@ def best_days(files: DataFrame, k: int = TOP_KEYS) -> DataFrame:
             as_number(field_named(F.col("metric"))).alias("value"),
         )
         .groupBy("source_id", "day_key")
-        .agg(F.round(F.sum("value"), TEXT_SUM_DECIMALS).alias("total_metric"), F.count("value").alias("records"))
+        .agg(total.alias("total_metric"), F.count("value").alias("records"))
         .where(F.col("day_key").isNotNull() & (F.col("records") > 0))
     )
     best = top_k_per_group(totals, ["source_id"], [F.desc("total_metric"), F.asc("day_key")], k)

@@ -33,6 +33,17 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def precise_sum(value: Column) -> Column:
+    """A sum of finite doubles whose decimals do not drift with the number or order of the values.
+
+    Each value is split into whole units, whole steps of 2^-20 and a rest. The first two add up
+    exactly, and the rests are too small for their error to show.
+    """
+    step = 2.0**-20
+    steps = (value - F.rint(value)) / step
+    return F.sum(F.rint(value)) + (F.sum(F.rint(steps)) + F.sum(steps - F.rint(steps))) * step
+
+
 def evaluated_once(value: Column) -> Column:
     """Select ``value`` so that later filters test its result instead of repeating its expression.
 

@@ -7,6 +7,7 @@ Spark's casts forgive too much to judge data by: they read ``3d`` and ``NaN`` as
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -49,23 +50,23 @@ def as_type(text: Column, type_name: str) -> Column:
     return {"bigint": as_integer, "double": as_number, "date": as_date}[type_name](text)
 
 
-def is_missing(text: Column) -> Column:
+def is_missing(text: Column, markers: Sequence[str] = MISSING_MARKERS) -> Column:
     """Whether a field is one of the markers of a missing value."""
-    return text.isin(*MISSING_MARKERS)
+    return text.isin(*markers)
 
 
-def without_missing(text: Column) -> Column:
+def without_missing(text: Column, markers: Sequence[str] = MISSING_MARKERS) -> Column:
     """The field, or null if it marks a missing value."""
-    return F.when(~is_missing(text), text)
+    return F.when(~is_missing(text, markers), text)
 
 
-def type_rank(text: Column) -> Column:
+def type_rank(text: Column, markers: Sequence[str] = MISSING_MARKERS) -> Column:
     """The index in ``INFERRED_TYPES`` of the narrowest type that holds a field; null if it is missing.
 
     The type of a column is that of its highest rank, which makes inference a plain ``max``.
     """
     narrowest = F.when(as_integer(text).isNotNull(), 0).when(as_number(text).isNotNull(), 1).otherwise(2)
-    return F.when(~is_missing(text), narrowest)
+    return F.when(~is_missing(text, markers), narrowest)
 
 
 def type_of_rank(rank: Column) -> Column:

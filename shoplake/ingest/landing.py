@@ -13,8 +13,9 @@ from __future__ import annotations
 
 import uuid
 from datetime import datetime
+from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -29,7 +30,7 @@ from shoplake.scratch import disposable_scratch, materialize
 from shoplake.sources.journal import Journal
 from shoplake.sources.manifest import FETCHED, SKIP_NOTE, SKIPPED, SOURCE_TYPE
 from shoplake.sources.tables import literal_table
-from shoplake.sources.web import OK, LiveWeb, Web
+from shoplake.sources.web import ANSWERS, OK, LiveWeb, Web
 
 FAILED = "FAILED"
 UNSAFE_TARGET = "unsafe_target"
@@ -38,6 +39,9 @@ OUTCOMES = extend(MANIFEST, request_id=LongType())
 
 FAILURES_IN_MESSAGE = 5
 
+# Parquet normally buffers at least 100 rows before it looks at their size, too many if each is a file.
+_LARGE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "10"}
+
 
 class Ingestion:
     """Lands files from ``web`` in the raw zone of ``lake``. One run at a time may use a lake."""
@@ -108,7 +112,7 @@ class Ingestion:
             storage.make_folder(self._outcomes_path(""))
             storage.move(f"{folder}/outcomes", self._outcomes_path(run_id))
         outcomes = self.outcomes(run_id)
-        bodies = self.lake.spark.read.parquet(f"{folder}/answers").select("url", F.col("body").alias("content"))
+        bodies = _read_answers(self.lake.spark, f"{folder}/answers").select("url", F.col("body").alias("content"))
         last_fetches = (
             outcomes.where(F.col("status") == FETCHED)
             .groupBy("out_path")
@@ -123,18 +127,24 @@ def download_needed(calls: DataFrame, web: Web, path: str) -> DataFrame:
 
     Forced calls always fetch. Of the others, a missing target fetches its URLs in turn until one
     succeeds, and the rest are skipped. Each pass therefore fetches, for all targets at once, the
-    first URL that is not yet known to fail. No URL is fetched twice in a run.
+    first URL that is not yet known to fail, until a pass has no failure. No URL is fetched twice.
     """
     spark = calls.sparkSession
-    candidates = calls.where(F.col("out_path").isNotNull() & (F.col("force") | F.col("landed_bytes").isNull()))
-    failures = web.known_failures(candidates.select("url").distinct())
-    failures.write.parquet(path)
-    while True:
-        answers = spark.read.schema(failures.schema).parquet(path)
-        due = materialize(_urls_due(candidates, answers))
-        if due.isEmpty():
-            return answers
-        web.fetch(due).write.mode("append").parquet(path)
+    candidates = (
+        calls.where(F.col("out_path").isNotNull() & (F.col("force") | F.col("landed_bytes").isNull()))
+        .groupBy("out_path", "url")
+        .agg(F.min("request_id").alias("request_id"), F.bool_or("force").alias("force"))
+    )
+    web.known_failures(candidates.select("url").distinct()).write.parquet(f"{path}/known")
+    for number in count():
+        due = _urls_due(candidates, _read_answers(spark, path))
+        web.fetch(due).write.options(**_LARGE_ROWS).parquet(f"{path}/{number}")
+        if _read_answers(spark, f"{path}/{number}").where(F.col("outcome") != OK).isEmpty():
+            return _read_answers(spark, path)
+
+
+def _read_answers(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(ANSWERS).option("recursiveFileLookup", True).parquet(path)
 
 
 def _urls_due(candidates: DataFrame, answers: DataFrame) -> DataFrame:

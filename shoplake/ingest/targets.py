@@ -31,9 +31,13 @@ def dry_run(requests: DataFrame, landed: DataFrame) -> DataFrame:
 
     ``landed`` has one row for each ``out_path`` that is already in the raw zone.
     """
-    present = landed.select("out_path", F.lit(True).alias("is_landed"))
-    targets = with_targets(requests).select("request_id", "filename", "out_path", "force")
-    queued = with_group_totals(targets, ["out_path"], "request_id", first_id=(F.min, F.col("request_id")))
-    is_first = F.col("is_landed").isNull() & (F.col("request_id") == F.col("first_id"))
+    request_id = F.col("request_id")
+    targets = with_targets(requests).select(request_id, "filename", "out_path", "force")
+    # A landed file joins the requests for its path as a row without a request id.
+    claims = targets.unionByName(landed.select("out_path"), allowMissingColumns=True)
+    queued = with_group_totals(
+        claims, ["out_path"], "request_id", first_id=(F.min, request_id), is_landed=(F.max, request_id.isNull())
+    )
+    is_first = ~F.col("is_landed") & (request_id == F.col("first_id"))
     action = F.when(F.col("out_path").isNull(), "reject").when(F.col("force") | is_first, "fetch").otherwise("skip")
-    return queued.join(present, "out_path", "left").select("request_id", "filename", "out_path", action.alias("action"))
+    return queued.where(request_id.isNotNull()).select(request_id, "filename", "out_path", action.alias("action"))

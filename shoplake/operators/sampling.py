@@ -11,7 +11,7 @@ from shoplake.functions.columns import uniform_draw, whole_quotient
 from shoplake.operators.joins import join_matching_nulls
 
 # Rows are dealt into this many lots per group. It is part of the draw: changing it changes the sample.
-LOTS = 1 << 14
+LOTS = 1 << 12
 
 
 def stratified_sample(rows: DataFrame, by: str, identity: str, share: Fraction, seed: int) -> DataFrame:

@@ -14,7 +14,7 @@ from shoplake.lake import Lake
 from shoplake.orders.bronze import load_raw_days
 from shoplake.orders.extract import extract_days
 from shoplake.orders.health import DayHealth, check_days, require_healthy
-from shoplake.orders.silver import build_silver, merge_days
+from shoplake.orders.silver import merge_days, replace_star
 from shoplake.orders.store import Store
 
 log = logging.getLogger(__name__)
@@ -49,11 +49,11 @@ class Progress:
 
     FINISHED = "finished"
 
-    def __init__(self, lake: Lake, days: Sequence[date]) -> None:
+    def __init__(self, lake: Lake, days: Sequence[date], resume: bool) -> None:
         self._storage = lake.storage
         self._path = lake.path(f"runs/daily/{days[0]}_{days[-1]}")
         lines = self._storage.read_text(self._path).splitlines()
-        self._lines = [] if self.FINISHED in lines else lines
+        self._lines = lines if resume and self.FINISHED not in lines else []
 
     def pending(self, stage: str, days: Sequence[date]) -> list[date]:
         """Those of ``days`` that have not been through ``stage``."""
@@ -78,7 +78,7 @@ class DailyRun:
     """Takes days of orders from ``store`` to the star in ``lake``.
 
     Every stage replaces its own output and can safely run again. A stage that keeps failing ends
-    the run, and starting the same run again continues with that stage.
+    the run, and starting the same run again continues with that stage, unless ``resume`` is off.
 
     All days go through a stage together, in one Spark job, unless ``days_per_step`` limits how
     much work a stop can lose. With ``incremental``, the days are merged into an existing star
@@ -90,6 +90,7 @@ class DailyRun:
     retry: Retry = Retry()
     days_per_step: int | None = None
     incremental: bool = False
+    resume: bool = True
 
     def run_day(self, day: Day) -> DayHealth:
         """Run one day; raise :class:`HealthCheckFailed` if it ends up without facts."""
@@ -107,7 +108,7 @@ class DailyRun:
         days = sorted({parse_day(day) for day in days})
         if not days:
             return []
-        progress = Progress(self.lake, days)
+        progress = Progress(self.lake, days, self.resume)
         step = self.days_per_step or len(days)
         for start in range(0, len(days), step):
             self._advance(progress, "extract", self.extract, days[start : start + step])
@@ -130,7 +131,7 @@ class DailyRun:
         if self.incremental:
             merge_days(self.lake, days)
         else:
-            build_silver(self.lake)
+            replace_star(self.lake)
 
     def _advance(
         self, progress: Progress, stage: str, action: Callable[[Sequence[date]], None], days: Sequence[date]

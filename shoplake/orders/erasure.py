@@ -37,7 +37,7 @@ def erase_deleted_customers(lake: Lake, customers: DataFrame) -> list[date]:
 
 def _erase_from_bronze(lake: Lake, accounts: DataFrame) -> list[date]:
     lake.bronze.recover()
-    days = days_in(_erasable(read_bronze(lake), accounts), "extract_day")
+    days = days_in(_erasable(read_bronze(lake), accounts, "extract_day"), "extract_day")
     if days:
         erased = _erased(read_bronze(lake, days), accounts)
         lake.bronze.rewrite(lake.bronze.filed_under(erased, F.col("extract_day")))
@@ -50,8 +50,10 @@ def _erase_from_dimension(lake: Lake, accounts: DataFrame) -> None:
         lake.warehouse.replace_table(DIMENSION, materialize(_erased(dimension, accounts)))
 
 
-def _erasable(rows: DataFrame, accounts: DataFrame) -> DataFrame:
-    return rows.dropna(how="all", subset=PERSONAL_COLUMNS).join(accounts, "customer_id", "left_anti")
+def _erasable(rows: DataFrame, accounts: DataFrame, *where: str) -> DataFrame:
+    """The deleted customers who still have a name or email in ``rows``, with the columns ``where``."""
+    named = rows.dropna(how="all", subset=PERSONAL_COLUMNS).select("customer_id", *where).distinct()
+    return named.join(accounts, "customer_id", "left_anti")
 
 
 def _erased(rows: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -51,15 +51,20 @@ def fact_rows(bronze: DataFrame) -> DataFrame:
 
 
 def build_silver(lake: Lake) -> dict[str, int]:
-    """Rebuild the star from all of bronze and return the row count of each table."""
+    """Rebuild the star and report the row count of each table."""
+    replace_star(lake)
+    counts = star_counts(lake)
+    log.info("rebuilt silver: %s", counts)
+    return counts
+
+
+def replace_star(lake: Lake) -> None:
+    """Create or replace the three tables from all of bronze."""
     bronze = lake.warehouse.replace_view("bronze_orders", read_bronze(lake))
     # Each bronze file holds one day, so the facts reach their partitions without a shuffle.
     writes = [partial(lake.warehouse.replace_table, FACTS, fact_rows(bronze), ["extract_day"])]
     writes += [partial(replace_dimension, lake, name, bronze) for name in DIMENSIONS]
     run_together(lake.spark, writes)
-    counts = dict(star_counts(lake).collect())
-    log.info("rebuilt silver: %s", counts)
-    return counts
 
 
 def replace_dimension(lake: Lake, name: str, bronze: DataFrame) -> DataFrame:
@@ -70,11 +75,11 @@ def replace_dimension(lake: Lake, name: str, bronze: DataFrame) -> DataFrame:
 def merge_days(lake: Lake, days: Collection[date]) -> None:
     """Bring the star up to date after bronze's ``days`` were loaded, reloaded or emptied.
 
-    The outcome is that of :func:`build_silver`, which runs instead if there is no whole star yet.
+    The outcome is that of :func:`replace_star`, which runs instead if there is no whole star yet.
     The facts are replaced last, so a merge that stopped midway can simply be run again.
     """
     if not all(lake.warehouse.is_complete(name) for name in (FACTS, *DIMENSIONS)):
-        build_silver(lake)
+        replace_star(lake)
         return
     arriving = read_bronze(lake, days)
     leaving = read_facts(lake).where(on_days(F.col("extract_day"), days))
@@ -87,7 +92,7 @@ def merge_days(lake: Lake, days: Collection[date]) -> None:
     writer.partitionBy("extract_day").parquet(folder)
     emptied = set(days).difference(days_in(arriving, "extract_day"))
     clear_partitions(lake.spark, [f"{folder}/extract_day={day}" for day in emptied], FACT_ORDERS)
-    lake.warehouse.refresh_partitions(FACTS)
+    lake.warehouse.refresh_partitions(FACTS, STORED_FACTS, "extract_day")
 
 
 def read_facts(lake: Lake) -> DataFrame:
@@ -103,10 +108,10 @@ def read_star(lake: Lake) -> DataFrame:
     return star.select(*EXTRACT.names)
 
 
-def star_counts(lake: Lake) -> DataFrame:
-    """The ``table_name`` and number of ``rows`` of each stored table of the star."""
+def star_counts(lake: Lake) -> dict[str, int]:
+    """The number of rows in each stored table of the star."""
     dimensions = {name: lake.warehouse.table(name) for name in DIMENSIONS}
-    return table_counts(**dimensions, **{FACTS: read_facts(lake)})
+    return dict(table_counts(**dimensions, **{FACTS: read_facts(lake)}).collect())
 
 
 def _merge_dimension(lake: Lake, name: str, arriving: DataFrame, leaving: DataFrame | None) -> None:
@@ -121,7 +126,7 @@ def _merge_dimension(lake: Lake, name: str, arriving: DataFrame, leaving: DataFr
     with disposable_scratch(lake.spark):
         if leaving is not None:
             shaken = materialize(leaving.select(key).distinct())
-            history = read_bronze(lake).select(*schema.names).join(shaken, key, "left_semi")
+            history = dimension_rows(read_bronze(lake), schema).join(shaken, key, "left_semi")
             known = known.join(shaken, key, "left_anti").unionByName(history)
         merged = dimension_rows(known.unionByName(arriving.select(*schema.names)), schema)
         lake.warehouse.replace_table(name, materialize(merged))

@@ -84,7 +84,7 @@ WITH parsed AS (
                AND coalesce(isfinite(v), false) AS good
     FROM ledger_entries
 )
-SELECT day_key, round(sum(v) FILTER (good), 6) AS total_metric, count(*) FILTER (good) AS good_values,
+SELECT day_key, round(fsum(v) FILTER (good), 6) AS total_metric, count(*) FILTER (good) AS good_values,
        count(text) - good_values AS bad_values, count(*) - count(text) AS null_values
 FROM parsed GROUP BY day_key
 """

@@ -110,7 +110,7 @@ FEED_TOP_DAYS_SQL = f"""
 WITH {FEEDS},
 readings AS (SELECT source_id, {_field(_KEY)} AS day_key, {_field(_METRIC)} AS v FROM feed_records),
 totals AS (
-    SELECT source_id, day_key, round(sum({number("v")}), 6) AS total_metric, count(*) AS records
+    SELECT source_id, day_key, round(fsum({number("v")}), 6) AS total_metric, count(*) AS records
     FROM readings WHERE day_key IS NOT NULL AND {number("v")} IS NOT NULL GROUP BY ALL
 )
 SELECT source_id, row_number() OVER (PARTITION BY source_id ORDER BY total_metric DESC, day_key)::INTEGER AS position,

@@ -122,7 +122,7 @@ WINDOW customer AS (PARTITION BY customer_id), product AS (PARTITION BY product_
 def silver_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the waiting days into a built star; report what became of each customer and product."""
     lake = lake_with_history(spark, data_dir)
-    silver.build_silver(lake)
+    silver.replace_star(lake)
     before = materialize(_members(lake, "held_before"))
     loads = bronze.load_lines(lake, open_lines(spark, data_dir))
     silver.merge_days(lake, [load.day for load in loads])
@@ -194,7 +194,7 @@ def daily_orders_run(spark: SparkSession, data_dir: str, day: Day = RUN_DAY) ->
     """Run one day end to end on top of the history; report the size of everything it stored."""
     day, lake = parse_day(day), lake_with_history(spark, data_dir)
     (verdict,) = DailyRun(lake, open_store(spark, data_dir)).run([day])
-    tables = dict(silver.star_counts(lake).collect())
+    tables = silver.star_counts(lake)
     counts = {
         "raw_rows": extract.read_extracts(lake, [day]).count(),
         "dim_customer_rows": tables["dim_customer"],

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplake.lake import Lake
 from shoplake.orders.bronze import load_raw_days, quarantine_lines
 from shoplake.orders.extract import extract_days
-from shoplake.orders.silver import build_silver
+from shoplake.orders.silver import replace_star
 from shoplake.orders.store import with_list_prices
 from shoplake.orders.versions import lateness
 from shoplake.plans.inputs import open_lines, open_store
@@ -94,7 +94,7 @@ def layer_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     days = store.order_days()
     extract_days(lake, store, days)
     load_raw_days(lake, days)
-    build_silver(lake)
+    replace_star(lake)
     return audit_layers(lake, days)
 
 

@@ -100,7 +100,7 @@ FILTER_DAY_SQL = f"FROM ops_orders WHERE order_date::DATE = '{RUN_DAY}'"
 
 
 def day_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the orders of that day."""
+    """Count the orders of one day."""
     return overview.count_rows(filter_day(spark, data_dir))
 
 
@@ -314,7 +314,7 @@ SUM_BY_KEY_SQL = 'SELECT "day" AS day_key, sum(amount)::DOUBLE AS total_metric F
 
 
 def top_k(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the ten largest of those sums."""
+    """Rank the ten trading days with the largest amount."""
     return metrics.top_keys(sum_by_key(spark, data_dir))
 
 
@@ -366,7 +366,7 @@ PARTITION_COUNTS_SQL = PARTITION_BY_DATE_SQL
 
 
 def multi_key_sort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put those counts in calendar order, nulls last."""
+    """Put the entry counts of each day in calendar order, nulls last."""
     return partition.in_calendar_order(partition_counts(spark, data_dir))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoplake.sources.storage import SUCCESS_MARKER, Storage
-from shoplake.sources.tables import required_input
+from shoplake.sources.tables import read_parquet
 
 
 @dataclass(frozen=True)
@@ -48,9 +48,7 @@ class Database:
         """
         if self.spark.catalog.tableExists(self.qualified(name)):
             return self.spark.table(self.qualified(name))
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        with required_input(self.path(name)):
-            return reader.parquet(self.path(name))
+        return read_parquet(self.spark, self.path(name), schema)
 
     def replace_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Create or replace a table from ``rows`` and return it."""
@@ -64,10 +62,14 @@ class Database:
         self._create()
         return self.spark.catalog.createTable(self.qualified(name), path, "parquet", schema)
 
-    def refresh_partitions(self, name: str) -> None:
-        """Tell the catalog that partitions of a table were written directly to its folder."""
-        if self.spark.catalog.tableExists(self.qualified(name)):
-            self.spark.catalog.recoverPartitions(self.qualified(name))
+    def refresh_partitions(self, name: str, schema: StructType, partition_by: str) -> None:
+        """Make the catalog list a table with all the partitions that were written directly to its folder."""
+        self._create()
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({sql_columns(schema)}) USING parquet "
+            f"PARTITIONED BY ({partition_by}) LOCATION {sql_string(self.path(name))}"
+        )
+        self.spark.catalog.recoverPartitions(self.qualified(name))
 
     def replace_view(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` available to this session's SQL as ``<database>_<name>`` and return that view."""
@@ -87,6 +89,11 @@ def table_counts(**tables: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
+def sql_columns(schema: StructType) -> str:
+    """``schema`` as the column list of a ``CREATE TABLE``, with every column nullable."""
+    return schema.toNullable().toDDL()
+
+
 def sql_string(text: str) -> str:
     """``text`` as a SQL string literal, for the DDL clauses that accept no parameters."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoplake.functions.columns import column
-from shoplake.functions.values import INFERRED_TYPES, type_rank, without_missing
-from shoplake.sources.tables import required_input
+from shoplake.functions.values import INFERRED_TYPES, MISSING_MARKERS, type_rank, without_missing
+from shoplake.sources.tables import existing
 
 # Left alone, Spark escapes quotes with a backslash and trims the fields it writes.
 DIALECT = {"header": "true", "escape": '"'}
@@ -51,19 +53,21 @@ def read_csv(
     hold line breaks are read by one task each; pass ``multiline=False`` to have large files split.
     """
     settings = {**READ_OPTIONS, "multiLine": multiline, **options}
-    with required_input(str(path)):
-        return spark.read.options(**settings).csv(path, schema)
+    paths = existing(spark, path) if isinstance(path, str) else path
+    return spark.read.options(**settings).csv(paths, schema)
 
 
-def read_inferred_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_inferred_csv(
+    spark: SparkSession, path: str, multiline: bool = True, missing: Sequence[str] = MISSING_MARKERS
+) -> DataFrame:
     """Read a CSV of unknown layout, typing each column by all of its values.
 
-    Empty and ``NA`` fields are null. A column of integers becomes ``bigint``, any other column of
-    numbers ``double``, and the rest stay text, so dates and codes such as ``3d`` are not altered.
+    Empty fields and those in ``missing`` are null. A column of integers becomes ``bigint``, any other
+    column of numbers ``double``, and the rest stay text, so dates and codes such as ``3d`` are not altered.
     """
     text = read_csv(spark, path, multiline=multiline)
-    ranks = text.agg(*(F.max(type_rank(column(name))) for name in text.columns)).first()
+    ranks = text.agg(*(F.max(type_rank(column(name), missing)) for name in text.columns)).first()
     types = ["string" if rank is None else INFERRED_TYPES[rank] for rank in ranks]
     return text.select(
-        *(without_missing(column(name)).cast(kind).alias(name) for name, kind in zip(text.columns, types))
+        *(without_missing(column(name), missing).cast(kind).alias(name) for name, kind in zip(text.columns, types))
     )

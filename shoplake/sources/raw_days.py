@@ -14,7 +14,7 @@ from pyspark.sql.types import DateType, StructType
 from shoplake.errors import MissingInput
 from shoplake.functions.dates import on_days
 from shoplake.schemas import extend
-from shoplake.sources.catalog import sql_string
+from shoplake.sources.catalog import sql_columns, sql_string
 from shoplake.sources.csv_files import WRITE_OPTIONS, read_csv, write_csv
 from shoplake.sources.storage import SUCCESS_MARKER, Storage, WorkFolder
 from shoplake.sources.tables import literal_table
@@ -78,7 +78,7 @@ class RawDays:
         )
         with WorkFolder(self._storage, f"{root}/_writing") as location:
             self.spark.sql(
-                f"CREATE TABLE {table} ({_column_list(rows.schema)}, folder DATE) USING csv "
+                f"CREATE TABLE {table} ({sql_columns(rows.schema)}, folder DATE) USING csv "
                 f"OPTIONS ({options}) PARTITIONED BY (folder) LOCATION {sql_string(location)}"
             )
             try:
@@ -93,7 +93,3 @@ class RawDays:
             write_csv(rows.limit(0), self.path(day))
         else:
             self._storage.write_text(f"{self.path(day)}/{SUCCESS_MARKER}")
-
-
-def _column_list(schema: StructType) -> str:
-    return ", ".join(f"`{entry.name}` {entry.dataType.simpleString()}" for entry in schema)

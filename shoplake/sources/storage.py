@@ -25,6 +25,11 @@ class Storage:
         system, location = self._resolve(path)
         return system.exists(location)
 
+    def matches(self, pattern: str) -> bool:
+        """Whether any file or folder matches a path that may hold wildcards."""
+        system, location = self._resolve(pattern)
+        return bool(system.globStatus(location))
+
     def qualify(self, path: str) -> str:
         """``path`` made absolute and prefixed with the scheme of its file system."""
         system, location = self._resolve(path)

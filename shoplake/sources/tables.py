@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
 import pyarrow as pa
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shoplake.errors import MissingInput
 from shoplake.functions.columns import column
+from shoplake.sources.storage import Storage
 
 
 class TableSource(Protocol):
@@ -24,21 +23,17 @@ class TableSource(Protocol):
         """The table called ``name``."""
 
 
-@contextmanager
-def required_input(path: str) -> Iterator[None]:
-    """Turn Spark's complaint about a missing ``path`` into :class:`MissingInput`."""
-    try:
-        yield
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        raise MissingInput(f"{path} does not exist") from None
+def existing(spark: SparkSession, path: str) -> str:
+    """Return ``path``, which may be a glob, or raise :class:`MissingInput` if nothing is there."""
+    if not Storage(spark).matches(path):
+        raise MissingInput(f"{path} does not exist")
+    return path
 
 
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet file or folder, which has to exist."""
-    with required_input(path):
-        return spark.read.parquet(path)
+def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """A Parquet file or folder, which has to exist. With a ``schema`` it need not hold any file."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(existing(spark, path))
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -54,7 +49,7 @@ def table_path(folder: str, name: str) -> str:
 def replace_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``rows`` and return it read back."""
     rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return read_parquet(rows.sparkSession, path, rows.schema)
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

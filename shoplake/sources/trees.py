@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoplake.functions.dates import PARTS
-from shoplake.sources.tables import required_input
+from shoplake.sources.tables import existing
 
 # The three folders above a file, bare as in 2024/12/3/ or labelled as in year=2025/month=01/day=09/.
 _DATED_FILE = r"/(?:year=)?([0-9]+)/(?:month=)?([0-9]+)/(?:day=)?([0-9]+)/[^/]*\z"
@@ -21,15 +21,12 @@ def read_dated_tree(spark: SparkSession, root: str, schema: StructType | None =
     columns are those of ``schema``, or else those of the files.
     """
     reader = _tree_reader(spark) if schema is None else _tree_reader(spark).schema(schema)
-    with required_input(root):
-        rows = reader.parquet(root)
-    return rows.withColumns(parts_of_path(F.col("_metadata.file_path")))
+    return reader.parquet(existing(spark, root)).withColumns(parts_of_path(F.col("_metadata.file_path")))
 
 
 def list_parquet_files(spark: SparkSession, root: str) -> DataFrame:
     """The ``path`` and size in ``bytes`` of every Parquet file under ``root``. None is opened."""
-    with required_input(root):
-        files = _tree_reader(spark).format("binaryFile").load(root)
+    files = _tree_reader(spark).format("binaryFile").load(existing(spark, root))
     return files.select("path", F.col("length").alias("bytes"))
 
 

@@ -14,10 +14,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import BinaryType, IntegerType, StringType
+from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType
 
 from shoplake.functions.files import fingerprint
-from shoplake.schemas import struct
+from shoplake.schemas import extend, struct
 from shoplake.tasks import Batches, map_batches, spread
 
 # A fetch fails after this long without an answer, and on any status from this one up.
@@ -30,6 +30,7 @@ TIMEOUT = "timeout"
 HTTP_ERROR = "http_error"
 
 _RESPONSES = struct(url=StringType(), http_status=IntegerType(), outcome=StringType(), body=BinaryType())
+ANSWERS = extend(_RESPONSES, bytes=LongType(), checksum=StringType())
 
 # What a URL may hold without being percent-encoded, besides letters and digits.
 _URL_PUNCTUATION = "!#$%&'()*+,/:;=?@[]~"

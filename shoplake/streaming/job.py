@@ -16,7 +16,7 @@ from shoplake.errors import LakeError
 from shoplake.lake import Lake
 from shoplake.session import temporary_settings
 from shoplake.sources.partitioned import DayDataset, KeyedTable
-from shoplake.sources.tables import literal_table
+from shoplake.sources.tables import existing, literal_table
 
 
 class StreamJob(ABC):
@@ -42,7 +42,8 @@ class StreamJob(ABC):
 
     def open_inbox(self, folder: str) -> DataFrame:
         """The Parquet files that arrive anywhere under ``folder``, as a stream."""
-        return self.lake.spark.readStream.schema(self.schema).option("recursiveFileLookup", True).parquet(folder)
+        spark = self.lake.spark
+        return spark.readStream.schema(self.schema).option("recursiveFileLookup", True).parquet(existing(spark, folder))
 
     def start(self, rows: DataFrame, once: bool = False) -> list[StreamingQuery]:
         """Continue from the job's checkpoint. With ``once``, stop after what has arrived so far."""

@@ -48,13 +48,14 @@ def test_a_stage_is_retried_twice_and_nothing_runs_after_it_fails(spark, lake, m
     pauses, failing = [], MagicMock(side_effect=OSError("storage is away"))
     monkeypatch.setattr(time, "sleep", pauses.append)
     monkeypatch.setattr(daily, "load_raw_days", failing)
-    silver = watch(monkeypatch, "build_silver")
+    silver = watch(monkeypatch, "replace_star")
     with pytest.raises(OSError):
         DailyRun(lake, small_store(spark, VOLUMES)).run_day(ONE)
     assert (failing.call_count, pauses, silver.called) == (3, [120, 120], False)
 
 
-def test_a_stopped_run_resumes_without_redoing_finished_stages(spark, lake, monkeypatch):
+@pytest.mark.parametrize(("resume", "extracted", "loaded"), [(True, [THREE], [TWO, THREE]), (False, DAYS, DAYS)])
+def test_a_stopped_run_redoes_finished_stages_only_on_request(spark, lake, monkeypatch, resume, extracted, loaded):
     class StopsOnTheSecondDay(DailyRun):
         def load_bronze(self, days):
             if TWO in days:
@@ -66,10 +67,10 @@ def test_a_stopped_run_resumes_without_redoing_finished_stages(spark, lake, monk
         StopsOnTheSecondDay(lake, store, NO_RETRY, days_per_step=1).run(DAYS)
     extract, bronze = watch(monkeypatch, "extract_days"), watch(monkeypatch, "load_raw_days")
 
-    verdicts = DailyRun(lake, store, NO_RETRY).run(DAYS)
+    verdicts = DailyRun(lake, store, NO_RETRY, resume=resume).run(DAYS)
 
-    extract.assert_called_once_with(lake, store, [THREE])
-    bronze.assert_called_once_with(lake, [TWO, THREE])
+    extract.assert_called_once_with(lake, store, extracted)
+    bronze.assert_called_once_with(lake, loaded)
     assert {verdict.check_day: verdict.row_count for verdict in verdicts} == facts_per_day(lake) == VOLUMES
 
 

@@ -58,6 +58,12 @@ def test_conversion_types_columns_by_all_their_values(spark, tmp_path):
     assert (conversion.rows, len(conversion.head)) == (5001, 5)
 
 
+def test_other_text_can_be_declared_missing(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("country,n\nNA,n/a\nNO,3\n")
+    conversion = convert_csv(spark, str(tmp_path / "in.csv"), str(tmp_path / "out"), missing=["n/a"])
+    assert bag(conversion.table) == bag([("NA", None), ("NO", 3)])
+
+
 def test_only_a_missing_csv_gives_the_demo_table(spark, tmp_path):
     assert bag(convert_csv(spark, str(tmp_path / "absent.csv"), str(tmp_path / "out")).table) == bag(demo_sales(spark))
     (tmp_path / "header.csv").write_text("a,b\n")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shoplake.days import days_between, days_ending, parse_day
 from shoplake.errors import InvalidDay
 from shoplake.functions import csv_text, dates, files, money, values
-from shoplake.functions.columns import ascii_lower, column
+from shoplake.functions.columns import ascii_lower, column, precise_sum
 from tests.awkward import csv_record
 from tests.support import table
 
@@ -110,6 +110,11 @@ def test_money_adds_up_exactly_however_it_is_split(spark, partitions):
     assert spark.range(0, 100_000, 1, partitions).agg(money.sum_money(F.lit(0.1))).first()[0] == 10_000.0
 
 
+def test_a_precise_sum_keeps_small_decimals_beside_large_values(spark):
+    value = F.when(F.col("id") == 0, 1e9).otherwise(0.1)
+    assert spark.range(0, 1_000_001, 1, 1).agg(F.round(precise_sum(value), 6)).first()[0] == 1_000_100_000.0
+
+
 def test_lower_casing_leaves_other_scripts_alone(spark):
     assert evaluate(spark, ascii_lower, ["ÉtÉ Zİ"]) == {"ÉtÉ Zİ": "ÉtÉ zİ"}
 

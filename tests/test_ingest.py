@@ -53,16 +53,16 @@ def stored(lake):
 
 
 def test_one_url_is_fetched_then_skipped_then_forced(lake, tmp_path):
-    source = tmp_path / "tips.csv"
+    source = tmp_path / "rates.csv"
     ingestion = Ingestion(lake, LiveWeb(schemes=("file",)))
     source.write_bytes(b"old")
-    assert ingestion.ingest_url(source.as_uri(), "feed", DAY) == f"{FOLDER}/tips.csv"
+    assert ingestion.ingest_url(source.as_uri(), "feed", DAY) == f"{FOLDER}/rates.csv"
     source.write_bytes(b"newer")
     ingestion.ingest_url(source.as_uri(), "feed", DAY)
-    assert stored(lake) == {f"{FOLDER}/tips.csv": b"old"}
+    assert stored(lake) == {f"{FOLDER}/rates.csv": b"old"}
     ingestion.ingest_url(source.as_uri(), "feed", DAY, force=True)
 
-    assert stored(lake) == {f"{FOLDER}/tips.csv": b"newer"}
+    assert stored(lake) == {f"{FOLDER}/rates.csv": b"newer"}
     assert bag(lake.manifest.read().select("source_type", "rows", "bytes", "checksum", "status", "note")) == bag(
         [
             ("http-file", None, 3, hashlib.sha256(b"old").hexdigest(), "OK", None),

@@ -104,7 +104,7 @@ def test_a_raw_file_is_loaded_into_the_partition_asked_for(lake):
     folder = local(lake.raw_orders.path(TWO))
     folder.mkdir(parents=True)
     bad = [order_line(2, TWO, qty="two"), "3,cut off"]
-    (folder / "orders.csv").write_text("\n".join([HEADER_LINE, order_line(1, ONE, customer_name=" NA "), *bad, ""]))
+    (folder / "sent.csv").write_text("\n".join([HEADER_LINE, order_line(1, ONE, customer_name=" NA "), *bad, ""]))
 
     assert load_day(lake, TWO) == load_day(lake, "2025-08-02") == DayLoad(TWO, 1, 2, loaded=True)
 
