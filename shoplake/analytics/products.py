@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +12,7 @@ from shoplake.functions.columns import sum_or_zero
 from shoplake.functions.dates import month_start
 from shoplake.functions.money import from_cents, sum_cents
 from shoplake.operators.cooccurrence import shared_basket_counts
+from shoplake.operators.itemsets import frequent_itemsets
 from shoplake.operators.joins import join_matching_nulls
 from shoplake.operators.periods import number_streaks
 from shoplake.operators.ranking import top_k_per_group
@@ -90,20 +90,9 @@ def frequent_sets(bronze: DataFrame, min_share: Fraction = Fraction(2, 100), min
     owned = materialize(bronze.select("customer_id", "product_id").distinct())
     customers = owned.select("customer_id").distinct().count()
     needed = max(min_customers, math.ceil(min_share * customers))
-
-    # Dropping rare products first keeps the list of even the busiest customer short.
-    popular = materialize(owned.groupBy("product_id").count().where(F.col("count") >= needed))
-    lists = materialize(
-        owned.join(popular, "product_id", "left_semi")
-        .groupBy("customer_id")
-        .agg(F.collect_list("product_id").alias("items"))
-    )
-    # FP-growth takes a share and raises it to a whole count; aiming half below lands exactly on it.
-    support = (needed - 0.5) / max(lists.count(), needed)
-    miner = FPGrowth(minSupport=support, numPartitions=bronze.sparkSession.sparkContext.defaultParallelism)
-    return miner.fit(lists).freqItemsets.select(
-        F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("products"),
+    return frequent_itemsets(owned, "customer_id", "product_id", needed).select(
+        F.array_join(F.col("items").cast("array<string>"), ",").alias("products"),
         F.size("items").alias("set_size"),
-        F.col("freq").alias("customers"),
-        (F.col("freq") / max(customers, 1)).alias("support"),
+        F.col("baskets").alias("customers"),
+        (F.col("baskets") / max(customers, 1)).alias("support"),
     )

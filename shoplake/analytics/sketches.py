@@ -31,7 +31,8 @@ MERGE_LANES = 256
 
 def customer_sketches(lake: Lake) -> KeyedTable:
     """The lake's table of each ``order_date`` with its ``row_count`` and a ``sketch`` of its customers."""
-    return KeyedTable(lake.spark, lake.path("warehouse/customer_sketches"), DAILY_SKETCHES, F.year("order_date"))
+    path = lake.path("warehouse/customer_sketches")
+    return KeyedTable(lake.spark, path, DAILY_SKETCHES, ["order_date"], F.year("order_date"))
 
 
 def add_to_sketches(table: KeyedTable, new_rows: DataFrame) -> None:

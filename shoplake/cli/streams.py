@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from argparse import Namespace
+from datetime import timedelta
 
 from pyspark.sql import SparkSession
 
@@ -38,12 +39,13 @@ def add_commands(commands: Commands) -> None:
     parser.add_argument("job", choices=JOBS)
     parser.add_argument("inbox", help="folder in which the input arrives as Parquet files")
     parser.add_argument("--once", action="store_true", help="stop after what has arrived so far")
+    parser.add_argument("--every", type=float, default=60, metavar="SECONDS", help="least time between batches")
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from the files that arrive in a folder."""
     job = _open_job(spark, args)
-    job.run(args.inbox, args.once)
+    job.run(args.inbox, args.once, timedelta(seconds=args.every))
     job.read().show(truncate=False)
 
 

@@ -36,8 +36,9 @@ def add_commands(commands: Commands) -> None:
     parser.add_argument("table")
     parser.add_argument("target")
 
+    add_command(commands, "plans", _plans)
     parser = add_command(commands, "plan", _plan, output_options)
-    parser.add_argument("name", choices=sorted(all_plans()), metavar="name", help="one of: %(choices)s")
+    parser.add_argument("name", choices=sorted(all_plans()), metavar="name", help="one that 'plans' lists")
     parser.add_argument("data_dir", help="folder of Parquet tables")
 
 
@@ -74,6 +75,12 @@ def _partition(spark: SparkSession, args: Namespace) -> None:
     deliver(partitioning.counts, args)
 
 
+def _plans(spark: SparkSession, args: Namespace) -> None:
+    """List the ready-made reports and jobs."""
+    for name, plan in all_plans().items():
+        print(f"{name:28}{plan.__doc__}")
+
+
 def _plan(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made report or job over a folder of tables."""
     deliver(all_plans()[args.name](spark, args.data_dir), args)

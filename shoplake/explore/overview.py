@@ -9,7 +9,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, IntegerType, StringType
+from pyspark.sql.types import IntegerType, StringType
 
 from shoplake.explore.metrics import leading_moving_sums, sum_per_key, top_keys
 from shoplake.explore.roles import Roles, detect_roles
@@ -65,8 +65,8 @@ def list_columns(table: DataFrame) -> DataFrame:
 def explore(table: DataFrame, export_path: str | None = None, tie_break: Sequence[str] | None = None) -> Overview:
     """Explore ``table``, and export its top ten keys as one CSV file under ``export_path``.
 
-    Rows with an equal order value are ordered by ``tie_break``: by default the first plain
-    column, which is where tables tend to keep their id.
+    Rows with an equal order value are ordered by ``tie_break``: by default the first column
+    that is named like an id.
     """
     head = table.take(HEAD_ROWS)
     log.info("first rows:\n%s", "\n".join(map(str, head)))
@@ -75,7 +75,7 @@ def explore(table: DataFrame, export_path: str | None = None, tie_break: Sequenc
         return Overview(head, count_rows(table), list_columns(table))
 
     if tie_break is None:
-        tie_break = [entry.name for entry in table.schema if isinstance(entry.dataType, AtomicType)][:1]
+        tie_break = [name for name in table.columns if f"_{name.lower()}".endswith("_id")][:1]
     top = materialize(top_keys(sum_per_key(table, roles.key, roles.metric)))
     if export_path is not None:
         write_csv(top.coalesce(1).sortWithinPartitions("position").drop("position"), export_path)

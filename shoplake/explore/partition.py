@@ -18,6 +18,7 @@ from shoplake.sources.partitioned import DayDataset
 from shoplake.sources.storage import Storage
 from shoplake.sources.tables import read_parquet
 from shoplake.sources.trees import list_parquet_files
+from shoplake.tasks import is_clustered
 
 DATE_COLUMN = "date"
 
@@ -75,7 +76,7 @@ def partition_table(spark: SparkSession, source: str, target: str) -> Partitioni
         placed = table.withColumn("_place", F.struct("_metadata.file_path", "_metadata.row_index"))
         table = ensure_dates(placed, ["_place"]).drop("_place", "row_index")
 
-    dataset = DayDataset(spark, target, table.schema)
-    dataset.replace_all(table, F.col(DATE_COLUMN))
+    dataset, day = DayDataset(spark, target, table.schema), F.col(DATE_COLUMN).cast("date")
+    dataset.replace_all(table, day, is_clustered(table, day))
     files = list_parquet_files(spark, target).orderBy("path")
     return Partitioning(dataset, files, in_calendar_order(count_partitions(dataset.read())))

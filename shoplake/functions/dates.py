@@ -13,6 +13,11 @@ PART_WIDTHS = {"year": 4, "month": 2, "day": 2}
 PARTS = tuple(PART_WIDTHS)
 
 
+def day_literal(day: date | None) -> Column:
+    """A day as a constant. Unlike ``lit``, this takes the years before 1000 that mistyped dates have."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 def date_parts(moment: Column) -> dict[str, Column]:
     """Integer ``year``, ``month`` and ``day`` columns, ready for ``withColumns``."""
     return {"year": F.year(moment), "month": F.month(moment), "day": F.dayofmonth(moment)}
@@ -49,8 +54,10 @@ def on_days(moment: Column, days: Collection[date]) -> Column:
         return F.lit(False)
     day = moment.cast("date")
     first, last = min(days), max(days)
-    in_range = day.between(first, last)
-    return in_range if len(set(days)) > (last - first).days else in_range & day.isin(*days)
+    in_range = day.between(day_literal(first), day_literal(last))
+    offsets = {(each - first).days for each in days}
+    has_holes = len(offsets) <= max(offsets)
+    return in_range & F.datediff(day, day_literal(first)).isin(*offsets) if has_holes else in_range
 
 
 def spanned_days(day: Column | str) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions.columns import sum_or_zero
+from shoplake.functions.dates import day_literal
 from shoplake.functions.values import as_date
 from shoplake.operators.ordering import in_order
 from shoplake.scratch import materialize
@@ -73,7 +74,7 @@ def freshness(manifest: DataFrame, max_silent_days: int = MAX_SILENT_DAYS) -> Da
         .agg(F.bool_or(_was_fetched()).alias("delivered"))
         .dropna(subset="day")
     )
-    today = F.lit(days.agg(F.max("day")).first()[0]).cast("date")
+    today = day_literal(days.agg(F.max("day")).first()[0])
     delivery = F.when(F.col("delivered"), F.col("day"))
     gap = F.datediff(delivery, F.lag(delivery).over(Window.partitionBy("source_id").orderBy(delivery)))
     sources = (

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shoplake.analytics.revenue import category_days
 from shoplake.days import days_in
 from shoplake.functions.columns import sum_or_zero
+from shoplake.functions.dates import day_literal
 from shoplake.functions.money import from_cents
 from shoplake.scratch import materialize
 
@@ -37,7 +38,7 @@ def forecast_revenue(bronze: DataFrame, horizon_days: int = HORIZON_DAYS) -> Dat
     variation = sum((offset - centres[weekday]) ** 2 for weekday in WEEKDAYS for offset in offsets[weekday])
 
     def from_centre(day: str) -> Column:
-        return F.datediff(day, F.lit(last_day)) - F.get(F.lit(centres), F.weekday(day))
+        return F.datediff(day, day_literal(last_day)) - F.get(F.lit(centres), F.weekday(day))
 
     def weekday_mean(weekday: int) -> Column:
         total = sum_or_zero(F.when(F.weekday("order_date") == weekday, F.col("cents")))
@@ -47,7 +48,7 @@ def forecast_revenue(bronze: DataFrame, horizon_days: int = HORIZON_DAYS) -> Dat
         F.array(*map(weekday_mean, WEEKDAYS)).alias("means"),
         F.try_divide(F.sum(from_centre("order_date") * F.col("cents")), F.lit(variation)).alias("slope"),
     )
-    horizon = F.sequence(F.date_add(F.lit(last_day), 1), F.date_add(F.lit(last_day), horizon_days))
+    horizon = F.sequence(F.date_add(day_literal(last_day), 1), F.date_add(day_literal(last_day), horizon_days))
     fitted = F.get("means", F.weekday("forecast_day")) + F.col("slope") * from_centre("forecast_day")
     return fits.withColumn("forecast_day", F.explode(horizon)).select(
         "category",

@@ -7,6 +7,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.functions.dates import day_literal
 from shoplake.functions.money import sum_money
 from shoplake.scratch import materialize
 
@@ -39,7 +40,7 @@ def segment_customers(bronze: DataFrame, segments: int = SEGMENTS, seed: int = 4
         F.max("last_order").alias("today"),
         *(F.struct(F.avg(value), F.stddev_pop(value)).alias(name) for name, value in measures.items()),
     ).first()
-    recency = F.datediff(F.lit(summary.today).cast("date"), "last_order").alias("recency")
+    recency = F.datediff(day_literal(summary.today), "last_order").alias("recency")
     if summary.today is None:
         return customers.select("customer_id", recency, "frequency", "revenue", F.lit(0).alias("segment"))
 

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from shoplake.tasks import Batches, map_batches
 
 ITEMS_PER_TILE = 1024
-BASKETS_PER_PRODUCT = 4096
+BASKETS_PER_SLICE = 4096
+COUNTS_HELD = 2_000_000
 
 
 def shared_basket_counts(
@@ -64,18 +65,19 @@ def _multiply(batches: Batches, tiles: int) -> Batches:
     """Yield the non-zero counts of each cell of the tile grid that this task has baskets for."""
     for cell, slices in groupby(_slices(batches), key=lambda entry: entry[0]):
         diagonal = cell // tiles == cell % tiles
-        total = None
+        counts = []
         for _, baskets in slices:
-            counts = _count_pairs(baskets, diagonal)
-            total = counts if total is None else _add(total, counts)
-        yield from total.to_batches()
+            counts.append(_count_pairs(baskets, diagonal))
+            if sum(map(len, counts)) > COUNTS_HELD:
+                counts = [_add_up(counts)]
+        yield from _add_up(counts).to_batches()
 
 
 def _slices(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
     """Cut sorted batches into short slices that each belong to one cell."""
     for batch in batches:
         cells = batch.column("cell").to_numpy()
-        cuts = {*range(0, len(cells), BASKETS_PER_PRODUCT), *(np.flatnonzero(np.diff(cells)) + 1), len(cells)}
+        cuts = {*range(0, len(cells), BASKETS_PER_SLICE), *(np.flatnonzero(np.diff(cells)) + 1), len(cells)}
         for start, end in pairwise(sorted(cuts)):
             yield int(cells[start]), batch.slice(start, end - start)
 
@@ -103,6 +105,6 @@ def _incidence(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return items, matrix
 
 
-def _add(first: pa.Table, second: pa.Table) -> pa.Table:
-    grouped = pa.concat_tables([first, second]).group_by(["item_a", "item_b"], use_threads=False)
+def _add_up(counts: list[pa.Table]) -> pa.Table:
+    grouped = pa.concat_tables(counts).group_by(["item_a", "item_b"], use_threads=False)
     return grouped.aggregate([("baskets", "sum")]).rename_columns({"baskets_sum": "baskets"})

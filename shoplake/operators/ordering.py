@@ -115,6 +115,7 @@ def in_order(rows: DataFrame, order: Sequence[Column | str], by: Sequence[str] =
 
     tasks = max(len(shifts), rows.sparkSession.sparkContext.defaultParallelism)
     block_rows = max(1, math.ceil(row_count / (tasks * BLOCKS_PER_TASK)))
-    numbered = ranged.withColumn(POSITION, F.col(POSITION) + F.get(F.lit(shifts), F.col(BLOCK)))
+    shift = F.get(F.expr(f"array({', '.join(map(str, shifts))})"), F.col(BLOCK))
+    numbered = ranged.withColumn(POSITION, F.col(POSITION) + shift)
     blocks = numbered.withColumn(BLOCK, whole_quotient(F.col(POSITION), block_rows))
     return Ordered(blocks, tuple(by), row_count, block_rows)

@@ -29,7 +29,7 @@ from shoplake.orders.lines import (
 from shoplake.schemas import EXTRACT
 from shoplake.scratch import cached
 from shoplake.sources.partitioned import DayDataset
-from shoplake.tasks import run_together
+from shoplake.tasks import is_clustered, run_together
 
 log = logging.getLogger(__name__)
 
@@ -68,8 +68,8 @@ def rows_per_day(lake: Lake, days: Collection[date]) -> dict[date, int]:
 
 
 def import_history(lake: Lake, history: DataFrame) -> None:
-    """Replace all of bronze with typed rows that name their own ``extract_day``."""
-    lake.bronze.replace_all(history, F.col("extract_day"))
+    """Replace all of bronze with a stored table of typed rows that name their own ``extract_day``."""
+    lake.bronze.replace_all(history, F.col("extract_day"), is_clustered(history, "extract_day"))
 
 
 def load_day(lake: Lake, day: Day, lines: DataFrame | None = None) -> DayLoad:

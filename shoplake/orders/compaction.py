@@ -11,7 +11,7 @@ from pyspark.sql.types import DateType, IntegerType
 
 from shoplake.functions.dates import date_from_parts, padded_parts
 from shoplake.schemas import struct
-from shoplake.sources.partitioned import FILE_NUMBER, DayDataset
+from shoplake.sources.partitioned import WRITE_TASK, DayDataset
 from shoplake.sources.tables import literal_table
 from shoplake.sources.trees import list_parquet_files, parts_of_path
 
@@ -62,16 +62,19 @@ def compact(dataset: DayDataset, target_bytes: int = TARGET_FILE_BYTES) -> list[
     before = sizes = partition_sizes(dataset)
     previous = None
     while sizes != previous:
-        due = {day: size.files_wanted(target_bytes) for day, size in sizes.items() if size.is_fragmented(target_bytes)}
+        due = {day: size for day, size in sizes.items() if size.is_fragmented(target_bytes)}
         if not due:
             break
-        _rewrite(dataset, due)
+        _rewrite(dataset, due, target_bytes)
         previous, sizes = sizes, partition_sizes(dataset)
     return [Compaction(day, before[day].files, sizes[day].files) for day in sorted(before)]
 
 
-def _rewrite(dataset: DayDataset, files_wanted: dict[date, int]) -> None:
-    """Deal each day's rows, by where they lie now, over the files it should have."""
+def _rewrite(dataset: DayDataset, sizes: dict[date, PartitionSize], target_bytes: int) -> None:
+    """Deal each day's rows, by where they lie now, over the files it should have, and those over tasks."""
+    files_wanted = {day: size.files_wanted(target_bytes) for day, size in sizes.items()}
+    total_bytes = sum(size.bytes for size in sizes.values())
+    tasks = max(dataset.spark.sparkContext.defaultParallelism, total_bytes // target_bytes)
     one_row_per_day = literal_table(
         dataset.spark,
         zip(files_wanted, files_wanted.values(), accumulate(files_wanted.values(), initial=0)),
@@ -81,6 +84,6 @@ def _rewrite(dataset: DayDataset, files_wanted: dict[date, int]) -> None:
         {"_day": date_from_parts(), "_place": F.hash("_metadata.file_path", "_metadata.row_index")}
     )
     dealt = rows.join(F.broadcast(one_row_per_day), "_day").withColumns(
-        {FILE_NUMBER: F.col("_first_file") + F.pmod("_place", "_files"), **padded_parts(F.col("_day"))}
+        {WRITE_TASK: (F.col("_first_file") + F.pmod("_place", "_files")) % tasks, **padded_parts(F.col("_day"))}
     )
     dataset.rewrite(dealt.drop("_place", *one_row_per_day.columns))

@@ -17,7 +17,7 @@ KEY, *MEASURES = FACT_ORDERS.names
 
 def current_facts(lake: Lake) -> KeyedTable:
     """The lake's table of one fact per order."""
-    return KeyedTable(lake.spark, lake.path("warehouse/current_facts"), FACT_ORDERS, id_range_bucket(KEY))
+    return KeyedTable(lake.spark, lake.path("warehouse/current_facts"), FACT_ORDERS, [KEY], id_range_bucket(KEY))
 
 
 def rebuild_from_history(table: KeyedTable, bronze: DataFrame) -> None:
@@ -42,5 +42,5 @@ def upsert_lines(table: KeyedTable, lines: DataFrame) -> DataFrame:
             .withColumn("action", F.when(F.col("stored").isNull(), "inserted").otherwise("updated"))
             .drop("stored")
         )
-    table.upsert(changes.drop("action"), KEY)
+    table.upsert(changes.drop("action"))
     return changes.select(KEY, "action")

@@ -6,17 +6,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
 
 from shoplake.days import Day, parse_day
 from shoplake.errors import HealthCheckFailed
 from shoplake.functions.dates import iso_day, on_days
 from shoplake.lake import Lake
 from shoplake.orders.silver import read_facts
-from shoplake.schemas import struct
-from shoplake.sources.tables import literal_table
+from shoplake.sources.tables import day_table
 
 
 @dataclass(frozen=True)
@@ -29,11 +27,6 @@ class DayHealth:
     message: str
 
 
-def day_table(spark: SparkSession, days: Sequence[date], name: str) -> DataFrame:
-    """``days`` as a table with the one column ``name``."""
-    return literal_table(spark, [(day,) for day in days], struct(**{name: DateType()}))
-
-
 def health_report(facts: DataFrame, days: Sequence[date], **measures: Column) -> DataFrame:
     """One row per day: ``check_day``, ``row_count``, any further ``measures``, ``status``, ``message``.
 

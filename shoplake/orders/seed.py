@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shoplake.days import Day, day_or_today, days_ending
 from shoplake.functions.columns import uniform_draw
-from shoplake.functions.dates import on_days
+from shoplake.functions.dates import day_literal, on_days
 from shoplake.functions.money import line_total
 from shoplake.operators.ordering import in_order
 from shoplake.orders.store import Store
@@ -115,7 +115,7 @@ def generate_orders(products: DataFrame, customers: int, volumes: Mapping[date,
 def _day_of(order_id: Column, days: list[date], last_ids: list[int]) -> Column:
     """The day whose range of ids holds ``order_id``, found by bisection."""
     if len(days) == 1:
-        return F.lit(days[0])
+        return day_literal(days[0])
     half = len(days) // 2
     earlier = _day_of(order_id, days[:half], last_ids[:half])
     later = _day_of(order_id, days[half:], last_ids[half:])

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +15,8 @@ from shoplake.orders import bronze, current, erasure, extract, health, seed, sil
 from shoplake.orders.daily import DailyRun
 from shoplake.plans.inputs import lake_with_history, open_lines, open_store
 from shoplake.plans.sql_parts import CHECKED_LINES, EXTRACT_COLUMNS, FACT_COLUMNS, PAIRINGS, RELOADED, money, parts
+from shoplake.quality.layers import member_changes, snapshot_members
 from shoplake.schemas import FACT_ORDERS, ORDERS, struct
-from shoplake.scratch import materialize
 from shoplake.sources.tables import literal_table, read_table, table_path
 
 RUN_DAY = date(2025, 8, 15)
@@ -123,34 +122,10 @@ def silver_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the waiting days into a built star; report what became of each customer and product."""
     lake = lake_with_history(spark, data_dir)
     silver.replace_star(lake)
-    before = materialize(_members(lake, "held_before"))
+    before = snapshot_members(lake)
     loads = bronze.load_lines(lake, open_lines(spark, data_dir))
     silver.merge_days(lake, [load.day for load in loads])
-
-    member = ["dimension", "member_id"]
-    sales = (
-        silver.read_facts(lake)
-        .withColumnsRenamed({"customer_id": "customer", "product_id": "product"})
-        .unpivot("order_total", ["customer", "product"], *member)
-        .groupBy(*member)
-        .agg(F.count("*").alias("fact_rows"), sum_money("order_total").alias("revenue"))
-    )
-    change = F.when(F.col("held_before").isNull(), "added").when(F.col("held_after").isNull(), "removed")
-    return (
-        before.join(_members(lake, "held_after"), member, "full")
-        .select(*member, change.otherwise("kept").alias("change"))
-        .join(sales, member, "left")
-        .fillna(0)
-    )
-
-
-def _members(lake: Lake, flag: str) -> DataFrame:
-    """The ids in both stored dimensions, with a column ``flag`` that is true."""
-    members = [
-        lake.warehouse.table(f"dim_{name}").select(F.lit(name), f"{name}_id", F.lit(True))
-        for name in ("customer", "product")
-    ]
-    return reduce(DataFrame.union, members).toDF("dimension", "member_id", flag)
+    return member_changes(lake, before)
 
 
 SILVER_INCREMENTAL_SQL = f"""

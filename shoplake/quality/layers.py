@@ -1,4 +1,4 @@
-"""Whether the layers of a lake still hold the same orders."""
+"""Whether the layers of a lake hold the same orders, and what a load did to the star."""
 
 from __future__ import annotations
 
@@ -10,12 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.dates import on_days
+from shoplake.functions.money import sum_money
 from shoplake.lake import Lake
 from shoplake.orders.bronze import read_bronze
-from shoplake.orders.health import day_table
 from shoplake.orders.lines import check_files, loadable_rows
 from shoplake.orders.silver import read_facts
 from shoplake.schemas import FACT_ORDERS
+from shoplake.scratch import materialize
+from shoplake.sources.tables import day_table
+
+MEMBER = ["dimension", "member_id"]
+MEMBER_KINDS = ["customer", "product"]
 
 
 def audit_layers(lake: Lake, days: Sequence[date]) -> DataFrame:
@@ -41,6 +46,35 @@ def audit_layers(lake: Lake, days: Sequence[date]) -> DataFrame:
     return summaries.select("extract_day", *counts, stale.alias("stale_layer"))
 
 
+def snapshot_members(lake: Lake) -> DataFrame:
+    """The ``dimension`` and ``member_id`` of every row of both dimensions, as they are now."""
+    return materialize(_members(lake))
+
+
+def member_changes(lake: Lake, snapshot: DataFrame) -> DataFrame:
+    """Whether each member was ``added``, ``removed`` or ``kept`` since ``snapshot``, and its facts now."""
+    sales = (
+        read_facts(lake)
+        .withColumnsRenamed({f"{kind}_id": kind for kind in MEMBER_KINDS})
+        .unpivot("order_total", MEMBER_KINDS, *MEMBER)
+        .groupBy(*MEMBER)
+        .agg(F.count("*").alias("fact_rows"), sum_money("order_total").alias("revenue"))
+    )
+    change = F.when(F.col("before").isNull(), "added").when(F.col("after").isNull(), "removed").otherwise("kept")
+    return (
+        snapshot.withColumn("before", F.lit(True))
+        .join(_members(lake).withColumn("after", F.lit(True)), MEMBER, "full")
+        .select(*MEMBER, change.alias("change"))
+        .join(sales, MEMBER, "left")
+        .fillna(0)
+    )
+
+
+def _members(lake: Lake) -> DataFrame:
+    ids = [lake.warehouse.table(f"dim_{kind}").select(F.lit(kind), f"{kind}_id") for kind in MEMBER_KINDS]
+    return reduce(DataFrame.union, ids).toDF(*MEMBER)
+
+
 def _summary(name: str, orders: DataFrame) -> DataFrame:
     # A hash passes over nulls, so which values are null is hashed as well.
     digest = F.xxhash64(*FACT_ORDERS.names, *map(F.isnull, FACT_ORDERS.names)).cast("decimal(28, 0)")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 from functools import partial
 
@@ -18,16 +18,16 @@ from shoplake.scratch import cached
 from shoplake.sources.journal import Journal
 from shoplake.sources.storage import Storage
 from shoplake.sources.tables import conform, literal_table
-from shoplake.tasks import cluster_by, run_together
+from shoplake.tasks import cluster_by, is_clustered, run_together
 
 # Where Spark's streaming file sink lists the files that it has committed.
 STREAM_LOG = "_spark_metadata"
 
-# An optional column of rows to be written, which numbers the files from 0: one task writes each.
-FILE_NUMBER = "_file_number"
+# An optional column of rows to be written, from 0 up: the task, and so the file, that each goes to.
+WRITE_TASK = "_write_task"
 
 BUCKET = "bucket"
-BUCKETS = 1 << 14
+BUCKETS = 1024
 IDS_PER_BUCKET = 1 << 20
 
 
@@ -83,16 +83,17 @@ class PartitionedDataset:
     def _write(self, rows: DataFrame, overwrite_mode: str, clustered: bool = False) -> None:
         if overwrite_mode == "dynamic":
             self._require_batch_dataset()
-        if FILE_NUMBER in rows.columns:
-            last_file = rows.agg(F.max(FILE_NUMBER)).first()[0] or 0
-            rows = rows.repartitionById(last_file + 1, F.col(FILE_NUMBER)).drop(FILE_NUMBER)
+        if WRITE_TASK in rows.columns:
+            last_task = rows.agg(F.max(WRITE_TASK)).first()[0] or 0
+            rows = rows.repartitionById(last_task + 1, F.col(WRITE_TASK)).drop(WRITE_TASK)
         elif not clustered:
             rows = cluster_by(rows, *self.partition_by)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
         writer.partitionBy(*self.partition_by).parquet(self.path)
 
     def _publish(self, folder: str, _label: str) -> None:
-        self._write(self._staged_rows(folder), "dynamic")
+        staged = self._staged_rows(folder)
+        self._write(staged, "dynamic", WRITE_TASK not in staged.columns and is_clustered(staged, *self.partition_by))
 
     def _staged_rows(self, folder: str) -> DataFrame:
         return self.spark.read.parquet(f"{folder}/rows")
@@ -106,7 +107,10 @@ class PartitionedDataset:
 
 
 class DayDataset(PartitionedDataset):
-    """A dataset in zero-padded ``year=YYYY/month=MM/day=DD`` folders."""
+    """A dataset in zero-padded ``year=YYYY/month=MM/day=DD`` folders.
+
+    A writer passes ``clustered`` if each task already holds the rows of few days, to save a shuffle.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
         stored = StructType([entry for entry in schema if entry.name.lower() not in PARTS])
@@ -125,15 +129,12 @@ class DayDataset(PartitionedDataset):
         parts = [value.alias(part) for part, value in padded_parts(day).items()]
         return rows.select(*map(column, self.schema.names), *parts)
 
-    def replace_all(self, rows: DataFrame, day: Column) -> None:
+    def replace_all(self, rows: DataFrame, day: Column, clustered: bool = False) -> None:
         """Replace the whole dataset. Rows whose ``day`` is null share one partition."""
-        self._write(self.filed_under(rows, day), "static")
+        self._write(self.filed_under(rows, day), "static", clustered)
 
     def replace_days(self, rows: DataFrame, day: Column, clustered: bool = False) -> None:
-        """Replace the days that occur in ``rows`` and leave the files of the others alone.
-
-        ``clustered`` says that each task already holds the rows of few days, which saves the shuffle.
-        """
+        """Replace the days that occur in ``rows`` and leave the files of the others alone."""
         self.recover()
         self._write(self.filed_under(rows, day), "dynamic", clustered)
 
@@ -147,13 +148,14 @@ class DayDataset(PartitionedDataset):
 class KeyedTable(PartitionedDataset):
     """A table that changes are merged into, rewriting only the buckets they touch.
 
-    ``bucket`` has to depend on the key alone. Choose it so that the keys of one batch of changes
-    share few buckets, as :func:`id_range_bucket` does for ids that are issued in sequence. Bucket
-    numbers wrap around, so scattered keys cannot multiply the folders without end.
+    ``bucket`` has to depend on the ``key`` columns alone, which are never null. Choose it so that a
+    batch of changes falls in few buckets, as :func:`id_range_bucket` does for ids issued in sequence.
+    Bucket numbers wrap around, so scattered keys cannot multiply the folders without end.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, bucket: Column) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], bucket: Column) -> None:
         super().__init__(spark, path, schema, (BUCKET,))
+        self.key = list(key)
         self._bucket = F.pmod(bucket, F.lit(BUCKETS)).cast("int")
 
     def read(self) -> DataFrame:
@@ -169,20 +171,23 @@ class KeyedTable(PartitionedDataset):
         self._write(self._bucketed(rows), "static")
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], label: str = "") -> None:
-        """Replace the touched buckets with ``combine(their rows, changes)``, all of them or none.
+        """Replace the stored rows that have a key of ``changes`` by ``combine(those rows, changes)``.
 
-        Repeating the last merge under the same ``label`` does nothing.
+        The merge happens in full or not at all, and repeating the last one under the same ``label``
+        does nothing. The other rows of a touched bucket are only copied.
         """
         if self._journal.has_applied(label):
             return
         with cached(changes):
             touched = self._buckets_of(changes)
             if touched:
-                self.rewrite(self._bucketed(combine(self._read_buckets(touched), changes)), label)
+                stored, keys = self._read_buckets(touched), changes.select(*self.key)
+                merged = combine(stored.join(keys, self.key, "left_semi"), changes)
+                self.rewrite(self._bucketed(stored.join(keys, self.key, "left_anti").unionByName(merged)), label)
 
-    def upsert(self, changes: DataFrame, key: str) -> None:
-        """Insert ``changes``, one row per key, in place of the stored rows with the same key."""
-        self.merge(changes, lambda stored, new: stored.join(new, key, "left_anti").unionByName(new))
+    def upsert(self, changes: DataFrame) -> None:
+        """Insert ``changes`` in place of the stored rows with the same key."""
+        self.merge(changes, lambda _, new: new)
 
     def _buckets_of(self, changes: DataFrame) -> list[int]:
         return [bucket for (bucket,) in changes.select(self._bucket).distinct().collect()]

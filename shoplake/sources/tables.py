@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import date
 from typing import Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from shoplake.errors import MissingInput
 from shoplake.functions.columns import column
+from shoplake.schemas import struct
 from shoplake.sources.storage import Storage
 
 
@@ -58,6 +60,11 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructT
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def day_table(spark: SparkSession, days: Iterable[date], name: str) -> DataFrame:
+    """``days`` as a table with the one column ``name``."""
+    return literal_table(spark, [(day,) for day in days], struct(**{name: DateType()}))
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The columns of ``schema``, in its order and cast to its types."""
     return rows.select(*(column(entry.name).cast(entry.dataType).alias(entry.name) for entry in schema))

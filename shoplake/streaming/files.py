@@ -48,6 +48,7 @@ class FileCatalogue(MergeJob):
 
     name = "file_catalogue"
     schema = MANIFEST
+    key = ("out_path",)
 
     def bucket(self) -> Column:
         """The path's day folder, since the calls of one batch concern few days."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from datetime import timedelta
 from functools import cached_property
 from typing import ClassVar
 
@@ -45,22 +46,26 @@ class StreamJob(ABC):
         spark = self.lake.spark
         return spark.readStream.schema(self.schema).option("recursiveFileLookup", True).parquet(existing(spark, folder))
 
-    def start(self, rows: DataFrame, once: bool = False) -> list[StreamingQuery]:
-        """Continue from the job's checkpoint. With ``once``, stop after what has arrived so far."""
+    def start(self, rows: DataFrame, once: bool = False, every: timedelta = timedelta()) -> list[StreamingQuery]:
+        """Continue from the job's checkpoint, with batches at least ``every`` apart.
+
+        With ``once``, stop after what has arrived so far.
+        """
+        trigger = {"availableNow": True} if once else {"processingTime": f"{every.total_seconds()} seconds"}
         queries = []
         # A query copies the session's settings when it starts, so they need only hold that long.
         with temporary_settings(self.lake.spark, self.settings()):
             for index, writer in enumerate(self.writers(rows)):
-                triggered = writer.trigger(availableNow=True) if once else writer
-                queries.append(triggered.option("checkpointLocation", self._checkpoint(index)).start())
+                queries.append(writer.trigger(**trigger).option("checkpointLocation", self._checkpoint(index)).start())
         return queries
 
-    def run(self, inbox: str, once: bool = False) -> None:
+    def run(self, inbox: str, once: bool = False, every: timedelta = timedelta()) -> None:
         """Process the folder ``inbox`` until a query fails or, with ``once``, nothing is left."""
-        queries = self.start(self.open_inbox(inbox), once)
+        queries = self.start(self.open_inbox(inbox), once, every)
         try:
-            while not all([query.awaitTermination(timeout=1) for query in queries]):
-                pass
+            running = queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=1)]
         finally:
             for query in queries:
                 query.stop()
@@ -81,6 +86,8 @@ class MergeJob(StreamJob):
     it would only be a second copy of them. The table itself is the state.
     """
 
+    key: ClassVar[tuple[str, ...]]
+
     @abstractmethod
     def bucket(self) -> Column:
         """The bucket of a row of the table; see :class:`KeyedTable`."""
@@ -98,7 +105,7 @@ class MergeJob(StreamJob):
         """The stored table."""
         spark = self.lake.spark
         columns = self.summarise(literal_table(spark, [], self.schema)).schema
-        return KeyedTable(spark, self.lake.path(f"live/{self.name}"), columns, self.bucket())
+        return KeyedTable(spark, self.lake.path(f"live/{self.name}"), columns, self.key, self.bucket())
 
     def merge_batch(self, rows: DataFrame, label: str) -> None:
         """Merge one batch. Merging the last one again changes nothing."""

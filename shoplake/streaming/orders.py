@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 from functools import cached_property
 
@@ -75,7 +75,7 @@ class DailyTotals(StreamJob):
         """The stored totals."""
         spark = self.lake.spark
         columns = self.totals(literal_table(spark, [], self.schema)).schema
-        return KeyedTable(spark, self.lake.path(f"live/{self.name}"), columns, F.year("order_day"))
+        return KeyedTable(spark, self.lake.path(f"live/{self.name}"), columns, ["order_day"], F.year("order_day"))
 
     @staticmethod
     def totals(versions: DataFrame) -> DataFrame:
@@ -104,7 +104,7 @@ class DailyTotals(StreamJob):
 
     def writers(self, rows: DataFrame) -> list[DataStreamWriter]:
         changed_days = self.totals(rows).writeStream.outputMode("update")
-        return [changed_days.foreachBatch(lambda days, _: self.table.upsert(days, "order_day"))]
+        return [changed_days.foreachBatch(lambda days, _: self.table.upsert(days))]
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -115,6 +115,7 @@ class CurrentOrders(MergeJob):
 
     name = "current_orders"
     schema = ORDER_VERSIONS
+    key = ("order_id",)
 
     def bucket(self) -> Column:
         return id_range_bucket("order_id")
@@ -123,7 +124,7 @@ class CurrentOrders(MergeJob):
         return self.combine(rows)
 
     def combine(self, summaries: DataFrame) -> DataFrame:
-        return greatest_per_key(summaries, ["order_id"], ["recorded_at"])
+        return greatest_per_key(summaries, self.key, ["recorded_at"])
 
 
 class CustomerDimension(MergeJob):
@@ -131,6 +132,7 @@ class CustomerDimension(MergeJob):
 
     name = "customers"
     schema = BRONZE_ROWS
+    key = ("customer_id",)
     attributes = ("customer_name", "customer_email")
 
     def bucket(self) -> Column:
@@ -170,6 +172,7 @@ class CustomerVisits(MergeJob):
 
     name = "visits"
     schema = ORDER_VERSIONS
+    key = ("customer_id", "visit_day")
 
     def __init__(self, lake: Lake, gap: timedelta = VISIT_GAP) -> None:
         super().__init__(lake)
@@ -194,11 +197,11 @@ class CustomerVisits(MergeJob):
         )
 
     def combine(self, summaries: DataFrame) -> DataFrame:
-        return self._merged(summaries, ["customer_id", "visit_day"])
+        return self._merged(summaries, self.key)
 
     def read(self) -> DataFrame:
         visits = self._merged(self.table.read(), ["customer_id"])
         return visits.withColumn("revenue", from_cents("cents")).drop("cents")
 
-    def _merged(self, pieces: DataFrame, by: list[str]) -> DataFrame:
+    def _merged(self, pieces: DataFrame, by: Sequence[str]) -> DataFrame:
         return merge_spans(pieces, by, "visit_start", "visit_end", self.gap, ["row_count", "cents"])

@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -48,6 +48,20 @@ def cluster_by(rows: DataFrame, *partition_columns: str) -> DataFrame:
     return laned.hint("rebalance", *partition_columns, "_lane").drop("_lane")
 
 
+def is_clustered(scan: DataFrame, *partition: Column | str) -> bool:
+    """Whether a file scan can be written into partitions as it is, without a shuffle.
+
+    It can if it keeps the cores busy and each task meets few partitions, as in a table that grew
+    day by day. Finding out reads only the ``partition`` columns.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.rdd.getNumPartitions() < cores:
+        return False
+    files = scan.select(F.spark_partition_id().alias("task"), F.struct(*partition).alias("folder")).distinct()
+    file_count, tasks, folders = files.agg(F.count("*"), F.count_distinct("task"), F.count_distinct("folder")).first()
+    return tasks * 2 > cores and file_count <= 2 * (tasks + folders)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
     """Run independent Spark actions at once, wait for all of them, and raise the first failure."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:

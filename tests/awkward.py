@@ -130,10 +130,11 @@ class Awkward:
 
     def order_versions(self) -> list[tuple]:
         pick, customers, products = self.pick, [None, *range(-2, 12)], [None, *range(-2, 16)]
+        mistyped = datetime(205, 8, 15)
         keys = sorted({(pick(range(-5, 150)), self.moment() + timedelta(days=1)) for _ in range(400)})
         return [
-            (order, self.mostly(self.moment(), None), pick(customers), pick(products), *self.measures(), recorded)
-            for order, recorded in keys
+            (order, self.mostly(self.moment(), None, mistyped), pick(customers), pick(products), *self.measures(), at)
+            for order, at in keys
         ]
 
     def bronze_row(self) -> tuple:

@@ -57,5 +57,6 @@ def test_a_table_is_converted_explored_and_partitioned(run, tmp_path):
 
 
 def test_a_plan_is_stored_and_streamed(spark, run, tmp_path):
+    assert "orders_as_of" in run("plans")[1]
     assert run(f"plan orders_as_of {data_dir('sf0.001')} --output {tmp_path}/inbox")[0] == 0
     assert "late_rows" in run(f"stream daily_totals {tmp_path}/inbox --lake {tmp_path}/lake --once")[1]

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from shoplake.analytics import sketches
 from shoplake.models.anomalies import learn_habits, score_orders
 from shoplake.models.forecast import forecast_revenue
 from shoplake.models.repeat_purchase import repeat_probabilities
@@ -147,6 +148,15 @@ def test_active_customers_are_estimated_closely(spark, tables):
             assert row[f"active_{span}d"] == pytest.approx(history[recent].customer_id.nunique(), rel=0.03, abs=1)
 
 
+def test_sketches_built_in_steps_equal_those_built_at_once(spark, lake, shop):
+    bronze, stored = read_table(spark, shop, "bronze_orders"), sketches.customer_sketches(lake)
+    for loaded in (F.col("extract_day") < JUNE, F.col("extract_day") >= JUNE):
+        sketches.add_to_sketches(stored, bronze.where(loaded))
+    at_once = sorted(analytics.approx_active_customers(spark, shop).collect())
+    for stepwise, whole in zip(sorted(sketches.active_customers(stored.read()).collect()), at_once, strict=True):
+        assert stepwise[:2] == whole[:2] and stepwise[2:] == pytest.approx(whole[2:], rel=0.01)
+
+
 def test_quantiles_are_values_of_nearly_the_right_rank(spark, tables):
     history = history_of(tables).dropna(subset="order_total").fillna({"category": "<null>"})
     months = history.order_date.map(lambda day: day.replace(day=1))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shoplake.operators.components import component_roots
 from shoplake.operators.cooccurrence import shared_basket_counts
 from shoplake.operators.id_sets import cube_with_distinct_ids, rows_at_run_edges
+from shoplake.operators.itemsets import frequent_itemsets
 from shoplake.operators.joins import with_group_totals
 from shoplake.operators.ordering import BLOCK, in_order
 from shoplake.operators.sampling import stratified_sample
@@ -95,6 +96,16 @@ def test_shared_baskets_equal_brute_force(spark, items_per_tile):
     assert bag(actual) == bag((*pair, count) for pair, count in expected.items())
 
 
+@pytest.mark.parametrize("counters_per_pass", [200, 10_000])
+def test_frequent_itemsets_equal_brute_force(spark, counters_per_pass):
+    draw = random.Random(3)
+    baskets = [draw.sample(range(-2, 8), draw.randrange(1, 5)) for _ in range(900)] + [[-2, 0, 1, 5, 7, 99]] * 20
+    contents = table(spark, "basket int, item bigint", [(n, item) for n, items in enumerate(baskets) for item in items])
+    subsets = Counter(part for items in baskets for size in range(1, 7) for part in combinations(sorted(items), size))
+    found = frequent_itemsets(contents, "basket", "item", 20, counters_per_pass).collect()
+    assert bag((tuple(items), count) for items, count in found) == bag(row for row in subsets.items() if row[1] >= 20)
+
+
 def test_distinct_ids_in_a_cube_are_exact(spark):
     draw = random.Random(2)
     ids = [-(2**63), 2**63 - 1, *range(-130, 130)]

@@ -15,6 +15,7 @@ from shoplake.plans import analytics, explore, files
 from shoplake.plans.inputs import open_store
 from shoplake.session import temporary_settings
 from shoplake.sources.tables import read_table
+from shoplake.tasks import is_clustered
 from tests.support import data_dir
 
 # Makes kilobytes behave like terabytes: nothing is broadcast and small partitions count as skewed.
@@ -68,6 +69,12 @@ def test_long_orders_never_pass_through_one_task(spark, shop, plan_of, plan):
     assert "SinglePartition" not in plan_of(plan(spark, shop))
 
 
+def test_a_table_that_grew_day_by_day_is_written_without_a_shuffle(spark):
+    rows = spark.range(0, 90_000, 1, 4 * spark.sparkContext.defaultParallelism)
+    assert is_clustered(rows, F.floor(F.col("id") / 1000))
+    assert not is_clustered(rows, F.col("id") % 90)
+
+
 @pytest.fixture
 def hot_orders(spark):
     customer = F.when(F.col("id") % 3 == 0, 1).otherwise(F.col("id") % 5000)

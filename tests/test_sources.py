@@ -78,14 +78,15 @@ def test_a_journal_publishes_a_staged_change_exactly_until_it_succeeds(spark, tm
 
 @pytest.fixture
 def keyed(spark, tmp_path):
-    stored = KeyedTable(spark, str(tmp_path), StructType.fromDDL("id bigint, note string"), id_range_bucket("id", 10))
+    schema = StructType.fromDDL("id bigint, note string")
+    stored = KeyedTable(spark, str(tmp_path), schema, ["id"], id_range_bucket("id", 10))
     stored.replace_all(table(spark, stored.schema, [(1, "old"), (2, "old"), (11, "old")]))
     return stored
 
 
 def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, keyed):
     far_away = data_files(f"{keyed.path}/bucket=1")
-    keyed.upsert(table(spark, keyed.schema, [(2, None), (25, "new")]), "id")
+    keyed.upsert(table(spark, keyed.schema, [(2, None), (25, "new")]))
     assert bag(keyed.read()) == bag([(1, "old"), (2, None), (11, "old"), (25, "new")])
     assert data_files(f"{keyed.path}/bucket=1") == far_away
     assert not data_files(f"{keyed.path}/_journal")

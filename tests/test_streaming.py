@@ -85,6 +85,20 @@ def test_a_late_order_bridges_two_visits_across_midnight(spark, lake):
     assert bag(job.read()) == bag([(7, start, start + timedelta(hours=1), 3, 0.3)])
 
 
+def test_a_running_job_keeps_its_table_current_after_each_batch(spark, lake):
+    job = CustomerDimension(lake)
+    lake.storage.make_folder(inbox_of(job))
+    (query,) = job.start(job.open_inbox(inbox_of(job)), every=timedelta(milliseconds=100))
+    try:
+        for count, (name, age, shown) in enumerate([("Ada", 1, "Ada"), ("Bo", 0, "Bo"), ("Cy", 2, "Bo")], start=1):
+            row = bronze_row(count, DAY - timedelta(days=age), customer_name=name)
+            table(spark, BRONZE_ROWS, [row]).write.mode("append").parquet(inbox_of(job))
+            query.processAllAvailable()
+            assert bag(job.read().select("customer_name", "fact_rows")) == bag([(shown, count)])
+    finally:
+        query.stop()
+
+
 def test_streamed_rejects_are_kept_once_and_batch_loads_are_refused(spark, lake):
     job = BronzeLoad(lake)
     deliver(job, lines_table(spark, [(DAY, HEADER_LINE), (DAY, '1,"cut'), (DAY, order_line(1, DAY))]))
