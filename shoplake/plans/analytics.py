@@ -11,9 +11,8 @@ from shoplake.explore.metrics import top_keys
 from shoplake.lake import Lake
 from shoplake.orders.extract import extract_rows
 from shoplake.orders.versions import orders_known_at, status_changes
-from shoplake.plans.inputs import open_store
+from shoplake.plans.inputs import open_store, open_table
 from shoplake.plans.sql_parts import PAIRINGS, ascii_lower, money
-from shoplake.sources.tables import read_table
 
 REPORT_MOMENT = datetime(2025, 9, 11, 6, 10)
 
@@ -35,7 +34,7 @@ FROM days QUALIFY position <= 10
 
 def orders_as_of(spark: SparkSession, data_dir: str, moment: datetime = REPORT_MOMENT) -> DataFrame:
     """Rebuild the orders as the store knew them at a past moment."""
-    return orders_known_at(read_table(spark, data_dir, "ops_orders"), moment)
+    return orders_known_at(open_table(spark, data_dir, "ops_orders"), moment)
 
 
 ORDERS_AS_OF_SQL = f"""
@@ -48,7 +47,7 @@ QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY recorded_at DESC) = 1
 
 def order_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how later versions of orders changed their status, and the revenue that they restate."""
-    return status_changes(read_table(spark, data_dir, "ops_orders"))
+    return status_changes(open_table(spark, data_dir, "ops_orders"))
 
 
 ORDER_STATUS_CHANGES_SQL = f"""
@@ -63,7 +62,7 @@ SELECT from_status, to_status, count(*) AS changes, {money("order_total")} AS re
 
 def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report daily revenue per category with a three-day sum, month to date and the week before."""
-    return revenue.category_trend(read_table(spark, data_dir, "bronze_orders"))
+    return revenue.category_trend(open_table(spark, data_dir, "bronze_orders"))
 
 
 DAILY_REVENUE_TREND_SQL = f"""
@@ -82,7 +81,7 @@ GROUP BY 1, 2, 3, 4
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return a reporting table by month and current category, with all subtotals."""
-    bronze, catalogue = (read_table(spark, data_dir, name) for name in ("bronze_orders", "ops_products"))
+    bronze, catalogue = (open_table(spark, data_dir, name) for name in ("bronze_orders", "ops_products"))
     return Lake.scratch(spark).warehouse.replace_table("revenue_rollup", revenue.monthly_rollup(bronze, catalogue))
 
 
@@ -101,7 +100,7 @@ GROUP BY CUBE (order_month, category) HAVING row_count > 0
 
 def top_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the ten best-selling products of each category in each month."""
-    bronze, catalogue = (read_table(spark, data_dir, name) for name in ("bronze_orders", "ops_products"))
+    bronze, catalogue = (open_table(spark, data_dir, name) for name in ("bronze_orders", "ops_products"))
     return products.best_sellers(bronze, catalogue)
 
 
@@ -121,7 +120,7 @@ FROM monthly QUALIFY position <= 10
 
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover each product's past list prices from what was charged."""
-    return products.price_periods(read_table(spark, data_dir, "bronze_orders"))
+    return products.price_periods(open_table(spark, data_dir, "bronze_orders"))
 
 
 PRODUCT_PRICE_HISTORY_SQL = """
@@ -143,7 +142,7 @@ FROM islands JOIN bronze_orders USING (product_id, order_date) GROUP BY product_
 
 def product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the products that one customer buys together on one day, with confidence and lift."""
-    return products.bought_together(read_table(spark, data_dir, "bronze_orders"))
+    return products.bought_together(open_table(spark, data_dir, "bronze_orders"))
 
 
 PRODUCT_PAIRS_SQL = """
@@ -161,7 +160,7 @@ GROUP BY a.product_id, b.product_id, a.n, b.n HAVING baskets >= 2
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find all sets of products that many customers have each bought, as candidates for bundles."""
-    return products.frequent_sets(read_table(spark, data_dir, "bronze_orders"))
+    return products.frequent_sets(open_table(spark, data_dir, "bronze_orders"))
 
 
 FREQUENT_PRODUCT_SETS_SQL = """
@@ -187,7 +186,7 @@ FROM grown
 
 def customer_moving_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every order its customer's recent and lifetime spend and the days since the previous order."""
-    return customers.spend_per_order(read_table(spark, data_dir, "bronze_orders"))
+    return customers.spend_per_order(open_table(spark, data_dir, "bronze_orders"))
 
 
 CUSTOMER_MOVING_SPEND_SQL = """
@@ -204,7 +203,7 @@ WINDOW own AS (PARTITION BY customer_id ORDER BY order_date, order_id)
 
 def customer_value_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all customers by lifetime revenue, with the cumulative share."""
-    return customers.value_ranking(read_table(spark, data_dir, "bronze_orders"))
+    return customers.value_ranking(open_table(spark, data_dir, "bronze_orders"))
 
 
 CUSTOMER_VALUE_RANKING_SQL = f"""
@@ -221,7 +220,7 @@ WINDOW ranking AS (ORDER BY revenue DESC, customer_id)
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how many of each week's new customers ordered in each later week."""
-    return customers.weekly_retention(read_table(spark, data_dir, "bronze_orders"))
+    return customers.weekly_retention(open_table(spark, data_dir, "bronze_orders"))
 
 
 COHORT_RETENTION_SQL = """
@@ -237,7 +236,7 @@ FROM bronze_orders JOIN cohorts USING (customer_id) GROUP BY 1, 2, 3
 
 def dim_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return a customer dimension with one row per period in which a name and email held."""
-    history = customers.contact_history(read_table(spark, data_dir, "bronze_orders"))
+    history = customers.contact_history(open_table(spark, data_dir, "bronze_orders"))
     return Lake.scratch(spark).warehouse.replace_table("dim_customer_history", history)
 
 
@@ -266,8 +265,8 @@ WINDOW own AS (PARTITION BY customer_id ORDER BY min(order_date))
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the accounts that ever shared an email, directly or through others, into one identity."""
-    current = read_table(spark, data_dir, "ops_customers").select("customer_id", "email")
-    past = read_table(spark, data_dir, "bronze_orders").select("customer_id", "customer_email")
+    current = open_table(spark, data_dir, "ops_customers").select("customer_id", "email")
+    past = open_table(spark, data_dir, "bronze_orders").select("customer_id", "customer_email")
     return customers.identities(current.union(past))
 
 
@@ -292,16 +291,16 @@ SELECT customer_id, min(account) AS identity_id, count(*) AS accounts FROM reach
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one customer sketch per day; estimate daily, weekly and monthly active customers from them."""
     table = sketches.customer_sketches(Lake.scratch(spark))
-    sketches.add_to_sketches(table, read_table(spark, data_dir, "bronze_orders"))
+    sketches.add_to_sketches(table, open_table(spark, data_dir, "bronze_orders"))
     return sketches.active_customers(table.read())
 
 
 def approx_order_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and upper percentiles of order value per month and category."""
-    return sketches.order_value_quantiles(read_table(spark, data_dir, "bronze_orders"))
+    return sketches.order_value_quantiles(open_table(spark, data_dir, "bronze_orders"))
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the customers and products that hold a large share of all facts."""
     dimensions = {"customer": "customer_id", "product": "product_id"}
-    return sketches.heavy_members(read_table(spark, data_dir, "bronze_orders"), dimensions)
+    return sketches.heavy_members(open_table(spark, data_dir, "bronze_orders"), dimensions)

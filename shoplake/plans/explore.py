@@ -11,9 +11,10 @@ from shoplake.explore.overview import explore
 from shoplake.explore.partition import partition_table
 from shoplake.explore.profile import profile
 from shoplake.operators.sampling import stratified_sample
+from shoplake.plans.inputs import open_table
 from shoplake.plans.sql_parts import parts
 from shoplake.scratch import scratch_path
-from shoplake.sources.tables import read_table, table_path
+from shoplake.sources.tables import table_path
 
 LEDGER = "ledger_entries"
 
@@ -23,7 +24,7 @@ _NUMERIC_COLUMNS = ("entry_id", "day", "revenue", "amount")
 
 def moving_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum each entry's amount with the two before it, in one time order across the table."""
-    return metrics.moving_sums(read_table(spark, data_dir, LEDGER), "date", "amount", ["entry_id"])
+    return metrics.moving_sums(open_table(spark, data_dir, LEDGER), "date", "amount", ["entry_id"])
 
 
 MOVING_SUM_SQL = """
@@ -35,7 +36,7 @@ FROM ledger_entries
 
 def explore_table(spark: SparkSession, data_dir: str, table: str = LEDGER) -> DataFrame:
     """Report a table's count, columns, top ten keys and first moving sums, and export the top ten."""
-    return explore(read_table(spark, data_dir, table), scratch_path(spark, "top-keys")).report()
+    return explore(open_table(spark, data_dir, table), scratch_path(spark, "top-keys")).report()
 
 
 EXPLORE_TABLE_SQL = f"""
@@ -58,7 +59,7 @@ FROM ({MOVING_SUM_SQL}) QUALIFY position <= 30
 
 def table_profile(spark: SparkSession, data_dir: str, table: str = LEDGER) -> DataFrame:
     """Profile a table column by column: nulls, distinct values and numeric range."""
-    return profile(read_table(spark, data_dir, table))
+    return profile(open_table(spark, data_dir, table))
 
 
 TABLE_PROFILE_SQL = " UNION ALL ".join(
@@ -74,7 +75,7 @@ TABLE_PROFILE_SQL = " UNION ALL ".join(
 
 def sum_text_metric(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Sum the metric that is stored as text per exact time, counting the text that is no number."""
-    return metrics.sum_text_per_key(read_table(spark, data_dir, LEDGER), "date", "example_metric", strict)
+    return metrics.sum_text_per_key(open_table(spark, data_dir, LEDGER), "date", "example_metric", strict)
 
 
 SUM_TEXT_METRIC_SQL = """
@@ -100,5 +101,5 @@ PARTITION_BY_DATE_SQL = f"SELECT {parts('date')}, count(*) AS row_count FROM led
 
 def sample_table_by_day(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Draw a repeatable, weighted tenth of every trading day's entries."""
-    entries = read_table(spark, data_dir, LEDGER).select("entry_id", "day", "date", "account", "amount")
+    entries = open_table(spark, data_dir, LEDGER).select("entry_id", "day", "date", "account", "amount")
     return stratified_sample(entries, "day", "entry_id", Fraction(1, 10), seed)

@@ -7,15 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplake.ingest import audit, reports
 from shoplake.ingest.repair import repair
 from shoplake.ingest.targets import dry_run
-from shoplake.plans.inputs import ingestion_with_files, open_web
+from shoplake.plans.inputs import ingestion_with_files, open_table, open_web
 from shoplake.plans.sql_parts import GOOD_URLS, PLAYED, TARGETS, iso_date
-from shoplake.sources.tables import read_table
 
 
 def ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the waiting requests in the raw zone; return the manifest rows that this added."""
     ingestion = ingestion_with_files(spark, data_dir)
-    return ingestion.lake.manifest.read(ingestion.run(read_table(spark, data_dir, "ingest_requests")))
+    return ingestion.lake.manifest.read(ingestion.run(open_table(spark, data_dir, "ingest_requests")))
 
 
 INGEST_FILES_SQL = f"""
@@ -33,7 +32,7 @@ FROM played WHERE status IS NOT NULL
 
 def ingest_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what the waiting requests would fetch, skip or reject."""
-    return dry_run(read_table(spark, data_dir, "ingest_requests"), read_table(spark, data_dir, "landed_files"))
+    return dry_run(open_table(spark, data_dir, "ingest_requests"), open_table(spark, data_dir, "landed_files"))
 
 
 INGEST_DRY_RUN_SQL = f"""
@@ -48,7 +47,7 @@ FROM targets
 
 def ingest_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the lost and damaged files again; report each and whether it was repaired."""
-    return repair(ingestion_with_files(spark, data_dir), read_table(spark, data_dir, "ingest_log"))
+    return repair(ingestion_with_files(spark, data_dir), open_table(spark, data_dir, "ingest_log"))
 
 
 INGEST_REPAIR_SQL = f"""
@@ -66,7 +65,7 @@ WHERE NOT coalesce(e.checksum = sha256(l.content), false)
 
 def probe_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch each requested URL once; report its size and checksum, or why it fails."""
-    return audit.probe(read_table(spark, data_dir, "ingest_requests"), open_web(spark, data_dir))
+    return audit.probe(open_table(spark, data_dir, "ingest_requests"), open_web(spark, data_dir))
 
 
 PROBE_URLS_SQL = """
@@ -80,7 +79,7 @@ FROM (SELECT url, count(*) AS requests FROM ingest_requests GROUP BY url) LEFT J
 
 def manifest_verify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the raw zone against the manifest for lost, unlogged, cut-off and altered files."""
-    return audit.verify_files(read_table(spark, data_dir, "ingest_log"), read_table(spark, data_dir, "landed_files"))
+    return audit.verify_files(open_table(spark, data_dir, "ingest_log"), open_table(spark, data_dir, "landed_files"))
 
 
 MANIFEST_VERIFY_SQL = """
@@ -98,7 +97,7 @@ FROM entries FULL JOIN landed_files USING (out_path)
 
 def duplicate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the landed files whose bytes had already landed under another path."""
-    return audit.duplicate_files(read_table(spark, data_dir, "landed_files"))
+    return audit.duplicate_files(open_table(spark, data_dir, "landed_files"))
 
 
 DUPLICATE_PAYLOADS_SQL = """
@@ -110,7 +109,7 @@ FROM landed_files QUALIFY out_path <> original_path
 
 def manifest_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the files and bytes that each source fetched and skipped per day."""
-    return reports.daily_summary(read_table(spark, data_dir, "ingest_log"))
+    return reports.daily_summary(open_table(spark, data_dir, "ingest_log"))
 
 
 MANIFEST_DAILY_SUMMARY_SQL = """
@@ -125,7 +124,7 @@ FROM ingest_log GROUP BY source_id, run_day
 
 def url_content_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace when each URL's content changed and how long each version was served."""
-    return reports.content_versions(read_table(spark, data_dir, "ingest_log"))
+    return reports.content_versions(open_table(spark, data_dir, "ingest_log"))
 
 
 URL_CONTENT_CHANGES_SQL = """
@@ -144,7 +143,7 @@ FROM numbered GROUP BY ALL
 
 def filename_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the targets that several URLs share, so that one's file displaced or blocked another's."""
-    return reports.shared_targets(read_table(spark, data_dir, "ingest_log"))
+    return reports.shared_targets(open_table(spark, data_dir, "ingest_log"))
 
 
 FILENAME_COLLISIONS_SQL = """
@@ -158,7 +157,7 @@ FROM ingest_log GROUP BY out_path HAVING urls > 1
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show when each source last delivered, and fail those that have been silent for a week."""
-    return reports.freshness(read_table(spark, data_dir, "ingest_log"))
+    return reports.freshness(open_table(spark, data_dir, "ingest_log"))
 
 
 SOURCE_FRESHNESS_SQL = f"""

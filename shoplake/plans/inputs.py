@@ -4,46 +4,63 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplake import schemas
 from shoplake.ingest.landing import Ingestion
 from shoplake.lake import Lake
 from shoplake.orders.bronze import import_history
 from shoplake.orders.store import Store
-from shoplake.sources.tables import ParquetFolder, read_table
+from shoplake.sources.tables import read_table
 from shoplake.sources.web import RecordedWeb
 from shoplake.tasks import widen
 
-STORE_PREFIX = "ops_"
+# The tables whose layout is known. Any other, such as ``ledger_entries``, is taken as it is.
+DECLARED = {
+    "ops_orders": schemas.ORDER_VERSIONS,
+    "ops_customers": schemas.CUSTOMERS,
+    "ops_products": schemas.PRODUCTS,
+    "raw_order_lines": schemas.RAW_LINES,
+    "bronze_orders": schemas.BRONZE_ROWS,
+    "ingest_requests": schemas.REQUESTS,
+    "http_responses": schemas.RECORDED_RESPONSES,
+    "landed_files": schemas.LANDED_FILES,
+    "ingest_log": schemas.MANIFEST,
+}
+
+
+def open_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table called ``name``."""
+    return read_table(spark, data_dir, name, DECLARED.get(name))
 
 
 def open_store(spark: SparkSession, data_dir: str) -> Store:
-    """The operational store: ``ops_orders``, ``ops_customers`` and ``ops_products``."""
-    return Store.open(ParquetFolder(spark, data_dir), STORE_PREFIX)
+    """The operational store; its orders also say when they were ``recorded_at``."""
+    return Store(*(open_table(spark, data_dir, name) for name in ("ops_orders", "ops_customers", "ops_products")))
 
 
 def open_web(spark: SparkSession, data_dir: str) -> RecordedWeb:
     """The web as ``http_responses`` records it."""
-    return RecordedWeb(read_table(spark, data_dir, "http_responses"))
+    return RecordedWeb(open_table(spark, data_dir, "http_responses"))
 
 
 def open_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The waiting extracts, ``raw_order_lines``, ready to be parsed on all cores."""
-    return widen(read_table(spark, data_dir, "raw_order_lines"))
+    return widen(open_table(spark, data_dir, "raw_order_lines"))
 
 
 def open_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw zone as a table, ``landed_files``, ready to be parsed on all cores."""
-    return widen(read_table(spark, data_dir, "landed_files"))
+    return widen(open_table(spark, data_dir, "landed_files"))
 
 
 def lake_with_history(spark: SparkSession, data_dir: str) -> Lake:
     """A new lake whose bronze is ``bronze_orders``."""
     lake = Lake.scratch(spark)
-    import_history(lake, read_table(spark, data_dir, "bronze_orders"))
+    import_history(lake, open_table(spark, data_dir, "bronze_orders"))
     return lake
 
 
 def ingestion_with_files(spark: SparkSession, data_dir: str) -> Ingestion:
     """The ingestion of a new lake whose raw zone is ``landed_files``."""
     lake = Lake.scratch(spark)
-    lake.raw_zone.write(read_table(spark, data_dir, "landed_files"))
+    lake.raw_zone.write(open_table(spark, data_dir, "landed_files"))
     return Ingestion(lake, open_web(spark, data_dir))

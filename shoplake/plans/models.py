@@ -12,8 +12,8 @@ from shoplake.models.forecast import forecast_revenue
 from shoplake.models.recommend import recommend
 from shoplake.models.repeat_purchase import backtest
 from shoplake.models.segments import segment_customers
+from shoplake.plans.inputs import open_table
 from shoplake.schemas import FACT_ORDERS
-from shoplake.sources.tables import read_table
 
 # The predictive models learn from the orders before this day, so that June can test them.
 HOLDOUT_START = date(2025, 6, 1)
@@ -21,26 +21,26 @@ HOLDOUT_START = date(2025, 6, 1)
 
 def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each category's daily revenue two weeks ahead."""
-    return forecast_revenue(read_table(spark, data_dir, "bronze_orders"))
+    return forecast_revenue(open_table(spark, data_dir, "bronze_orders"))
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the customers into five segments by how recently, how often and how much they buy."""
-    return segment_customers(read_table(spark, data_dir, "bronze_orders"))
+    return segment_customers(open_table(spark, data_dir, "bronze_orders"))
 
 
 def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict from earlier orders who will order in June, next to who did."""
-    tested = backtest(read_table(spark, data_dir, "bronze_orders"), HOLDOUT_START)
+    tested = backtest(open_table(spark, data_dir, "bronze_orders"), HOLDOUT_START)
     return tested.select("customer_id", "last_order", F.col("ordered_again").alias("ordered_in_june"), "probability")
 
 
 def product_recommendations(spark: SparkSession, data_dir: str, as_of: date = HOLDOUT_START) -> DataFrame:
     """Recommend to each customer, from the orders before a day, ten products they have not bought."""
-    return recommend(read_table(spark, data_dir, "bronze_orders").where(F.col("order_date") < as_of))
+    return recommend(open_table(spark, data_dir, "bronze_orders").where(F.col("order_date") < as_of))
 
 
 def order_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every order against the habits of its product and customer, and mark those to review."""
-    orders = read_table(spark, data_dir, "bronze_orders").select(*FACT_ORDERS.names, "extract_day")
+    orders = open_table(spark, data_dir, "bronze_orders").select(*FACT_ORDERS.names, "extract_day")
     return score_orders(orders, learn_habits(orders))

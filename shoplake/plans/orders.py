@@ -13,11 +13,11 @@ from shoplake.functions.money import sum_money
 from shoplake.lake import Lake
 from shoplake.orders import bronze, current, erasure, extract, health, seed, silver
 from shoplake.orders.daily import DailyRun
-from shoplake.plans.inputs import lake_with_history, open_lines, open_store
+from shoplake.plans.inputs import lake_with_history, open_lines, open_store, open_table
 from shoplake.plans.sql_parts import CHECKED_LINES, EXTRACT_COLUMNS, FACT_COLUMNS, PAIRINGS, RELOADED, money, parts
 from shoplake.quality.layers import member_changes, snapshot_members
 from shoplake.schemas import FACT_ORDERS, ORDERS, struct
-from shoplake.sources.tables import literal_table, read_table, table_path
+from shoplake.sources.tables import literal_table, table_path
 
 RUN_DAY = date(2025, 8, 15)
 LOAD_DAY = date(2025, 7, 9)
@@ -223,7 +223,7 @@ GROUP BY run_day
 def fact_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one fact per order and upsert the waiting lines; return the table with each row's ``action``."""
     table = current.current_facts(Lake.scratch(spark))
-    current.rebuild_from_history(table, read_table(spark, data_dir, "bronze_orders"))
+    current.rebuild_from_history(table, open_table(spark, data_dir, "bronze_orders"))
     changes = current.upsert_lines(table, open_lines(spark, data_dir))
     return table.read().join(changes, "order_id", "left").fillna({"action": "unchanged"})
 
@@ -252,8 +252,8 @@ SELECT *, 'unchanged' FROM target WHERE order_id NOT IN (SELECT order_id FROM ch
 def customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase deleted customers' names and emails from bronze and ``dim_customer``; return all of bronze."""
     lake = lake_with_history(spark, data_dir)
-    silver.replace_dimension(lake, "dim_customer", read_table(spark, data_dir, "bronze_orders"))
-    erasure.erase_deleted_customers(lake, read_table(spark, data_dir, "ops_customers"))
+    silver.replace_dimension(lake, "dim_customer", open_table(spark, data_dir, "bronze_orders"))
+    erasure.erase_deleted_customers(lake, open_table(spark, data_dir, "ops_customers"))
     return bronze.read_bronze(lake)
 
 

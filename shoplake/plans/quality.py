@@ -10,21 +10,16 @@ from shoplake.orders.extract import extract_days
 from shoplake.orders.silver import replace_star
 from shoplake.orders.store import with_list_prices
 from shoplake.orders.versions import lateness
-from shoplake.plans.inputs import open_lines, open_store
+from shoplake.plans.inputs import open_lines, open_store, open_table
 from shoplake.plans.sql_parts import CHECKED_LINES, EXTRACT_COLUMNS, PAIRINGS, money
 from shoplake.quality import extracts, history
 from shoplake.quality.layers import audit_layers
-from shoplake.sources.tables import read_table
-
-
-def _store_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name) for name in ("ops_orders", "ops_customers", "ops_products")]
 
 
 def price_orders(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Price every order from the catalogue and show how far the charged total is from that."""
-    orders, products = (read_table(spark, data_dir, name) for name in ("ops_orders", "ops_products"))
-    return with_list_prices(orders, products, strict).select(
+    store = open_store(spark, data_dir)
+    return with_list_prices(store.orders, store.products, strict).select(
         "order_id", "recorded_at", "product_id", "qty", "known_product", "list_price", "list_total", "difference"
     )
 
@@ -39,7 +34,7 @@ FROM ops_orders o LEFT JOIN ops_products p ON p.product_id = o.product_id
 def extract_dropped_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the orders that no daily extract will ever carry, and why."""
     identity = ["order_id", "recorded_at", "customer_id", "product_id", "order_total"]
-    dropped = extracts.dropped_orders(*_store_tables(spark, data_dir))
+    dropped = extracts.dropped_orders(open_store(spark, data_dir))
     return dropped.select(*identity, "no_date", "customer_fault", "product_fault")
 
 
@@ -57,7 +52,7 @@ FROM (
 
 def extract_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain per day why the extract's rows and revenue differ from the store's."""
-    return extracts.reconcile(*_store_tables(spark, data_dir))
+    return extracts.reconcile(open_store(spark, data_dir))
 
 
 EXTRACT_RECONCILIATION_SQL = f"""
@@ -78,7 +73,7 @@ FROM counted GROUP BY order_day
 
 def order_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many orders reach the store how many morning runs too late."""
-    return lateness(read_table(spark, data_dir, "ops_orders"))
+    return lateness(open_table(spark, data_dir, "ops_orders"))
 
 
 ORDER_LATENESS_SQL = f"""
@@ -124,7 +119,7 @@ FROM checked_lines WHERE reason IS NOT NULL
 
 def reextract_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which orders the new extract of an already loaded day adds, removes or changes."""
-    return extracts.reload_diff(read_table(spark, data_dir, "bronze_orders"), open_lines(spark, data_dir))
+    return extracts.reload_diff(open_table(spark, data_dir, "bronze_orders"), open_lines(spark, data_dir))
 
 
 REEXTRACT_DIFF_SQL = f"""
@@ -151,7 +146,7 @@ FROM sides SEMI JOIN differing USING (extract_day, order_id) GROUP BY extract_da
 
 def order_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per bronze partition, the rows that break the rules of order data."""
-    return history.rule_violations(read_table(spark, data_dir, "bronze_orders"))
+    return history.rule_violations(open_table(spark, data_dir, "bronze_orders"))
 
 
 ORDER_QUALITY_REPORT_SQL = """
@@ -169,7 +164,7 @@ FROM bronze_orders b GROUP BY extract_day
 
 def order_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the runs of order ids that bronze lacks, which point to lost orders or days."""
-    return history.id_gaps(read_table(spark, data_dir, "bronze_orders"))
+    return history.id_gaps(open_table(spark, data_dir, "bronze_orders"))
 
 
 ORDER_ID_GAPS_SQL = """
@@ -182,7 +177,7 @@ FROM bronze_orders GROUP BY order_id WINDOW ids AS (ORDER BY order_id) QUALIFY m
 
 def volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the days that are empty, or far from the usual volume of their weekday."""
-    return history.volume_verdicts(read_table(spark, data_dir, "bronze_orders"))
+    return history.volume_verdicts(open_table(spark, data_dir, "bronze_orders"))
 
 
 VOLUME_ANOMALIES_SQL = """
@@ -203,7 +198,7 @@ FROM days
 
 def dimension_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the dimension attributes for which bronze holds several values."""
-    return history.attribute_conflicts(read_table(spark, data_dir, "bronze_orders"))
+    return history.attribute_conflicts(open_table(spark, data_dir, "bronze_orders"))
 
 
 DIMENSION_CONFLICTS_SQL = """

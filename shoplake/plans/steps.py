@@ -13,12 +13,11 @@ from shoplake.orders import extract, seed, silver
 from shoplake.orders.store import with_list_prices
 from shoplake.plans.explore import MOVING_SUM_SQL, PARTITION_BY_DATE_SQL
 from shoplake.plans.files import INGEST_DRY_RUN_SQL
-from shoplake.plans.inputs import open_store
+from shoplake.plans.inputs import open_store, open_table
 from shoplake.plans.orders import RUN_DAY
 from shoplake.plans.sql_parts import EXTRACT_COLUMNS, FACT_COLUMNS, PAIRINGS, TARGETS, number, parts
 from shoplake.schemas import DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDERS, PRODUCTS
 from shoplake.sources import catalog, tables
-from shoplake.sources.tables import read_table
 
 # Seeding
 
@@ -26,7 +25,7 @@ from shoplake.sources.tables import read_table
 def demo_catalogue_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the store's orders for each product id of the built-in demo catalogue."""
     catalogue = tables.literal_table(spark, seed.DEMO_PRODUCTS, PRODUCTS)
-    sold = read_table(spark, data_dir, "ops_orders").groupBy("product_id").agg(F.count("*").alias("orders"))
+    sold = open_table(spark, data_dir, "ops_orders").groupBy("product_id").agg(F.count("*").alias("orders"))
     return catalogue.join(sold, "product_id", "left").fillna({"orders": 0})
 
 
@@ -39,7 +38,7 @@ LEFT JOIN ops_orders USING (product_id) GROUP BY ALL
 
 def generate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Generate one stand-in customer for each row of the store's customers."""
-    return seed.generate_customers(spark, read_table(spark, data_dir, "ops_customers").count())
+    return seed.generate_customers(spark, open_table(spark, data_dir, "ops_customers").count())
 
 
 GENERATE_CUSTOMERS_SQL = """
@@ -58,7 +57,7 @@ def generate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def string_template(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every account the stand-in name and email of its id."""
-    customers = read_table(spark, data_dir, "ops_customers")
+    customers = open_table(spark, data_dir, "ops_customers")
     return customers.select("customer_id", *seed.stand_in_identity(F.col("customer_id")))
 
 
@@ -70,7 +69,7 @@ FROM ops_customers
 
 def price_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up today's list price of every order in the history."""
-    orders, products = (read_table(spark, data_dir, name) for name in ("bronze_orders", "ops_products"))
+    orders, products = (open_table(spark, data_dir, name) for name in ("bronze_orders", "ops_products"))
     return with_list_prices(orders, products).select("order_id", "product_id", "list_price")
 
 
@@ -81,7 +80,7 @@ SELECT order_id, product_id, price AS list_price FROM bronze_orders LEFT JOIN op
 
 def line_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Multiply each order's unit price by its quantity, to the cent."""
-    orders = read_table(spark, data_dir, "ops_orders")
+    orders = open_table(spark, data_dir, "ops_orders")
     return orders.select("order_id", money.line_total("unit_price", "qty").alias("line_total"))
 
 
@@ -93,7 +92,7 @@ LINE_TOTAL_SQL = "SELECT order_id, round(unit_price * qty, 2) AS line_total FROM
 
 def filter_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the orders whose timestamp falls on one day."""
-    return read_table(spark, data_dir, "ops_orders").where(dates.on_days(F.col("order_date"), [RUN_DAY]))
+    return open_table(spark, data_dir, "ops_orders").where(dates.on_days(F.col("order_date"), [RUN_DAY]))
 
 
 FILTER_DAY_SQL = f"FROM ops_orders WHERE order_date::DATE = '{RUN_DAY}'"
@@ -109,7 +108,7 @@ DAY_COUNT_SQL = f'SELECT count(*) AS "rows" FROM ({FILTER_DAY_SQL})'
 
 def cast_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the store's orders the types of facts, which cuts their timestamps to dates."""
-    return tables.conform(read_table(spark, data_dir, "ops_orders"), FACT_ORDERS)
+    return tables.conform(open_table(spark, data_dir, "ops_orders"), FACT_ORDERS)
 
 
 CAST_DATE_SQL = "SELECT * EXCLUDE (recorded_at) REPLACE (order_date::DATE AS order_date) FROM ops_orders"
@@ -153,7 +152,7 @@ PROJECT_RENAME_SQL = f"WITH {PAIRINGS} SELECT {EXTRACT_COLUMNS} FROM pairings"
 
 def partition_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the bronze folder that holds each row of the history."""
-    bronze = read_table(spark, data_dir, "bronze_orders")
+    bronze = open_table(spark, data_dir, "bronze_orders")
     return bronze.select("order_id", dates.partition_path(F.col("extract_day")).alias("folder"))
 
 
@@ -162,7 +161,7 @@ PARTITION_PATH_SQL = "SELECT order_id, strftime(extract_day, 'year=%Y/month=%m/d
 
 def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Narrow the history to its facts."""
-    return silver.fact_rows(read_table(spark, data_dir, "bronze_orders")).drop("extract_day")
+    return silver.fact_rows(open_table(spark, data_dir, "bronze_orders")).drop("extract_day")
 
 
 FACT_ORDERS_SQL = f"SELECT {FACT_COLUMNS} FROM bronze_orders"
@@ -170,7 +169,7 @@ FACT_ORDERS_SQL = f"SELECT {FACT_COLUMNS} FROM bronze_orders"
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the history to one row per customer."""
-    return silver.dimension_rows(read_table(spark, data_dir, "bronze_orders"), DIM_CUSTOMER)
+    return silver.dimension_rows(open_table(spark, data_dir, "bronze_orders"), DIM_CUSTOMER)
 
 
 DIM_CUSTOMER_SQL = """
@@ -181,7 +180,7 @@ FROM bronze_orders GROUP BY customer_id
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the history to one row per product."""
-    return silver.dimension_rows(read_table(spark, data_dir, "bronze_orders"), DIM_PRODUCT)
+    return silver.dimension_rows(open_table(spark, data_dir, "bronze_orders"), DIM_PRODUCT)
 
 
 DIM_PRODUCT_SQL = """
@@ -204,7 +203,7 @@ FROM bronze_orders
 
 def date_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the midnight of every day that the history spans, with or without orders."""
-    days = read_table(spark, data_dir, "bronze_orders").select(dates.spanned_days("order_date").alias("day"))
+    days = open_table(spark, data_dir, "bronze_orders").select(dates.spanned_days("order_date").alias("day"))
     return days.select(F.col("day").cast("timestamp_ntz").alias("midnight"))
 
 
@@ -218,7 +217,7 @@ SELECT unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY))
 
 def url_filename(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the file of every request."""
-    requests = read_table(spark, data_dir, "ingest_requests")
+    requests = open_table(spark, data_dir, "ingest_requests")
     return requests.select("request_id", files.url_filename(F.col("url")).alias("filename"))
 
 
@@ -228,7 +227,7 @@ URL_FILENAME_SQL = f"WITH {TARGETS} SELECT request_id, filename FROM targets"
 def iso_stamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the time of every request as its folder and its manifest row would."""
     called = F.col("requested_at")
-    return read_table(spark, data_dir, "ingest_requests").select(
+    return open_table(spark, data_dir, "ingest_requests").select(
         "request_id", dates.iso_day(called).alias("run_day"), dates.iso_second(called).alias("run_ts")
     )
 
@@ -241,7 +240,7 @@ FROM ingest_requests
 
 def skip_existing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leave of the requests those that need a fetch."""
-    plan = dry_run(read_table(spark, data_dir, "ingest_requests"), read_table(spark, data_dir, "landed_files"))
+    plan = dry_run(open_table(spark, data_dir, "ingest_requests"), open_table(spark, data_dir, "landed_files"))
     return plan.where(F.col("action") == "fetch").select("request_id", "out_path")
 
 
@@ -250,7 +249,7 @@ SKIP_EXISTING_SQL = f"SELECT request_id, out_path FROM ({INGEST_DRY_RUN_SQL}) WH
 
 def sha256_checksum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint every landed file."""
-    return read_table(spark, data_dir, "landed_files").select("out_path", files.checksum("content").alias("checksum"))
+    return open_table(spark, data_dir, "landed_files").select("out_path", files.checksum("content").alias("checksum"))
 
 
 SHA256_CHECKSUM_SQL = "SELECT out_path, sha256(content) AS checksum FROM landed_files"
@@ -258,7 +257,7 @@ SHA256_CHECKSUM_SQL = "SELECT out_path, sha256(content) AS checksum FROM landed_
 
 def byte_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every landed file."""
-    return read_table(spark, data_dir, "landed_files").select("out_path", files.byte_size("content").alias("bytes"))
+    return open_table(spark, data_dir, "landed_files").select("out_path", files.byte_size("content").alias("bytes"))
 
 
 BYTE_SIZE_SQL = "SELECT out_path, octet_length(content) AS bytes FROM landed_files"
@@ -269,7 +268,7 @@ BYTE_SIZE_SQL = "SELECT out_path, octet_length(content) AS bytes FROM landed_fil
 
 def head(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the ledger's first five entries."""
-    return read_table(spark, data_dir, "ledger_entries").orderBy("entry_id").limit(overview.HEAD_ROWS)
+    return open_table(spark, data_dir, "ledger_entries").orderBy("entry_id").limit(overview.HEAD_ROWS)
 
 
 HEAD_SQL = "FROM ledger_entries ORDER BY entry_id LIMIT 5"
@@ -277,7 +276,7 @@ HEAD_SQL = "FROM ledger_entries ORDER BY entry_id LIMIT 5"
 
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the ledger's entries."""
-    return overview.count_rows(read_table(spark, data_dir, "ledger_entries"))
+    return overview.count_rows(open_table(spark, data_dir, "ledger_entries"))
 
 
 ROW_COUNT_SQL = 'SELECT count(*) AS "rows" FROM ledger_entries'
@@ -285,7 +284,7 @@ ROW_COUNT_SQL = 'SELECT count(*) AS "rows" FROM ledger_entries'
 
 def detect_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select the ledger's key, metric and order columns, as detected from their names."""
-    ledger = read_table(spark, data_dir, "ledger_entries")
+    ledger = open_table(spark, data_dir, "ledger_entries")
     roles = detect_roles(ledger.columns)
     return ledger.select(roles.key, roles.metric, roles.order).toDF("day_key", "metric", "t")
 
@@ -295,7 +294,7 @@ DETECT_COLUMNS_SQL = 'SELECT "day" AS day_key, amount AS metric, date AS t FROM
 
 def cast_double(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the ledger's decimal and text metrics as doubles; text that is no number gives null."""
-    return read_table(spark, data_dir, "ledger_entries").select(
+    return open_table(spark, data_dir, "ledger_entries").select(
         "entry_id", F.col("amount").cast("double"), values.as_number(F.col("example_metric")).alias("example_metric")
     )
 
@@ -307,7 +306,7 @@ SELECT entry_id, amount::DOUBLE AS amount, {number("example_metric")} AS example
 
 def sum_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum the ledger's amount per trading day."""
-    return metrics.sum_per_key(read_table(spark, data_dir, "ledger_entries"), "day", "amount")
+    return metrics.sum_per_key(open_table(spark, data_dir, "ledger_entries"), "day", "amount")
 
 
 SUM_BY_KEY_SQL = 'SELECT "day" AS day_key, sum(amount)::DOUBLE AS total_metric FROM ledger_entries GROUP BY 1'
@@ -326,7 +325,7 @@ FROM ({SUM_BY_KEY_SQL}) QUALIFY position <= 10
 
 def ordered_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the earliest thirty moving sums of the ledger."""
-    return metrics.leading_moving_sums(read_table(spark, data_dir, "ledger_entries"), "date", "amount", ["entry_id"])
+    return metrics.leading_moving_sums(open_table(spark, data_dir, "ledger_entries"), "date", "amount", ["entry_id"])
 
 
 ORDERED_PREFIX_SQL = f"""
@@ -337,7 +336,7 @@ FROM ({MOVING_SUM_SQL}) QUALIFY position <= 30
 
 def ensure_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give consecutive dates to the waiting extract lines, a table without a ``date`` column."""
-    lines = read_table(spark, data_dir, "raw_order_lines").select("line_id")
+    lines = open_table(spark, data_dir, "raw_order_lines").select("line_id")
     return partition.ensure_dates(lines, ["line_id"])
 
 
@@ -350,7 +349,7 @@ FROM raw_order_lines
 
 def date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each entry's date into year, month and day, which replaces the ledger's own ``day``."""
-    ledger = read_table(spark, data_dir, "ledger_entries")
+    ledger = open_table(spark, data_dir, "ledger_entries")
     return ledger.withColumns(dates.date_parts(F.col("date"))).select("entry_id", *dates.PARTS)
 
 

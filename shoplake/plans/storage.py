@@ -11,18 +11,18 @@ from shoplake.explore.partition import count_partitions, partition_table
 from shoplake.lake import Lake
 from shoplake.orders.extract import extract_days, read_extracts
 from shoplake.orders.lines import check_lines, loadable_rows
-from shoplake.plans.inputs import lake_with_history, open_lines, open_store, open_web
+from shoplake.plans.inputs import lake_with_history, open_lines, open_store, open_table, open_web
 from shoplake.plans.sql_parts import CHECKED_LINES, EXTRACT_COLUMNS, FACT_COLUMNS, PAIRINGS, parts
 from shoplake.schemas import ORDERS
 from shoplake.scratch import scratch_path
 from shoplake.sources.csv_files import read_csv, write_csv
-from shoplake.sources.tables import read_table, replace_parquet, table_path
+from shoplake.sources.tables import replace_parquet, table_path
 from shoplake.sources.trees import list_parquet_files, read_dated_tree
 
 
 def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the ledger, with its decimals, lists and structs."""
-    return read_table(spark, data_dir, "ledger_entries")
+    return open_table(spark, data_dir, "ledger_entries")
 
 
 PARQUET_SCAN_SQL = "FROM ledger_entries"
@@ -30,7 +30,7 @@ PARQUET_SCAN_SQL = "FROM ledger_entries"
 
 def parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace a Parquet table with the ledger."""
-    return replace_parquet(read_table(spark, data_dir, "ledger_entries"), scratch_path(spark, "ledger"))
+    return replace_parquet(open_table(spark, data_dir, "ledger_entries"), scratch_path(spark, "ledger"))
 
 
 PARQUET_SINK_SQL = "FROM ledger_entries"
@@ -38,7 +38,7 @@ PARQUET_SINK_SQL = "FROM ledger_entries"
 
 def scan_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read ``ledger_entries.csv`` if the folder has one, and the Parquet ledger otherwise."""
-    return read_csv_or(read_table(spark, data_dir, "ledger_entries"), f"{data_dir}/ledger_entries.csv")
+    return read_csv_or(open_table(spark, data_dir, "ledger_entries"), f"{data_dir}/ledger_entries.csv")
 
 
 SCAN_WITH_FALLBACK_SQL = "FROM ledger_entries"
@@ -46,7 +46,7 @@ SCAN_WITH_FALLBACK_SQL = "FROM ledger_entries"
 
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the amount of every trading day as CSV, largest first."""
-    totals = sum_per_key(read_table(spark, data_dir, "ledger_entries"), "day", "amount")
+    totals = sum_per_key(open_table(spark, data_dir, "ledger_entries"), "day", "amount")
     path = scratch_path(spark, "day-totals")
     write_csv(totals.orderBy(F.desc("total_metric")), path)
     return read_csv(spark, path, totals.schema)
@@ -131,7 +131,7 @@ DB_TABLE_SCAN_SQL = f"SELECT {FACT_COLUMNS} FROM ops_orders"
 
 def replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create or replace a named table of the store's customers."""
-    return Lake.scratch(spark).warehouse.replace_table("customers", read_table(spark, data_dir, "ops_customers"))
+    return Lake.scratch(spark).warehouse.replace_table("customers", open_table(spark, data_dir, "ops_customers"))
 
 
 REPLACE_TABLE_SQL = "FROM ops_customers"
@@ -139,7 +139,7 @@ REPLACE_TABLE_SQL = "FROM ops_customers"
 
 def replace_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create or replace a named view of the history."""
-    return Lake.scratch(spark).warehouse.replace_view("bronze_orders", read_table(spark, data_dir, "bronze_orders"))
+    return Lake.scratch(spark).warehouse.replace_view("bronze_orders", open_table(spark, data_dir, "bronze_orders"))
 
 
 REPLACE_VIEW_SQL = "FROM bronze_orders"
@@ -147,7 +147,7 @@ REPLACE_VIEW_SQL = "FROM bronze_orders"
 
 def url_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the body of every requested URL; it is null where the fetch fails."""
-    urls = read_table(spark, data_dir, "ingest_requests").select("url").distinct()
+    urls = open_table(spark, data_dir, "ingest_requests").select("url").distinct()
     return open_web(spark, data_dir).fetch(urls).select("url", "body")
 
 
@@ -160,7 +160,7 @@ FROM (SELECT DISTINCT url FROM ingest_requests) LEFT JOIN http_responses USING (
 def land_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every payload, unchanged, to its own path in a raw zone."""
     zone = Lake.scratch(spark).raw_zone
-    zone.write(read_table(spark, data_dir, "landed_files"))
+    zone.write(open_table(spark, data_dir, "landed_files"))
     return zone.read().drop("modified_at")
 
 
@@ -170,7 +170,7 @@ LAND_FILES_SQL = "SELECT out_path, content FROM landed_files"
 def manifest_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the log of past calls to a lake's CSV manifest."""
     manifest = Lake.scratch(spark).manifest
-    manifest.append("imported", read_table(spark, data_dir, "ingest_log"))
+    manifest.append("imported", open_table(spark, data_dir, "ingest_log"))
     return manifest.read()
 
 

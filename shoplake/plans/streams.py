@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.lake import Lake
-from shoplake.plans.inputs import ingestion_with_files
+from shoplake.plans.inputs import ingestion_with_files, open_store, open_table
 from shoplake.plans.sql_parts import CHECKED_LINES, EXTRACT_COLUMNS, PAIRINGS, PLAYED, money, parts
-from shoplake.sources.tables import read_table
 from shoplake.streaming.files import FileCatalogue, FileIngest
 from shoplake.streaming.orders import (
     BronzeLoad,
@@ -23,7 +22,7 @@ from shoplake.streaming.replay import replay
 
 def stream_bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load extract lines into bronze as they arrive, setting malformed ones aside; return bronze."""
-    return replay(BronzeLoad(Lake.scratch(spark)), read_table(spark, data_dir, "raw_order_lines"), F.col("line_id"))
+    return replay(BronzeLoad(Lake.scratch(spark)), open_table(spark, data_dir, "raw_order_lines"), F.col("line_id"))
 
 
 STREAM_BRONZE_LOAD_SQL = f"WITH {CHECKED_LINES} SELECT {EXTRACT_COLUMNS}, {parts('extract_day')} FROM good_lines"
@@ -31,9 +30,9 @@ STREAM_BRONZE_LOAD_SQL = f"WITH {CHECKED_LINES} SELECT {EXTRACT_COLUMNS}, {parts
 
 def stream_order_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add customer and product details to orders as they arrive; return the stored extract."""
-    customers, products = (read_table(spark, data_dir, name) for name in ("ops_customers", "ops_products"))
-    job = OrderExtract(Lake.scratch(spark), customers, products)
-    return replay(job, read_table(spark, data_dir, "ops_orders"), F.col("recorded_at"))
+    store = open_store(spark, data_dir)
+    job = OrderExtract(Lake.scratch(spark), store.customers, store.products)
+    return replay(job, store.orders, F.col("recorded_at"))
 
 
 STREAM_ORDER_EXTRACT_SQL = f"WITH {PAIRINGS} SELECT {EXTRACT_COLUMNS} FROM pairings"
@@ -41,7 +40,7 @@ STREAM_ORDER_EXTRACT_SQL = f"WITH {PAIRINGS} SELECT {EXTRACT_COLUMNS} FROM pairi
 
 def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each day's order count, revenue and late rows current; return the stored totals."""
-    return replay(DailyTotals(Lake.scratch(spark)), read_table(spark, data_dir, "ops_orders"), F.col("recorded_at"))
+    return replay(DailyTotals(Lake.scratch(spark)), open_table(spark, data_dir, "ops_orders"), F.col("recorded_at"))
 
 
 STREAM_DAILY_TOTALS_SQL = f"""
@@ -54,7 +53,7 @@ FROM (SELECT DISTINCT * FROM ops_orders WHERE order_date IS NOT NULL) GROUP BY o
 
 def stream_order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the latest version of every order as versions arrive; return the stored table."""
-    return replay(CurrentOrders(Lake.scratch(spark)), read_table(spark, data_dir, "ops_orders"), F.col("recorded_at"))
+    return replay(CurrentOrders(Lake.scratch(spark)), open_table(spark, data_dir, "ops_orders"), F.col("recorded_at"))
 
 
 STREAM_ORDER_UPSERT_SQL = """
@@ -65,7 +64,7 @@ FROM ops_orders QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY record
 def stream_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each customer's latest known name and email as bronze rows arrive; return the dimension."""
     job = CustomerDimension(Lake.scratch(spark))
-    return replay(job, read_table(spark, data_dir, "bronze_orders"), F.col("order_id"))
+    return replay(job, open_table(spark, data_dir, "bronze_orders"), F.col("order_id"))
 
 
 STREAM_DIM_CUSTOMER_SQL = """
@@ -81,7 +80,7 @@ FROM bronze_orders b GROUP BY customer_id
 
 def stream_customer_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group arriving orders into shopping visits per customer; return the visits."""
-    return replay(CustomerVisits(Lake.scratch(spark)), read_table(spark, data_dir, "ops_orders"), F.col("recorded_at"))
+    return replay(CustomerVisits(Lake.scratch(spark)), open_table(spark, data_dir, "ops_orders"), F.col("recorded_at"))
 
 
 STREAM_CUSTOMER_VISITS_SQL = f"""
@@ -102,7 +101,7 @@ FROM numbered GROUP BY customer_id, visit
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land files as requests arrive; return each target's calls and its final file."""
     job = FileIngest(ingestion_with_files(spark, data_dir))
-    return replay(job, read_table(spark, data_dir, "ingest_requests"), F.col("request_id"))
+    return replay(job, open_table(spark, data_dir, "ingest_requests"), F.col("request_id"))
 
 
 STREAM_FILE_INGEST_SQL = f"""
@@ -121,7 +120,7 @@ FROM per_target LEFT JOIN good_urls g USING (url) LEFT JOIN landed_files USING (
 def stream_manifest_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a catalogue of the raw zone by following the manifest; return the catalogue."""
     job = FileCatalogue(Lake.scratch(spark))
-    return replay(job, read_table(spark, data_dir, "ingest_log"), F.col("run_ts").try_cast("timestamp_ntz"))
+    return replay(job, open_table(spark, data_dir, "ingest_log"), F.col("run_ts").try_cast("timestamp_ntz"))
 
 
 STREAM_MANIFEST_CATALOG_SQL = """

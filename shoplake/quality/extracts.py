@@ -12,17 +12,18 @@ from shoplake.functions.dates import on_days
 from shoplake.functions.money import from_cents, sum_cents, to_cents
 from shoplake.operators.joins import lookup
 from shoplake.orders.lines import check_lines, loadable_rows
+from shoplake.orders.store import Store
 from shoplake.schemas import EXTRACT
 
 
-def dropped_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def dropped_orders(store: Store) -> DataFrame:
     """The order rows that no extract will carry, with ``no_date``, ``customer_fault`` and ``product_fault``.
 
     A fault is ``empty`` for a null id and ``unknown`` for one that the store has no row for.
     """
-    matched = _with_matches(_with_matches(orders, products, "product_id"), customers, "customer_id")
+    matched = _with_matches(_with_matches(store.orders, store.products, "product_id"), store.customers, "customer_id")
     judged = matched.select(
-        *orders.columns,
+        *store.orders.columns,
         F.col("order_date").isNull().alias("no_date"),
         _fault("customer_id").alias("customer_fault"),
         _fault("product_id").alias("product_fault"),
@@ -30,17 +31,17 @@ def dropped_orders(orders: DataFrame, customers: DataFrame, products: DataFrame)
     return judged.where(F.col("no_date") | F.coalesce("customer_fault", "product_fault").isNotNull())
 
 
-def reconcile(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def reconcile(store: Store) -> DataFrame:
     """Per day, the rows and revenue of the store, those the extract drops, and those it repeats."""
     per_customer = (
-        _with_matches(orders, products, "product_id")
+        _with_matches(store.orders, store.products, "product_id")
         .groupBy(F.col("order_date").cast("date").alias("order_day"), "customer_id", "product_id_rows")
         .agg(F.count("*").alias("orders"), sum_cents("order_total").alias("cents"))
     )
     copies = F.when(F.col("order_day").isNotNull(), F.col("customer_id_rows") * F.col("product_id_rows"))
     count, cents, dropped = F.col("orders"), F.col("cents"), copies.isNull()
     return (
-        _with_matches(per_customer, customers, "customer_id")
+        _with_matches(per_customer, store.customers, "customer_id")
         .groupBy("order_day")
         .agg(
             F.sum(count).alias("source_rows"),

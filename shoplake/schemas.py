@@ -6,6 +6,7 @@ from pyspark.sql.types import (
     DataType,
     DateType,
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -81,6 +82,7 @@ REQUESTS = struct(
     run_date=DateType(),
     force=BooleanType(),
 )
+RECORDED_RESPONSES = struct(url=StringType(), http_status=IntegerType(), wait_ms=IntegerType(), body=BinaryType())
 LANDED_FILES = struct(out_path=StringType(), modified_at=TimestampNTZType(), content=BinaryType())
 MANIFEST = struct(
     run_ts=StringType(),

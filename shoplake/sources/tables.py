@@ -38,9 +38,9 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
     return reader.parquet(existing(spark, path))
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, schema: StructType | None = None) -> DataFrame:
     """The table stored as ``<folder>/<name>.parquet``."""
-    return read_parquet(spark, table_path(folder, name))
+    return read_parquet(spark, table_path(folder, name), schema)
 
 
 def table_path(folder: str, name: str) -> str:

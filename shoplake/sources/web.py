@@ -47,7 +47,7 @@ class Web(Protocol):
         """One answer per URL. Every action on the result fetches again, so store it."""
 
     def known_failures(self, urls: DataFrame) -> DataFrame:
-        """The answers of those URLs that are known to fail without transferring anything."""
+        """The ``url`` and ``outcome`` of those URLs that are known to fail without transferring anything."""
 
 
 @dataclass(frozen=True)
@@ -68,7 +68,7 @@ class LiveWeb:
 
     def known_failures(self, urls: DataFrame) -> DataFrame:
         """None: only trying a URL tells."""
-        return self.fetch(urls).limit(0)
+        return urls.select("url", F.lit(UNREACHABLE).alias("outcome")).limit(0)
 
     def get(self, url: str) -> tuple[int | None, str, bytes | None]:
         """The status, outcome and body of one request."""
@@ -102,17 +102,22 @@ class RecordedWeb:
 
     def fetch(self, urls: DataFrame) -> DataFrame:
         """One answer per URL; a URL without a complete recording is unreachable."""
+        urls = urls.select("url")
         # Fingerprinting before the join keeps the bodies out of it when only the verdict is read.
         answers = (
             self.responses.withColumn("outcome", self._outcome())
             .withColumn("body", F.when(F.col("outcome") == OK, F.col("body")))
             .select(*_RESPONSES.names, *fingerprint("body"))
         )
-        return urls.select("url").join(answers, "url", "left").fillna({"outcome": UNREACHABLE})
+        # An outer join could not broadcast a short list of URLs, and would shuffle the whole recording.
+        unrecorded = urls.join(self.responses, "url", "left_anti").withColumn("outcome", F.lit(UNREACHABLE))
+        return answers.join(urls, "url").unionByName(unrecorded, allowMissingColumns=True)
 
     def known_failures(self, urls: DataFrame) -> DataFrame:
         """All failures: the recording says which they are."""
-        return self.fetch(urls).where(F.col("outcome") != OK).withColumn("body", F.lit(None).cast("binary"))
+        verdicts = self.responses.select("url", self._outcome().alias("outcome"))
+        judged = urls.select("url").join(verdicts, "url", "left").fillna({"outcome": UNREACHABLE})
+        return judged.where(F.col("outcome") != OK)
 
     def _outcome(self) -> Column:
         status, wait_ms = F.col("http_status"), F.col("wait_ms")

@@ -17,11 +17,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from shoplake import schemas
 from shoplake.functions.csv_text import BYTE_ORDER_MARK
 from shoplake.orders.lines import HEADER_LINE
+from shoplake.plans.inputs import DECLARED
 
-RESPONSES = pa.schema({"url": pa.string(), "http_status": pa.int32(), "wait_ms": pa.int32(), "body": pa.binary()})
 LEDGER = pa.schema(
     {
         "entry_id": pa.int64(),
@@ -36,18 +35,7 @@ LEDGER = pa.schema(
         "origin": pa.struct({"channel": pa.string(), "terminal": pa.int32()}),
     }
 )
-SCHEMAS = {
-    "ops_customers": to_arrow_schema(schemas.CUSTOMERS),
-    "ops_products": to_arrow_schema(schemas.PRODUCTS),
-    "ops_orders": to_arrow_schema(schemas.ORDER_VERSIONS),
-    "raw_order_lines": to_arrow_schema(schemas.RAW_LINES),
-    "bronze_orders": to_arrow_schema(schemas.BRONZE_ROWS),
-    "ingest_requests": to_arrow_schema(schemas.REQUESTS),
-    "http_responses": RESPONSES,
-    "landed_files": to_arrow_schema(schemas.LANDED_FILES),
-    "ingest_log": to_arrow_schema(schemas.MANIFEST),
-    "ledger_entries": LEDGER,
-}
+SCHEMAS = {name: to_arrow_schema(schema) for name, schema in DECLARED.items()} | {"ledger_entries": LEDGER}
 
 TEXTS = [
     *(None, "", " ", "NA", "null", "\\N", "plain", "Plain", " edges ", "a,b", '"', '""', 'say "hi"', "back\\", '\\"'),

@@ -33,6 +33,14 @@ def test_the_stages_run_one_by_one_on_a_seeded_store(run, tmp_path):
     assert [run(f"{command} {lake}")[0] for command in ("backfill --retries 0", "compact", "erase")] == [0, 0, 0]
 
 
+def test_the_store_may_be_a_folder_or_a_catalog_database(run, tmp_path):
+    lake = f"--lake {tmp_path} --database cli_shop"
+    status, printed = run(f"extract {lake} --store {data_dir('sf0.001')} --prefix ops_ --date 2025-08-15")
+    assert status == 0 and int(printed.split()[0]) > 0
+    run(f"seed {lake} --end 2025-08-26 --days 1 --per-day 3 3")
+    assert run(f"extract {lake} --store catalog:cli_shop_ops --date 2025-08-26")[1].startswith("3 rows")
+
+
 def test_a_bad_day_is_a_usage_error(run, tmp_path):
     with pytest.raises(SystemExit) as stop:
         run(f"extract --lake {tmp_path} --date 2025-8-5")

@@ -16,7 +16,7 @@ from shoplake.plans.inputs import open_store
 from shoplake.session import temporary_settings
 from shoplake.sources.tables import read_table
 from shoplake.tasks import is_clustered
-from tests.support import data_dir
+from tests.support import bag, data_dir
 
 # Makes kilobytes behave like terabytes: nothing is broadcast and small partitions count as skewed.
 AS_IF_LARGE = {
@@ -89,3 +89,16 @@ def test_a_hot_customer_is_split_in_joins(spark, plan_of, hot_orders):
 
 def test_a_hot_key_is_cut_down_before_the_shuffle(plan_of, hot_orders):
     assert re.search("WindowGroupLimit.*Partial", plan_of(greatest_per_key(hot_orders, ["customer_id"], ["id"])))
+
+
+@pytest.mark.parametrize(
+    "plan", [analytics.customer_moving_spend, analytics.customer_identity_clusters, analytics.frequent_product_sets]
+)
+def test_a_result_survives_the_loss_of_all_that_executors_hold(spark, shop, plan):
+    result = plan(spark, shop)
+    before = bag(result)
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    for cached in list(spark._jsc.getPersistentRDDs()):
+        executor.blockManager().removeRdd(cached)
+    assert bag(result) == before
