@@ -45,6 +45,16 @@ def split_records(document: Column) -> Column:
     return F.regexp_extract_all(document, F.lit(_UP_TO_LINE_END), 0)
 
 
+def split_damaged_records(document: Column) -> Column:
+    """The records of a document that may be invalid. Empty lines are skipped.
+
+    Where no valid record begins, one physical line is taken as it is, so that a quote which is never
+    closed does not swallow the records after it.
+    """
+    record_or_line = rf"((?:{_RECORD})(?=\r?\n|\z)|[^\n]*?)(?:\r?\n|\z)"
+    return F.array_remove(F.regexp_extract_all(document, F.lit(record_or_line), 1), "")
+
+
 def split_fields(record: Column) -> Column:
     """The fields of a valid record, without their quoting."""
     quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)

@@ -50,18 +50,10 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
 
 def check_files(raw: RawDays, days: Sequence[date]) -> DataFrame:
-    """Check the CSV files of ``days``. Spark splits the records and verifies each file's header."""
-    as_text = struct(**dict.fromkeys([*EXTRACT.names, "unparsed"], StringType()))
-    records = raw.read(days, as_text, mode="PERMISSIVE", columnNameOfCorruptRecord="unparsed")
-    unparsed = F.regexp_replace("unparsed", r"\A[\r\n]+|\r?\n\z", "")
-    lines = records.withColumns(
-        {
-            "line_id": F.lit(None).cast("bigint"),
-            "line": F.coalesce(unparsed, F.to_csv(F.struct(*EXTRACT.names), WRITE_OPTIONS | {"header": "false"})),
-            "fields": F.array(*EXTRACT.names),
-        }
-    )
-    return _check_fields(lines, F.when(F.col("unparsed").isNotNull(), "field_count"))
+    """Check the CSV files of ``days``, whether the extract wrote them or another tool delivered them."""
+    delivered = [day for day in days if raw.is_delivered(day)]
+    checked = _check_sealed(raw, [day for day in days if day not in delivered])
+    return checked.unionByName(check_lines(raw.read_lines(delivered, EXTRACT.names))) if delivered else checked
 
 
 def is_well_formed() -> Column:
@@ -84,6 +76,21 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
     return checked.where(is_malformed()).select(*REJECTS.names, "extract_day")
 
 
+def _check_sealed(raw: RawDays, days: Sequence[date]) -> DataFrame:
+    """The quoting of our own files is sound, so Spark's reader can split them as a stream."""
+    as_text = struct(**dict.fromkeys([*EXTRACT.names, "unparsed"], StringType()))
+    records = raw.read(days, as_text, mode="PERMISSIVE", columnNameOfCorruptRecord="unparsed")
+    unparsed = F.regexp_replace("unparsed", r"\A[\r\n]+|\r?\n\z", "")
+    lines = records.withColumns(
+        {
+            "line_id": F.lit(None).cast("bigint"),
+            "line": F.coalesce(unparsed, F.to_csv(F.struct(*EXTRACT.names), WRITE_OPTIONS | {"header": "false"})),
+            "fields": F.array(*EXTRACT.names),
+        }
+    )
+    return _check_fields(lines, F.when(F.col("unparsed").isNotNull(), "field_count"))
+
+
 def _check_fields(lines: DataFrame, line_fault: Column) -> DataFrame:
     """Type the array ``fields`` and judge it, unless the line as a whole has ``line_fault``."""
     texts = {name: F.nullif(F.get("fields", index), F.lit("")) for index, name in enumerate(_TYPES)}

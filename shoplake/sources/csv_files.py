@@ -28,6 +28,8 @@ READ_OPTIONS = {
     "charToEscapeQuoteEscaping": '"',
     # Otherwise columns bind by position, whatever the header says.
     "enforceSchema": "false",
+    # Otherwise a quote that was never closed merges the records up to the next one without a word.
+    "unescapedQuoteHandling": "RAISE_ERROR",
     "mode": "FAILFAST",
 }
 

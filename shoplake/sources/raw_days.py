@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from shoplake.errors import MissingInput
-from shoplake.functions.dates import on_days
-from shoplake.schemas import extend
+from shoplake.functions.csv_text import split_damaged_records, split_fields, without_byte_order_mark
+from shoplake.functions.dates import iso_day, on_days
+from shoplake.schemas import RAW_LINES, extend
 from shoplake.sources.catalog import sql_columns, sql_string
 from shoplake.sources.csv_files import WRITE_OPTIONS, read_csv, write_csv
 from shoplake.sources.storage import SUCCESS_MARKER, Storage, WorkFolder
-from shoplake.sources.tables import literal_table
+from shoplake.sources.tables import conform, literal_table
 from shoplake.tasks import cluster_by, run_together
 
 
@@ -33,11 +34,13 @@ class RawDays:
         """The folder of ``day``."""
         return f"{self.root}/{day.isoformat()}"
 
-    def is_complete(self, day: date) -> bool:
-        """Whether Spark wrote ``day`` to the end, or another tool, which leaves no marker, delivered it."""
-        if self._storage.exists(f"{self.path(day)}/{SUCCESS_MARKER}"):
-            return True
-        names = self._storage.names(self.path(day))
+    def is_sealed(self, day: date) -> bool:
+        """Whether :meth:`replace` wrote ``day`` to the end."""
+        return self._storage.exists(f"{self.path(day)}/{SUCCESS_MARKER}")
+
+    def is_delivered(self, day: date) -> bool:
+        """Whether another tool put the files of ``day`` there. Those have other names and no marker."""
+        names = [] if self.is_sealed(day) else self._storage.names(self.path(day))
         return any(name.endswith(".csv") and not name.startswith("part-") for name in names)
 
     def replace(self, rows: DataFrame, day: Column, days: Sequence[date]) -> None:
@@ -53,15 +56,26 @@ class RawDays:
             run_together(self.spark, (partial(self._seal, rows, each) for each in days))
 
     def read(self, days: Sequence[date], schema: StructType, **options: str) -> DataFrame:
-        """The records of ``days``, each with the ``extract_day`` of its folder."""
-        missing = [day.isoformat() for day in days if not self.is_complete(day)]
+        """The records of sealed ``days``, each with the ``extract_day`` of its folder."""
+        missing = [day.isoformat() for day in days if not self.is_sealed(day)]
         if missing:
             raise MissingInput(f"no finished raw extract for {', '.join(missing)} under {self.root}")
         if not days:
             return literal_table(self.spark, [], extend(schema, extract_day=DateType()))
-        folder = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-2))
-        records = read_csv(self.spark, [self.path(day) for day in days], schema, **options)
-        return records.withColumn("extract_day", folder.cast("date"))
+        return _with_folder_day(read_csv(self.spark, [self.path(day) for day in days], schema, **options))
+
+    def read_lines(self, days: Sequence[date], header: list[str]) -> DataFrame:
+        """The ``line_id`` within its file, ``extract_day`` and unparsed ``line`` of each record of ``days``.
+
+        This copes with broken quoting, at the price of holding a whole file in a task's memory.
+        A file that does not start with ``header`` is an error.
+        """
+        files = self.spark.read.text([self.path(day) for day in days], wholetext=True, pathGlobFilter="*.csv")
+        records = F.posexplode(split_damaged_records(without_byte_order_mark(F.col("value"))))
+        lines = _with_folder_day(files).select("extract_day", records.alias("line_id", "line"))
+        complaint = F.format_string("a raw file of %s has the header %s", iso_day(F.col("extract_day")), "line")
+        header_check = F.assert_true(split_fields(F.col("line")) == F.lit(header), complaint)
+        return conform(lines.where((F.col("line_id") > 0) | header_check.isNotNull()), RAW_LINES)
 
     def _write_many(self, rows: DataFrame, day: Column, days: Sequence[date]) -> None:
         """Write all days in one job.
@@ -93,3 +107,8 @@ class RawDays:
             write_csv(rows.limit(0), self.path(day))
         else:
             self._storage.write_text(f"{self.path(day)}/{SUCCESS_MARKER}")
+
+
+def _with_folder_day(scan: DataFrame) -> DataFrame:
+    folder = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-2))
+    return scan.withColumn("extract_day", folder.cast("date"))

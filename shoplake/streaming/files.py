@@ -55,21 +55,20 @@ class FileCatalogue(MergeJob):
         return F.zeroifnull(F.unix_date(as_date(F.split_part("out_path", F.lit("/"), F.lit(3)))))
 
     def summarise(self, rows: DataFrame) -> DataFrame:
-        fetched = F.col("status") == FETCHED
-        fetch = F.struct(F.col("run_ts").alias("fetched_at"), "checksum", "input_url", "bytes")
-        return rows.groupBy("out_path").agg(
-            F.count_if(fetched).alias("fetches"),
-            F.count_if(F.col("status") == SKIPPED).alias("skips"),
-            F.max("run_ts").alias("last_call"),
-            F.max(F.when(fetched, fetch)).alias("latest"),
-        )
+        status = F.col("status")
+        calls = {
+            "fetches": (status == FETCHED).cast("int"),
+            "skips": (status == SKIPPED).cast("int"),
+            "last_call": F.col("run_ts"),
+            "fetched_at": F.when(status == FETCHED, F.col("run_ts")),
+        }
+        return self.combine(rows.withColumns(calls))
 
     def combine(self, summaries: DataFrame) -> DataFrame:
+        fetch = F.when(F.col("fetched_at").isNotNull(), F.struct("fetched_at", "checksum", "input_url", "bytes"))
         return summaries.groupBy("out_path").agg(
-            *(F.sum(name).alias(name) for name in ("fetches", "skips")),
-            *(F.max(name).alias(name) for name in ("last_call", "latest")),
+            F.sum("fetches").alias("fetches"),
+            F.sum("skips").alias("skips"),
+            F.max("last_call").alias("last_call"),
+            *(F.max(fetch)[name].alias(name) for name in ("fetched_at", "input_url", "bytes", "checksum")),
         )
-
-    def read(self) -> DataFrame:
-        latest = [F.col("latest")[name].alias(name) for name in ("fetched_at", "input_url", "bytes", "checksum")]
-        return self.table.read().select("out_path", "fetches", "skips", "last_call", *latest)

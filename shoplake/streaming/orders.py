@@ -139,28 +139,27 @@ class CustomerDimension(MergeJob):
         return id_range_bucket("customer_id")
 
     def summarise(self, rows: DataFrame) -> DataFrame:
-        # With the day negated, the least pair is the latest value, and the least text on that day.
-        age = (-F.unix_date("order_date")).alias("age")
-        dated = [
-            F.when(F.col(name).isNotNull(), F.struct(age, F.col(name).alias("value"))).alias(name)
-            for name in self.attributes
-        ]
         day = F.col("order_date")
-        return self.combine(
-            rows.select(
-                "customer_id", *dated, day.alias("first_order"), day.alias("last_order"), F.lit(1).alias("fact_rows")
-            )
-        )
+        seen = {f"{name}_seen": F.when(F.col(name).isNotNull(), day) for name in self.attributes}
+        return self.combine(rows.withColumns({"first_order": day, "last_order": day, "fact_rows": F.lit(1), **seen}))
 
     def combine(self, summaries: DataFrame) -> DataFrame:
         return summaries.groupBy("customer_id").agg(
-            *(F.min(name).alias(name) for name in (*self.attributes, "first_order")),
+            *map(self._latest, self.attributes),
+            F.min("first_order").alias("first_order"),
             F.max("last_order").alias("last_order"),
             F.sum("fact_rows").alias("fact_rows"),
+            *(F.max(f"{name}_seen").alias(f"{name}_seen") for name in self.attributes),
         )
 
     def read(self) -> DataFrame:
-        return self.table.read().withColumns({name: F.col(name)["value"] for name in self.attributes})
+        return self.table.read().drop(*(f"{name}_seen" for name in self.attributes))
+
+    @staticmethod
+    def _latest(name: str) -> Column:
+        """The value seen last; of several on that day, the least."""
+        ranked = F.struct(-F.unix_date(f"{name}_seen"), name)
+        return F.min(F.when(F.col(name).isNotNull(), ranked))[name].alias(name)
 
 
 class CustomerVisits(MergeJob):

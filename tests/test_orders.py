@@ -100,9 +100,12 @@ def test_each_malformed_line_gets_the_first_reason_that_applies(spark):
     assert [(row.reason, row.field_name) for row in checked.collect()] == list(expected.values())
 
 
-def test_a_raw_file_is_loaded_into_the_partition_asked_for(lake):
+@pytest.mark.parametrize("sealed", [False, True])
+def test_a_raw_file_is_loaded_into_the_partition_asked_for(lake, sealed):
     folder = local(lake.raw_orders.path(TWO))
     folder.mkdir(parents=True)
+    if sealed:
+        (folder / "_SUCCESS").touch()
     bad = [order_line(2, TWO, qty="two"), "3,cut off"]
     (folder / "sent.csv").write_text("\n".join([HEADER_LINE, order_line(1, ONE, customer_name=" NA "), *bad, ""]))
 
@@ -113,6 +116,30 @@ def test_a_raw_file_is_loaded_into_the_partition_asked_for(lake):
     assert bag(lake.quarantine.read().select("line", "reason")) == bag(zip(bad, ["bad_value", "field_count"]))
 
 
+def test_an_unclosed_quote_does_not_swallow_the_orders_after_it(lake):
+    # The damaged lines are made up for the test.
+    cut_off, stray = '1,2025-08-01,1,"cut off, mid', order_line(4, ONE, customer_name='B"o')
+    lines = [HEADER_LINE, cut_off, order_line(2, ONE), order_line(3, ONE, customer_name='"Bo\r\nYard"'), "", stray]
+    folder = local(lake.raw_orders.path(ONE))
+    folder.mkdir(parents=True)
+    (folder / "sent.csv").write_bytes("\r\n".join(lines).encode("utf-8-sig"))
+
+    assert load_day(lake, ONE) == DayLoad(ONE, 2, 2, loaded=True)
+
+    assert bag(read_bronze(lake)) == bag([bronze_row(2, ONE), bronze_row(3, ONE, customer_name="Bo\r\nYard")])
+    assert bag(lake.quarantine.read().select("line", "reason")) == bag([(cut_off, "quoting"), (stray, "quoting")])
+
+
+def test_a_delivered_file_with_other_columns_is_refused(lake):
+    folder = local(lake.raw_orders.path(ONE))
+    folder.mkdir(parents=True)
+    swapped = HEADER_LINE.replace("unit_price,order_total", "order_total,unit_price")
+    (folder / "sent.csv").write_text(f"{swapped}\n{order_line(1, ONE)}\n")
+    with pytest.raises(Exception, match="a raw file of 2025-08-01 has the header"):
+        load_day(lake, ONE)
+    assert read_bronze(lake).isEmpty()
+
+
 def test_a_day_without_raw_input_fails(spark, lake):
     with pytest.raises(MissingInput):
         load_day(lake, ONE)

@@ -39,6 +39,12 @@ def test_a_csv_with_other_columns_is_refused(spark, tmp_path):
         read_csv(spark, str(tmp_path), StructType.fromDDL("a int, b int")).collect()
 
 
+def test_a_csv_with_an_unclosed_quote_is_refused(spark, tmp_path):
+    (tmp_path / "cut.csv").write_text('a,b\n"cut,1\nlost,2\n"whole",3\n')
+    with pytest.raises(Exception, match="Unescaped quote"):
+        read_csv(spark, str(tmp_path)).collect()
+
+
 def test_raw_days_are_replaced_together_even_with_nothing(spark, lake):
     raw, schema = lake.raw_orders, StructType.fromDDL("id int, day date")
     raw.replace(table(spark, schema, enumerate(DAYS)), F.col("day"), DAYS)

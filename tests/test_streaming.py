@@ -106,6 +106,9 @@ def test_streamed_rejects_are_kept_once_and_batch_loads_are_refused(spark, lake)
     assert bag(lake.quarantine.read_days([DAY]).select("line", "reason")) == bag([('1,"cut', "quoting")])
     with pytest.raises(LakeError, match="a stream writes"):
         load_lines(lake, lines_table(spark, [(DAY, order_line(2, DAY))]))
+    with pytest.raises(LakeError, match="a stream writes"):
+        lake.bronze.rewrite(job.read().withColumn("order_id", F.lit(2)))
+    assert job.read().first().order_id == 1
 
 
 def test_a_stream_does_not_hide_rows_that_batch_jobs_wrote(spark, lake):
