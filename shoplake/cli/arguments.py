@@ -10,17 +10,22 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.days import parse_day
-from shoplake.errors import InvalidDay
+from shoplake.errors import InvalidDay, UnsafePath
 from shoplake.lake import Lake
 from shoplake.orders.store import Store
+from shoplake.sources.storage import SUCCESS_MARKER, Storage
 from shoplake.sources.tables import JdbcDatabase, ParquetFolder, read_parquet, replace_parquet
 from shoplake.sources.web import LiveWeb, RecordedWeb, Web
 
 Commands = argparse._SubParsersAction
+Options = Callable[[ArgumentParser], None]
 Handler = Callable[[SparkSession, Namespace], None]
 
+# How the names of what Spark writes into an output folder begin.
+OUTPUT_NAMES = ("part-", "year=", "_temporary", SUCCESS_MARKER)
 
-def add_command(commands: Commands, name: str, run: Handler, *options: Callable[[ArgumentParser], None]):
+
+def add_command(commands: Commands, name: str, run: Handler, *options: Options) -> ArgumentParser:
     """Add a subcommand that ``run``'s docstring describes, with groups of shared ``options``."""
     parser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
     parser.set_defaults(run=run)
@@ -80,6 +85,14 @@ def open_web(spark: SparkSession, args: Namespace) -> Web:
     return LiveWeb() if args.responses is None else RecordedWeb(read_parquet(spark, args.responses))
 
 
+def replaceable(spark: SparkSession, folder: str) -> str:
+    """Return ``folder`` if it is new or holds only an earlier output, which a write would delete."""
+    foreign = [name for name in Storage(spark).names(folder) if not name.lstrip(".").startswith(OUTPUT_NAMES)]
+    if foreign:
+        raise UnsafePath(f"{folder} holds {foreign[0]}, which is not an earlier output; choose another folder")
+    return folder
+
+
 def output_options(parser: ArgumentParser) -> None:
     """Options for :func:`deliver`."""
     parser.add_argument("--output", help="also store the whole result here, as Parquet")
@@ -88,5 +101,6 @@ def output_options(parser: ArgumentParser) -> None:
 
 def deliver(result: DataFrame, args: Namespace) -> None:
     """Print the start of ``result``, after storing all of it if that was asked for."""
-    shown = result if args.output is None else replace_parquet(result, args.output)
-    shown.show(args.rows, truncate=False)
+    if args.output is not None:
+        result = replace_parquet(result, replaceable(result.sparkSession, args.output))
+    result.show(args.rows, truncate=False)

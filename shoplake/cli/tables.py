@@ -6,7 +6,7 @@ from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
-from shoplake.cli.arguments import Commands, add_command, deliver, output_options
+from shoplake.cli.arguments import Commands, add_command, deliver, output_options, replaceable
 from shoplake.explore.convert import convert_csv
 from shoplake.explore.metrics import LEADING_ROWS
 from shoplake.explore.overview import HEAD_ROWS, explore
@@ -44,7 +44,8 @@ def add_commands(commands: Commands) -> None:
 
 def _convert(spark: SparkSession, args: Namespace) -> None:
     """Convert a CSV of unknown layout to Parquet; a missing CSV gives the demo table."""
-    conversion = convert_csv(spark, args.csv, args.parquet, multiline=not args.single_line, missing=args.missing)
+    target = replaceable(spark, args.parquet)
+    conversion = convert_csv(spark, args.csv, target, multiline=not args.single_line, missing=args.missing)
     print(f"{conversion.rows} rows in {args.parquet}")
     conversion.table.show(HEAD_ROWS)
 
@@ -52,7 +53,7 @@ def _convert(spark: SparkSession, args: Namespace) -> None:
 def _explore(spark: SparkSession, args: Namespace) -> None:
     """Show a Parquet table's first rows, size and columns, and its best days and moving sum."""
     table = read_parquet(spark, args.table)
-    overview = explore(table, args.export)
+    overview = explore(table, args.export and replaceable(spark, args.export))
     table.show(HEAD_ROWS)
     overview.count.show()
     overview.columns.show(len(table.columns), truncate=False)
@@ -70,7 +71,7 @@ def _profile(spark: SparkSession, args: Namespace) -> None:
 
 def _partition(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a Parquet table in year, month and day folders, and count each."""
-    partitioning = partition_table(spark, args.table, args.target)
+    partitioning = partition_table(spark, args.table, replaceable(spark, args.target))
     partitioning.files.show(args.rows, truncate=False)
     deliver(partitioning.counts, args)
 

@@ -13,6 +13,10 @@ class MissingInput(LakeError):
     """A table, folder or raw day that a job needs does not exist or is unfinished."""
 
 
+class UnsafePath(LakeError):
+    """Writing to a path would replace something other than the job's own output."""
+
+
 class MalformedDays(LakeError):
     """A strict load refused one or more days because they hold malformed lines."""
 

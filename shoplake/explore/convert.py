@@ -12,6 +12,7 @@ from shoplake.errors import MissingInput
 from shoplake.explore.overview import HEAD_ROWS
 from shoplake.schemas import struct
 from shoplake.sources.csv_files import read_inferred_csv
+from shoplake.sources.storage import Storage
 from shoplake.sources.tables import literal_table, replace_parquet
 
 log = logging.getLogger(__name__)
@@ -48,6 +49,7 @@ def convert_csv(spark: SparkSession, csv_path: str, parquet_path: str, **options
 
     ``options`` are those of :func:`read_inferred_csv`.
     """
+    Storage(spark).require_outside(csv_path, parquet_path)
     table = replace_parquet(read_csv_or(demo_sales(spark), csv_path, **options), parquet_path)
     conversion = Conversion(table, table.count(), table.take(HEAD_ROWS))
     log.info("wrote %d rows to %s, starting with %s", conversion.rows, parquet_path, conversion.head)

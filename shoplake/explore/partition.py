@@ -10,7 +10,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.errors import LakeError
 from shoplake.functions.columns import whole_quotient
 from shoplake.functions.dates import PARTS
 from shoplake.operators.ordering import in_order
@@ -42,14 +41,17 @@ def ensure_dates(
     """Give a table without a column named ``date`` consecutive dates, and each row's ``row_index``.
 
     Rows are numbered from 0 in ``order`` and get a day each. In a table of more than ``max_days``
-    rows, as many neighbours share a day as it takes to fit.
+    rows, as many neighbours share a day as it takes to fit. Spark cannot tell a column such as ``Date``
+    from the new one, so that becomes ``Date_original``.
     """
     if DATE_COLUMN in table.columns:
         return table
+    namesakes = {name: f"{name}_original" for name in table.columns if name.lower() == DATE_COLUMN}
     ordered = in_order(table, order)
     rows_per_day = max(1, math.ceil(ordered.row_count / max_days))
     offset = whole_quotient(F.col("row_index"), rows_per_day).cast("int")
-    return ordered.numbered("row_index").rows.withColumn(DATE_COLUMN, F.date_add(F.lit(first), offset))
+    numbered = ordered.numbered("row_index").rows.withColumnsRenamed(namesakes)
+    return numbered.withColumn(DATE_COLUMN, F.date_add(F.lit(first), offset))
 
 
 def count_partitions(partitioned: DataFrame) -> DataFrame:
@@ -68,9 +70,7 @@ def partition_table(spark: SparkSession, source: str, target: str) -> Partitioni
     The three parts replace any columns of those names. A table without a ``date`` column is given
     dates in the order of its files and of the rows in them.
     """
-    storage = Storage(spark)
-    if f"{storage.qualify(source)}/".startswith(f"{storage.qualify(target)}/"):
-        raise LakeError(f"replacing {target} would destroy the input {source}")
+    Storage(spark).require_outside(source, target)
     table = read_parquet(spark, source)
     if DATE_COLUMN not in table.columns:
         placed = table.withColumn("_place", F.struct("_metadata.file_path", "_metadata.row_index"))

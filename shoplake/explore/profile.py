@@ -4,31 +4,51 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, NumericType, StructField
+from pyspark.sql.types import DataType, NumericType, StructField, VariantType
 
-from shoplake.functions.columns import column
+from shoplake.explore.overview import list_columns
+from shoplake.functions.columns import column, sum_or_zero
 
 
 def profile(table: DataFrame) -> DataFrame:
     """One row per top-level column: its nulls, exact number of distinct values and numeric range.
 
-    It is a single aggregation, so the table is read once, and each task drops its repeated values
-    before the shuffle.
+    The table is read once, as one row per cell, and equal cells are counted before the shuffle. A
+    cell has a slot for each type, not for each column, so the work is linear in the table's width.
     """
-    columns = [_statistics(entry, position) for position, entry in enumerate(table.schema, start=1)]
-    return table.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
-
-
-def _statistics(entry: StructField, position: int) -> Column:
-    value = column(entry.name)
-    comparable = F.sort_array(F.map_entries(value)) if isinstance(entry.dataType, MapType) else value
-    number = (value if isinstance(entry.dataType, NumericType) else F.lit(None)).cast("double")
-    return F.struct(
-        F.lit(entry.name.lower()).alias("column_name"),
-        F.lit(position).alias("position"),
-        F.count("*").alias("row_count"),
-        F.count_if(value.isNull()).alias("null_count"),
-        F.count_distinct(comparable).alias("distinct_count"),
-        F.min(number).alias("min_value"),
-        F.max(number).alias("max_value"),
+    values = table.select(*(_comparable(entry).alias(f"c{index}") for index, entry in enumerate(table.schema)))
+    slots = {entry.dataType: entry.name for entry in values.schema}
+    cells = [
+        F.struct(
+            F.lit(position).alias("position"),
+            *(_in_slot(entry, kind).alias(slot) for kind, slot in slots.items()),
+        )
+        for position, entry in enumerate(values.schema, start=1)
+    ]
+    has_value = F.greatest(F.lit(False), *map(F.isnotnull, slots.values()))
+    numbers = [F.col(slot).cast("double") for kind, slot in slots.items() if isinstance(kind, NumericType)]
+    number = F.coalesce(*numbers, F.lit(None).cast("double"))
+    statistics = (
+        values.select(F.inline(F.array(*cells)))
+        .groupBy("position", *slots.values())
+        .count()
+        .groupBy("position")
+        .agg(
+            F.sum("count").alias("row_count"),
+            sum_or_zero(F.when(~has_value, F.col("count"))).alias("null_count"),
+            F.count_if(has_value).alias("distinct_count"),
+            F.min(number).alias("min_value"),
+            F.max(number).alias("max_value"),
+        )
     )
+    described = list_columns(table).join(statistics, "position", "left").select("column_name", *statistics.columns)
+    return described.fillna(0, ["row_count", "null_count", "distinct_count"])
+
+
+def _comparable(entry: StructField) -> Column:
+    """Spark cannot group by a variant, so its text stands in."""
+    return F.to_json(column(entry.name)) if isinstance(entry.dataType, VariantType) else column(entry.name)
+
+
+def _in_slot(entry: StructField, kind: DataType) -> Column:
+    return F.col(entry.name) if entry.dataType == kind else F.lit(None).cast(kind)

@@ -16,6 +16,7 @@ from shoplake.ingest.targets import FILES_FOLDER
 from shoplake.lake import Lake
 from shoplake.schemas import struct
 from shoplake.sources.partitioned import DayDataset
+from shoplake.sources.storage import folder_name
 from shoplake.sources.tables import replace_parquet
 
 log = logging.getLogger(__name__)
@@ -29,6 +30,9 @@ class Feed:
     columns: StructType
     date_column: str
 
+    def __post_init__(self) -> None:
+        folder_name(self.source_id)
+
     @property
     def folder(self) -> str:
         """Where the source's files lie in the raw zone."""

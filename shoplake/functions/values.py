@@ -45,9 +45,10 @@ def as_date(text: Column) -> Column:
 
 def as_type(text: Column, type_name: str) -> Column:
     """Convert to ``bigint``, ``double`` or ``date``; ``string`` leaves the text as it is."""
-    if type_name == "string":
-        return text
-    return {"bigint": as_integer, "double": as_number, "date": as_date}[type_name](text)
+    conversions = {"bigint": as_integer, "double": as_number, "date": as_date, "string": lambda same: same}
+    if type_name not in conversions:
+        raise ValueError(f"text can be read as {', '.join(conversions)}, but not as {type_name}")
+    return conversions[type_name](text)
 
 
 def is_missing(text: Column, markers: Sequence[str] = MISSING_MARKERS) -> Column:

@@ -11,21 +11,14 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shoplake.days import Day, parse_day
 from shoplake.errors import MalformedDays, MissingInput
 from shoplake.functions.dates import PARTS, date_from_parts, on_days
 from shoplake.lake import Lake
-from shoplake.orders.lines import (
-    check_files,
-    check_lines,
-    is_malformed,
-    is_well_formed,
-    loadable_rows,
-    rejected_lines,
-)
+from shoplake.orders.lines import check_files, check_lines, is_malformed, is_well_formed, loadable_rows, rejected_lines
 from shoplake.schemas import EXTRACT
 from shoplake.scratch import cached
 from shoplake.sources.partitioned import DayDataset
@@ -62,11 +55,6 @@ def with_extract_day(partitioned: DataFrame) -> DataFrame:
     return partitioned.withColumn("extract_day", date_from_parts()).drop(*PARTS)
 
 
-def rows_per_day(lake: Lake, days: Collection[date]) -> dict[date, int]:
-    """How many rows bronze stores for each of ``days``."""
-    return dict.fromkeys(days, 0) | dict(read_bronze(lake, days).groupBy("extract_day").count().collect())
-
-
 def import_history(lake: Lake, history: DataFrame) -> None:
     """Replace all of bronze with a stored table of typed rows that name their own ``extract_day``."""
     lake.bronze.replace_all(history, F.col("extract_day"), is_clustered(history, "extract_day"))
@@ -87,8 +75,30 @@ def load_day(lake: Lake, day: Day, lines: DataFrame | None = None) -> DayLoad:
 
 
 def load_raw_days(lake: Lake, days: Sequence[date], strict: bool = False) -> list[DayLoad]:
-    """Load the lake's raw folders of ``days`` in one job; see :func:`load_lines` for ``strict``."""
-    return _load(lake, check_files(lake.raw_orders, days), days, strict, clustered=True) if days else []
+    """Load the lake's raw folders of ``days`` in one job; see :func:`load_lines` for ``strict``.
+
+    Unless the load is strict, the files go straight into bronze in a single pass, which notes on the
+    way which days had good lines and which bad ones. Only the latter are read again.
+    """
+    days = sorted(set(days))
+    if not days:
+        return []
+    checked, day = check_files(lake.raw_orders, days), F.col("extract_day")
+    if strict:
+        return _tally_and_load(lake, checked, days, strict)
+
+    seen = Observation()
+    kinds = {"filled": is_well_formed(), "dirty": is_malformed()}
+    watched = checked.observe(seen, *(F.collect_set(F.when(kind, day)).alias(name) for name, kind in kinds.items()))
+    lake.bronze.replace_days(loadable_rows(watched), day, clustered=True)
+    filled, dirty = seen.get["filled"], seen.get["dirty"]
+    lake.bronze.clear_days(set(days).difference(filled))
+    if dirty:
+        lake.quarantine.replace_days(rejected_lines(check_files(lake.raw_orders, dirty)), day)
+    lake.quarantine.clear_days(set(days).difference(dirty))
+
+    good, bad = lake.bronze.rows_per_day(filled), lake.quarantine.rows_per_day(dirty)
+    return _logged([DayLoad(each, good[each], bad[each], loaded=True) for each in days])
 
 
 def load_lines(lake: Lake, lines: DataFrame, strict: bool = False) -> list[DayLoad]:
@@ -96,7 +106,7 @@ def load_lines(lake: Lake, lines: DataFrame, strict: bool = False) -> list[DayLo
 
     With ``strict``, a day that has a malformed line is not loaded and keeps its old partition.
     """
-    return _load(lake, check_lines(lines), (), strict, clustered=False)
+    return _tally_and_load(lake, check_lines(lines), (), strict)
 
 
 def require_loaded(loads: Sequence[DayLoad]) -> None:
@@ -114,17 +124,21 @@ def quarantine_lines(lake: Lake, lines: DataFrame) -> DataFrame:
     return with_extract_day(lake.quarantine.read_days([load.day for load in loads]))
 
 
-def _load(lake: Lake, checked: DataFrame, days: Sequence[date], strict: bool, clustered: bool) -> list[DayLoad]:
+def _tally_and_load(lake: Lake, checked: DataFrame, days: Sequence[date], strict: bool) -> list[DayLoad]:
     with cached(checked):
         loads = _tally(checked, days, strict)
         accepted = {load.day: load.good_lines for load in loads if load.loaded}
         run_together(
             lake.spark,
             [
-                lambda: _replace(lake.bronze, loadable_rows(checked), accepted, clustered),
+                lambda: _replace(lake.bronze, loadable_rows(checked), accepted),
                 lambda: _set_aside(lake, checked, loads),
             ],
         )
+    return _logged(loads)
+
+
+def _logged(loads: list[DayLoad]) -> list[DayLoad]:
     for load in loads:
         log.info("%s", load)
     return loads
@@ -142,10 +156,10 @@ def _set_aside(lake: Lake, checked: DataFrame, loads: Sequence[DayLoad]) -> None
     _replace(lake.quarantine, rejected_lines(checked), {load.day: load.bad_lines for load in loads})
 
 
-def _replace(dataset: DayDataset, rows: DataFrame, row_counts: dict[date, int], clustered: bool = False) -> None:
+def _replace(dataset: DayDataset, rows: DataFrame, row_counts: dict[date, int]) -> None:
     """Replace exactly the days in ``row_counts``, including those that have no rows."""
     day = F.col("extract_day")
     filled = [each for each, count in row_counts.items() if count]
     if filled:
-        dataset.replace_days(rows.where(on_days(day, filled)), day, clustered)
+        dataset.replace_days(rows.where(on_days(day, filled)), day)
     dataset.clear_days([each for each, count in row_counts.items() if not count])

@@ -69,9 +69,9 @@ def bronze_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = lake_with_history(spark, data_dir)
     lines = open_lines(spark, data_dir)
     days = days_in(lines, "extract_day")
-    before = bronze.rows_per_day(lake, days)
+    before = lake.bronze.rows_per_day(days)
     loads = bronze.load_lines(lake, lines, strict=True)
-    after = bronze.rows_per_day(lake, days)
+    after = lake.bronze.rows_per_day(days)
     return literal_table(
         spark,
         [(load.day, load.good_lines, load.bad_lines, load.status, before[load.day], after[load.day]) for load in loads],

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shoplake.errors import LakeError
 from shoplake.functions.columns import column
 from shoplake.functions.values import INFERRED_TYPES, MISSING_MARKERS, type_rank, without_missing
 from shoplake.sources.tables import existing
@@ -67,7 +68,12 @@ def read_inferred_csv(
     Empty fields and those in ``missing`` are null. A column of integers becomes ``bigint``, any other
     column of numbers ``double``, and the rest stay text, so dates and codes such as ``3d`` are not altered.
     """
-    text = read_csv(spark, path, multiline=multiline)
+    # Spark renames empty and repeated header names, so headers are compared only if there are several.
+    text = read_csv(spark, path, multiline=multiline, enforceSchema="true")
+    if not text.columns:
+        raise LakeError(f"{path} has no header")
+    if len(text.inputFiles()) > 1:
+        text = read_csv(spark, path, text.schema, multiline)
     ranks = text.agg(*(F.max(type_rank(column(name), missing)) for name in text.columns)).first()
     types = ["string" if rank is None else INFERRED_TYPES[rank] for rank in ranks]
     return text.select(

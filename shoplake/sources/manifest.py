@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.schemas import MANIFEST
 from shoplake.sources.csv_files import read_csv, write_csv
-from shoplake.sources.storage import SUCCESS_MARKER, Storage
+from shoplake.sources.storage import SUCCESS_MARKER, Storage, folder_name
 from shoplake.sources.tables import conform, literal_table
 
 # The fixed values of manifest rows.
@@ -32,15 +32,18 @@ class Manifest:
 
     def append(self, run_id: str, rows: DataFrame) -> None:
         """Record the rows of one run."""
-        write_csv(conform(rows, MANIFEST), f"{self.root}/{run_id}")
+        write_csv(conform(rows, MANIFEST), self._run_path(run_id))
 
     def has_run(self, run_id: str) -> bool:
         """Whether a run was recorded to the end."""
-        return self._storage.exists(f"{self.root}/{run_id}/{SUCCESS_MARKER}")
+        return self._storage.exists(f"{self._run_path(run_id)}/{SUCCESS_MARKER}")
 
     def read(self, run_id: str | None = None) -> DataFrame:
         """The rows of one run, or of all."""
-        path = self.root if run_id is None else f"{self.root}/{run_id}"
+        path = self.root if run_id is None else self._run_path(run_id)
         if not self._storage.exists(path):
             return literal_table(self.spark, [], MANIFEST)
         return read_csv(self.spark, path, MANIFEST, recursiveFileLookup="true").fillna("", _ALWAYS_PRESENT)
+
+    def _run_path(self, run_id: str) -> str:
+        return f"{self.root}/{folder_name(run_id)}"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
 from functools import partial
@@ -123,6 +124,10 @@ class DayDataset(PartitionedDataset):
         """The rows of ``days``, found without listing any other partition."""
         return self._read([self.day_path(day) for day in days], on_days(date_from_parts(), days))
 
+    def rows_per_day(self, days: Collection[date]) -> Counter[date]:
+        """How many rows each of ``days`` holds."""
+        return Counter(dict(self.read_days(days).groupBy(date_from_parts()).count().collect()) if days else {})
+
     def filed_under(self, rows: DataFrame, day: Column) -> DataFrame:
         """The dataset's columns of ``rows``, followed by the folder names of ``day``."""
         parts = [value.alias(part) for part, value in padded_parts(day).items()]

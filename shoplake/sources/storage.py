@@ -10,9 +10,18 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from shoplake.errors import UnsafePath
+
 SUCCESS_MARKER = "_SUCCESS"
 
 
+def folder_name(name: str) -> str:
+    """Return ``name`` if it can only mean one folder inside its parent."""
+    if name in ("", ".", "..") or "/" in name:
+        raise UnsafePath(f"{name!r} cannot name a folder")
+    return name
+
+
 class Storage:
     """A few operations of the Hadoop file system API, which PySpark does not expose."""
 
@@ -35,6 +44,11 @@ class Storage:
         system, location = self._resolve(path)
         return system.makeQualified(location).toString()
 
+    def require_outside(self, source: str, target: str) -> None:
+        """Refuse an output folder ``target`` that is, or holds, the input ``source``."""
+        if f"{self.qualify(source)}/".startswith(f"{self.qualify(target).rstrip('/')}/"):
+            raise UnsafePath(f"replacing {target} would destroy the input {source}")
+
     def is_empty(self, folder: str) -> bool:
         """Whether ``folder`` is missing or holds nothing."""
         system, location = self._resolve(folder)

@@ -64,6 +64,15 @@ def test_a_table_is_converted_explored_and_partitioned(run, tmp_path):
     assert "year=2024/month=01/day=07" in run(f"partition {tmp_path}/data {tmp_path}/parts")[1]
 
 
+def test_an_output_replaces_an_earlier_one_but_nothing_else(run, tmp_path):
+    assert [run(f"convert {tmp_path}/absent.csv {tmp_path}/data")[0] for _ in range(2)] == [0, 0]
+    (tmp_path / "data/thesis.txt").write_text("precious")
+    for target in ("data", "data/thesis.txt"):
+        status, printed = run(f"convert {tmp_path}/absent.csv {tmp_path}/{target}")
+        assert status == 1 and "not an earlier output" in printed
+    assert (tmp_path / "data/thesis.txt").read_text() == "precious"
+
+
 def test_a_plan_is_stored_and_streamed(spark, run, tmp_path):
     assert "orders_as_of" in run("plans")[1]
     assert run(f"plan orders_as_of {data_dir('sf0.001')} --output {tmp_path}/inbox")[0] == 0

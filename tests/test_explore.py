@@ -4,14 +4,14 @@ from datetime import date
 
 import pytest
 
-from shoplake.errors import LakeError, MissingInput
+from shoplake.errors import MissingInput, UnsafePath
 from shoplake.explore.convert import convert_csv, demo_sales
 from shoplake.explore.metrics import sum_text_per_key
 from shoplake.explore.overview import explore
 from shoplake.explore.partition import ensure_dates, partition_table
 from shoplake.explore.profile import profile
 from shoplake.explore.roles import Roles, detect_roles
-from shoplake.feeds.load import TILLS, load_feed
+from shoplake.feeds.load import TILLS, Feed, load_feed
 from tests.support import bag, data_files, table
 
 
@@ -58,6 +58,16 @@ def test_conversion_types_columns_by_all_their_values(spark, tmp_path):
     assert (conversion.rows, len(conversion.head)) == (5001, 5)
 
 
+def test_conversion_names_unnamed_columns_but_refuses_files_that_disagree(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/a.csv").write_text(",day,sales\n0,1,2\n")
+    assert convert_csv(spark, str(tmp_path / "in"), str(tmp_path / "out")).table.columns == ["_c0", "day", "sales"]
+    (tmp_path / "in/a.csv").write_text("day,sales\n1,2\n")
+    (tmp_path / "in/b.csv").write_text("sales,day\n2,1\n")
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        convert_csv(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+
+
 def test_other_text_can_be_declared_missing(spark, tmp_path):
     (tmp_path / "in.csv").write_text("country,n\nNA,n/a\nNO,3\n")
     conversion = convert_csv(spark, str(tmp_path / "in.csv"), str(tmp_path / "out"), missing=["n/a"])
@@ -74,6 +84,7 @@ def test_only_a_missing_csv_gives_the_demo_table(spark, tmp_path):
 def test_dates_are_added_only_if_absent_and_shared_when_days_run_out(spark):
     dated = table(spark, "date date", [(None,)])
     assert ensure_dates(dated, ["date"]) is dated
+    assert ensure_dates(spark.range(2).toDF("Date"), ["Date"]).columns == ["Date_original", "row_index", "date"]
     crowded = ensure_dates(spark.range(0, 70, 10), ["id"], max_days=3).orderBy("id")
     assert [row.date.day for row in crowded.collect()] == [1, 1, 1, 2, 2, 2, 3]
 
@@ -93,10 +104,15 @@ def test_partitioning_dates_a_dateless_table_and_replaces_the_output(spark, tmp_
 def test_partitioning_needs_an_input_outside_its_output(spark, tmp_path):
     with pytest.raises(MissingInput):
         partition_table(spark, str(tmp_path / "absent"), str(tmp_path / "out"))
-    with pytest.raises(LakeError, match="destroy"):
+    with pytest.raises(UnsafePath, match="destroy"):
         partition_table(spark, str(tmp_path / "in"), str(tmp_path))
 
 
+def test_a_feed_cannot_be_named_after_another_folder():
+    with pytest.raises(UnsafePath):
+        Feed("..", TILLS.columns, "date")
+
+
 def test_a_feed_is_loaded_from_the_raw_zone_and_its_losses_are_reported(spark, lake):
     # The damaged files are made up for the test.
     files = {

@@ -7,8 +7,16 @@ from pyspark.errors import PySparkException
 
 from shoplake.errors import HealthCheckFailed, InvalidDay, MalformedDays, MissingInput
 from shoplake.orders import seed
-from shoplake.orders.bronze import DayLoad, import_history, load_day, load_lines, read_bronze, require_loaded
-from shoplake.orders.extract import extract_day
+from shoplake.orders.bronze import (
+    DayLoad,
+    import_history,
+    load_day,
+    load_lines,
+    load_raw_days,
+    read_bronze,
+    require_loaded,
+)
+from shoplake.orders.extract import extract_day, extract_days
 from shoplake.orders.health import require_day
 from shoplake.orders.lines import HEADER_LINE, check_lines
 from shoplake.orders.silver import DIMENSIONS, FACTS, build_silver, merge_days
@@ -140,6 +148,13 @@ def test_a_delivered_file_with_other_columns_is_refused(lake):
     assert read_bronze(lake).isEmpty()
 
 
+def test_a_raw_day_that_came_out_empty_clears_its_partition_and_quarantine(spark, lake):
+    load_lines(lake, lines_table(spark, [(ONE, "bad"), (ONE, order_line(7, ONE)), (THREE, order_line(8, THREE))]))
+    extract_days(lake, small_store(spark, {TWO: 1}), [ONE, TWO])
+    assert load_raw_days(lake, [TWO, ONE]) == [DayLoad(ONE, 0, 0, loaded=True), DayLoad(TWO, 1, 0, loaded=True)]
+    assert order_ids(lake) == bag([(TWO, 0), (THREE, 8)]) and lake.quarantine.read().isEmpty()
+
+
 def test_a_day_without_raw_input_fails(spark, lake):
     with pytest.raises(MissingInput):
         load_day(lake, ONE)
