@@ -80,14 +80,14 @@ def bought_together(bronze: DataFrame) -> DataFrame:
     others = contents.where(~in_fullest).join(repeated, "product_id", "left_semi")
     pairs = shared_basket_counts(others, BASKET, "product_id", repeated.count())
     baskets = F.col("baskets") + F.col("extra_a") * F.col("extra_b")
-    confidence = F.col("baskets") / F.col("baskets_a")
+    lift = F.col("baskets") * float(all_baskets) / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
     return (
         pairs.toDF("product_a", "product_b", "baskets")
         .join(repeated.toDF("product_a", "baskets_a", "extra_a"), "product_a")
         .join(repeated.toDF("product_b", "baskets_b", "extra_b"), "product_b")
         .select("product_a", "product_b", baskets.alias("baskets"), "baskets_a", "baskets_b")
         .where(F.col("baskets") > 1)
-        .withColumns({"confidence": confidence, "lift": confidence * all_baskets / F.col("baskets_b")})
+        .withColumns({"confidence": F.col("baskets") / F.col("baskets_a"), "lift": lift})
     )
 
 

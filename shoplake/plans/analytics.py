@@ -113,7 +113,7 @@ WITH monthly AS (
 SELECT order_month, category,
        row_number() OVER (PARTITION BY order_month, category ORDER BY revenue DESC, product_id)::INTEGER AS position,
        product_id, product_name, revenue,
-       revenue / nullif(sum(revenue::DECIMAL(18, 2)) OVER (PARTITION BY order_month, category), 0) AS share
+       round(revenue * 100) / nullif(sum(round(revenue * 100)) OVER (PARTITION BY order_month, category), 0) AS share
 FROM monthly QUALIFY position <= 10
 """
 
@@ -208,7 +208,7 @@ def customer_value_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CUSTOMER_VALUE_RANKING_SQL = f"""
 SELECT *, row_number() OVER ranking AS position,
-       sum(revenue::DECIMAL(18, 2)) OVER ranking / nullif(sum(revenue::DECIMAL(18, 2)) OVER (), 0) AS cumulative_share
+       sum(round(revenue * 100)) OVER ranking / nullif(sum(round(revenue * 100)) OVER (), 0) AS cumulative_share
 FROM (
     SELECT customer_id, count(DISTINCT order_id) AS orders, min(order_date) AS first_order,
            max(order_date) AS last_order, {money("order_total")} AS revenue

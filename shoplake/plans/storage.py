@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoplake.explore.convert import read_csv_or
 from shoplake.explore.metrics import sum_per_key
 from shoplake.explore.partition import count_partitions, partition_table
+from shoplake.ingest.audit import fingerprints
 from shoplake.lake import Lake
 from shoplake.orders.extract import extract_days, read_extracts
 from shoplake.orders.lines import check_lines, loadable_rows
@@ -146,25 +147,25 @@ REPLACE_VIEW_SQL = "FROM bronze_orders"
 
 
 def url_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch the body of every requested URL; it is null where the fetch fails."""
+    """Fetch every requested URL; return the checksum of its body, or null where the fetch fails."""
     urls = open_table(spark, data_dir, "ingest_requests").select("url").distinct()
-    return open_web(spark, data_dir).fetch(urls).select("url", "body")
+    return open_web(spark, data_dir).fetch(urls).select("url", "checksum")
 
 
 URL_FETCH_SQL = """
-SELECT url, if(http_status < 400 AND wait_ms <= 30000, body, NULL) AS body
+SELECT url, if(http_status < 400 AND wait_ms <= 30000, sha256(body), NULL) AS checksum
 FROM (SELECT DISTINCT url FROM ingest_requests) LEFT JOIN http_responses USING (url)
 """
 
 
 def land_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write every payload, unchanged, to its own path in a raw zone."""
+    """Write every payload, unchanged, to its own path in a raw zone, and fingerprint the files."""
     zone = Lake.scratch(spark).raw_zone
     zone.write(open_table(spark, data_dir, "landed_files"))
-    return zone.read().drop("modified_at")
+    return fingerprints(zone.read()).drop("modified_at")
 
 
-LAND_FILES_SQL = "SELECT out_path, content FROM landed_files"
+LAND_FILES_SQL = "SELECT out_path, octet_length(content) AS bytes, sha256(content) AS checksum FROM landed_files"
 
 
 def manifest_append(spark: SparkSession, data_dir: str) -> DataFrame:
