@@ -35,15 +35,18 @@ def customer_sketches(lake: Lake) -> KeyedTable:
     return KeyedTable(lake.spark, path, DAILY_SKETCHES, ["order_date"], F.year("order_date"))
 
 
-def add_to_sketches(table: KeyedTable, new_rows: DataFrame) -> None:
-    """Fold newly loaded bronze rows into the sketches of their days; older rows are not read again."""
+def add_to_sketches(table: KeyedTable, new_rows: DataFrame, label: str = "") -> None:
+    """Fold newly loaded bronze rows into the sketches of their days; older rows are not read again.
+
+    Give the load a ``label`` so that retrying it cannot count its rows twice.
+    """
 
     def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
         merged = F.sum("row_count").alias("row_count"), F.hll_union_agg("sketch").alias("sketch")
         return stored.unionByName(new).groupBy("order_date").agg(*merged)
 
     summary = F.count("*").alias("row_count"), F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("sketch")
-    table.merge(new_rows.groupBy("order_date").agg(*summary), combine)
+    table.merge(new_rows.groupBy("order_date").agg(*summary), combine, label)
 
 
 def active_customers(sketches: DataFrame, spans: Sequence[int] = ACTIVE_SPANS) -> DataFrame:

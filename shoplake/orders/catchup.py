@@ -12,6 +12,7 @@ from shoplake.orders.bronze import load_raw_days, read_bronze
 from shoplake.orders.extract import extract_days, extract_rows
 from shoplake.orders.store import Store
 from shoplake.scratch import materialize
+from shoplake.sources.tables import day_table
 
 
 def catch_up(lake: Lake, store: Store) -> DataFrame:
@@ -20,10 +21,13 @@ def catch_up(lake: Lake, store: Store) -> DataFrame:
     Returns one row per ``order_day`` of the store: its bronze ``rows_before`` and ``rows_after``,
     whether it was ``reloaded``, and the ``added_revenue``. The files of other days are not touched.
     """
-    days = store.orders.select(F.col("order_date").cast("date").alias("order_day")).dropna().distinct()
+    days = store.order_days()
     due = extract_rows(store).groupBy(F.col("order_date").alias("order_day")).agg(F.count("*").alias("rows_due"))
     before = materialize(
-        days.join(due, "order_day", "left").join(_totals(read_bronze(lake), "before"), "order_day", "left").fillna(0)
+        day_table(lake.spark, days, "order_day")
+        .join(due, "order_day", "left")
+        .join(_totals(read_bronze(lake, days), "before"), "order_day", "left")
+        .fillna(0)
     )
     stale = days_in(before.where(F.col("rows_due") > F.col("rows_before")), "order_day")
 

@@ -181,7 +181,7 @@ class KeyedTable(PartitionedDataset):
         The merge happens in full or not at all, and repeating the last one under the same ``label``
         does nothing. The other rows of a touched bucket are only copied.
         """
-        if self._journal.has_applied(label):
+        if self.has_applied(label):
             return
         with cached(changes):
             touched = self._buckets_of(changes)
@@ -190,6 +190,10 @@ class KeyedTable(PartitionedDataset):
                 merged = combine(stored.join(keys, self.key, "left_semi"), changes)
                 self.rewrite(self._bucketed(stored.join(keys, self.key, "left_anti").unionByName(merged)), label)
 
+    def has_applied(self, label: str) -> bool:
+        """Whether the last merge, after finishing it if need be, was the one labelled ``label``."""
+        return self._journal.has_applied(label)
+
     def upsert(self, changes: DataFrame) -> None:
         """Insert ``changes`` in place of the stored rows with the same key."""
         self.merge(changes, lambda _, new: new)

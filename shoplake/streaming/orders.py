@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +19,7 @@ from shoplake.orders.lines import check_lines, loadable_rows, rejected_lines
 from shoplake.orders.store import Store
 from shoplake.orders.versions import missed_its_extract
 from shoplake.schemas import BRONZE_ROWS, EXTRACT, ORDER_VERSIONS, RAW_LINES
-from shoplake.sources.partitioned import DayDataset, KeyedTable, id_range_bucket
-from shoplake.sources.tables import literal_table
+from shoplake.sources.partitioned import DayDataset, id_range_bucket
 from shoplake.streaming.job import MergeJob, StreamJob, append_to
 
 VISIT_GAP = timedelta(minutes=30)
@@ -64,36 +62,17 @@ class OrderExtract(StreamJob):
         return self.dataset.read().drop(*PARTS)
 
 
-class DailyTotals(StreamJob):
-    """Keeps each day's rows, revenue and late rows current. A redelivered row counts once, however late."""
+class DailyTotals(MergeJob):
+    """Keeps each day's rows, revenue and late rows current. A redelivered row counts once, however late.
+
+    The key of every version has to be remembered, which Spark's state store does, in RocksDB.
+    """
 
     name = "daily_totals"
     schema = ORDER_VERSIONS
-
-    @cached_property
-    def table(self) -> KeyedTable:
-        """The stored totals."""
-        spark = self.lake.spark
-        columns = self.totals(literal_table(spark, [], self.schema)).schema
-        return KeyedTable(spark, self.lake.path(f"live/{self.name}"), columns, ["order_day"], F.year("order_day"))
-
-    @staticmethod
-    def totals(versions: DataFrame) -> DataFrame:
-        """The totals per ``order_day`` of a table or stream of order versions."""
-        return (
-            versions.dropna(subset="order_date")
-            .dropDuplicates(["order_id", "recorded_at"])
-            .groupBy(F.col("order_date").cast("date").alias("order_day"))
-            .agg(
-                F.count("*").alias("row_count"),
-                sum_money("order_total").alias("revenue"),
-                F.count_if(missed_its_extract()).alias("late_rows"),
-                F.max("recorded_at").alias("last_recorded_at"),
-            )
-        )
+    key = ("order_day",)
 
     def settings(self) -> Mapping[str, str]:
-        """The key of every version is remembered, so the state lives in RocksDB, one store per core."""
         return {
             "spark.sql.shuffle.partitions": str(self.lake.spark.sparkContext.defaultParallelism),
             "spark.sql.streaming.stateStore.providerClass": (
@@ -103,11 +82,47 @@ class DailyTotals(StreamJob):
         }
 
     def writers(self, rows: DataFrame) -> list[DataStreamWriter]:
-        changed_days = self.totals(rows).writeStream.outputMode("update")
-        return [changed_days.foreachBatch(lambda days, _: self.table.upsert(days))]
+        return [writer.outputMode("update") for writer in super().writers(self._first_deliveries(rows))]
 
-    def read(self) -> DataFrame:
-        return self.table.read()
+    def merge_batch(self, rows: DataFrame, label: str) -> None:
+        if self.table.has_applied(label):
+            # The table has this batch already, but the state store commits only if it is computed.
+            rows.write.format("noop").mode("append").save()
+        super().merge_batch(rows, label)
+
+    def bucket(self) -> Column:
+        return F.year("order_day")
+
+    def summarise(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(F.col("order_date").cast("date").alias("order_day")).agg(
+            F.count("*").alias("row_count"),
+            sum_money("order_total").alias("revenue"),
+            F.count_if(missed_its_extract()).alias("late_rows"),
+            F.max("recorded_at").alias("last_recorded_at"),
+        )
+
+    def combine(self, summaries: DataFrame) -> DataFrame:
+        return summaries.groupBy("order_day").agg(
+            F.sum("row_count").alias("row_count"),
+            sum_money("revenue").alias("revenue"),
+            F.sum("late_rows").alias("late_rows"),
+            F.max("last_recorded_at").alias("last_recorded_at"),
+        )
+
+    @staticmethod
+    def _first_deliveries(versions: DataFrame) -> DataFrame:
+        """Each dated version once, in the batch that first brings it.
+
+        ``dropDuplicates`` would send all copies of a version to one task, whereas an aggregate
+        folds them before the shuffle. In a stream, the current time is that of the batch.
+        """
+        return (
+            versions.dropna(subset="order_date")
+            .withColumn("batch", F.current_timestamp())
+            .groupBy("order_id", "recorded_at", "order_date", "order_total")
+            .agg((F.min("batch") == F.max("batch")).alias("is_new"))
+            .where("is_new")
+        )
 
 
 class CurrentOrders(MergeJob):

@@ -72,6 +72,19 @@ def test_a_replayed_batch_of_requests_is_not_logged_twice(spark, lake, awkward):
     assert lake.manifest.read().count() == job.read().agg(F.sum(F.col("fetched") + F.col("skipped"))).first()[0]
 
 
+def test_a_redelivery_is_still_recognised_after_a_replayed_batch(spark, lake):
+    job, moment = DailyTotals(lake), datetime(2025, 8, 1, 12)
+
+    def versions(*order_ids):
+        return table(spark, ORDER_VERSIONS, [(order, moment, 7, 1, 1, 0.1, 0.1, "paid", moment) for order in order_ids])
+
+    for order_ids in ([1, 1], [1], [2]):
+        deliver(job, versions(*order_ids))
+    forget_last_commit(job)
+    deliver(job, versions(1, 2, 3))
+    assert bag(job.read()) == bag([(DAY, 3, 0.3, 0, moment)])
+
+
 def test_a_late_order_bridges_two_visits_across_midnight(spark, lake):
     start, job = datetime(2025, 8, 1, 23, 20), CustomerVisits(lake)
 
