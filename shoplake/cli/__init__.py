@@ -10,7 +10,7 @@ import logging
 import sys
 from collections.abc import Sequence
 
-from shoplake.cli import files, orders, streams, tables
+from shoplake.cli import files, orders, reports, streams, tables
 from shoplake.errors import LakeError
 from shoplake.session import build_session
 
@@ -21,7 +21,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, or all local cores")
     parser.add_argument("--log", type=str.upper, default="WARNING", choices=["DEBUG", "INFO", "WARNING", "ERROR"])
     commands = parser.add_subparsers(required=True, metavar="command")
-    for group in (orders, files, tables, streams):
+    for group in (orders, files, reports, tables, streams):
         group.add_commands(commands)
     return parser
 

@@ -23,7 +23,7 @@ from shoplake.feeds.load import Feed, load_feed
 from shoplake.ingest.audit import verify_files
 from shoplake.ingest.landing import Ingestion
 from shoplake.ingest.repair import repair
-from shoplake.ingest.targets import FILES_FOLDER
+from shoplake.ingest.targets import landed_files
 from shoplake.sources.tables import read_parquet
 
 
@@ -67,7 +67,7 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 def _verify(spark: SparkSession, args: Namespace) -> None:
     """List the landed files that disagree with the manifest."""
     lake = open_lake(spark, args)
-    verdicts = verify_files(lake.manifest.read(), lake.raw_zone.read(lake.raw_zone.list_files(FILES_FOLDER)))
+    verdicts = verify_files(lake.manifest.read(), landed_files(lake))
     deliver(verdicts.where(F.col("verdict") != "ok"), args)
 
 

@@ -140,7 +140,9 @@ def _catch_up(spark: SparkSession, args: Namespace) -> None:
     """Reload the days that have gained late orders, and merge them into the star."""
     lake = open_lake(spark, args)
     reloaded = catch_up(lake, open_store(spark, args)).where("reloaded")
-    merge_days(lake, days_in(reloaded, "order_day"))
+    days = days_in(reloaded, "order_day")
+    if days:
+        merge_days(lake, days)
     deliver(reloaded.orderBy("order_day"), args)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import DateType, DoubleType, LongType, StringType, Struct
 from shoplake.feeds.parse import data_records, feed_files, field_named, with_headers, with_record_counts
 from shoplake.functions.columns import sum_or_zero
 from shoplake.functions.values import as_type, without_missing
-from shoplake.ingest.targets import FILES_FOLDER
+from shoplake.ingest.targets import FILES_FOLDER, landed_files
 from shoplake.lake import Lake
 from shoplake.schemas import struct
 from shoplake.sources.partitioned import DayDataset
@@ -79,7 +79,7 @@ def unread_input(files: DataFrame) -> DataFrame:
 def load_feed(lake: Lake, feed: Feed, files: DataFrame | None = None) -> FeedLoad:
     """Replace the lake's dataset of ``feed`` from the raw zone, or from a table of landed ``files``."""
     if files is None:
-        files = lake.raw_zone.read(lake.raw_zone.list_files(feed.folder))
+        files = landed_files(lake, feed.folder)
     own = files.where(F.col("out_path").startswith(f"{feed.folder}/"))
     records = typed_records(own, feed.columns)
     dataset = DayDataset(lake.spark, lake.path(f"bronze/feeds/{feed.source_id}"), records.schema)

@@ -1,4 +1,4 @@
-"""Where requests would land, and what they would do, worked out without fetching anything."""
+"""Where requests land, and what they would do, worked out without fetching anything."""
 
 from __future__ import annotations
 
@@ -7,11 +7,17 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.dates import iso_day
 from shoplake.functions.files import is_safe_name, url_filename
+from shoplake.lake import Lake
 from shoplake.operators.joins import with_group_totals
 
 FILES_FOLDER = "files"
 
 
+def landed_files(lake: Lake, folder: str = FILES_FOLDER) -> DataFrame:
+    """The files that requests have landed in the lake, or in one ``folder`` of its raw zone."""
+    return lake.raw_zone.read(lake.raw_zone.list_files(folder))
+
+
 def with_targets(requests: DataFrame) -> DataFrame:
     """Add each request's ``filename`` and its ``out_path``, ``files/<source_id>/<day>/<filename>``.
 

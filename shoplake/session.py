@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every column expression dominates the planning of wide jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One run or batch generates more classes than the default of 100, and would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -3,6 +3,7 @@
 import pytest
 
 from shoplake.cli import main
+from shoplake.cli.reports import REPORTS
 from tests.support import data_dir
 
 
@@ -57,6 +58,15 @@ def test_ingestion_reports_failures_and_leaves_a_sound_zone(run, tmp_path):
     assert "files/" not in run(f"verify --lake {tmp_path}")[1] + run(f"repair {lake}")[1]
 
 
+def test_every_report_runs_on_a_lake(run, tmp_path):
+    tables, lake = data_dir("sf0.001"), f"--lake {tmp_path}"
+    run(f"backfill {lake} --store {tables} --prefix ops_ --first 2025-08-14 --last 2025-08-16 --retries 0")
+    run(f"ingest {lake} --responses {tables}/http_responses.parquet {tables}/ingest_requests.parquet")
+    printed = {name: run(f"report {name} {lake}") for name in REPORTS}
+    assert {status for status, _ in printed.values()} == {0}
+    assert "2025-08-15" in printed["volumes"][1] and "files/" in printed["feed-files"][1]
+
+
 def test_a_table_is_converted_explored_and_partitioned(run, tmp_path):
     assert run(f"convert {tmp_path}/absent.csv {tmp_path}/data")[0] == 0
     assert "metric_ma3" in run(f"explore {tmp_path}/data --export {tmp_path}/top")[1]
