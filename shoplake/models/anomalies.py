@@ -57,14 +57,16 @@ def score_orders(orders: DataFrame, habits: OrderHabits, review_score: float = R
     """Add ``score``, its main ``reason`` and ``needs_review`` to ``orders``, which may be new ones.
 
     The score is the largest deviation of the order's ``price``, ``quantity`` or ``spend``. An order
-    that is ``incomplete``, or whose ``arithmetic`` or signs are wrong, is always held.
+    that is ``incomplete``, or whose ``arithmetic`` or signs are wrong, is always held; the more
+    money its total is off by, the higher it scores.
     """
     qty, price, total = F.col("qty"), F.col("unit_price"), F.col("order_total")
+    error = F.zeroifnull(F.abs(total - qty * price))
     deviations = {
         "price": _from_quartiles(_log_price(), F.col("price_quartiles"), MIN_PRICE_SPREAD),
         "quantity": _from_quartiles(qty, F.col("qty_quartiles"), MIN_QTY_SPREAD),
         "spend": _from_own_spend(habits),
-        "arithmetic": F.when((F.abs(total - qty * price) > 0.005) | (qty < 1) | (price <= 0), review_score),
+        "arithmetic": F.when((error > 0.005) | (qty < 1) | (price <= 0), review_score + F.log1p(error)),
         "incomplete": F.when(qty.isNull() | price.isNull() | total.isNull(), review_score),
     }
     worst = F.greatest(

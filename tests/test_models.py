@@ -139,6 +139,15 @@ def test_new_orders_are_held_when_tampered_with(spark, shop, price, qty, total,
     assert least_held <= scored.agg(F.avg(F.col("needs_review").cast("int"))).first()[0] <= most_held
 
 
+def test_the_same_order_is_odder_from_a_customer_who_usually_spends_little(spark):
+    cheap = {"product_id": 1, "qty": 1, "unit_price": 2.0, "order_total": 2.0}
+    dear = {"product_id": 2, "qty": 1, "unit_price": 900.0, "order_total": 900.0}
+    history = [bronze_row(n, JUNE, customer_id=n % 2, **(dear if n % 2 else cheap)) for n in range(400)]
+    new = table(spark, BRONZE_ROWS, [bronze_row(n, JUNE, customer_id=n, **dear) for n in (0, 1)])
+    scored = score_orders(new, learn_habits(table(spark, BRONZE_ROWS, history)))
+    assert bag(scored.where("needs_review").select("customer_id", "reason")) == bag([(0, "spend")])
+
+
 def test_active_customers_are_estimated_closely(spark, tables):
     history, estimates = history_of(tables), analytics.approx_active_customers(spark, tables).collect()
     assert {row.order_date: row.row_count for row in estimates} == history.groupby("order_date").size().to_dict()
