@@ -18,12 +18,23 @@ CONCURRENT_ACTIONS = 8
 WRITE_LANES = 8
 
 
-def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
-    """``mapInArrow`` for a function of this package, which executors need not have installed."""
+def send_code_with_tasks() -> None:
+    """Have functions of this package travel with their tasks, so that executors need not install it."""
     cloudpickle.register_pickle_by_value(sys.modules[__package__])
+
+
+def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for a function of this package."""
+    send_code_with_tasks()
     return rows.mapInArrow(task, schema)
 
 
+def map_groups(rows: DataFrame, key: str, task: Callable[[pa.Table], pa.Table], schema: StructType | str) -> DataFrame:
+    """``applyInArrow`` for a function of this package. The caller has to bound the size of the groups."""
+    send_code_with_tasks()
+    return rows.groupBy(key).applyInArrow(task, schema)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of ``rows``.
 
