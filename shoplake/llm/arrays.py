@@ -49,6 +49,16 @@ class Ragged:
         """The sum of each row."""
         return np.diff(np.concatenate([[0], np.cumsum(self.values, dtype=np.int64)])[self.offsets])
 
+    def repeats(self) -> tuple[np.ndarray, np.ndarray]:
+        """For 64-bit hashes: the number of distinct ones in each row, and whether each recurs in its row."""
+        owners = self.owners
+        keys = self.values + owners.astype(np.uint64) * _GOLDEN
+        order = np.argsort(keys)
+        same = np.diff(keys[order]) == 0
+        recurs = np.zeros(len(keys), bool)
+        recurs[order[1:][same]] = recurs[order[:-1][same]] = True
+        return self.lengths - np.bincount(owners[order[1:][same]], minlength=len(self.lengths)), recurs
+
     def window_hashes(self, width: int) -> Ragged:
         """A 64-bit hash of every run of ``width`` values. A shorter row is one run, an empty row none."""
         counts = np.where(self.lengths > 0, np.maximum(self.lengths - width + 1, 1), 0)

@@ -17,11 +17,10 @@ row by row, so ties, repeated rows, empty tables and other columns need no care.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.llm.frames import given
 from shoplake.llm.words import has_word
 
 LANES = 128
@@ -61,7 +60,7 @@ def likeness(left: Column, right: Column) -> Column:
     def cosine(pair: Column) -> Column:
         return F.try_divide(_dot(pair[0], pair[1]), F.sqrt(_dot(pair[0], pair[0]) * _dot(pair[1], pair[1])))
 
-    estimate = _given(F.array(_lanes(left), _lanes(right)), cosine)
+    estimate = given(F.array(_lanes(left), _lanes(right)), cosine)
     return F.when(left == right, 1.0).otherwise(F.least(F.greatest(estimate, F.lit(0.0)), F.lit(1.0)))
 
 
@@ -75,7 +74,7 @@ def _summed_paragraphs(text: Column) -> Column:
 
         return F.aggregate(digests, F.lit(0).cast("long"), add)
 
-    return _given(
+    return given(
         F.transform(paragraphs, lambda paragraph: F.unhex(F.sha2(paragraph, 256))),
         lambda digests: F.transform(_lane_numbers(), lambda lane: lane_sum(digests, lane)),
     )
@@ -94,7 +93,7 @@ def _lanes(known: Column) -> Column:
         residue = F.conv(F.hex(F.substring(packed, lane * width + 1, width)), 16, 10).cast("long")
         return residue.bitwiseXOR(MODULUS // 2) - MODULUS // 2
 
-    return _given(
+    return given(
         F.unhex(F.coalesce(known, F.lit(EMPTY))),
         lambda packed: F.transform(_lane_numbers(), lambda lane: lane_value(packed, lane)),
     )
@@ -106,8 +105,3 @@ def _dot(left: Column, right: Column) -> Column:
 
 def _lane_numbers() -> Column:
     return F.sequence(F.lit(0), F.lit(LANES - 1))
-
-
-def _given(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once; inside a lambda Spark would repeat it at every mention."""
-    return F.transform(F.array(value), use)[0]

@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.llm.arrays import text_ranges
 from shoplake.scratch import materialize
 from shoplake.session import temporary_settings
+from shoplake.tasks import send_code_with_tasks
+
+CHUNK_BYTES = 1 << 20
 
 STORE_SETTINGS = {
     # Nothing reads a step's shuffles once its result is stored, and they can be as large as the corpus.
@@ -45,3 +52,24 @@ def text_or_empty() -> Column:
 def unit_draw(seed: int, *identity: Column | str) -> Column:
     """A number strictly between 0 and 1 that depends on its arguments only, not on partitioning."""
     return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 12) + 0.5) / 2.0**52
+
+
+def given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once; inside a lambda Spark would repeat it at every mention."""
+    return F.transform(F.array(value), use)[0]
+
+
+def nulls_last(value: Column) -> Column:
+    """A struct that sorts like ``value``, but with null after everything else."""
+    return F.struct(value.isNull().alias("is_null"), value.alias("value"))
+
+
+def measure_texts(measure: Callable[[pa.Array], pa.Array], returns: str) -> Column:
+    """Apply a vectorized ``measure`` to each document's text, in chunks of bounded size."""
+
+    def chunked(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([measure(texts[rows]) for rows in text_ranges(texts, CHUNK_BYTES)])
+
+    send_code_with_tasks()
+    # Spark would otherwise run the function a second time for a filter on its result.
+    return F.arrow_udf(chunked, returns).asNondeterministic()(text_or_empty())

@@ -72,9 +72,11 @@ def plan_mix(
     return unboxed(planned, "size", "source_size", "target", "taken", "copies")
 
 
-def repeat_copies(planned: DataFrame) -> DataFrame:
-    """The mix itself: each row of :func:`plan_mix` once per copy, numbered by ``epoch`` from 0."""
-    return planned.where(F.col("copies") > 0).withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+def mix(docs: DataFrame, weights: DataFrame, budget_share: float = 1.0, max_epochs: int = 3, seed: int = 0) -> DataFrame:
+    """The mix itself: each row as often as :func:`plan_mix` takes it, with its own columns only."""
+    rows = boxed(docs, **{name: F.col(name) for name in ("doc_id", "source", "text")})
+    planned = plan_mix(rows, weights, budget_share=budget_share, max_epochs=max_epochs, seed=seed)
+    return unboxed(planned.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))))
 
 
 def _targets(draws: DataFrame, weights: DataFrame, budget_share: float, max_epochs: int) -> DataFrame:

@@ -6,13 +6,18 @@ ids and texts that an operator only moves are reported as checksums.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.llm.frames import named, store, text_or_empty
+from shoplake.llm.line_dedup import dedupe_lines
 from shoplake.llm.mixing import cycling_weights, plan_mix, prose_share
+from shoplake.llm.near_dedup import mark_near_duplicates, similar_documents
 from shoplake.llm.packing import cut_into_pieces, pack
+from shoplake.llm.quality_classifier import fit_quality_model
+from shoplake.llm.quality_rules import learn_rules
 from shoplake.llm.sharding import assign_shards
+from shoplake.llm.text_statistics import with_statistics
 from shoplake.llm.token_files import read_token_files, write_token_files
 from shoplake.llm.tokenizing import Vocabulary, tokenizer_file
 from shoplake.llm.words import word_count
@@ -23,6 +28,7 @@ from shoplake.tasks import widen
 SEQUENCE_TOKENS = 4096
 SHARDS = 40
 SOURCE_WEIGHTS = (1, 2, 3)
+GOOD_SCORE = 0.7
 
 
 def open_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +36,11 @@ def open_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return widen(read_table(spark, data_dir, "documents"))
 
 
+def measure_documents(docs: DataFrame) -> DataFrame:
+    """Each ``doc_id`` with the statistics of its text, stored, so that learning and judging read no text."""
+    return store(with_statistics(docs.select("doc_id", "text")).drop("text"))
+
+
 def pack_documents(docs: DataFrame) -> DataFrame:
     """Place the pieces of ``docs`` in sequences of 4,096 word-level tokens."""
     vocabulary = Vocabulary.load(docs.sparkSession, tokenizer_file("word_bpe_49k.json"), end_id=1)
@@ -37,6 +48,33 @@ def pack_documents(docs: DataFrame) -> DataFrame:
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every line that copies an earlier one, exactly or nearly; one row per document."""
+    return dedupe_lines(open_documents(spark, data_dir).select("doc_id", "text"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents that share four fifths of their four-word shingles, and keep the first of each group."""
+    docs = open_documents(spark, data_dir).select("doc_id", "text")
+    return mark_near_duplicates(docs, similar_documents(width=4)).drop("text")
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn threshold rules from the quality labels, and say which rule, if any, rejects each document."""
+    measured = measure_documents(open_documents(spark, data_dir))
+    judged = learn_rules(measured, read_table(spark, data_dir, "labels")).judge(measured)
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select("doc_id", *counts, "base_failed", "kept", "rejected_by")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality, learning from three quarters of the labels so that the rest can test it."""
+    measured = measure_documents(open_documents(spark, data_dir))
+    model = fit_quality_model(measured, read_table(spark, data_dir, "labels").where(~_held_out()))
+    predicted = (F.col("score") >= GOOD_SCORE).cast("int")
+    return model.score(measured).select("doc_id", _held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into as few training sequences as possible; one row per piece."""
     return pack_documents(open_documents(spark, data_dir))
@@ -67,3 +105,7 @@ def token_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     vocabulary = Vocabulary.load(spark, tokenizer_file("byte_bpe_50k.json"), end_id=0)
     write_token_files(read_table(spark, data_dir, "documents"), vocabulary, folder)
     return read_token_files(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def _held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
