@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +28,8 @@ from shoplake.tasks import Batches, map_batches
 TOKEN_ID = np.dtype("<u4")
 
 CHUNK_BYTES = 4 << 20
-REMEMBERED_FRAGMENTS = 500_000
-FRAGMENTS_PER_CALL = 2_000
+REMEMBERED_BYTES = 64 << 20
+FRAGMENTS_PER_CALL = 500
 
 # Holds every kind of edge that ``_cut`` uses. A tokenizer that reads across one of them gets whole texts.
 _PROBE = "It's one of the 12 cats, e.g. New York.\nIn  the end...\n\n\tof the é́ , 世界 \r\nx.y"
@@ -57,23 +58,28 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class Vocabulary:
     """A tokenizer's definition, sent to the executors once, and the id that ends each document."""
 
-    definition: Broadcast
+    shared: Broadcast
     end_id: int
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, end_id: int) -> Vocabulary:
         """Read a tokenizer file on the submitting machine; executors need no copy of it."""
         with open(path, encoding="utf-8") as file:
-            return cls(spark.sparkContext.broadcast(file.read()), end_id)
+            return cls(spark.sparkContext.broadcast({"definition": file.read()}), end_id)
 
     def encode(self, batches: Batches) -> Iterator[tuple[pa.Array, Ragged]]:
         """Inside a task, turn batches of ``doc_id`` and ``text`` into document ids and their token ids."""
-        encoder = None
         for chunk in text_chunks(batches, CHUNK_BYTES):
-            encoder = encoder or Encoder(self.definition.value)
-            ids = encoder.encode(chunk["text"])
+            ids = self._encoder().encode(chunk["text"])
             yield chunk["doc_id"], Ragged(np.insert(ids.values, ids.offsets[1:], self.end_id), ids.lengths + 1)
 
+    def _encoder(self) -> Encoder:
+        """A worker keeps its copy of a broadcast from task to task, and with it the encoder and what that knows."""
+        copy = self.shared.value
+        if "encoder" not in copy:
+            copy["encoder"] = Encoder(copy["definition"])
+        return copy["encoder"]
+
 
 def texts_by_id(docs: DataFrame) -> DataFrame:
     """The two columns that :meth:`Vocabulary.encode` reads."""
@@ -97,7 +103,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        self._known = _nothing_known()
         probe = pa.array([_PROBE])
         self._splits_words = np.array_equal(self._by_fragment(probe).values, self._whole(probe).values)
 
@@ -112,22 +118,29 @@ class Encoder:
     def _by_fragment(self, texts: pa.Array) -> Ragged:
         fragments, per_text = _cut(Ragged.from_arrow(texts))
         coded = fragments.to_arrow().dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        if len(self._known) > REMEMBERED_FRAGMENTS:
-            self._known.clear()
-        unseen = [fragment for fragment in distinct if fragment not in self._known]
-        for start in range(0, len(unseen), FRAGMENTS_PER_CALL):
-            self._learn(unseen[start : start + FRAGMENTS_PER_CALL])
-        table = pa.array([self._known[fragment] for fragment in distinct], pa.large_binary())
-        ids = Ragged.from_arrow(table.take(coded.indices), TOKEN_ID)
+        ids = Ragged.from_arrow(self._look_up(coded.dictionary).take(coded.indices), TOKEN_ID)
         return Ragged(ids.values, Ragged(ids.lengths, per_text).sums())
 
-    def _learn(self, fragments: list[bytes]) -> None:
-        spelled = [fragment.decode(errors="replace") for fragment in fragments]
+    def _look_up(self, fragments: pa.Array) -> pa.Array:
+        """The ids of distinct fragments, as one binary cell each."""
+        found = self._known.filter(pc.is_in(self._known["fragment"], fragments))
+        unseen = fragments.filter(pc.invert(pc.is_in(fragments, found["fragment"])))
+        calls = (unseen[start : start + FRAGMENTS_PER_CALL] for start in range(0, len(unseen), FRAGMENTS_PER_CALL))
+        learned = pa.table({"fragment": unseen, "ids": pa.chunked_array(map(self._separately, calls), pa.binary())})
+        current = pa.concat_tables([found, learned]).combine_chunks()
+        has_room = self._known.nbytes < REMEMBERED_BYTES
+        self._known = pa.concat_tables([self._known, learned.combine_chunks()]) if has_room else current
+        return current["ids"].take(pc.index_in(fragments, current["fragment"])).combine_chunks()
+
+    def _separately(self, fragments: pa.Array) -> pa.Array:
+        spelled = [fragment.decode(errors="replace") for fragment in fragments.to_numpy(zero_copy_only=False)]
         encoding = self._tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
         lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(fragments))
-        ids = Ragged(np.array(encoding.ids, TOKEN_ID), lengths).to_arrow()
-        self._known.update(zip(fragments, ids.to_numpy(zero_copy_only=False)))
+        return Ragged(np.array(encoding.ids, TOKEN_ID), lengths).to_arrow()
+
+
+def _nothing_known() -> pa.Table:
+    return pa.schema({"fragment": pa.binary(), "ids": pa.binary()}).empty_table()
 
 
 def _cut(texts: Ragged) -> tuple[Ragged, np.ndarray]:
