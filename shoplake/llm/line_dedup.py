@@ -7,7 +7,6 @@ Of each component one line stays: the first, by ``doc_id`` and then by place in
 
 from __future__ import annotations
 
-import string
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,10 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.llm.arrays import Ragged
-from shoplake.llm.frames import boxed, given, named, nulls_last, unboxed
-from shoplake.llm.similarity.groups import near_copies
+from shoplake.llm.frames import boxed, given, named, unboxed
+from shoplake.llm.similarity.groups import first_places, near_copies
 from shoplake.llm.similarity.minhash import PairTest, Similarity
 from shoplake.llm.similarity.shingles import CharacterShingles
+from shoplake.llm.words import WORD_CHARACTER
 
 BITMAP_ADDRESS_BITS = 11
 
@@ -32,25 +32,29 @@ def dedupe_lines(docs: DataFrame, similarity: Similarity | None = None, min_char
     """Remove duplicate lines from every ``text``, and add ``n_lines``, as before, and ``n_removed``.
 
     Lines end at ``\\n``; those that stay keep their order and every character. Blank lines, and
-    lines of fewer than ``min_chars`` characters once trimmed, always stay. A null text stays null
+    lines of fewer than ``min_chars`` visible characters, always stay. A null text stays null
     and has no lines, and a text that loses all lines becomes empty. Lines of any length are
     compared whole. Repeated rows are one document and share its result; different texts under one
     id are ordered by their hash, and null ids come last. No rows give no rows.
     """
 
     def takes_part(line: Column) -> Column:
-        return F.length(F.btrim(line, F.lit(string.whitespace))) >= max(min_chars, 1)
+        return line.rlike(rf"\A(?:\s*+{WORD_CHARACTER}){{{max(min_chars, 1)}}}")
 
-    document = F.struct(*named(id=nulls_last(F.col("doc_id")), text_hash=F.xxhash64("text")))
+    # What identifies and orders a document, without nulls, so that plain equality joins it.
+    document = {"no_id": F.isnull("doc_id"), "id": F.zeroifnull("doc_id"), "text_hash": F.xxhash64("text")}
+    key = list(reversed(document))
     lines = (
-        docs.select(document.alias("document"), "text")
-        .select("document", F.posexplode_outer(F.split("text", "\n")).alias("number", "text"))
+        docs.select(*named(**document), "text")
+        .select(*document, F.posexplode_outer(F.split("text", "\n")).alias("number", "text"))
         .where(takes_part(F.col("text")))
-        .select(F.struct("document", "number").alias("place"), "text")
+        .select(F.struct(*document, "number").alias("place"), "text")
     )
-    firsts = lines.groupBy(F.unhex(F.md5("text"))).agg(F.min("place").alias("place"))
-    staying = firsts.join(near_copies(lines, similarity or similar_lines()), "place", "left_anti")
-    by_document = staying.groupBy("place.document").agg(F.collect_list("place.number").alias("staying"))
+    firsts = first_places(lines)
+    echoes = near_copies(lines, firsts, similarity or similar_lines())
+    verdicts = firsts.select("place.*", F.lit(False).alias("goes")).union(echoes.select("place.*", F.lit(True)))
+    listed, going = (F.collect_list(F.when(F.col("goes") == goes, F.col("number"))) for goes in (False, True))
+    by_document = verdicts.repartition(*key).groupBy(*key).agg(F.array_except(listed, going).alias("staying"))
 
     def remaining(all_lines: Column) -> Column:
         exempt = F.array_compact(F.transform(all_lines, lambda line, number: F.when(~takes_part(line), number)))
@@ -58,8 +62,8 @@ def dedupe_lines(docs: DataFrame, similarity: Similarity | None = None, min_char
         return F.transform(numbers, lambda number: all_lines[number])
 
     rewritten = (
-        boxed(docs, document=document)
-        .join(by_document, "document", "left")
+        boxed(docs, **document)
+        .join(by_document, key, "left")
         .withColumn("lines", F.split("row.text", "\n"))
         .withColumn("remaining", given(F.col("lines"), remaining))
         .withColumns(

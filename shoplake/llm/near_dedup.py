@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shoplake.llm.arrays import Ragged
 from shoplake.llm.frames import boxed, named, nulls_last, store, text_or_empty, unboxed
-from shoplake.llm.similarity.groups import near_copies
+from shoplake.llm.similarity.groups import first_places, near_copies
 from shoplake.llm.similarity.minhash import PairTest, Similarity
 from shoplake.llm.similarity.shingles import WordShingles, set_size
 from shoplake.llm.words import has_word
@@ -101,7 +101,8 @@ def _duplicates(docs: DataFrame, similarity: Similarity) -> DataFrame:
     digest = F.col("place.digest").alias("digest")
     # All copies of a text take the least of their own ids and the one that the text's links lead to.
     own_ids = worded.select("place", digest, F.col("place.id.value").alias("claim"))
-    linked_ids = near_copies(worded, similarity).select("place", digest, F.col("first.id.value").alias("claim"))
+    linked = near_copies(worded, first_places(worded), similarity)
+    linked_ids = linked.select("place", digest, F.col("first.id.value").alias("claim"))
     claims = store(own_ids.unionByName(linked_ids))
     settled = with_group_totals(claims, ["digest"], "place", original=(F.min, F.col("claim")))
     outranked = settled.where(~F.col("original").eqNullSafe(F.col("place.id.value")))

@@ -24,15 +24,15 @@ FLUSH_ENTRIES = 500_000
 BUCKET, NODE = 0, 1
 
 
-def shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+def shared_buckets(nodes: DataFrame, similarity: Similarity, distinct_texts: int) -> DataFrame:
     """``bucket`` and ``node`` for each member of a bucket with two or more nodes.
 
     ``nodes`` has a ``text`` and a ``node`` number that equal texts share. A bucket sends one entry
     per flush to its own slot; members that a flush already sees together go to the slots of their
-    nodes instead, so the largest bucket weighs on no slot.
+    nodes instead, so the largest bucket weighs on no slot. ``distinct_texts`` only sizes the slots.
     """
     partitions = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slots = max(partitions, math.ceil(nodes.count() * similarity.bands / SLOT_ENTRIES))
+    slots = max(partitions, math.ceil(distinct_texts * similarity.bands / SLOT_ENTRIES))
 
     def deal(batches: Batches) -> Batches:
         for entries in _entries(batches, similarity):

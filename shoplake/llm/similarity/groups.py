@@ -26,24 +26,28 @@ from shoplake.operators.joins import lookup
 BLOCK_NODES = 512
 
 
-def near_copies(items: DataFrame, similarity: Similarity, block_nodes: int = BLOCK_NODES) -> DataFrame:
-    """For each distinct text that is linked to an earlier one, its first ``place`` and its component's ``first``.
+def first_places(items: DataFrame) -> DataFrame:
+    """The ``node`` and first ``place`` of each distinct text, stored.
 
-    ``items`` has a ``text``, which must not be blank, and a ``place`` of any type that can be
-    ordered. ``block_nodes`` bounds the size of a block and has no effect on the result.
+    ``items`` has a ``text``, which must not be blank, and a ``place`` of any type that can be ordered.
+    """
+    copies = items.groupBy(_node(), F.unhex(F.md5("text")))
+    return store(copies.agg(F.min("place").alias("place")).select("node", "place"))
+
+
+def near_copies(
+    items: DataFrame, firsts: DataFrame, similarity: Similarity, block_nodes: int = BLOCK_NODES
+) -> DataFrame:
+    """Each ``place`` of ``firsts`` whose text is linked to an earlier one, and the ``first`` in its component.
 
-    A node is numbered by a 64-bit hash of its text. Two texts with one number can cost the later
-    one its links, but never make a false link, because links are verified on texts and reported
-    by place.
+    ``firsts`` are the :func:`first_places` of ``items``. ``block_nodes`` bounds the size of a block
+    and has no effect on the result.
     """
-    nodes = items.select("place", "text", F.xxhash64("text").alias("node"))
-    members = store(shared_buckets(nodes, similarity))
-    originals = nodes.groupBy("node").agg(F.min(F.struct("place", "text")).alias("original"))
-    candidates = store(
-        originals.join(_hubs(members), "node").select(
-            "node", "hub", "original.*", F.octet_length("original.text").alias("bytes")
-        )
-    )
+    nodes = items.select(_node(), "place", "text")
+    members = store(shared_buckets(nodes, similarity, firsts.count()))
+    wanted = firsts.join(_hubs(members), "node").groupBy("node", "hub").agg(F.min("place").alias("place"))
+    # Joining by place as well spreads the copies of a frequent text over all tasks.
+    candidates = store(nodes.join(wanted, ["node", "place"]).withColumn("bytes", F.octet_length("text")).distinct())
     spokes = store(verified_links(_spoke_tiles(candidates), similarity))
     labels = _labels(candidates, spokes, similarity.shingles.chunk_bytes, block_nodes)
     seats = store(_open_seats(members, labels))
@@ -54,8 +58,13 @@ def near_copies(items: DataFrame, similarity: Similarity, block_nodes: int = BLO
 
     roots = find_roots(spokes.unionByName(bridges))
     placed = candidates.join(roots, "node", "left").select("place", F.coalesce("root", "node").alias("root"))
-    firsts = placed.groupBy("root").agg(F.min("place").alias("first"))
-    return lookup(placed, firsts, "root", "inner").where(F.col("place") != F.col("first")).select("place", "first")
+    leaders = placed.groupBy("root").agg(F.min("place").alias("first"))
+    return lookup(placed, leaders, "root", "inner").where(F.col("place") != F.col("first")).select("place", "first")
+
+
+def _node() -> Column:
+    """A 64-bit number for a text. Of two texts that share one, the later can lose its links but gain none."""
+    return F.xxhash64("text").alias("node")
 
 
 def _hubs(members: DataFrame) -> DataFrame:
@@ -98,9 +107,12 @@ def _labels(candidates: DataFrame, spokes: DataFrame, block_bytes: int, block_no
 
 
 def _open_seats(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """The members, with ``label``, ``block`` and ``bucket_size``, of the buckets that hold different labels."""
+    """The members, with ``label``, ``block`` and ``bucket_size``, of the buckets that hubs did not settle."""
     seats = members.join(labels, "node")
-    buckets = seats.groupBy("bucket").agg(*named(bucket_size=F.count("*"), is_open=F.min("label") != F.max("label")))
+    size, hub = F.count("*"), F.col("block.side.hub")
+    is_one_spoke = (size == 2) & (F.min(hub) == F.max(hub)) & F.bool_or(F.col("node") == hub)
+    is_open = (F.min("label") != F.max("label")) & ~is_one_spoke
+    buckets = seats.groupBy("bucket").agg(*named(bucket_size=size, is_open=is_open))
     return lookup(seats, buckets.where("is_open").drop("is_open"), "bucket", "inner")
 
 
