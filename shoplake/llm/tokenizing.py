@@ -104,7 +104,10 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known = _nothing_known()
-        probe = pa.array([_PROBE])
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        # The library ends the text at an added token, so a blank before one belongs to the blanks before it.
+        self._word_starts = _VISIBLE & ~_byte_set(bytes(token.encode()[0] for token in added))
+        probe = pa.array([" \n\n".join([_PROBE, *added, _PROBE])])
         self._splits_words = np.array_equal(self._by_fragment(probe).values, self._whole(probe).values)
 
     def encode(self, texts: pa.Array) -> Ragged:
@@ -116,7 +119,7 @@ class Encoder:
         return Ragged(np.concatenate(ids).astype(TOKEN_ID), np.array([len(row) for row in ids]))
 
     def _by_fragment(self, texts: pa.Array) -> Ragged:
-        fragments, per_text = _cut(Ragged.from_arrow(texts))
+        fragments, per_text = _cut(Ragged.from_arrow(texts), self._word_starts)
         coded = fragments.to_arrow().dictionary_encode()
         ids = Ragged.from_arrow(self._look_up(coded.dictionary).take(coded.indices), TOKEN_ID)
         return Ragged(ids.values, Ragged(ids.lengths, per_text).sums())
@@ -143,14 +146,14 @@ def _nothing_known() -> pa.Table:
     return pa.schema({"fragment": pa.binary(), "ids": pa.binary()}).empty_table()
 
 
-def _cut(texts: Ragged) -> tuple[Ragged, np.ndarray]:
+def _cut(texts: Ragged, word_starts: np.ndarray) -> tuple[Ragged, np.ndarray]:
     """Cut UTF-8 texts into fragments; also return how many each text has.
 
     A fragment starts at the last blank before a word, at a word after a line end, and at a point
     or comma after a letter.
     """
     before, after = texts.values[:-1], texts.values[1:]
-    word_follows = _VISIBLE[after]
+    word_follows = word_starts[after]
     edges = np.zeros(len(texts.values) + 1, bool)
     edges[:-2] = _BLANK[before] & word_follows
     edges[1:-1] |= ((before == ord("\n")) & word_follows) | (_LETTER[before] & _STOP[after])
