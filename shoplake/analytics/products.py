@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions.columns import sum_or_zero
-from shoplake.functions.dates import day_literal, month_start
+from shoplake.functions.dates import month_start
 from shoplake.functions.money import from_cents, sum_cents
 from shoplake.operators.cooccurrence import shared_basket_counts
 from shoplake.operators.itemsets import frequent_itemsets
@@ -66,27 +66,19 @@ def price_periods(bronze: DataFrame) -> DataFrame:
 def bought_together(bronze: DataFrame) -> DataFrame:
     """Pairs of products that share at least two baskets, with confidence and lift.
 
-    A basket is what one customer bought on one day. Every such pair is in some basket other than
-    the fullest, so that one, however large, is only looked up and never multiplied.
+    A basket is what one customer bought on one day.
     """
     contents = materialize(bronze.select(*BASKET, "product_id").distinct())
-    sizes = contents.groupBy(*BASKET).count()
-    all_baskets, fullest = sizes.agg(F.count("*"), F.max_by(F.struct(*BASKET), "count")).first()
-    customer, day = fullest or (None, None)
-    in_fullest = (F.col("customer_id") == customer) & (F.col("order_date") == day_literal(day))
-
-    products = contents.groupBy("product_id").agg(F.count("*").alias("baskets"), F.count_if(in_fullest).alias("extra"))
-    repeated = materialize(products.where(F.col("baskets") > 1))
-    others = contents.where(~in_fullest).join(repeated, "product_id", "left_semi")
-    pairs = shared_basket_counts(others, BASKET, "product_id", repeated.count())
-    baskets = F.col("baskets") + F.col("extra_a") * F.col("extra_b")
+    all_baskets = contents.select(*BASKET).distinct().count()
+    repeated = materialize(contents.groupBy("product_id").count().where(F.col("count") > 1))
+    pairs = shared_basket_counts(contents.join(repeated, "product_id", "left_semi"), BASKET, "product_id")
     lift = F.col("baskets") * float(all_baskets) / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
     return (
         pairs.toDF("product_a", "product_b", "baskets")
-        .join(repeated.toDF("product_a", "baskets_a", "extra_a"), "product_a")
-        .join(repeated.toDF("product_b", "baskets_b", "extra_b"), "product_b")
-        .select("product_a", "product_b", baskets.alias("baskets"), "baskets_a", "baskets_b")
         .where(F.col("baskets") > 1)
+        .join(repeated.toDF("product_a", "baskets_a"), "product_a")
+        .join(repeated.toDF("product_b", "baskets_b"), "product_b")
+        .select("product_a", "product_b", "baskets", "baskets_a", "baskets_b")
         .withColumns({"confidence": F.col("baskets") / F.col("baskets_a"), "lift": lift})
     )
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,12 +13,13 @@ from pyspark.sql.types import BinaryType, DateType, LongType
 from shoplake.functions.dates import month_start
 from shoplake.lake import Lake
 from shoplake.schemas import struct
-from shoplake.sources.partitioned import KeyedTable
+from shoplake.sources.keyed import KeyedTable
+from shoplake.sources.tables import day_table
 
 # 2^15 HyperLogLog registers: a standard error of 0.6% from 32 kB per day.
 SKETCH_BITS = 15
 ACTIVE_SPANS = (1, 7, 30)
-DAILY_SKETCHES = struct(order_date=DateType(), row_count=LongType(), sketch=BinaryType())
+DAILY_SKETCHES = struct(extract_day=DateType(), order_date=DateType(), row_count=LongType(), sketch=BinaryType())
 
 # Ranks are off by at most one part in this many.
 QUANTILE_ACCURACY = 10_000
@@ -30,23 +32,18 @@ MERGE_LANES = 256
 
 
 def customer_sketches(lake: Lake) -> KeyedTable:
-    """The lake's table of each ``order_date`` with its ``row_count`` and a ``sketch`` of its customers."""
-    path = lake.path("warehouse/customer_sketches")
-    return KeyedTable(lake.spark, path, DAILY_SKETCHES, ["order_date"], F.year("order_date"))
+    """The lake's ``row_count`` and ``sketch`` of customers for each ``order_date`` in each ``extract_day``."""
+    return KeyedTable(lake.spark, lake.path("warehouse/customer_sketches"), DAILY_SKETCHES, ["extract_day"])
 
 
-def add_to_sketches(table: KeyedTable, new_rows: DataFrame, label: str = "") -> None:
-    """Fold newly loaded bronze rows into the sketches of their days; older rows are not read again.
+def update_sketches(table: KeyedTable, partitions: DataFrame, days: Collection[date] = ()) -> None:
+    """Replace the sketches of whole bronze ``partitions``, as a load replaced their rows; no others are read.
 
-    Give the load a ``label`` so that retrying it cannot count its rows twice.
+    Name the loaded ``days`` if some of them may have come out empty.
     """
-
-    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        merged = F.sum("row_count").alias("row_count"), F.hll_union_agg("sketch").alias("sketch")
-        return stored.unionByName(new).groupBy("order_date").agg(*merged)
-
     summary = F.count("*").alias("row_count"), F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("sketch")
-    table.merge(new_rows.groupBy("order_date").agg(*summary), combine, label)
+    sketches = partitions.groupBy("extract_day", "order_date").agg(*summary)
+    table.merge(sketches.unionByName(day_table(table.spark, days, "extract_day"), allowMissingColumns=True))
 
 
 def active_customers(sketches: DataFrame, spans: Sequence[int] = ACTIVE_SPANS) -> DataFrame:
@@ -60,7 +57,7 @@ def active_customers(sketches: DataFrame, spans: Sequence[int] = ACTIVE_SPANS) -
         sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(spans) - 1))))
         .groupBy(F.date_add("order_date", age).alias("order_date"))
         .agg(
-            F.max(F.when(age == 0, F.col("row_count"))).alias("row_count"),
+            F.sum(F.when(age == 0, F.col("row_count"))).alias("row_count"),
             *(within(days).alias(f"active_{days}d") for days in spans),
         )
         .dropna(subset="row_count")

@@ -20,6 +20,7 @@ from shoplake.cli.arguments import (
     web_options,
 )
 from shoplake.feeds.load import Feed, load_feed
+from shoplake.feeds.tables import load_feed_tables
 from shoplake.ingest.audit import verify_files
 from shoplake.ingest.landing import Ingestion
 from shoplake.ingest.repair import repair
@@ -46,6 +47,8 @@ def add_commands(commands: Commands) -> None:
     parser.add_argument("--columns", required=True, help="for example 'date date, store string, sales double'")
     parser.add_argument("--date-column", default="date")
 
+    add_command(commands, "load-feeds", _load_feeds, lake_options)
+
 
 def _ingestion(spark: SparkSession, args: Namespace) -> Ingestion:
     return Ingestion(open_lake(spark, args), open_web(spark, args))
@@ -80,3 +83,11 @@ def _load_feed(spark: SparkSession, args: Namespace) -> None:
     """Load one source's landed CSVs into a typed dataset."""
     load = load_feed(open_lake(spark, args), Feed(args.id, StructType.fromDDL(args.columns), args.date_column))
     print(f"{load.dataset.path}: left out {load.unreadable_files} files and {load.bad_records} records")
+
+
+def _load_feeds(spark: SparkSession, args: Namespace) -> None:
+    """Convert all landed CSVs into one table per source, with inferred types."""
+    load = load_feed_tables(open_lake(spark, args))
+    for table in load.tables:
+        print(f"{table.path}: {', '.join(table.stored_names.values())}")
+    print(f"left out {load.unreadable_files} files and {load.overlong_records} records")

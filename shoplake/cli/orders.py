@@ -18,15 +18,17 @@ from shoplake.cli.arguments import (
     output_options,
     store_options,
 )
-from shoplake.days import days_between, days_in
+from shoplake.days import days_between
 from shoplake.orders import seed
 from shoplake.orders.bronze import load_raw_days, require_loaded
-from shoplake.orders.catchup import catch_up
+from shoplake.orders.catchup import catch_up, catch_up_silver
 from shoplake.orders.compaction import compact
 from shoplake.orders.daily import DailyRun, Retry
-from shoplake.orders.erasure import erase_deleted_customers
+from shoplake.orders.erasure import erase_deleted_customers, erase_from_extracts
 from shoplake.orders.extract import extract_day
 from shoplake.orders.health import require_day, require_healthy
+from shoplake.orders.migration import migrate_bronze
+from shoplake.orders.repair import KEPT, repair_layers, require_none_held
 from shoplake.orders.silver import merge_days, replace_star, star_counts
 from shoplake.quality.layers import audit_layers
 
@@ -61,9 +63,11 @@ def add_commands(commands: Commands) -> None:
     parser.add_argument("--last", type=day)
 
     parser = add_command(commands, "audit", _audit, lake_options, output_options)
-    parser.add_argument("--first", type=day, required=True)
-    parser.add_argument("--last", type=day, required=True)
+    parser.add_argument("--first", type=day, help="every day of any layer by default")
+    parser.add_argument("--last", type=day, help="the same as the first by default")
 
+    add_command(commands, "reconcile", _reconcile, lake_options)
+    add_command(commands, "migrate", _migrate, lake_options)
     add_command(commands, "catch-up", _catch_up, lake_options, store_options, output_options)
     add_command(commands, "compact", _compact, lake_options)
     add_command(commands, "erase", _erase, lake_options, store_options)
@@ -138,17 +142,32 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 def _catch_up(spark: SparkSession, args: Namespace) -> None:
     """Reload the days that have gained late orders, and merge them into the star."""
-    lake = open_lake(spark, args)
-    reloaded = catch_up(lake, open_store(spark, args)).where("reloaded")
-    days = days_in(reloaded, "order_day")
-    if days:
-        merge_days(lake, days)
+    lake, store = open_lake(spark, args), open_store(spark, args)
+    reloaded = catch_up(lake, store).where("reloaded")
+    catch_up_silver(lake, store)
     deliver(reloaded.orderBy("order_day"), args)
 
 
 def _audit(spark: SparkSession, args: Namespace) -> None:
-    """Check that raw, bronze and silver hold the same orders on each day of a range."""
-    deliver(audit_layers(open_lake(spark, args), days_between(args.first, args.last)).orderBy("extract_day"), args)
+    """Check that raw, bronze and silver hold the same orders on each day."""
+    bounds = [bound for bound in (args.first, args.last) if bound]
+    days = days_between(bounds[0], bounds[-1]) if bounds else None
+    deliver(audit_layers(open_lake(spark, args), days).orderBy("extract_day"), args)
+
+
+def _reconcile(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the days on which bronze differs from sound raw extracts, or silver from bronze."""
+    repairs = repair_layers(open_lake(spark, args))
+    for repair in repairs:
+        if repair.bronze_action != KEPT or repair.silver_replaced:
+            facts = "replaced" if repair.silver_replaced else KEPT
+            print(f"{repair.extract_day}: bronze {repair.bronze_action}, facts {facts}")
+    require_none_held(repairs)
+
+
+def _migrate(spark: SparkSession, args: Namespace) -> None:
+    """Build the star from a bronze tree with types inferred day by day, and bring that tree to one schema."""
+    print(f"rewrote {len(migrate_bronze(open_lake(spark, args)))} bronze partitions")
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
@@ -160,5 +179,8 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 
 def _erase(spark: SparkSession, args: Namespace) -> None:
     """Erase the names and emails of customers that the store no longer has."""
-    days = erase_deleted_customers(open_lake(spark, args), open_store(spark, args).customers)
-    print(f"rewrote {len(days)} bronze partitions")
+    lake, customers = open_lake(spark, args), open_store(spark, args).customers
+    raw = erase_from_extracts(lake, customers)
+    days = erase_deleted_customers(lake, customers)
+    print(f"rewrote {raw.files} raw files, {len(raw.quarantine_days)} quarantine days and {len(days)} bronze days")
+    print(f"{raw.unattributed_records} malformed records name no customer and were left as they are")

@@ -23,7 +23,6 @@ def add_commands(commands: Commands) -> None:
     parser = add_command(commands, "convert", _convert)
     parser.add_argument("csv")
     parser.add_argument("parquet")
-    parser.add_argument("--single-line", action="store_true", help="no field holds a line break, so files can be split")
     parser.add_argument("--missing", nargs="+", default=MISSING_MARKERS, metavar="TEXT", help="what means null: NA")
 
     parser = add_command(commands, "explore", _explore)
@@ -35,6 +34,7 @@ def add_commands(commands: Commands) -> None:
     parser = add_command(commands, "partition", _partition, output_options)
     parser.add_argument("table")
     parser.add_argument("target")
+    parser.add_argument("--rows-per-day", type=int, default=1, help="for a table without a date column")
 
     add_command(commands, "plans", _plans)
     parser = add_command(commands, "plan", _plan, output_options)
@@ -45,7 +45,7 @@ def add_commands(commands: Commands) -> None:
 def _convert(spark: SparkSession, args: Namespace) -> None:
     """Convert a CSV of unknown layout to Parquet; a missing CSV gives the demo table."""
     target = replaceable(spark, args.parquet)
-    conversion = convert_csv(spark, args.csv, target, multiline=not args.single_line, missing=args.missing)
+    conversion = convert_csv(spark, args.csv, target, missing=args.missing)
     print(f"{conversion.rows} rows in {args.parquet}")
     conversion.table.show(HEAD_ROWS)
 
@@ -71,7 +71,7 @@ def _profile(spark: SparkSession, args: Namespace) -> None:
 
 def _partition(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a Parquet table in year, month and day folders, and count each."""
-    partitioning = partition_table(spark, args.table, replaceable(spark, args.target))
+    partitioning = partition_table(spark, args.table, replaceable(spark, args.target), args.rows_per_day)
     partitioning.files.show(args.rows, truncate=False)
     deliver(partitioning.counts, args)
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from calendar import monthrange
+from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -47,6 +49,12 @@ def days_ending(last: Day, count: int) -> list[date]:
     return [end - timedelta(days=back) for back in reversed(range(count))]
 
 
+def days_of_months(days: Iterable[date]) -> list[date]:
+    """Every day of the months that ``days`` fall in."""
+    months = sorted({(day.year, day.month) for day in days})
+    return [date(*month, number + 1) for month in months for number in range(monthrange(*month)[1])]
+
+
 def days_in(rows: DataFrame, moment: str) -> list[date]:
     """The days on which a date or timestamp column has values, in order. The calendar bounds the list."""
     return sorted(day for (day,) in rows.select(rows[moment].cast("date")).dropna().distinct().collect())

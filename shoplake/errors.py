@@ -18,7 +18,7 @@ class UnsafePath(LakeError):
 
 
 class MalformedDays(LakeError):
-    """A strict load refused one or more days because they hold malformed lines."""
+    """A job left one or more days as they were, because they hold malformed lines or values."""
 
 
 class HealthCheckFailed(LakeError):

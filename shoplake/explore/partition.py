@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.errors import LakeError
 from shoplake.functions.columns import whole_quotient
 from shoplake.functions.dates import PARTS
 from shoplake.operators.ordering import in_order
@@ -21,9 +22,8 @@ from shoplake.tasks import is_clustered
 
 DATE_COLUMN = "date"
 
-# Made-up dates start on this day and span at most this many days.
+# Made-up dates start on this day.
 FIRST_DATE = date(2024, 1, 1)
-MAX_DAYS = 36500
 
 
 @dataclass(frozen=True)
@@ -36,19 +36,21 @@ class Partitioning:
 
 
 def ensure_dates(
-    table: DataFrame, order: Sequence[Column | str], first: date = FIRST_DATE, max_days: int = MAX_DAYS
+    table: DataFrame, order: Sequence[Column | str], rows_per_day: int = 1, first: date = FIRST_DATE
 ) -> DataFrame:
     """Give a table without a column named ``date`` consecutive dates, and each row's ``row_index``.
 
-    Rows are numbered from 0 in ``order`` and get a day each. In a table of more than ``max_days``
-    rows, as many neighbours share a day as it takes to fit. Spark cannot tell a column such as ``Date``
-    from the new one, so that becomes ``Date_original``.
+    Rows are numbered from 0 in ``order``, and every ``rows_per_day`` of them get the next day. If the
+    calendar would end first, :class:`LakeError` says how many have to share a day. Spark cannot tell a
+    column such as ``Date`` from the new one, so that becomes ``Date_original``.
     """
     if DATE_COLUMN in table.columns:
         return table
     namesakes = {name: f"{name}_original" for name in table.columns if name.lower() == DATE_COLUMN}
     ordered = in_order(table, order)
-    rows_per_day = max(1, math.ceil(ordered.row_count / max_days))
+    least = max(1, math.ceil(ordered.row_count / ((date.max - first).days + 1)))
+    if rows_per_day < least:
+        raise LakeError(f"{ordered.row_count} rows do not fit before {date.max}; put at least {least} rows on a day")
     offset = whole_quotient(F.col("row_index"), rows_per_day).cast("int")
     numbered = ordered.numbered("row_index").rows.withColumnsRenamed(namesakes)
     return numbered.withColumn(DATE_COLUMN, F.date_add(F.lit(first), offset))
@@ -64,17 +66,17 @@ def in_calendar_order(partitions: DataFrame) -> DataFrame:
     return partitions.orderBy(*map(F.asc_nulls_last, PARTS))
 
 
-def partition_table(spark: SparkSession, source: str, target: str) -> Partitioning:
+def partition_table(spark: SparkSession, source: str, target: str, rows_per_day: int = 1) -> Partitioning:
     """Replace ``target`` with the Parquet table ``source``, in ``year=/month=/day=`` folders.
 
     The three parts replace any columns of those names. A table without a ``date`` column is given
-    dates in the order of its files and of the rows in them.
+    dates in the order of its files and of the rows in them, ``rows_per_day`` at a time.
     """
     Storage(spark).require_outside(source, target)
     table = read_parquet(spark, source)
     if DATE_COLUMN not in table.columns:
         placed = table.withColumn("_place", F.struct("_metadata.file_path", "_metadata.row_index"))
-        table = ensure_dates(placed, ["_place"]).drop("_place", "row_index")
+        table = ensure_dates(placed, ["_place"], rows_per_day).drop("_place", "row_index")
 
     dataset, day = DayDataset(spark, target, table.schema), F.col(DATE_COLUMN).cast("date")
     dataset.replace_all(table, day, is_clustered(table, day))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +14,18 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def distinct_names(names: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
+    """``names`` as Spark can hold them: an empty one becomes ``_c<place>``, and a repeated one gains its place."""
+    used, result = {name.lower() for name in taken}, []
+    for place, name in enumerate(names):
+        name = name or f"_c{place}"
+        while name.lower() in used:
+            name = f"{name}_{place}"
+        used.add(name.lower())
+        result.append(name)
+    return result
+
+
 def matches(text: Column, pattern: str) -> Column:
     """Whether the whole of ``text`` matches ``pattern``; unlike ``$``, no final newline is excused."""
     return text.rlike(rf"\A(?:{pattern})\z")

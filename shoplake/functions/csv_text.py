@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.columns import matches
 
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
-_RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
+FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
+# Other tools leave a field unquoted although it holds a quote, as in: 5" disk
+_LOOSE_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,\r\n]*+)'
+_RECORD = rf"{FIELD}(?:,{FIELD})*+"
 _DOCUMENT = rf"{_RECORD}(?:\r?\n{_RECORD})*+"
 _UP_TO_LINE_END = r'(?:[^"\r\n]++|"[^"]*+")++'
 
@@ -25,6 +27,11 @@ def is_record(text: Column) -> Column:
     return matches(text, _RECORD)
 
 
+def is_loose_record(text: Column) -> Column:
+    """Like :func:`is_record`, but a field that does not start with a quote may hold some."""
+    return matches(text, rf"{_LOOSE_FIELD}(?:,{_LOOSE_FIELD})*+")
+
+
 def is_document(text: Column) -> Column:
     """Whether ``text`` is a series of records that end in LF or CRLF, the last one optionally."""
     return matches(text, _DOCUMENT)
@@ -45,19 +52,9 @@ def split_records(document: Column) -> Column:
     return F.regexp_extract_all(document, F.lit(_UP_TO_LINE_END), 0)
 
 
-def split_damaged_records(document: Column) -> Column:
-    """The records of a document that may be invalid. Empty lines are skipped.
-
-    Where no valid record begins, one physical line is taken as it is, so that a quote which is never
-    closed does not swallow the records after it.
-    """
-    record_or_line = rf"((?:{_RECORD})(?=\r?\n|\z)|[^\n]*?)(?:\r?\n|\z)"
-    return F.array_remove(F.regexp_extract_all(document, F.lit(record_or_line), 1), "")
-
-
 def split_fields(record: Column) -> Column:
-    """The fields of a valid record, without their quoting."""
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    """The fields of a valid or loose record, without their quoting."""
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_LOOSE_FIELD}),"), 1)
     return F.when(record.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(record, ","))
 
 

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from shoplake.days import DAY_PATTERN
 from shoplake.functions.columns import matches
@@ -38,6 +39,13 @@ def as_number(text: Column, pattern: str = NUMBER_PATTERN) -> Column:
     return F.nullif(F.nullif(value, F.lit(math.inf)), F.lit(-math.inf))
 
 
+def as_typed_number(text: Column, strict: bool = False) -> Column:
+    """A number as people type it. With ``strict``, any other text fails the job instead of giving null."""
+    value = as_number(text, TYPED_NUMBER_PATTERN)
+    refusal = F.when(text.isNotNull(), F.raise_error(F.concat(F.lit("no number: "), text)))
+    return F.coalesce(value, refusal) if strict else value
+
+
 def as_date(text: Column) -> Column:
     """A real day of the years 0001 to 9999, written ``YYYY-MM-DD``."""
     return F.when(matches(text, f"(?!0000){DAY_PATTERN}"), text.try_cast("date"))
@@ -70,6 +78,11 @@ def type_rank(text: Column, markers: Sequence[str] = MISSING_MARKERS) -> Column:
     return F.when(~is_missing(text, markers), narrowest)
 
 
+def inferred_type(rank: int | None) -> DataType:
+    """The type of a column whose highest :func:`type_rank` is ``rank``; a double if it has no value at all."""
+    return DataType.fromDDL("double" if rank is None else INFERRED_TYPES[rank])
+
+
 def type_of_rank(rank: Column) -> Column:
     """The name of the type that :func:`type_rank` numbered."""
     return F.get(F.lit(list(INFERRED_TYPES)), rank)

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import uuid
 from datetime import datetime
-from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +29,7 @@ from shoplake.scratch import disposable_scratch, materialize
 from shoplake.sources.journal import Journal
 from shoplake.sources.manifest import FETCHED, SKIP_NOTE, SKIPPED, SOURCE_TYPE
 from shoplake.sources.tables import literal_table
-from shoplake.sources.web import ANSWERS, OK, LiveWeb, Web
+from shoplake.sources.web import ANSWERS, OK, LiveWeb, Web, up_to_first_success
 
 FAILED = "FAILED"
 UNSAFE_TARGET = "unsafe_target"
@@ -102,9 +101,9 @@ class Ingestion:
         targets = self.lake.raw_zone.inspect(calls.select("out_path").distinct())
         calls = calls.join(targets.withColumnRenamed("bytes", "landed_bytes"), "out_path", "left")
         with disposable_scratch(self.lake.spark):
-            calls = materialize(calls.withColumn("out_path", F.when(F.col("usable"), F.col("out_path"))))
+            calls = materialize(calls.fillna({"usable": False}))
             answers = download_needed(calls, self.web, f"{folder}/answers")
-            play_in_order(calls.join(answers.drop("body"), "url", "left")).write.parquet(f"{folder}/outcomes")
+            play_in_order(calls.join(answers, "url", "left")).write.parquet(f"{folder}/outcomes")
 
     def _publish(self, folder: str, run_id: str) -> None:
         storage = self.lake.storage
@@ -112,51 +111,44 @@ class Ingestion:
             storage.make_folder(self._outcomes_path(""))
             storage.move(f"{folder}/outcomes", self._outcomes_path(run_id))
         outcomes = self.outcomes(run_id)
-        bodies = _read_answers(self.lake.spark, f"{folder}/answers").select("url", F.col("body").alias("content"))
+        bodies = _read_answers(self.lake.spark, f"{folder}/answers").where(F.col("outcome") == OK)
         last_fetches = (
             outcomes.where(F.col("status") == FETCHED)
             .groupBy("out_path")
-            .agg(F.max_by("input_url", "request_id").alias("url"))
+            .agg(F.max_by("checksum", "request_id").alias("checksum"))
         )
-        self.lake.raw_zone.write(last_fetches.join(bodies, "url"))
+        self.lake.raw_zone.write_copies(bodies.withColumnRenamed("body", "content"), last_fetches)
         self.lake.manifest.append(run_id, outcomes.where(F.col("status") != FAILED))
 
 
 def download_needed(calls: DataFrame, web: Web, path: str) -> DataFrame:
-    """Store at ``path`` the answer of every URL that some call would fetch, and return them.
+    """Store at ``path`` the answers to the URLs that some call would fetch; return one per URL, without its body.
 
     Forced calls always fetch. Of the others, a missing target fetches its URLs in turn until one
-    succeeds, and the rest are skipped. Each pass therefore fetches, for all targets at once, the
-    first URL that is not yet known to fail, until a pass has no failure. No URL is fetched twice.
+    succeeds, and the rest are skipped. A first pass fetches, once each, the URLs that are sure to be
+    needed. A second works through the other URLs of the targets still missing, however many are dead.
     """
-    spark = calls.sparkSession
-    candidates = (
-        calls.where(F.col("out_path").isNotNull() & (F.col("force") | F.col("landed_bytes").isNull()))
-        .groupBy("out_path", "url")
-        .agg(F.min("request_id").alias("request_id"), F.bool_or("force").alias("force"))
+    spark, is_missing = calls.sparkSession, F.col("landed_bytes").isNull()
+    queues = calls.where(F.col("usable") & is_missing).select(
+        F.col("out_path").alias("queue"), F.col("request_id").alias("turn"), "url"
     )
-    web.known_failures(candidates.select("url").distinct()).write.parquet(f"{path}/known")
-    for number in count():
-        due = _urls_due(candidates, _read_answers(spark, path))
-        web.fetch(due).write.options(**_LARGE_ROWS).parquet(f"{path}/{number}")
-        if _read_answers(spark, f"{path}/{number}").where(F.col("outcome") != OK).isEmpty():
-            return _read_answers(spark, path)
+    heads = queues.groupBy("queue").agg(F.min_by("url", "turn").alias("url")).select("url")
+    forced = calls.where(F.col("usable") & F.col("force")).select("url")
+    web.fetch(heads.union(forced).distinct()).write.options(**_LARGE_ROWS).parquet(f"{path}/first")
+
+    judged = queues.join(_read_answers(spark, path).select("url", "outcome"), "url", "left")
+    waiting = up_to_first_success(judged).where(F.col("outcome").isNull()).drop("outcome")
+    if waiting.isEmpty():
+        return _read_answers(spark, path).drop("body")
+    web.fetch_in_turn(materialize(waiting)).write.options(**_LARGE_ROWS).parquet(f"{path}/later")
+    best = F.max(F.struct((F.col("outcome") == OK).alias("is_ok"), "outcome", "bytes", "checksum")).alias("best")
+    return _read_answers(spark, path).groupBy("url").agg(best).select("url", "best.*")
 
 
 def _read_answers(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ANSWERS).option("recursiveFileLookup", True).parquet(path)
 
 
-def _urls_due(candidates: DataFrame, answers: DataFrame) -> DataFrame:
-    """The unanswered URLs of forced calls and of each target's first call that might succeed."""
-    outcome = F.col("outcome")
-    hopeful = candidates.join(answers.select("url", "outcome"), "url", "left").where(outcome.isNull() | (outcome == OK))
-    unanswered = F.when(outcome.isNull(), F.col("url"))
-    first = hopeful.groupBy("out_path").agg(F.min_by(unanswered, "request_id").alias("url"))
-    forced = hopeful.where("force").select(unanswered.alias("url"))
-    return first.select("url").unionByName(forced).dropna().distinct()
-
-
 def play_in_order(answered: DataFrame) -> DataFrame:
     """The outcome of each call, given the answer to its URL and the size of what its target held.
 
@@ -164,7 +156,7 @@ def play_in_order(answered: DataFrame) -> DataFrame:
     latest forced one. Both are running aggregates, so a hot target is not played in one task.
     """
     force, request_id = F.col("force"), F.col("request_id")
-    succeeds = F.col("out_path").isNotNull() & (F.col("outcome") == OK)
+    succeeds = F.col("usable") & (F.col("outcome") == OK)
     delivery = F.struct(request_id, "bytes")
     played = in_order(answered, ["request_id"], by=["out_path"]).running(
         first=(F.min, F.when(succeeds, delivery)), forced=(F.max, F.when(succeeds & force, delivery))
@@ -176,7 +168,7 @@ def play_in_order(answered: DataFrame) -> DataFrame:
         .when(~force & current_bytes.isNotNull(), SKIPPED)
         .otherwise(FAILED)
     )
-    failure = F.when(F.col("out_path").isNull(), UNSAFE_TARGET).otherwise(F.col("outcome"))
+    failure = F.when(F.col("usable"), F.col("outcome")).otherwise(UNSAFE_TARGET)
     return played.rows.withColumn("status", status).select(
         "request_id",
         iso_second(F.col("requested_at")).alias("run_ts"),

@@ -7,7 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
-from shoplake.schemas import EXTRACT, REJECTS
+from shoplake.schemas import EXTRACT, ORIGIN, REJECTS
 from shoplake.scratch import scratch_path
 from shoplake.sources.catalog import Database
 from shoplake.sources.manifest import Manifest
@@ -47,12 +47,12 @@ class Lake:
     @cached_property
     def bronze(self) -> DayDataset:
         """The extracts as typed Parquet, partitioned by the day they were extracted for."""
-        return DayDataset(self.spark, self.path("bronze/orders"), EXTRACT)
+        return DayDataset(self.spark, self.path("bronze/orders"), EXTRACT, annotations=ORIGIN)
 
     @cached_property
     def quarantine(self) -> DayDataset:
         """The extract lines that could not be loaded, with the reason."""
-        return DayDataset(self.spark, self.path("quarantine/orders"), REJECTS)
+        return DayDataset(self.spark, self.path("quarantine/orders"), REJECTS, annotations=ORIGIN)
 
     @cached_property
     def warehouse(self) -> Database:

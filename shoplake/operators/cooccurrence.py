@@ -1,110 +1,51 @@
-"""How many baskets each two items share, as a blocked matrix product.
+"""How many baskets each two items share.
 
-Joining a basket to itself writes a row for every pair in it, which grows with the square of the
-basket. The same counts are the product of the basket-by-item matrix with its own transpose. Tasks
-multiply slices of that matrix, so a pair exists only as a cell of a count matrix and is shuffled
-once per task, however many baskets hold it. Items are hashed into tiles to keep the matrices, and
-the slice of any one basket, small whatever the number of items.
+Pairs are expanded and counted in the same generated code, so a pair is shuffled once per task,
+however many baskets hold it. A large basket is cut into strips, and its pairs of strips are dealt
+over all tasks, so no row expands into more pairs than two strips have.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-from itertools import groupby, pairwise
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.tasks import Batches, map_batches
+from shoplake.operators.joins import lookup
+from shoplake.tasks import spread
 
-ITEMS_PER_TILE = 1024
-BASKETS_PER_SLICE = 4096
-COUNTS_HELD = 2_000_000
+ITEMS_PER_STRIP = 256
 
 
 def shared_basket_counts(
-    contents: DataFrame, basket: list[str], item: str, item_count: int, items_per_tile: int = ITEMS_PER_TILE
+    contents: DataFrame, basket: list[str], item: str, items_per_strip: int = ITEMS_PER_STRIP
 ) -> DataFrame:
     """Count the ``baskets`` that hold both ``item_a`` and the greater ``item_b``.
 
-    ``contents`` has one row per basket and integer item. ``item_count``, the number of different
-    items, only sizes the tiles.
+    ``contents`` has one row per basket and item.
     """
-    tiles = max(1, math.ceil(item_count / items_per_tile))
-    strips = contents.groupBy(*basket, F.pmod(F.xxhash64(item), F.lit(tiles)).alias("tile")).agg(
-        F.collect_list(F.col(item).cast("bigint")).alias("items")
-    )
-    within = strips.where(F.size("items") > 1).select(
-        (F.col("tile") * tiles + F.col("tile")).alias("cell"), "items", F.col("items").alias("others")
-    )
-    operands = within if tiles == 1 else within.unionByName(_across_tiles(strips, basket, tiles))
-    partial = map_batches(
-        operands.sortWithinPartitions("cell"),
-        lambda batches: _multiply(batches, tiles),
-        "item_a bigint, item_b bigint, baskets bigint",
-    )
-    return partial.groupBy("item_a", "item_b").agg(F.sum("baskets").alias("baskets"))
-
-
-def _across_tiles(strips: DataFrame, basket: list[str], tiles: int) -> DataFrame:
-    """The operands off the diagonal, spread by cell so that one huge basket is shared by many tasks."""
-    others = strips.withColumnsRenamed({"tile": "other_tile", "items": "others"})
+    one, other = F.col("one"), F.col("other")
     return (
-        strips.join(others, basket)
-        .where(F.col("tile") < F.col("other_tile"))
-        .select((F.col("tile") * tiles + F.col("other_tile")).alias("cell"), "items", "others")
-        .hint("rebalance", "cell")
+        basket_tiles(contents, basket, item, items_per_strip)
+        .select("is_diagonal", "others", F.explode("items").alias("one"))
+        .select("is_diagonal", one, F.explode("others").alias("other"))
+        .where(~F.col("is_diagonal") | (one < other))
+        .groupBy(F.least(one, other).alias("item_a"), F.greatest(one, other).alias("item_b"))
+        .agg(F.count("*").alias("baskets"))
     )
 
 
-def _multiply(batches: Batches, tiles: int) -> Batches:
-    """Yield the non-zero counts of each cell of the tile grid that this task has baskets for."""
-    for cell, slices in groupby(_slices(batches), key=lambda entry: entry[0]):
-        diagonal = cell // tiles == cell % tiles
-        counts = []
-        for _, baskets in slices:
-            counts.append(_count_pairs(baskets, diagonal))
-            if sum(map(len, counts)) > COUNTS_HELD:
-                counts = [_add_up(counts)]
-        yield from _add_up(counts).to_batches()
-
-
-def _slices(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """Cut sorted batches into short slices that each belong to one cell."""
-    for batch in batches:
-        cells = batch.column("cell").to_numpy()
-        cuts = {*range(0, len(cells), BASKETS_PER_SLICE), *(np.flatnonzero(np.diff(cells)) + 1), len(cells)}
-        for start, end in pairwise(sorted(cuts)):
-            yield int(cells[start]), batch.slice(start, end - start)
-
-
-def _count_pairs(baskets: pa.RecordBatch, diagonal: bool) -> pa.Table:
-    items, left = _incidence(baskets.column("items"))
-    others, right = (items, left) if diagonal else _incidence(baskets.column("others"))
-    counts = left.T @ right
-    rows, columns = np.nonzero(np.triu(counts, 1) if diagonal else counts)
-    return pa.table(
-        {
-            "item_a": np.minimum(items[rows], others[columns]),
-            "item_b": np.maximum(items[rows], others[columns]),
-            "baskets": counts[rows, columns].astype(np.int64),
-        }
+def basket_tiles(contents: DataFrame, basket: list[str], item: str, items_per_strip: int) -> DataFrame:
+    """The ``items`` and ``others`` of every two strips of a basket, or of a strip twice if it ``is_diagonal``."""
+    sizes = contents.groupBy(*basket).agg(F.ceil(F.count("*") / items_per_strip).alias("strips"))
+    strip, tile = F.pmod(F.xxhash64(item), "strips"), [*basket, "low", "high"]
+    visits = (
+        lookup(contents, sizes.where(F.col("strips") > 1), basket)
+        .fillna({"strips": 1})
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("strips") - 1)))
+        .withColumns({"low": F.least(strip, "partner"), "high": F.greatest(strip, "partner")})
     )
-
-
-def _incidence(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """The items that occur in ``lists`` and the 0/1 matrix of which list holds which."""
-    items, columns = np.unique(pc.list_flatten(lists).to_numpy(), return_inverse=True)
-    rows = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
-    matrix = np.zeros((len(lists), len(items)), dtype=np.float32)
-    matrix[rows, columns] = 1
-    return items, matrix
-
-
-def _add_up(counts: list[pa.Table]) -> pa.Table:
-    grouped = pa.concat_tables(counts).group_by(["item_a", "item_b"], use_threads=False)
-    return grouped.aggregate([("baskets", "sum")]).rename_columns({"baskets_sum": "baskets"})
+    sides = {"items": "low", "others": "high"}
+    tiles = spread(visits, *tile).groupBy(*tile).agg(
+        *(F.collect_list(F.when(strip == F.col(side), F.col(item))).alias(name) for name, side in sides.items())
+    )
+    return tiles.select(*sides, (F.col("low") == F.col("high")).alias("is_diagonal"))

@@ -1,79 +1,107 @@
 """Frequent itemsets by count distribution (Agrawal and Shafer, "Parallel Mining of Association Rules", 1996).
 
 MLlib's FP-growth gathers all baskets that hold an item in one task, and a frequent item is by
-definition in a fixed share of all baskets. Here the baskets never move. Sets grow one item per pass:
-every task counts, in its own baskets, the extensions of the sets found so far, and only counts are
-shuffled. Like the centres in k-means, those sets are sent to the tasks; their number depends on the
-items and the support, not on how many baskets there are, and a pass carries a bounded number of them.
+definition in a fixed share of all baskets. Here the baskets are cut into blocks, stored as one bit
+set per item. Sets grow by one item per pass, and only from two frequent sets that differ in their
+last item. These families of candidates stay in a table: a task counts a bounded share of them in
+one block, and only the counts are added up.
 """
 
 from __future__ import annotations
 
 import math
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.functions.columns import sum_or_zero
 from shoplake.scratch import materialize
-from shoplake.tasks import Batches, map_batches, widen
+from shoplake.tasks import map_groups, send_code_with_tasks
 
-# The most counters, one per set and item, that a task keeps. A level that needs more takes several passes.
-COUNTERS_PER_PASS = 10_000_000
+ROWS_PER_BLOCK = 250_000
+COUNTERS_PER_TASK = 1_000_000
+
+_COUNTS = pa.schema({"items": pa.list_(pa.int64()), "baskets": pa.int64()})
 
 
 def frequent_itemsets(
-    contents: DataFrame, basket: str, item: str, min_baskets: int, counters_per_pass: int = COUNTERS_PER_PASS
+    contents: DataFrame,
+    basket: str,
+    item: str,
+    min_baskets: int,
+    counters_per_task: int = COUNTERS_PER_TASK,
+    rows_per_block: int = ROWS_PER_BLOCK,
 ) -> DataFrame:
     """Every set of ``items``, sorted, that at least ``min_baskets`` hold, with their number as ``baskets``.
 
-    ``contents`` has one row per basket and integer item.
+    ``contents`` has one row per integer basket and integer item.
     """
-    singles = contents.groupBy(item).agg(F.count("*").alias("baskets"))
-    frequent = materialize(singles.where(F.col("baskets") >= min_baskets))
-    # At most rows / min_baskets items are frequent, which also bounds the list of the fullest basket.
-    items = np.sort(frequent.toArrow()[item].to_numpy())
-    baskets = contents.join(frequent, item, "left_semi").groupBy(basket).agg(F.collect_list(item).alias("items"))
-    baskets = widen(materialize(baskets.select("items").where(F.size("items") > 1)))
-
-    levels = [frequent.select(F.array(F.col(item).cast("bigint")).alias("items"), "baskets")]
-    while passes := math.ceil(levels[-1].count() * len(items) / counters_per_pass):
-        shares = [levels[-1].where(F.pmod(F.hash("items"), F.lit(passes)) == index) for index in range(passes)]
-        grown = [materialize(_extend(sets, baskets, items).where(F.col("baskets") >= min_baskets)) for sets in shares]
-        levels.append(reduce(DataFrame.union, grown))
-    return reduce(DataFrame.union, levels)
-
-
-def _extend(sets: DataFrame, baskets: DataFrame, items: np.ndarray) -> DataFrame:
-    """Count the baskets of each of ``sets`` extended by each greater item."""
-    stems = np.searchsorted(items, sets.toArrow()["items"].to_pylist())
-    counts = map_batches(baskets, partial(_count_extensions, stems, items), "items array<bigint>, baskets bigint")
-    return counts.groupBy("items").agg(F.sum("baskets").alias("baskets"))
-
-
-def _count_extensions(stems: np.ndarray, items: np.ndarray, batches: Batches) -> Batches:
-    """``stems`` has one row of positions in ``items`` per set."""
-    counts = np.zeros((len(stems), len(items)), dtype=np.int64)
-    for batch in batches:
-        holders = _holders(batch.column("items"), items)
-        for stem, counters in zip(stems, counts):
-            greater = slice(stem[-1] + 1, None)
-            shared = holders[greater] & np.bitwise_and.reduce(holders[stem])
-            counters[greater] += np.bitwise_count(shared).sum(axis=1, dtype=np.int64)
-
-    rows, added = np.nonzero(counts)
-    if len(rows):
-        grown = items[np.column_stack([stems[rows], added])]
-        lists = pa.FixedSizeListArray.from_arrays(grown.ravel(), grown.shape[1]).cast(pa.list_(pa.int64()))
-        yield pa.record_batch({"items": lists, "baskets": counts[rows, added]})
-
-
-def _holders(baskets: pa.ListArray, items: np.ndarray) -> np.ndarray:
-    """For each item, one bit per basket that says whether it holds the item."""
-    flags = np.zeros((len(items), 64 * math.ceil(len(baskets) / 64)), dtype=bool)
-    owners = np.repeat(np.arange(len(baskets)), pc.list_value_length(baskets).to_numpy())
-    flags[np.searchsorted(items, pc.list_flatten(baskets).to_numpy()), owners] = True
-    return np.packbits(flags, axis=1).view(np.uint64)
+    contents = contents.select(F.col(basket).alias("basket"), F.col(item).cast("bigint").alias("item"))
+    is_frequent = F.col("baskets") >= min_baskets
+    # At most rows / min_baskets items are frequent, which bounds the fullest basket and the largest family.
+    singles = materialize(contents.groupBy("item").agg(F.count("*").alias("baskets")).where(is_frequent))
+    blocks = max(1, math.ceil(singles.agg(sum_or_zero("baskets")).first()[0] / rows_per_block))
+    dealt = contents.join(singles, "item", "left_semi").withColumn("block", _hashed("basket", blocks))
+    holders = materialize(map_groups(dealt, "block", _bit_sets, "block int, item bigint, bits binary"))
+
+    levels = [singles.select(F.array("item").alias("items"), "baskets")]
+    while True:
+        families = _families(levels[-1])
+        candidates = families.agg(sum_or_zero(F.size("ends") / 2 * (F.size("ends") - 1))).first()[0]
+        if not candidates:
+            return reduce(DataFrame.union, levels)
+        counts = _count(holders, blocks, families, math.ceil(candidates / counters_per_task))
+        levels.append(materialize(counts.groupBy("items").agg(F.sum("baskets").alias("baskets")).where(is_frequent)))
+
+
+def _families(sets: DataFrame) -> DataFrame:
+    """Each ``stem`` that several of ``sets`` start with, and the sorted ``ends`` that follow it."""
+    stem = F.slice("items", 1, F.size("items") - 1).alias("stem")
+    ends = F.sort_array(F.collect_list(F.element_at("items", -1))).alias("ends")
+    return sets.groupBy(stem).agg(ends).where(F.size("ends") > 1)
+
+
+def _count(holders: DataFrame, blocks: int, families: DataFrame, shares: int) -> DataFrame:
+    """The baskets that hold each candidate, block by block."""
+    bits = holders.withColumn("share", _each_below(shares))
+    work = families.withColumn("share", _hashed("stem", shares)).withColumn("block", _each_below(blocks))
+    send_code_with_tasks()
+    meetings = bits.groupBy("block", "share").cogroup(work.groupBy("block", "share"))
+    return meetings.applyInArrow(_count_in_block, "items array<bigint>, baskets bigint")
+
+
+def _hashed(name: str, choices: int) -> Column:
+    return F.pmod(F.xxhash64(name), F.lit(choices)).cast("int")
+
+
+def _each_below(limit: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(limit - 1)))
+
+
+def _bit_sets(block: pa.Table) -> pa.Table:
+    """For each item of a block, one bit per basket that says whether it holds the item."""
+    items, rows = np.unique(block["item"].to_numpy(), return_inverse=True)
+    baskets, places = np.unique(block["basket"].to_numpy(), return_inverse=True)
+    bits = np.zeros((len(items), math.ceil(len(baskets) / 64)), np.uint64)
+    np.bitwise_or.at(bits, (rows, places // 64), np.uint64(1) << (places % 64).astype(np.uint64))
+    return pa.table({"block": block["block"][: len(items)], "item": items, "bits": [row.tobytes() for row in bits]})
+
+
+def _count_in_block(holders: pa.Table, families: pa.Table) -> pa.Table:
+    bits = {row["item"]: np.frombuffer(row["bits"], np.uint64) for row in holders.to_pylist()}
+    counted = [_COUNTS.empty_table()]
+    for family in families.to_pylist():
+        stem, ends = family["stem"], [end for end in family["ends"] if end in bits]
+        if len(ends) < 2 or not all(item in bits for item in stem):
+            continue
+        sets = reduce(np.bitwise_and, (bits[item] for item in stem), np.array([bits[end] for end in ends]))
+        shared = (np.bitwise_count(own & sets[place + 1 :]).sum(1, np.int64) for place, own in enumerate(sets))
+        counts = np.concatenate(list(shared))
+        pairs = np.array(ends)[np.column_stack(np.triu_indices(len(ends), 1))[counts > 0]]
+        grown = np.hstack([np.tile(np.array(stem, np.int64), (len(pairs), 1)), pairs])
+        lists = pa.FixedSizeListArray.from_arrays(grown.ravel(), grown.shape[1])
+        counted.append(pa.table([lists, counts[counts > 0]], schema=_COUNTS))
+    return pa.concat_tables(counted).combine_chunks()

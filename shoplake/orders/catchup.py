@@ -10,7 +10,9 @@ from shoplake.functions.money import from_cents, sum_cents
 from shoplake.lake import Lake
 from shoplake.orders.bronze import load_raw_days, read_bronze
 from shoplake.orders.extract import extract_days, extract_rows
+from shoplake.orders.silver import merge_days
 from shoplake.orders.store import Store
+from shoplake.quality.layers import days_with_stale_facts
 from shoplake.scratch import materialize
 from shoplake.sources.tables import day_table
 
@@ -46,6 +48,11 @@ def catch_up(lake: Lake, store: Store) -> DataFrame:
     )
 
 
+def catch_up_silver(lake: Lake, store: Store) -> None:
+    """Merge those of the store's days whose facts differ from bronze, whichever run reloaded them."""
+    merge_days(lake, days_with_stale_facts(lake, store.order_days()))
+
+
 def _totals(bronze: DataFrame, when: str) -> DataFrame:
     return bronze.groupBy(F.col("extract_day").alias("order_day")).agg(
         F.count("*").alias(f"rows_{when}"), sum_cents("order_total").alias(f"cents_{when}")

@@ -80,7 +80,7 @@ def _rewrite(dataset: DayDataset, sizes: dict[date, PartitionSize], target_bytes
         zip(files_wanted, files_wanted.values(), accumulate(files_wanted.values(), initial=0)),
         struct(_day=DateType(), _files=IntegerType(), _first_file=IntegerType()),
     )
-    rows = dataset.read_days(files_wanted).withColumns(
+    rows = dataset.read_days(files_wanted, annotated=True).withColumns(
         {"_day": date_from_parts(), "_place": F.hash("_metadata.file_path", "_metadata.row_index")}
     )
     dealt = rows.join(F.broadcast(one_row_per_day), "_day").withColumns(

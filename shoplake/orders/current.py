@@ -10,14 +10,14 @@ from shoplake.operators.ranking import greatest_per_key
 from shoplake.orders.lines import check_lines, is_well_formed
 from shoplake.schemas import FACT_ORDERS
 from shoplake.scratch import cached, materialize
-from shoplake.sources.partitioned import KeyedTable, id_range_bucket
+from shoplake.sources.keyed import KeyedTable
 
 KEY, *MEASURES = FACT_ORDERS.names
 
 
 def current_facts(lake: Lake) -> KeyedTable:
     """The lake's table of one fact per order."""
-    return KeyedTable(lake.spark, lake.path("warehouse/current_facts"), FACT_ORDERS, [KEY], id_range_bucket(KEY))
+    return KeyedTable(lake.spark, lake.path("warehouse/current_facts"), FACT_ORDERS, [KEY])
 
 
 def rebuild_from_history(table: KeyedTable, bronze: DataFrame) -> None:
@@ -42,5 +42,6 @@ def upsert_lines(table: KeyedTable, lines: DataFrame) -> DataFrame:
             .withColumn("action", F.when(F.col("stored").isNull(), "inserted").otherwise("updated"))
             .drop("stored")
         )
-    table.upsert(changes.drop("action"))
+    if not changes.isEmpty():
+        table.merge(changes)
     return changes.select(KEY, "action")

@@ -1,53 +1,102 @@
-"""Erasing the personal data of customers who were deleted from the operational store."""
+"""Erasing the personal data of customers who were deleted from the operational store.
+
+A customer is deleted if the table of ``customers`` has no row with their id. Their orders stay.
+Only files and partitions with something to erase are rewritten, and a job that stops midway loses
+nothing and is completed by the next.
+"""
 
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.days import days_in
+from shoplake.functions.csv_text import FIELD
+from shoplake.functions.dates import date_from_parts
 from shoplake.lake import Lake
-from shoplake.orders.bronze import read_bronze
+from shoplake.orders.bronze import read_bronze, with_extract_day
+from shoplake.orders.lines import check_lines, is_malformed, is_well_formed
+from shoplake.orders.silver import monthly_values
+from shoplake.schemas import EXTRACT
 from shoplake.scratch import disposable_scratch, materialize
+from shoplake.sources.file_edits import cut_from_files
+from shoplake.sources.partitioned import MONTH
 
 log = logging.getLogger(__name__)
 
 DIMENSION = "dim_customer"
 PERSONAL_COLUMNS = ("customer_name", "customer_email")
 
+# Even in a broken line, the customer is taken to stand between the second and third comma.
+_CUSTOMER = r'\A(?:[^,]*+,){2}("?)(-?[0-9]++)\1,'
+_UP_TO_NAME = r"\A((?:[^,]*+,){3})"
+_NAME_AND_EMAIL = rf"{_UP_TO_NAME}({FIELD}),({FIELD})"
 
-def erase_deleted_customers(lake: Lake, customers: DataFrame) -> list[date]:
-    """Null the name and email of every customer who has no row in ``customers``. Orders stay.
 
-    This covers bronze and ``dim_customer``; raw extracts and the quarantine are left to their
-    retention period. Only partitions with something to erase are rewritten, in place, and their
-    days are returned.
-    """
+@dataclass(frozen=True)
+class RawErasure:
+    """What was rewritten, and how many malformed records name no customer and so could not be judged."""
+
+    files: int
+    quarantine_days: list[date]
+    unattributed_records: int
+
+
+def erase_deleted_customers(lake: Lake, customers: DataFrame) -> list[date]:
+    """Null deleted customers' names and emails in bronze and silver; return the rewritten bronze days."""
     with disposable_scratch(lake.spark):
         accounts = materialize(customers.select("customer_id").distinct())
         days = _erase_from_bronze(lake, accounts)
-        if lake.storage.exists(lake.warehouse.path(DIMENSION)):
-            _erase_from_dimension(lake, accounts)
+        _erase_from_monthly_values(lake, accounts)
+        _erase_from_dimension(lake, accounts)
     log.info("erased deleted customers from %d bronze partitions", len(days))
     return days
 
 
+def erase_from_extracts(lake: Lake, customers: DataFrame) -> RawErasure:
+    """Erase deleted customers from the raw CSV files, which a reload would read again, and from the quarantine.
+
+    In a well-formed record the name and email become empty. In a malformed one they cannot be told
+    from the other fields, so it loses everything after the customer id. Every other byte stays.
+    """
+    with disposable_scratch(lake.spark):
+        accounts = materialize(customers.select("customer_id").distinct())
+        files, in_files = _erase_from_files(lake, accounts)
+        days, in_quarantine = _erase_from_quarantine(lake, accounts)
+    erasure = RawErasure(files, days, in_files + in_quarantine)
+    log.info("erased deleted customers from the extracts: %s", erasure)
+    return erasure
+
+
 def _erase_from_bronze(lake: Lake, accounts: DataFrame) -> list[date]:
-    lake.bronze.recover()
+    bronze = lake.bronze
+    bronze.recover()
     days = days_in(_erasable(read_bronze(lake), accounts, "extract_day"), "extract_day")
-    if days:
-        erased = _erased(read_bronze(lake, days), accounts)
-        lake.bronze.rewrite(lake.bronze.filed_under(erased, F.col("extract_day")))
+    # Rows that a stopped job staged may still name anyone; staging this change replaces them.
+    if days or bronze.has_staged_rows():
+        erased = _erased(bronze.read_days(days, annotated=True), accounts)
+        bronze.rewrite(bronze.filed_under(erased, date_from_parts()))
     return days
 
 
+def _erase_from_monthly_values(lake: Lake, accounts: DataFrame) -> None:
+    monthly = monthly_values(lake, DIMENSION)
+    monthly.recover()
+    months = [month for (month,) in _erasable(monthly.read(), accounts, MONTH).select(MONTH).distinct().collect()]
+    if months or monthly.has_staged_rows():
+        monthly.rewrite(_erased(monthly.read().where(F.col(MONTH).isin(months)), accounts))
+
+
 def _erase_from_dimension(lake: Lake, accounts: DataFrame) -> None:
-    dimension = lake.warehouse.table(DIMENSION)
-    if not _erasable(dimension, accounts).isEmpty():
-        lake.warehouse.replace_table(DIMENSION, materialize(_erased(dimension, accounts)))
+    warehouse = lake.warehouse
+    if warehouse.has_staged_rows(DIMENSION) or (
+        warehouse.exists(DIMENSION) and not _erasable(warehouse.table(DIMENSION), accounts).isEmpty()
+    ):
+        warehouse.rewrite_table(DIMENSION, lambda known: _erased(known, accounts))
 
 
 def _erasable(rows: DataFrame, accounts: DataFrame, *where: str) -> DataFrame:
@@ -57,6 +106,67 @@ def _erasable(rows: DataFrame, accounts: DataFrame, *where: str) -> DataFrame:
 
 
 def _erased(rows: DataFrame, accounts: DataFrame) -> DataFrame:
-    flagged = rows.join(accounts.withColumn("has_account", F.lit(True)), "customer_id", "left")
     kept = {name: F.when(F.col("has_account"), F.col(name)) for name in PERSONAL_COLUMNS}
-    return flagged.withColumns(kept).select(*rows.columns)
+    return _with_accounts(rows, accounts).withColumns(kept).select(*rows.columns)
+
+
+def _with_accounts(rows: DataFrame, accounts: DataFrame) -> DataFrame:
+    return rows.join(accounts.withColumn("has_account", F.lit(True)), "customer_id", "left")
+
+
+def _erase_from_files(lake: Lake, accounts: DataFrame) -> tuple[int, int]:
+    """Return the number of rewritten files and of unattributed records. Only positions are stored and shuffled."""
+    records = lake.raw_orders.read_records(lake.raw_orders.days(), len(EXTRACT))
+    # With one character per byte, places in the text are places in the file, whatever its encoding.
+    lines = _attributed(records.withColumn("line", F.decode("record", "ISO-8859-1")).drop("record"))
+    places = materialize(lines.select("path", "file_bytes", "offset", "customer_id", "unattributed", "personal"))
+    cuts = (
+        places.dropna(subset="customer_id")
+        .join(accounts, "customer_id", "left_anti")
+        .select("path", "file_bytes", "offset", F.inline("personal"))
+        .where(F.col("length") > 0)
+        .withColumn("offset", F.col("offset") + F.col("start"))
+    )
+    return cut_from_files(cuts), places.where("unattributed").count()
+
+
+def _erase_from_quarantine(lake: Lake, accounts: DataFrame) -> tuple[list[date], int]:
+    """Return the rewritten days and the number of unattributed records."""
+
+    def without(text: Column, part: Column) -> Column:
+        return F.overlay(text, F.lit(""), part["start"] + 1, part["length"])
+
+    def judged(stored: DataFrame) -> DataFrame:
+        lines = _attributed(with_extract_day(stored).select(F.struct("*").alias("stored"), "line"))
+        is_deleted = F.col("customer_id").isNotNull() & F.col("has_account").isNull()
+        erased = F.when(is_deleted, F.aggregate(F.reverse("personal"), "line", without)).otherwise(F.col("line"))
+        return _with_accounts(lines, accounts).select("stored.*", "unattributed", erased.alias("erased"))
+
+    quarantine = lake.quarantine
+    quarantine.recover()
+    changed_day = F.when(F.col("erased") != F.col("line"), F.col("extract_day"))
+    days, unattributed = judged(quarantine.read()).agg(F.collect_set(changed_day), F.count_if("unattributed")).first()
+    if days or quarantine.has_staged_rows():
+        rows = judged(quarantine.read_days(days, annotated=True)).withColumn("line", F.col("erased"))
+        quarantine.rewrite(quarantine.filed_under(rows, F.col("extract_day")))
+    return sorted(days), unattributed
+
+
+def _attributed(lines: DataFrame) -> DataFrame:
+    """Add each ``line``'s ``customer_id``, whether it is ``unattributed``, and its ``personal`` stretches."""
+    line = F.col("text")
+
+    def stretch(start: Column, length: Column) -> Column:
+        return F.struct(start.alias("start"), length.alias("length"))
+
+    start = F.length(F.regexp_extract(line, _UP_TO_NAME, 1))
+    name, email = (F.length(F.regexp_extract(line, _NAME_AND_EMAIL, group)) for group in (2, 3))
+    fields = F.array(stretch(start, name), stretch(start + name + 1, email))
+    customer = F.regexp_extract(line, _CUSTOMER, 2).try_cast("bigint")
+    found = {
+        "line": line,
+        "customer_id": customer,
+        "unattributed": is_malformed() & customer.isNull(),
+        "personal": F.when(is_well_formed(), fields).otherwise(F.array(stretch(start, F.length(line) - start))),
+    }
+    return check_lines(lines.withColumn("text", F.col("line"))).withColumns(found)

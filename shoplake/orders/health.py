@@ -13,7 +13,7 @@ from shoplake.days import Day, parse_day
 from shoplake.errors import HealthCheckFailed
 from shoplake.functions.dates import iso_day, on_days
 from shoplake.lake import Lake
-from shoplake.orders.silver import read_facts
+from shoplake.orders.silver import read_facts_dated
 from shoplake.sources.tables import day_table
 
 
@@ -54,7 +54,7 @@ def health_report(facts: DataFrame, days: Sequence[date], **measures: Column) ->
 
 def check_days(lake: Lake, days: Sequence[date]) -> list[DayHealth]:
     """The verdict on each of ``days`` in the lake's ``fact_orders``, in day order."""
-    return [DayHealth(*row) for row in sorted(health_report(read_facts(lake), days).collect())]
+    return [DayHealth(*row) for row in sorted(health_report(read_facts_dated(lake, days), days).collect())]
 
 
 def require_healthy(verdicts: Sequence[DayHealth]) -> None:

@@ -1,6 +1,6 @@
 """Checking and typing the lines of raw extracts.
 
-A checked line keeps its ``line_id`` and ``extract_day`` and gains a ``reason``: null for a
+A checked line keeps its other columns and gains a ``reason``: null for a
 well-formed line, ``header`` for a header, and otherwise the first of these faults that applies.
 
 ``blank``        the line is null or empty
@@ -20,13 +20,11 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from shoplake.functions.columns import evaluated_once
 from shoplake.functions.csv_text import is_record, split_fields
 from shoplake.functions.values import as_type
-from shoplake.schemas import EXTRACT, REJECTS, struct
-from shoplake.sources.csv_files import WRITE_OPTIONS
+from shoplake.schemas import EXTRACT, ORIGIN, REJECTS
 from shoplake.sources.raw_days import RawDays
 
 HEADER_LINE = ",".join(EXTRACT.names)
@@ -37,7 +35,7 @@ _TYPES = {entry.name: entry.dataType.simpleString() for entry in EXTRACT}
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
-    """Check a table or stream of ``line_id``, ``extract_day`` and ``line``."""
+    """Check the column ``line`` of a table or stream."""
     line = F.col("line")
     fields = F.when(is_record(line), split_fields(line))
     fault = (
@@ -50,10 +48,17 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
 
 def check_files(raw: RawDays, days: Sequence[date]) -> DataFrame:
-    """Check the CSV files of ``days``, whether the extract wrote them or another tool delivered them."""
-    delivered = [day for day in days if raw.is_delivered(day)]
-    checked = _check_sealed(raw, [day for day in days if day not in delivered])
-    return checked.unionByName(check_lines(raw.read_lines(delivered, EXTRACT.names))) if delivered else checked
+    """Check the CSV files of ``days``. Lines name their ``ORIGIN``, and their ``line_id`` is the line number."""
+    raw.require_ready(days)
+    return check_lines(
+        raw.read_records(days, len(EXTRACT)).select(
+            "extract_day",
+            "line_no",
+            F.col("line_no").alias("line_id"),
+            F.substring_index("path", "/", -1).alias("source_file"),
+            F.col("record").cast("string").alias("line"),
+        )
+    )
 
 
 def is_well_formed() -> Column:
@@ -67,28 +72,17 @@ def is_malformed() -> Column:
 
 
 def loadable_rows(checked: DataFrame) -> DataFrame:
-    """The typed fields and ``extract_day`` of the well-formed lines."""
-    return checked.where(is_well_formed()).select(*EXTRACT.names, "extract_day")
+    """The typed fields of the well-formed lines, with their ``extract_day`` and any origin."""
+    return checked.where(is_well_formed()).select(*EXTRACT.names, *_whereabouts(checked))
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
     """The malformed lines, unchanged, with their reasons."""
-    return checked.where(is_malformed()).select(*REJECTS.names, "extract_day")
-
-
-def _check_sealed(raw: RawDays, days: Sequence[date]) -> DataFrame:
-    """The quoting of our own files is sound, so Spark's reader can split them as a stream."""
-    as_text = struct(**dict.fromkeys([*EXTRACT.names, "unparsed"], StringType()))
-    records = raw.read(days, as_text, mode="PERMISSIVE", columnNameOfCorruptRecord="unparsed")
-    unparsed = F.regexp_replace("unparsed", r"\A[\r\n]+|\r?\n\z", "")
-    lines = records.withColumns(
-        {
-            "line_id": F.lit(None).cast("bigint"),
-            "line": F.coalesce(unparsed, F.to_csv(F.struct(*EXTRACT.names), WRITE_OPTIONS | {"header": "false"})),
-            "fields": F.array(*EXTRACT.names),
-        }
-    )
-    return _check_fields(lines, F.when(F.col("unparsed").isNotNull(), "field_count"))
+    return checked.where(is_malformed()).select(*REJECTS.names, *_whereabouts(checked))
+
+
+def _whereabouts(checked: DataFrame) -> list[str]:
+    return ["extract_day", *(name for name in ORIGIN.names if name in checked.columns)]
 
 
 def _check_fields(lines: DataFrame, line_fault: Column) -> DataFrame:
@@ -105,7 +99,8 @@ def _check_fields(lines: DataFrame, line_fault: Column) -> DataFrame:
 
     judged = lines.withColumn("record", record).withColumn("fault", evaluated_once(fault))
     faulty_text = F.when(F.col("fault").isNotNull(), F.col("line"))
-    return judged.select("line_id", "extract_day", "record.*", "fault.*", faulty_text.alias("line"))
+    others = [name for name in lines.columns if name not in ("line", "fields")]
+    return judged.select(*others, "record.*", "fault.*", faulty_text.alias("line"))
 
 
 def _fault(reason: Column, field_name: str | None = None) -> Column:

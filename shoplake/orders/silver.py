@@ -2,34 +2,36 @@
 
 Facts mirror bronze row for row and keep its partitioning, as ``extract_day``, so that a reloaded
 day can be swapped in. A dimension has one row for each id that has facts.
+
+Two kinds of side table spare a day's work the history. Each dimension keeps the distinct values
+that every month has shown, and ``late_facts`` lists the partitions that hold orders of another day.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import StructType
 
-from shoplake.days import days_in
+from shoplake.days import days_in, days_of_months
 from shoplake.functions.dates import on_days
 from shoplake.lake import Lake
 from shoplake.orders.bronze import read_bronze
-from shoplake.schemas import DIM_CUSTOMER, DIM_PRODUCT, EXTRACT, FACT_ORDERS, extend
-from shoplake.scratch import disposable_scratch, materialize
+from shoplake.schemas import DIM_CUSTOMER, DIM_PRODUCT, EXTRACT, FACT_ORDERS, STORED_FACTS, pick
 from shoplake.sources.catalog import table_counts
-from shoplake.sources.partitioned import clear_partitions
+from shoplake.sources.partitioned import MonthDataset, clear_partitions
 from shoplake.sources.tables import conform
 from shoplake.tasks import run_together
 
 log = logging.getLogger(__name__)
 
 FACTS = "fact_orders"
-STORED_FACTS = extend(FACT_ORDERS, extract_day=DateType())
+LATE_FACTS = pick(STORED_FACTS, "order_date", "extract_day")
 
 # The first column of a dimension is its key.
 DIMENSIONS = {"dim_customer": DIM_CUSTOMER, "dim_product": DIM_PRODUCT}
@@ -58,41 +60,63 @@ def build_silver(lake: Lake) -> dict[str, int]:
     return counts
 
 
-def replace_star(lake: Lake) -> None:
-    """Create or replace the three tables from all of bronze."""
-    bronze = lake.warehouse.replace_view("bronze_orders", read_bronze(lake))
+def replace_star(lake: Lake, bronze: DataFrame | None = None) -> None:
+    """Create or replace the three tables from all of ``bronze``, by default the lake's own."""
+    bronze = lake.warehouse.replace_view("bronze_orders", read_bronze(lake) if bronze is None else bronze)
     # Each bronze file holds one day, so the facts reach their partitions without a shuffle.
-    writes = [partial(lake.warehouse.replace_table, FACTS, fact_rows(bronze), ["extract_day"])]
-    writes += [partial(replace_dimension, lake, name, bronze) for name in DIMENSIONS]
-    run_together(lake.spark, writes)
+    _rebuild_around(lake, bronze, partial(lake.warehouse.replace_table, FACTS, fact_rows(bronze), ["extract_day"]))
+
+
+def realign_star(lake: Lake, days: Collection[date]) -> None:
+    """Replace the facts of ``days`` and both dimensions, in a star whose other facts agree with bronze."""
+    _rebuild_around(lake, read_bronze(lake), partial(_replace_facts, lake, days))
 
 
 def replace_dimension(lake: Lake, name: str, bronze: DataFrame) -> DataFrame:
     """Create or replace one dimension table from ``bronze`` and return it."""
-    return lake.warehouse.replace_table(name, dimension_rows(bronze, DIMENSIONS[name]))
+    monthly = monthly_values(lake, name)
+    monthly.replace_all(bronze)
+    return lake.warehouse.replace_table(name, dimension_rows(monthly.read(), DIMENSIONS[name]))
 
 
 def merge_days(lake: Lake, days: Collection[date]) -> None:
     """Bring the star up to date after bronze's ``days`` were loaded, reloaded or emptied.
 
     The outcome is that of :func:`replace_star`, which runs instead if there is no whole star yet.
-    The facts are replaced last, so a merge that stopped midway can simply be run again.
+    Of bronze, a new day needs only itself and a reloaded one its month. The days of a merge that
+    stopped midway are finished by the next, whichever days that is given.
     """
-    if not all(lake.warehouse.is_complete(name) for name in (FACTS, *DIMENSIONS)):
+    unmerged = unmerged_days(lake)
+    if unmerged is None:
         replace_star(lake)
         return
-    arriving = read_bronze(lake, days)
-    leaving = read_facts(lake).where(on_days(F.col("extract_day"), days))
-    if leaving.isEmpty():
-        leaving = None
-    run_together(lake.spark, (partial(_merge_dimension, lake, name, arriving, leaving) for name in DIMENSIONS))
+    days = unmerged.union(days)
+    if not days:
+        return
+    only_adds = not unmerged and _fact_partitions(lake, days).isEmpty()
+    _note_unmerged(lake, days)
+    _late_facts(lake).add(_filed_late(read_bronze(lake, days)))
+    merges = [partial(_extend_dimension if only_adds else _redo_dimension, lake, name, days) for name in DIMENSIONS]
+    run_together(lake.spark, [partial(_replace_facts, lake, days), *merges])
+    _note_unmerged(lake, ())
 
-    folder = lake.warehouse.path(FACTS)
-    writer = fact_rows(arriving).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("extract_day").parquet(folder)
-    emptied = set(days).difference(days_in(arriving, "extract_day"))
-    clear_partitions(lake.spark, [f"{folder}/extract_day={day}" for day in emptied], FACT_ORDERS)
-    lake.warehouse.refresh_partitions(FACTS, STORED_FACTS, "extract_day")
+
+def unmerged_days(lake: Lake) -> set[date] | None:
+    """The days whose merge was announced but not finished; None unless a whole star was built."""
+    note = lake.storage.read_note(_state_path(lake))
+    return None if note is None else set(map(date.fromisoformat, note.split()))
+
+
+def announce_days(lake: Lake, days: Collection[date]) -> None:
+    """Note, before bronze's ``days`` change, that the star will have to follow."""
+    unmerged = unmerged_days(lake)
+    if days and unmerged is not None:
+        _note_unmerged(lake, unmerged.union(days))
+
+
+def monthly_values(lake: Lake, name: str) -> MonthDataset:
+    """The distinct rows that bronze has for the dimension ``name``, by month of their ``extract_day``."""
+    return MonthDataset(lake.spark, lake.warehouse.path(f"{name}_by_month"), DIMENSIONS[name], "extract_day")
 
 
 def read_facts(lake: Lake) -> DataFrame:
@@ -100,6 +124,18 @@ def read_facts(lake: Lake) -> DataFrame:
     return lake.warehouse.table(FACTS, STORED_FACTS)
 
 
+def read_facts_dated(lake: Lake, days: Collection[date]) -> DataFrame:
+    """The facts whose ``order_date`` is one of ``days``, read only from the partitions that hold any.
+
+    A fact table that these jobs did not build has no list of late facts, and is read whole.
+    """
+    dated = on_days(F.col("order_date"), days)
+    if unmerged_days(lake) is None:
+        return read_facts(lake).where(dated)
+    late = days_in(_late_facts(lake).read_months(days).where(dated), "extract_day")
+    return _fact_partitions(lake, {*days, *late}).where(dated)
+
+
 def read_star(lake: Lake) -> DataFrame:
     """Every stored fact with the attributes of its two dimension rows."""
     star = read_facts(lake)
@@ -114,19 +150,53 @@ def star_counts(lake: Lake) -> dict[str, int]:
     return dict(table_counts(**dimensions, **{FACTS: read_facts(lake)}).collect())
 
 
-def _merge_dimension(lake: Lake, name: str, arriving: DataFrame, leaving: DataFrame | None) -> None:
-    """Fold ``arriving`` rows into a dimension.
+def _rebuild_around(lake: Lake, bronze: DataFrame, write_facts: Callable[[], object]) -> None:
+    lake.storage.write_text(_state_path(lake))
+    others = [partial(replace_dimension, lake, name, bronze) for name in DIMENSIONS]
+    run_together(lake.spark, [*others, write_facts, partial(_late_facts(lake).replace_all, _filed_late(bronze))])
+    _note_unmerged(lake, ())
 
-    New days only add values, so they need no history. An id that is losing facts may have lost its
-    last one, or the value it shows, and is worked out again from bronze.
-    """
-    schema = DIMENSIONS[name]
-    key = schema.names[0]
-    known = lake.warehouse.table(name)
-    with disposable_scratch(lake.spark):
-        if leaving is not None:
-            shaken = materialize(leaving.select(key).distinct())
-            history = dimension_rows(read_bronze(lake), schema).join(shaken, key, "left_semi")
-            known = known.join(shaken, key, "left_anti").unionByName(history)
-        merged = dimension_rows(known.unionByName(arriving.select(*schema.names)), schema)
-        lake.warehouse.replace_table(name, materialize(merged))
+
+def _fact_partitions(lake: Lake, days: Collection[date]) -> DataFrame:
+    return lake.warehouse.partitions(FACTS, STORED_FACTS, "extract_day", days)
+
+
+def _replace_facts(lake: Lake, days: Collection[date]) -> None:
+    arriving, folder = read_bronze(lake, days), lake.warehouse.path(FACTS)
+    writer = fact_rows(arriving).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("extract_day").parquet(folder)
+    filled = days_in(arriving, "extract_day")
+    clear_partitions(lake.spark, [f"{folder}/extract_day={day}" for day in set(days).difference(filled)], FACT_ORDERS)
+    lake.warehouse.refresh_partitions(FACTS, STORED_FACTS, "extract_day", filled)
+
+
+def _extend_dimension(lake: Lake, name: str, days: Collection[date]) -> None:
+    """New days only add values, so they need no history."""
+    schema, arriving = DIMENSIONS[name], read_bronze(lake, days)
+    monthly_values(lake, name).add(arriving)
+    values = arriving.select(*schema.names).distinct()
+    lake.warehouse.rewrite_table(name, lambda known: dimension_rows(known.unionByName(values), schema))
+
+
+def _redo_dimension(lake: Lake, name: str, days: Collection[date]) -> None:
+    """A replaced day may have held an id's last fact or the value it shows, so its month is read again."""
+    monthly = monthly_values(lake, name)
+    monthly.replace_months(read_bronze(lake, days_of_months(days)), days)
+    lake.warehouse.replace_table(name, dimension_rows(monthly.read(), DIMENSIONS[name]))
+
+
+def _late_facts(lake: Lake) -> MonthDataset:
+    """Merges only add to this list; an entry that no longer holds costs a reader one partition."""
+    return MonthDataset(lake.spark, lake.warehouse.path("late_facts"), LATE_FACTS, "order_date")
+
+
+def _filed_late(bronze: DataFrame) -> DataFrame:
+    return bronze.where(F.col("order_date") != F.col("extract_day"))
+
+
+def _note_unmerged(lake: Lake, days: Collection[date]) -> None:
+    lake.storage.write_note(_state_path(lake), " ".join(sorted(day.isoformat() for day in days)))
+
+
+def _state_path(lake: Lake) -> str:
+    return f"{lake.warehouse.location}/_unmerged_days"

@@ -60,13 +60,13 @@ def status_changes(versions: DataFrame) -> DataFrame:
     """How often a new version took an order from one status to another, and the revenue it restated.
 
     Extracts carry every version, so this is revenue that they count more than once. Case and edge
-    spaces of a status are ignored.
+    spaces of a status are ignored, and a version that keeps the status is no change.
     """
     distinct = versions.select("order_id", "recorded_at", "order_total", "status").distinct()
     steps = in_order(distinct.withColumn("status", ascii_lower(F.trim("status"))), ["recorded_at"], by=["order_id"])
     followed = steps.looking_back(1, lambda window: {"previous": F.lag(F.struct("status")).over(window)})
     return (
-        followed.rows.where(F.col("previous").isNotNull())
+        followed.rows.where(F.col("previous").isNotNull() & ~F.col("previous.status").eqNullSafe(F.col("status")))
         .groupBy(F.col("previous.status").alias("from_status"), F.col("status").alias("to_status"))
         .agg(F.count("*").alias("changes"), sum_money("order_total").alias("revenue"))
     )

@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
-MODULES = ("orders", "files", "feeds", "explore", "quality", "analytics", "models", "streams", "storage", "steps")
+MODULES = (
+    "orders", "layers", "files", "feeds", "explore", "quality", "analytics", "models", "streams", "storage", "steps"
+)
 
 
 def all_plans() -> dict[str, Plan]:

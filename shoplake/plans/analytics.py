@@ -56,7 +56,8 @@ WITH steps AS (
     FROM (SELECT DISTINCT * FROM ops_orders)
     WINDOW own AS (PARTITION BY order_id ORDER BY recorded_at) QUALIFY row_number() OVER own > 1
 )
-SELECT from_status, to_status, count(*) AS changes, {money("order_total")} AS revenue FROM steps GROUP BY 1, 2
+SELECT from_status, to_status, count(*) AS changes, {money("order_total")} AS revenue
+FROM steps WHERE from_status IS DISTINCT FROM to_status GROUP BY 1, 2
 """
 
 
@@ -291,7 +292,7 @@ SELECT customer_id, min(account) AS identity_id, count(*) AS accounts FROM reach
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one customer sketch per day; estimate daily, weekly and monthly active customers from them."""
     table = sketches.customer_sketches(Lake.scratch(spark))
-    sketches.add_to_sketches(table, open_table(spark, data_dir, "bronze_orders"))
+    sketches.update_sketches(table, open_table(spark, data_dir, "bronze_orders"))
     return sketches.active_customers(table.read())
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.feeds import discover
 from shoplake.feeds.load import TILLS, load_feed
+from shoplake.feeds.tables import load_feed_tables, read_cells
 from shoplake.functions.dates import PARTS
 from shoplake.lake import Lake
 from shoplake.plans.inputs import open_payloads
@@ -101,6 +102,32 @@ FROM feed_records WHERE starts_with(out_path, 'files/tills/')
 """
 
 
+def feed_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Convert all landed CSVs into one typed table per source; return every cell of those tables."""
+    return read_cells(spark, load_feed_tables(Lake.scratch(spark), open_payloads(spark, data_dir)).tables)
+
+
+FEED_TABLES_LOAD_SQL = f"""
+WITH {FEEDS},
+fitting AS (
+    SELECT out_path, source_id, column_names, list_filter(records[2:], lambda r: len(r) <= len(records[1])) AS kept
+    FROM split_files JOIN feeds USING (out_path)
+),
+loaded AS (SELECT * EXCLUDE (kept), unnest(kept) AS f, generate_subscripts(kept, 1) AS record_no FROM fitting),
+names AS (SELECT DISTINCT source_id AS owner, unnest(column_names) AS column_name FROM loaded),
+cells AS (SELECT *, {_field("column_name")} AS v FROM loaded JOIN names ON owner IS NOT DISTINCT FROM source_id),
+widths AS (
+    SELECT *, max(CASE WHEN {integer("v")} IS NOT NULL THEN 1 WHEN {number("v")} IS NOT NULL THEN 2
+                       WHEN v IS NOT NULL THEN 3 END) OVER (PARTITION BY source_id, column_name) AS width
+    FROM cells
+)
+SELECT source_id, out_path, record_no, column_name, ['bigint', 'double', 'string'][coalesce(width, 2)] AS column_type,
+       if(width = 1, v, NULL)::BIGINT AS bigint_value, if(width = 2, v, NULL)::DOUBLE AS double_value,
+       if(width = 3, v, NULL) AS string_value
+FROM widths
+"""
+
+
 def feed_top_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each source's ten best days over all its landed CSVs."""
     return discover.best_days(open_payloads(spark, data_dir))

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplake import schemas
+from shoplake.functions.dates import iso_day
 from shoplake.ingest.landing import Ingestion
 from shoplake.lake import Lake
 from shoplake.orders.bronze import import_history
+from shoplake.orders.silver import FACTS
 from shoplake.orders.store import Store
 from shoplake.sources.tables import read_table
 from shoplake.sources.web import RecordedWeb
-from shoplake.tasks import widen
+from shoplake.tasks import cluster_by, widen
 
 # The tables whose layout is known. Any other, such as ``ledger_entries``, is taken as it is.
 DECLARED = {
@@ -19,7 +22,10 @@ DECLARED = {
     "ops_customers": schemas.CUSTOMERS,
     "ops_products": schemas.PRODUCTS,
     "raw_order_lines": schemas.RAW_LINES,
+    "raw_order_files": schemas.RAW_FILES,
+    "quarantined_lines": schemas.RAW_LINES,
     "bronze_orders": schemas.BRONZE_ROWS,
+    "silver_facts": schemas.STORED_FACTS,
     "ingest_requests": schemas.REQUESTS,
     "http_responses": schemas.RECORDED_RESPONSES,
     "landed_files": schemas.LANDED_FILES,
@@ -59,6 +65,26 @@ def lake_with_history(spark: SparkSession, data_dir: str) -> Lake:
     return lake
 
 
+def store_raw_files(lake: Lake, data_dir: str) -> Lake:
+    """Put ``raw_order_files``, unchanged, into the raw day folders of ``lake``, each named after its id."""
+    path = F.format_string("db/orders/%s/%d.csv", iso_day(F.col("extract_day")), "file_id")
+    lake.raw_zone.write(open_table(lake.spark, data_dir, "raw_order_files").withColumn("out_path", path))
+    return lake
+
+
+def raw_file_id(path: str) -> Column:
+    """The id in the name or path that :func:`store_raw_files` gave a file."""
+    return F.regexp_extract(path, r"([^/]*)\.csv$", 1).cast("bigint")
+
+
+def lake_with_all_layers(spark: SparkSession, data_dir: str) -> Lake:
+    """A new lake whose raw extracts, bronze and facts are the tables of each, whether or not they agree."""
+    lake = store_raw_files(lake_with_history(spark, data_dir), data_dir)
+    facts = cluster_by(open_table(spark, data_dir, "silver_facts"), "extract_day")
+    lake.warehouse.replace_table(FACTS, facts, ["extract_day"])
+    return lake
+
+
 def ingestion_with_files(spark: SparkSession, data_dir: str) -> Ingestion:
     """The ingestion of a new lake whose raw zone is ``landed_files``."""
     lake = Lake.scratch(spark)

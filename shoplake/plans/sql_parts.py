@@ -30,10 +30,9 @@ def integer(text: str) -> str:
     return f"CASE WHEN regexp_full_match({text}, '-?[0-9]+') THEN try_cast({text} AS BIGINT) END"
 
 
-def number(text: str) -> str:
+def number(text: str, form: str = "-?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?") -> str:
     """Text as a finite number, or null."""
     value = f"try_cast({text} AS DOUBLE)"
-    form = "-?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?"
     return f"CASE WHEN regexp_full_match({text}, '{form}') AND isfinite({value}) THEN {value} END"
 
 
@@ -74,11 +73,13 @@ extracted AS (
     FROM pairings
 )"""
 
-# The raw lines other than headers, each with the reason it is malformed, and the well-formed ones.
-CHECKED_LINES = f"""
+
+def checked_lines(lines: str) -> str:
+    """The ``lines`` other than headers, each with the reason it is malformed, and the well-formed ones."""
+    return f"""
 split_lines AS (
     SELECT *, CASE WHEN regexp_full_match(line, '{_RECORD}') THEN {csv_fields("line")} END AS f
-    FROM raw_order_lines
+    FROM {lines}
     WHERE line IS DISTINCT FROM '{EXTRACT_COLUMNS.replace(" ", "")}'
 ),
 typed_lines AS (
@@ -105,6 +106,40 @@ checked_lines AS (
 ),
 good_lines AS (SELECT {EXTRACT_COLUMNS}, extract_day, line_id FROM checked_lines WHERE reason IS NULL)"""
 
+
+CHECKED_LINES = checked_lines("raw_order_lines")
+
+# The records of the raw files, each numbered by its first line. A record of several lines runs from
+# a line with an odd number of quotes to the next; of candidates that overlap, every other one wins.
+FILE_RECORDS = f"""
+file_texts AS (
+    SELECT file_id, extract_day,
+           regexp_extract_all(regexp_replace(decode(content), '^' || chr(65279), ''), '[^\\n]*\\n|[^\\n]+') AS texts
+    FROM raw_order_files
+),
+file_lines AS (
+    SELECT *, sum((length(text) - length(replace(text, '"', ''))) % 2) OVER (PARTITION BY file_id ORDER BY n) AS odd
+    FROM (SELECT file_id, extract_day, unnest(texts) AS text, generate_subscripts(texts, 1) AS n FROM file_texts)
+),
+stretches AS (
+    SELECT file_id, odd, min(n) AS n, lead(min(n)) OVER in_file AS last_n,
+           string_agg(text, '' ORDER BY n) || lead(arg_min(text, n)) OVER in_file AS joined
+    FROM file_lines WHERE odd > 0 GROUP BY file_id, odd WINDOW in_file AS (PARTITION BY file_id ORDER BY odd)
+),
+long_records AS (
+    FROM (
+        SELECT *, odd - row_number() OVER (PARTITION BY file_id ORDER BY odd) AS chain
+        FROM stretches WHERE regexp_full_match(joined, '{_FIELD}(?:,{_FIELD}){{11}}(?:\\r?\\n)?')
+    )
+    QUALIFY row_number() OVER (PARTITION BY file_id, chain ORDER BY odd) % 2 = 1
+),
+file_records AS (
+    SELECT l.file_id, l.extract_day, l.n AS line_id,
+           regexp_replace(if(l.n = r.n, r.joined, l.text), '\\r?\\n$', '') AS line
+    FROM file_lines l ASOF LEFT JOIN long_records r ON r.file_id = l.file_id AND l.n >= r.n
+    WHERE r.n IS NULL OR l.n = r.n OR l.n > r.last_n
+)"""
+
 # Bronze after all waiting days were loaded.
 RELOADED = f"""{CHECKED_LINES},
 reloaded AS (
@@ -133,12 +168,18 @@ good_urls AS (
 
 # The requests with a safe target, played in order.
 PLAYED = f"""{TARGETS}, {GOOD_URLS},
+blocked AS (
+    SELECT DISTINCT t.out_path FROM (SELECT DISTINCT out_path FROM targets) t JOIN landed_files l
+    ON starts_with(l.out_path, t.out_path || '/') OR starts_with(t.out_path, l.out_path || '/')
+),
 tried AS (
     SELECT t.*, g.bytes, g.checksum, octet_length(l.content) AS landed_bytes,
            l.out_path IS NOT NULL OR count(g.url) OVER (
                PARTITION BY t.out_path ORDER BY request_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
            ) > 0 AS existed
-    FROM targets t LEFT JOIN good_urls g ON g.url = t.url LEFT JOIN landed_files l ON l.out_path = t.out_path
+    FROM targets t LEFT JOIN blocked b ON b.out_path = t.out_path
+    LEFT JOIN good_urls g ON g.url = if(b.out_path IS NULL, t.url, NULL)
+    LEFT JOIN landed_files l ON l.out_path = t.out_path
     WHERE t.out_path IS NOT NULL
 ),
 played AS (

@@ -16,45 +16,12 @@ from shoplake.plans.files import INGEST_DRY_RUN_SQL
 from shoplake.plans.inputs import open_store, open_table
 from shoplake.plans.orders import RUN_DAY
 from shoplake.plans.sql_parts import EXTRACT_COLUMNS, FACT_COLUMNS, PAIRINGS, TARGETS, number, parts
-from shoplake.schemas import DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDERS, PRODUCTS
+from shoplake.schemas import DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDERS
 from shoplake.sources import catalog, tables
 
 # Seeding
 
 
-def demo_catalogue_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the store's orders for each product id of the built-in demo catalogue."""
-    catalogue = tables.literal_table(spark, seed.DEMO_PRODUCTS, PRODUCTS)
-    sold = open_table(spark, data_dir, "ops_orders").groupBy("product_id").agg(F.count("*").alias("orders"))
-    return catalogue.join(sold, "product_id", "left").fillna({"orders": 0})
-
-
-DEMO_CATALOGUE_SALES_SQL = f"""
-SELECT product_id::BIGINT AS product_id, product_name, category, price::DOUBLE AS price, count(order_id) AS orders
-FROM (VALUES {", ".join(map(str, seed.DEMO_PRODUCTS))}) demo(product_id, product_name, category, price)
-LEFT JOIN ops_orders USING (product_id) GROUP BY ALL
-"""
-
-
-def generate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Generate one stand-in customer for each row of the store's customers."""
-    return seed.generate_customers(spark, open_table(spark, data_dir, "ops_customers").count())
-
-
-GENERATE_CUSTOMERS_SQL = """
-SELECT n AS customer_id, 'Customer ' || n AS name, 'user' || n || '@example.com' AS email
-FROM (SELECT row_number() OVER () AS n FROM ops_customers)
-"""
-
-
-def generate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Generate orders of the demo shop, as many on each day as the store has."""
-    store = open_store(spark, data_dir)
-    catalogue = tables.literal_table(spark, seed.DEMO_PRODUCTS, PRODUCTS)
-    volumes = seed.daily_volumes(store.orders, store.order_days())
-    return seed.generate_orders(catalogue, seed.DEMO_CUSTOMERS, volumes, seed.DEMO_SEED)
-
-
 def string_template(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every account the stand-in name and email of its id."""
     customers = open_table(spark, data_dir, "ops_customers")
@@ -292,15 +259,15 @@ def detect_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 DETECT_COLUMNS_SQL = 'SELECT "day" AS day_key, amount AS metric, date AS t FROM ledger_entries'
 
 
-def cast_double(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the ledger's decimal and text metrics as doubles; text that is no number gives null."""
-    return open_table(spark, data_dir, "ledger_entries").select(
-        "entry_id", F.col("amount").cast("double"), values.as_number(F.col("example_metric")).alias("example_metric")
-    )
+def cast_double(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Read the ledger's decimal and text metrics as doubles; text that is no number is null, or an error if strict."""
+    metric = values.as_typed_number(F.col("example_metric"), strict).alias("example_metric")
+    return open_table(spark, data_dir, "ledger_entries").select("entry_id", F.col("amount").cast("double"), metric)
 
 
 CAST_DOUBLE_SQL = f"""
-SELECT entry_id, amount::DOUBLE AS amount, {number("example_metric")} AS example_metric FROM ledger_entries
+SELECT entry_id, amount::DOUBLE AS amount, {number("example_metric", " *[-+.0-9eE]*[.0-9] *")} AS example_metric
+FROM ledger_entries
 """
 
 
@@ -334,15 +301,14 @@ FROM ({MOVING_SUM_SQL}) QUALIFY position <= 30
 """
 
 
-def ensure_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def ensure_date(spark: SparkSession, data_dir: str, rows_per_day: int = 1) -> DataFrame:
     """Give consecutive dates to the waiting extract lines, a table without a ``date`` column."""
     lines = open_table(spark, data_dir, "raw_order_lines").select("line_id")
-    return partition.ensure_dates(lines, ["line_id"])
+    return partition.ensure_dates(lines, ["line_id"], rows_per_day)
 
 
 ENSURE_DATE_SQL = """
-SELECT line_id, row_number() OVER (ORDER BY line_id) - 1 AS row_index,
-       DATE '2024-01-01' + (row_index // ((count(*) OVER () + 36499) // 36500))::INTEGER AS date
+SELECT line_id, row_number() OVER (ORDER BY line_id) - 1 AS row_index, DATE '2024-01-01' + row_index::INTEGER AS date
 FROM raw_order_lines
 """
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.explore.convert import read_csv_or
 from shoplake.explore.metrics import sum_per_key
 from shoplake.explore.partition import count_partitions, partition_table
 from shoplake.ingest.audit import fingerprints
@@ -17,7 +16,7 @@ from shoplake.plans.sql_parts import CHECKED_LINES, EXTRACT_COLUMNS, FACT_COLUMN
 from shoplake.schemas import ORDERS
 from shoplake.scratch import scratch_path
 from shoplake.sources.csv_files import read_csv, write_csv
-from shoplake.sources.tables import replace_parquet, table_path
+from shoplake.sources.tables import table_path
 from shoplake.sources.trees import list_parquet_files, read_dated_tree
 
 
@@ -29,31 +28,18 @@ def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 PARQUET_SCAN_SQL = "FROM ledger_entries"
 
 
-def parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace a Parquet table with the ledger."""
-    return replace_parquet(open_table(spark, data_dir, "ledger_entries"), scratch_path(spark, "ledger"))
-
-
-PARQUET_SINK_SQL = "FROM ledger_entries"
-
-
-def scan_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read ``ledger_entries.csv`` if the folder has one, and the Parquet ledger otherwise."""
-    return read_csv_or(open_table(spark, data_dir, "ledger_entries"), f"{data_dir}/ledger_entries.csv")
-
-
-SCAN_WITH_FALLBACK_SQL = "FROM ledger_entries"
-
-
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the amount of every trading day as CSV, largest first."""
     totals = sum_per_key(open_table(spark, data_dir, "ledger_entries"), "day", "amount")
     path = scratch_path(spark, "day-totals")
-    write_csv(totals.orderBy(F.desc("total_metric")), path)
+    write_csv(totals.orderBy(F.desc("total_metric"), F.asc_nulls_last("day_key")), path)
     return read_csv(spark, path, totals.schema)
 
 
-CSV_SINK_SQL = 'SELECT "day" AS day_key, sum(amount)::DOUBLE AS total_metric FROM ledger_entries GROUP BY 1'
+CSV_SINK_SQL = """
+SELECT "day" AS day_key, sum(amount)::DOUBLE AS total_metric FROM ledger_entries GROUP BY 1
+ORDER BY 2 DESC NULLS LAST, 1 NULLS LAST
+"""
 
 
 def partitioned_sink(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,13 +68,9 @@ RECURSIVE_SCAN_SQL = PARTITIONED_SCAN_SQL
 
 
 def dataset_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the folders of bronze that hold data files, sorted."""
+    """List the data files of bronze, sorted, each with its path inside the dataset and its size."""
     files = list_parquet_files(spark, lake_with_history(spark, data_dir).bronze.path)
-    folder = F.substring_index(F.substring_index("path", "/", -4), "/", 3)
-    return files.select(folder.alias("folder")).distinct().orderBy("folder")
-
-
-DATASET_FILES_SQL = "SELECT DISTINCT strftime(extract_day, 'year=%Y/month=%m/day=%d') AS folder FROM bronze_orders"
+    return files.withColumn("path", F.substring_index("path", "/", -4)).orderBy("path")
 
 
 def partition_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,22 +112,6 @@ def db_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 DB_TABLE_SCAN_SQL = f"SELECT {FACT_COLUMNS} FROM ops_orders"
 
 
-def replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create or replace a named table of the store's customers."""
-    return Lake.scratch(spark).warehouse.replace_table("customers", open_table(spark, data_dir, "ops_customers"))
-
-
-REPLACE_TABLE_SQL = "FROM ops_customers"
-
-
-def replace_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create or replace a named view of the history."""
-    return Lake.scratch(spark).warehouse.replace_view("bronze_orders", open_table(spark, data_dir, "bronze_orders"))
-
-
-REPLACE_VIEW_SQL = "FROM bronze_orders"
-
-
 def url_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch every requested URL; return the checksum of its body, or null where the fetch fails."""
     urls = open_table(spark, data_dir, "ingest_requests").select("url").distinct()
@@ -166,13 +132,3 @@ def land_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LAND_FILES_SQL = "SELECT out_path, octet_length(content) AS bytes, sha256(content) AS checksum FROM landed_files"
-
-
-def manifest_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the log of past calls to a lake's CSV manifest."""
-    manifest = Lake.scratch(spark).manifest
-    manifest.append("imported", open_table(spark, data_dir, "ingest_log"))
-    return manifest.read()
-
-
-MANIFEST_APPEND_SQL = "SELECT * REPLACE (nullif(checksum, '') AS checksum, nullif(note, '') AS note) FROM ingest_log"

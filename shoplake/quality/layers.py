@@ -2,48 +2,69 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
+from shoplake.days import days_in
 from shoplake.functions.dates import on_days
 from shoplake.functions.money import sum_money
 from shoplake.lake import Lake
 from shoplake.orders.bronze import read_bronze
-from shoplake.orders.lines import check_files, loadable_rows
-from shoplake.orders.silver import read_facts
-from shoplake.schemas import FACT_ORDERS
+from shoplake.orders.lines import check_files, is_malformed, is_well_formed
+from shoplake.orders.silver import DIMENSIONS, FACTS, dimension_rows, read_facts, unmerged_days
+from shoplake.schemas import EXTRACT, FACT_ORDERS, STORED_FACTS
 from shoplake.scratch import materialize
-from shoplake.sources.tables import day_table
+from shoplake.sources.tables import day_table, literal_table
 
 MEMBER = ["dimension", "member_id"]
 MEMBER_KINDS = ["customer", "product"]
 
 
-def audit_layers(lake: Lake, days: Sequence[date]) -> DataFrame:
-    """Compare the raw CSV, the bronze partition and the facts of each of ``days``.
+def audit_layers(lake: Lake, days: Collection[date] | None = None) -> DataFrame:
+    """Compare the raw CSV, the bronze partition and the facts of ``days``, by default of every day in any layer.
 
-    Returns each ``extract_day`` with its ``raw_rows``, ``bronze_rows`` and ``fact_rows``, and as
-    ``stale_layer`` the first that differs from the one before it, ``bronze`` or ``silver``, or null.
-    Rows are compared through a sum of their hashes, so nothing but a few numbers per day is shuffled.
+    Returns each ``extract_day`` with its ``raw_rows`` and ``bad_lines``, both null without a finished
+    extract, its ``bronze_rows`` and ``fact_rows``, and as ``stale_layer`` the first that differs from
+    the one before it: ``bronze`` in any of the twelve columns, ``silver`` in the facts, or null. Rows
+    are compared through a sum of their hashes, so nothing but a few numbers per day is shuffled.
     """
-    layers = {
-        "raw": loadable_rows(check_files(lake.raw_orders, days)),
-        "bronze": read_bronze(lake, days),
-        "fact": read_facts(lake).where(on_days(F.col("extract_day"), days)),
-    }
-    summaries = reduce(
-        lambda joined, layer: joined.join(_summary(*layer), "extract_day", "left"),
-        layers.items(),
-        day_table(lake.spark, days, "extract_day"),
+    raw = lake.raw_orders
+    extracted = list(filter(raw.is_ready, raw.days() if days is None else days))
+    lines = check_files(raw, extracted).groupBy("extract_day").agg(
+        F.count_if(is_well_formed()).alias("raw_rows"),
+        F.count_if(is_malformed()).alias("bad_lines"),
+        F.sum(F.when(is_well_formed(), _row_hash(EXTRACT))).alias("raw_surplus"),
+    )
+    listed, with_raw = (day_table(lake.spark, some, "extract_day") for some in (days or (), extracted))
+    zeros = with_raw.withColumns({"raw_rows": F.lit(0), "bad_lines": F.lit(0)})
+    totals = _added_up([lines, zeros, listed, *_bronze_and_facts(lake, days)])
+
+    bronze_differs = (F.col("raw_rows") != F.col("bronze_rows")) | (F.col("raw_surplus") != 0)
+    stale = F.when(F.col("raw_rows").isNotNull() & bronze_differs, "bronze").when(_facts_differ(), "silver")
+    return totals.select("extract_day", "raw_rows", "bad_lines", "bronze_rows", "fact_rows", stale.alias("stale_layer"))
+
+
+def days_with_stale_facts(lake: Lake, days: Collection[date]) -> list[date]:
+    """Those of ``days`` whose facts are not the rows of their bronze partition."""
+    return days_in(_added_up(_bronze_and_facts(lake, days)).where(_facts_differ()), "extract_day")
+
+
+def dimensions_are_current(lake: Lake) -> bool:
+    """Whether the star is whole and both dimensions are what a rebuild from bronze would give."""
+
+    def digest(rows: DataFrame, schema: StructType) -> tuple:
+        return tuple(rows.agg(F.count("*"), F.sum(_row_hash(schema))).first())
+
+    return unmerged_days(lake) == set() and all(
+        lake.warehouse.exists(name)
+        and digest(lake.warehouse.table(name), schema) == digest(dimension_rows(read_bronze(lake), schema), schema)
+        for name, schema in DIMENSIONS.items()
     )
-    raw, bronze, fact = map(F.col, layers)
-    stale = F.when(~bronze.eqNullSafe(raw), "bronze").when(~fact.eqNullSafe(bronze), "silver")
-    counts = [F.zeroifnull(f"{name}.rows").alias(f"{name}_rows") for name in layers]
-    return summaries.select("extract_day", *counts, stale.alias("stale_layer"))
 
 
 def snapshot_members(lake: Lake) -> DataFrame:
@@ -75,9 +96,33 @@ def _members(lake: Lake) -> DataFrame:
     return reduce(DataFrame.union, ids).toDF(*MEMBER)
 
 
-def _summary(name: str, orders: DataFrame) -> DataFrame:
-    # A hash passes over nulls, so which values are null is hashed as well.
-    digest = F.xxhash64(*FACT_ORDERS.names, *map(F.isnull, FACT_ORDERS.names)).cast("decimal(28, 0)")
-    return orders.groupBy("extract_day").agg(
-        F.struct(F.count("*").alias("rows"), F.sum(digest).alias("digest")).alias(name)
+def _bronze_and_facts(lake: Lake, days: Collection[date] | None) -> list[DataFrame]:
+    """Per-day sums of both layers. Each adds its hashes to its own surplus and takes them from the one before."""
+    facts = read_facts(lake) if lake.warehouse.exists(FACTS) else literal_table(lake.spark, [], STORED_FACTS)
+    if days is not None:
+        facts = facts.where(on_days(F.col("extract_day"), days))
+    rows, fact_hashes = F.count("*"), F.sum(_row_hash(FACT_ORDERS))
+    bronze_sums = read_bronze(lake, days).groupBy("extract_day").agg(
+        rows.alias("bronze_rows"),
+        (-F.sum(_row_hash(EXTRACT))).alias("raw_surplus"),
+        fact_hashes.alias("bronze_surplus"),
     )
+    fact_sums = facts.groupBy("extract_day").agg(rows.alias("fact_rows"), (-fact_hashes).alias("bronze_surplus"))
+    return [bronze_sums, fact_sums]
+
+
+def _added_up(summaries: list[DataFrame]) -> DataFrame:
+    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), summaries)
+    totals = rows.groupBy("extract_day").agg(*(F.sum(name).alias(name) for name in rows.drop("extract_day").columns))
+    return totals.fillna(0, ["bronze_rows", "fact_rows"])
+
+
+def _facts_differ() -> Column:
+    return (F.col("bronze_rows") != F.col("fact_rows")) | (F.col("bronze_surplus") != 0)
+
+
+def _row_hash(schema: StructType) -> Column:
+    """Empty text counts as null, as in CSV. A hash passes over nulls, so which values are null is hashed as well."""
+    texts = {entry.name for entry in schema if entry.dataType == StringType()}
+    values = [F.nullif(name, F.lit("")) if name in texts else F.col(name) for name in schema.names]
+    return F.xxhash64(*values, *map(F.isnull, values)).cast("decimal(28, 0)")

@@ -63,9 +63,13 @@ EXTRACT = struct(
 )
 RAW_LINES = struct(line_id=LongType(), extract_day=DateType(), line=StringType())
 REJECTS = struct(line_id=LongType(), line=StringType(), reason=StringType(), field_name=StringType())
+RAW_FILES = struct(file_id=LongType(), extract_day=DateType(), content=BinaryType())
+# Where in its day's raw folder a row was read; null for rows that came from a table.
+ORIGIN = struct(source_file=StringType(), line_no=LongType())
 
 # The silver star.
 FACT_ORDERS = pick(EXTRACT, *ORDERS.names)
+STORED_FACTS = extend(FACT_ORDERS, extract_day=DateType())
 DIM_CUSTOMER = pick(EXTRACT, "customer_id", "customer_name", "customer_email")
 DIM_PRODUCT = pick(EXTRACT, "product_id", "product_name", "category")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -35,16 +35,16 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/shoplake/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, and return them read back.
 
     This cuts the lineage, freezes the rows against later changes to their source, and gives the
-    optimizer their real size.
+    optimizer their real size. A filter on the ``partition_by`` columns then reads only its own rows.
     """
     spark = rows.sparkSession
     folder = _disposable_folder.get()
     path = scratch_path(spark, "rows") if folder is None else f"{folder}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoplake.sources.storage import SUCCESS_MARKER, Storage
-from shoplake.sources.tables import read_parquet
+from shoplake.sources.journal import TableJournal
+from shoplake.sources.storage import Storage
+from shoplake.sources.tables import literal_table, read_parquet
 
 
 @dataclass(frozen=True)
@@ -37,33 +38,60 @@ class Database:
         """The name under which SQL finds ``table``."""
         return f"{self.name}.{_require_identifier(table)}"
 
-    def is_complete(self, table: str) -> bool:
-        """Whether the last :meth:`replace_table` of ``table`` ran to its end."""
-        return Storage(self.spark).exists(f"{self.path(table)}/{SUCCESS_MARKER}")
+    def exists(self, table: str) -> bool:
+        """Whether ``table`` has a folder."""
+        return Storage(self.spark).exists(self.path(table))
 
     def table(self, name: str, schema: StructType | None = None) -> DataFrame:
         """The table called ``name``; read from its folder if this session's catalog lacks it.
 
         ``schema`` is needed only to read a folder that holds no file to take it from.
         """
+        unpublished = self._journal(name).unpublished()
+        if unpublished is not None:
+            return unpublished
         if self.spark.catalog.tableExists(self.qualified(name)):
             return self.spark.table(self.qualified(name))
         return read_parquet(self.spark, self.path(name), schema)
 
+    def partitions(self, name: str, schema: StructType, partition_by: str, values: Collection[object]) -> DataFrame:
+        """Some partitions of a table, found without listing any other."""
+        storage, folder = Storage(self.spark), self.path(name)
+        present = list(filter(storage.exists, (f"{folder}/{partition_by}={value}" for value in values)))
+        if not present:
+            return literal_table(self.spark, [], schema)
+        rows = self.spark.read.schema(schema).option("basePath", folder).parquet(*present)
+        return rows.where(F.col(partition_by).cast("string").isin(*map(str, values)))
+
     def replace_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Create or replace a table from ``rows`` and return it."""
-        self._create()
-        writer = rows.write.mode("overwrite").options(path=self.path(name), partitionOverwriteMode="static")
-        writer.saveAsTable(self.qualified(name), "parquet", partitionBy=list(partition_by) or None)
+        self._journal(name).recover()
+        self._write(name, rows, partition_by)
         return self.spark.table(self.qualified(name))
 
+    def rewrite_table(self, name: str, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace an unpartitioned table by a ``change`` of itself. A stop at any point loses no row."""
+        journal = self._journal(name)
+        journal.recover()
+        journal.commit(change(self.table(name)))
+
+    def has_staged_rows(self, name: str) -> bool:
+        """Whether a stopped :meth:`rewrite_table` has left a copy of rows, which the next one replaces."""
+        return self._journal(name).has_staged_rows()
+
     def attach_table(self, name: str, path: str, schema: StructType) -> DataFrame:
         """Name existing Parquet data as a table with the columns of ``schema``, without copying it."""
         self._create()
         return self.spark.catalog.createTable(self.qualified(name), path, "parquet", schema)
 
-    def refresh_partitions(self, name: str, schema: StructType, partition_by: str) -> None:
-        """Make the catalog list a table with all the partitions that were written directly to its folder."""
+    def refresh_partitions(self, name: str, schema: StructType, partition_by: str, values: Collection[object]) -> None:
+        """Make the catalog list a table with the partitions ``values``, which were written directly to its folder."""
+        if self.spark.catalog.tableExists(self.qualified(name)):
+            if values:
+                added = " ".join(f"PARTITION ({partition_by} = {sql_string(str(value))})" for value in values)
+                self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD IF NOT EXISTS {added}")
+            self.spark.catalog.refreshTable(self.qualified(name))
+            return
         self._create()
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({sql_columns(schema)}) USING parquet "
@@ -77,6 +105,15 @@ class Database:
         rows.createOrReplaceTempView(view)
         return self.spark.table(view)
 
+    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        self._create()
+        writer = rows.write.mode("overwrite").options(path=self.path(name), partitionOverwriteMode="static")
+        writer.saveAsTable(self.qualified(name), "parquet", partitionBy=list(partition_by) or None)
+
+    def _journal(self, name: str) -> TableJournal:
+        folder = f"{self.location}/_journal/{_require_identifier(name)}"
+        return TableJournal(self.spark, folder, partial(self._write, name))
+
     def _create(self) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION {sql_string(self.location)}")
 

@@ -6,11 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from shoplake.errors import LakeError
-from shoplake.functions.columns import column
-from shoplake.functions.values import INFERRED_TYPES, MISSING_MARKERS, type_rank, without_missing
+from shoplake.functions.columns import distinct_names, evaluated_once
+from shoplake.functions.csv_text import is_loose_record, split_fields
+from shoplake.functions.values import MISSING_MARKERS, inferred_type, type_rank, without_missing
+from shoplake.sources.csv_records import read_records
 from shoplake.sources.tables import existing
 
 # Left alone, Spark escapes quotes with a backslash and trims the fields it writes.
@@ -20,7 +22,7 @@ WRITE_OPTIONS = {
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    # A file with quoted line breaks is read by one task, so none may grow large.
+    # Spark's reader gives a file with quoted line breaks to one task, so none may grow large.
     "maxRecordsPerFile": "250000",
 }
 READ_OPTIONS = {
@@ -32,6 +34,7 @@ READ_OPTIONS = {
     # Otherwise a quote that was never closed merges the records up to the next one without a word.
     "unescapedQuoteHandling": "RAISE_ERROR",
     "mode": "FAILFAST",
+    "multiLine": "true",
 }
 
 
@@ -43,39 +46,48 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
-def read_csv(
-    spark: SparkSession,
-    path: str | list[str],
-    schema: StructType | None = None,
-    multiline: bool = True,
-    **options: str,
-) -> DataFrame:
-    """Read CSV files with a header; as text columns unless a ``schema`` is given.
+def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | None = None, **options: str) -> DataFrame:
+    """Read back what :func:`write_csv` wrote; as text columns unless a ``schema`` is given.
 
-    A header that differs from the schema and a malformed record are errors. Files whose fields may
-    hold line breaks are read by one task each; pass ``multiline=False`` to have large files split.
+    A header that differs from the schema and a malformed record are errors.
     """
-    settings = {**READ_OPTIONS, "multiLine": multiline, **options}
     paths = existing(spark, path) if isinstance(path, str) else path
-    return spark.read.options(**settings).csv(paths, schema)
+    return spark.read.options(**{**READ_OPTIONS, **options}).csv(paths, schema)
 
 
-def read_inferred_csv(
-    spark: SparkSession, path: str, multiline: bool = True, missing: Sequence[str] = MISSING_MARKERS
-) -> DataFrame:
-    """Read a CSV of unknown layout, typing each column by all of its values.
+def read_inferred_csv(spark: SparkSession, path: str, missing: Sequence[str] = MISSING_MARKERS) -> DataFrame:
+    """Read CSV files of unknown layout and any size, typing each column by all of its values.
 
-    Empty fields and those in ``missing`` are null. A column of integers becomes ``bigint``, any other
-    column of numbers ``double``, and the rest stay text, so dates and codes such as ``3d`` are not altered.
+    Empty fields, those in ``missing`` and those that a short record lacks are null; empty lines are
+    skipped. A column of integers becomes ``bigint``, one of other numbers or of no value ``double``,
+    and the rest stay text, so dates and codes such as ``3d`` are not altered. Broken quoting, a
+    record longer than the header and files with different headers raise :class:`LakeError`.
     """
-    # Spark renames empty and repeated header names, so headers are compared only if there are several.
-    text = read_csv(spark, path, multiline=multiline, enforceSchema="true")
-    if not text.columns:
-        raise LakeError(f"{path} has no header")
-    if len(text.inputFiles()) > 1:
-        text = read_csv(spark, path, text.schema, multiline)
-    ranks = text.agg(*(F.max(type_rank(column(name), missing)) for name in text.columns)).first()
-    types = ["string" if rank is None else INFERRED_TYPES[rank] for rank in ranks]
-    return text.select(
-        *(without_missing(column(name), missing).cast(kind).alias(name) for name, kind in zip(text.columns, types))
+    text, missing = F.col("record").cast("string"), ["", *missing]
+    records = read_records(spark, existing(spark, path)).where(text != "")
+    checked = records.withColumn("fields", F.when(is_loose_record(text), split_fields(text)))
+    values = (
+        without_missing(F.get("fields", place), missing).cast(kind).alias(name)
+        for place, (name, kind) in enumerate(_survey_columns(checked, missing, path).items())
     )
+    return records.where(~F.col("is_first")).select(evaluated_once(split_fields(text)).alias("fields")).select(*values)
+
+
+def _survey_columns(records: DataFrame, missing: Sequence[str], path: str) -> dict[str, DataType]:
+    """The name and type of each column, found in one pass that also checks the files' shape."""
+    cells = records.select("is_first", F.posexplode_outer("fields").alias("place", "field"))
+    kinds = cells.groupBy("place", F.when(F.col("is_first"), F.col("field")).alias("name"))
+    found = kinds.agg(F.max(type_rank(F.col("field"), missing)).alias("rank"), F.count("*").alias("cells")).collect()
+
+    header = sorted(row for row in found if row.name is not None)
+    ranks = {row.place: row.rank for row in found if row.name is None}
+    if len({row.place for row in header}) < len(header) or len({row.cells for row in header}) > 1:
+        raise LakeError(f"a CSV header does not conform to the others in {path}")
+    if any(place is None or place >= len(header) for place in ranks):
+        broken = records.where(F.col("fields").isNull() | (F.size("fields") > len(header))).first()
+        fault = "broken quoting" if broken.fields is None else "more fields than the header"
+        raise LakeError(f"line {broken.line_no} of {broken.path} has {fault}")
+    if not header:
+        raise LakeError(f"{path} has no header")
+    names = distinct_names(row.name for row in header)
+    return {name: inferred_type(ranks.get(place)) for place, name in enumerate(names)}

@@ -5,7 +5,9 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
-from shoplake.sources.storage import Storage, WorkFolder
+from pyspark.sql import DataFrame, SparkSession
+
+from shoplake.sources.storage import Storage, WorkFolder, WorkTable
 
 log = logging.getLogger(__name__)
 
@@ -65,12 +67,49 @@ class Journal:
         self._write_note("published", name, label)
 
     def _write_note(self, kind: str, name: str, label: str) -> None:
-        self._storage.write_text(f"{self._folder}/{kind}", f"{name} {label}\n")
+        self._storage.write_note(f"{self._folder}/{kind}", f"{name} {label}")
 
     def _read_note(self, kind: str) -> tuple[str, str] | None:
-        """A note's folder name and label. One without its line end was cut off and does not count."""
-        text = self._storage.read_text(f"{self._folder}/{kind}")
-        if not text.endswith("\n"):
-            return None
-        name, _, label = text[:-1].partition(" ")
-        return name, label
+        """A note's folder name and label."""
+        note = self._storage.read_note(f"{self._folder}/{kind}")
+        return None if note is None else tuple(note.split(" ", 1))
+
+
+class TableJournal:
+    """The same for rows that replace the very table, or partitions, that they were computed from.
+
+    Every change is staged as the same table. What a stopped job left there is thus replaced by the
+    next change, and old copies of rows cannot pile up beyond the reach of an erasure.
+    """
+
+    PENDING = "pending"
+
+    def __init__(self, spark: SparkSession, folder: str, publish: Callable[[DataFrame], object]) -> None:
+        self._spark = spark
+        self._storage = Storage(spark)
+        self._rows = f"{folder}/rows"
+        self._state = f"{folder}/state"
+        self._publish = publish
+
+    def commit(self, rows: DataFrame) -> None:
+        """Stage ``rows`` and publish them. They must have been read after :meth:`recover`."""
+        self.recover()
+        staged = WorkTable(self._storage, self._rows, rows)
+        self._storage.write_note(self._state, self.PENDING)
+        self.recover()
+        staged.remove()
+
+    def unpublished(self) -> DataFrame | None:
+        """The rows of a change that is staged in full but not yet published in full, if there is one."""
+        return self._spark.read.parquet(self._rows) if self._storage.read_note(self._state) == self.PENDING else None
+
+    def has_staged_rows(self) -> bool:
+        """Whether a stopped job has left rows, published or not."""
+        return self._storage.exists(self._rows)
+
+    def recover(self) -> None:
+        """Publish the pending change, if any."""
+        rows = self.unpublished()
+        if rows is not None:
+            self._publish(rows)
+            self._storage.write_note(self._state, "published")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection
 from datetime import date
 from functools import partial
 
@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from shoplake.errors import LakeError
-from shoplake.functions.columns import column, whole_quotient
+from shoplake.functions.columns import column
 from shoplake.functions.dates import PARTS, date_from_parts, on_days, padded_parts
 from shoplake.schemas import extend
-from shoplake.scratch import cached
-from shoplake.sources.journal import Journal
+from shoplake.sources.journal import TableJournal
 from shoplake.sources.storage import Storage
 from shoplake.sources.tables import conform, literal_table
 from shoplake.tasks import cluster_by, is_clustered, run_together
@@ -27,27 +26,37 @@ STREAM_LOG = "_spark_metadata"
 # An optional column of rows to be written, from 0 up: the task, and so the file, that each goes to.
 WRITE_TASK = "_write_task"
 
-BUCKET = "bucket"
-BUCKETS = 1024
-IDS_PER_BUCKET = 1 << 20
+MONTH = "year_month"
 
 
 class PartitionedDataset:
-    """Plain Parquet under ``path``, with the columns of ``schema``, in integer-valued partitions."""
+    """Plain Parquet under ``path``, with the columns of ``schema``, in integer-valued partitions.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: tuple[str, ...]) -> None:
+    ``annotations`` are further stored columns, which are null unless a writer has them and are read
+    only on request.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partition_by: tuple[str, ...],
+        annotations: StructType | None = None,
+    ) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
         self.partition_by = partition_by
+        self.annotations = annotations or StructType()
         self._storage = Storage(spark)
-        self._journal = Journal(self._storage, f"{path}/_journal", self._publish)
+        self._journal = TableJournal(spark, f"{path}/_journal", self._publish)
 
-    def read(self) -> DataFrame:
+    def read(self, annotated: bool = False) -> DataFrame:
         """All rows with their partition columns; none if nothing was written yet."""
-        return self._read([self.path], F.lit(True))
+        return self._read([self.path], F.lit(True), annotated)
 
-    def rewrite(self, rows: DataFrame, label: str = "") -> None:
+    def rewrite(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall in, all of them or none.
 
         Use this when ``rows`` come from the partitions they replace and exist nowhere else. Spark's
@@ -55,7 +64,11 @@ class PartitionedDataset:
         would lose it, so the rows are first staged in a journal.
         """
         self._require_batch_dataset()
-        self._journal.commit(lambda folder: rows.write.parquet(f"{folder}/rows"), label)
+        self._journal.commit(rows)
+
+    def has_staged_rows(self) -> bool:
+        """Whether a stopped rewrite has left a copy of rows, which the next one replaces."""
+        return self._journal.has_staged_rows()
 
     def recover(self) -> None:
         """Finish a rewrite that stopped while publishing. Call it before reading rows to write back."""
@@ -65,9 +78,10 @@ class PartitionedDataset:
         """Whether the dataset was written by batch jobs, as opposed to a stream or not at all."""
         return not self._storage.is_empty(self.path) and not self._is_streamed()
 
-    def _read(self, folders: list[str], wanted: Column) -> DataFrame:
+    def _read(self, folders: list[str], wanted: Column, annotated: bool = False) -> DataFrame:
         """The ``wanted`` partitions, which lie in ``folders``. Reading never changes the dataset."""
-        schema = extend(self.schema, **dict.fromkeys(self.partition_by, IntegerType()))
+        stored = StructType([*self.schema, *self.annotations]) if annotated else self.schema
+        schema = extend(stored, **dict.fromkeys(self.partition_by, IntegerType()))
         # Only a reader of the root consults a stream's log, and so passes over uncommitted files.
         present = [self.path] if self._is_streamed() else list(filter(self._storage.exists, folders))
         if present:
@@ -77,7 +91,7 @@ class PartitionedDataset:
 
         unpublished = self._journal.unpublished()
         if unpublished is not None:
-            staged = conform(self._staged_rows(unpublished), schema)
+            staged = conform(unpublished, schema)
             replaced = staged.select(*self.partition_by).distinct()
             rows = staged.unionByName(rows.join(replaced, list(self.partition_by), "left_anti"))
         return rows.where(wanted)
@@ -91,13 +105,9 @@ class PartitionedDataset:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
         writer.partitionBy(*self.partition_by).parquet(self.path)
 
-    def _publish(self, folder: str, _label: str) -> None:
-        staged = self._staged_rows(folder)
+    def _publish(self, staged: DataFrame) -> None:
         self._write(staged, "dynamic", WRITE_TASK not in staged.columns and is_clustered(staged, *self.partition_by))
 
-    def _staged_rows(self, folder: str) -> DataFrame:
-        return self.spark.read.parquet(f"{folder}/rows")
-
     def _is_streamed(self) -> bool:
         return self._storage.exists(f"{self.path}/{STREAM_LOG}")
 
@@ -112,17 +122,19 @@ class DayDataset(PartitionedDataset):
     A writer passes ``clustered`` if each task already holds the rows of few days, to save a shuffle.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, annotations: StructType | None = None
+    ) -> None:
         stored = StructType([entry for entry in schema if entry.name.lower() not in PARTS])
-        super().__init__(spark, path, stored, PARTS)
+        super().__init__(spark, path, stored, PARTS, annotations)
 
     def day_path(self, day: date) -> str:
         """The folder of ``day``."""
         return f"{self.path}/year={day.year:04d}/month={day.month:02d}/day={day.day:02d}"
 
-    def read_days(self, days: Collection[date]) -> DataFrame:
+    def read_days(self, days: Collection[date], annotated: bool = False) -> DataFrame:
         """The rows of ``days``, found without listing any other partition."""
-        return self._read([self.day_path(day) for day in days], on_days(date_from_parts(), days))
+        return self._read([self.day_path(day) for day in days], on_days(date_from_parts(), days), annotated)
 
     def rows_per_day(self, days: Collection[date]) -> Counter[date]:
         """How many rows each of ``days`` holds."""
@@ -131,7 +143,11 @@ class DayDataset(PartitionedDataset):
     def filed_under(self, rows: DataFrame, day: Column) -> DataFrame:
         """The dataset's columns of ``rows``, followed by the folder names of ``day``."""
         parts = [value.alias(part) for part, value in padded_parts(day).items()]
-        return rows.select(*map(column, self.schema.names), *parts)
+        annotations = [
+            (column(entry.name) if entry.name in rows.columns else F.lit(None).cast(entry.dataType)).alias(entry.name)
+            for entry in self.annotations
+        ]
+        return rows.select(*map(column, self.schema.names), *annotations, *parts)
 
     def replace_all(self, rows: DataFrame, day: Column, clustered: bool = False) -> None:
         """Replace the whole dataset. Rows whose ``day`` is null share one partition."""
@@ -150,68 +166,42 @@ class DayDataset(PartitionedDataset):
         clear_partitions(self.spark, [self.day_path(day) for day in days], self.schema)
 
 
-class KeyedTable(PartitionedDataset):
-    """A table that changes are merged into, rewriting only the buckets they touch.
-
-    ``bucket`` has to depend on the ``key`` columns alone, which are never null. Choose it so that a
-    batch of changes falls in few buckets, as :func:`id_range_bucket` does for ids issued in sequence.
-    Bucket numbers wrap around, so scattered keys cannot multiply the folders without end.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], bucket: Column) -> None:
-        super().__init__(spark, path, schema, (BUCKET,))
-        self.key = list(key)
-        self._bucket = F.pmod(bucket, F.lit(BUCKETS)).cast("int")
+class MonthDataset(PartitionedDataset):
+    """The distinct values that some columns take in each month of the date column ``day``."""
 
-    def read(self) -> DataFrame:
-        """The table's current rows."""
-        return super().read().drop(BUCKET)
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, day: str) -> None:
+        super().__init__(spark, path, schema, (MONTH,))
+        self._month = (F.year(day) * 100 + F.month(day)).alias(MONTH)
 
-    def read_near(self, changes: DataFrame) -> DataFrame:
-        """The stored rows of the buckets that ``changes`` fall in."""
-        return self._read_buckets(self._buckets_of(changes))
+    def read_months(self, days: Collection[date]) -> DataFrame:
+        """The rows of the months that ``days`` fall in."""
+        return self._read(self._folders(days), F.col(MONTH).isin(*_months(days)))
 
     def replace_all(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
-        self._write(self._bucketed(rows), "static")
-
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], label: str = "") -> None:
-        """Replace the stored rows that have a key of ``changes`` by ``combine(those rows, changes)``.
-
-        The merge happens in full or not at all, and repeating the last one under the same ``label``
-        does nothing. The other rows of a touched bucket are only copied.
-        """
-        if self.has_applied(label):
-            return
-        with cached(changes):
-            touched = self._buckets_of(changes)
-            if touched:
-                stored, keys = self._read_buckets(touched), changes.select(*self.key)
-                merged = combine(stored.join(keys, self.key, "left_semi"), changes)
-                self.rewrite(self._bucketed(stored.join(keys, self.key, "left_anti").unionByName(merged)), label)
-
-    def has_applied(self, label: str) -> bool:
-        """Whether the last merge, after finishing it if need be, was the one labelled ``label``."""
-        return self._journal.has_applied(label)
+        """Replace the whole dataset."""
+        self.recover()
+        self._write(self._values(rows), "static")
 
-    def upsert(self, changes: DataFrame) -> None:
-        """Insert ``changes`` in place of the stored rows with the same key."""
-        self.merge(changes, lambda _, new: new)
+    def replace_months(self, rows: DataFrame, days: Collection[date]) -> None:
+        """Replace the months that ``days`` fall in with ``rows``, which come from elsewhere."""
+        self.recover()
+        clear_partitions(self.spark, self._folders(days), self.schema)
+        self.add(rows)
 
-    def _buckets_of(self, changes: DataFrame) -> list[int]:
-        return [bucket for (bucket,) in changes.select(self._bucket).distinct().collect()]
+    def add(self, rows: DataFrame) -> None:
+        """Append the values of ``rows``; those that a month already has are then stored twice."""
+        self.recover()
+        cluster_by(self._values(rows), MONTH).write.mode("append").partitionBy(MONTH).parquet(self.path)
 
-    def _read_buckets(self, buckets: list[int]) -> DataFrame:
-        folders = [f"{self.path}/{BUCKET}={bucket}" for bucket in buckets]
-        return self._read(folders, F.col(BUCKET).isin(buckets)).drop(BUCKET)
+    def _values(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.schema.names, self._month).distinct()
 
-    def _bucketed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.schema.names, self._bucket.alias(BUCKET))
+    def _folders(self, days: Collection[date]) -> list[str]:
+        return [f"{self.path}/{MONTH}={month}" for month in _months(days)]
 
 
-def id_range_bucket(key: str, ids_per_bucket: int = IDS_PER_BUCKET) -> Column:
-    """Buckets of neighbouring ids."""
-    return whole_quotient(F.col(key), ids_per_bucket)
+def _months(days: Collection[date]) -> set[int]:
+    return {day.year * 100 + day.month for day in days}
 
 
 def clear_partitions(spark: SparkSession, folders: Collection[str], schema: StructType) -> None:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
@@ -11,16 +12,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
+from shoplake.days import DAY_PATTERN
 from shoplake.errors import MissingInput
-from shoplake.functions.csv_text import split_damaged_records, split_fields, without_byte_order_mark
-from shoplake.functions.dates import iso_day, on_days
-from shoplake.schemas import RAW_LINES, extend
+from shoplake.functions.dates import on_days
+from shoplake.schemas import extend
 from shoplake.sources.catalog import sql_columns, sql_string
 from shoplake.sources.csv_files import WRITE_OPTIONS, read_csv, write_csv
+from shoplake.sources.csv_records import RECORDS, read_records
 from shoplake.sources.storage import SUCCESS_MARKER, Storage, WorkFolder
-from shoplake.sources.tables import conform, literal_table
+from shoplake.sources.tables import literal_table
 from shoplake.tasks import cluster_by, run_together
 
+# Where Spark and Hadoop jobs keep the files that they have not yet committed.
+UNCOMMITTED = "_temporary"
+
 
 class RawDays:
     """CSV files under ``<root>/<YYYY-MM-DD>/``."""
@@ -38,10 +43,19 @@ class RawDays:
         """Whether :meth:`replace` wrote ``day`` to the end."""
         return self._storage.exists(f"{self.path(day)}/{SUCCESS_MARKER}")
 
-    def is_delivered(self, day: date) -> bool:
-        """Whether another tool put the files of ``day`` there. Those have other names and no marker."""
-        names = [] if self.is_sealed(day) else self._storage.names(self.path(day))
-        return any(name.endswith(".csv") and not name.startswith("part-") for name in names)
+    def days(self) -> list[date]:
+        """The days that have a data file, be it an empty one."""
+        folders = (name for name in self._storage.names(self.root) if re.fullmatch(DAY_PATTERN, name))
+        return sorted(filter(self._has_files, map(date.fromisoformat, folders)))
+
+    def is_ready(self, day: date) -> bool:
+        """Whether ``day`` has files, from whichever tool and under whichever names, and no write is under way."""
+        unfinished = self._storage.read_text(self._writing_note(day))
+        return not unfinished and self._has_files(day) and not self._storage.exists(f"{self.path(day)}/{UNCOMMITTED}")
+
+    def require_ready(self, days: Sequence[date]) -> None:
+        """Raise :class:`MissingInput` unless all ``days`` are ready."""
+        self._require(self.is_ready, days)
 
     def replace(self, rows: DataFrame, day: Column, days: Sequence[date]) -> None:
         """Replace the folders of ``days`` with the rows that ``day`` assigns to each.
@@ -49,33 +63,41 @@ class RawDays:
         A day without rows gets a header and nothing else. Other days are not touched.
         """
         rows = rows.where(on_days(day, days))
+        for each in days:
+            self._storage.write_text(self._writing_note(each), "writing")
         if len(days) == 1:
             write_csv(rows, self.path(days[0]))
         elif days:
             self._write_many(rows, day, days)
             run_together(self.spark, (partial(self._seal, rows, each) for each in days))
+        for each in days:
+            self._storage.write_text(self._writing_note(each))
 
-    def read(self, days: Sequence[date], schema: StructType, **options: str) -> DataFrame:
+    def read(self, days: Sequence[date], schema: StructType) -> DataFrame:
         """The records of sealed ``days``, each with the ``extract_day`` of its folder."""
-        missing = [day.isoformat() for day in days if not self.is_sealed(day)]
-        if missing:
-            raise MissingInput(f"no finished raw extract for {', '.join(missing)} under {self.root}")
+        self._require(self.is_sealed, days)
         if not days:
             return literal_table(self.spark, [], extend(schema, extract_day=DateType()))
-        return _with_folder_day(read_csv(self.spark, [self.path(day) for day in days], schema, **options))
+        rows = read_csv(self.spark, [self.path(day) for day in days], schema)
+        return _with_folder_day(rows, "_metadata.file_path")
 
-    def read_lines(self, days: Sequence[date], header: list[str]) -> DataFrame:
-        """The ``line_id`` within its file, ``extract_day`` and unparsed ``line`` of each record of ``days``.
+    def read_records(self, days: Sequence[date], fields: int) -> DataFrame:
+        """The unparsed records of ``days``, however damaged, each with the ``extract_day`` of its folder."""
+        if not days:
+            return literal_table(self.spark, [], extend(StructType.fromDDL(RECORDS), extract_day=DateType()))
+        return _with_folder_day(read_records(self.spark, [self.path(day) for day in days], fields), "path")
 
-        This copes with broken quoting, at the price of holding a whole file in a task's memory.
-        A file that does not start with ``header`` is an error.
-        """
-        files = self.spark.read.text([self.path(day) for day in days], wholetext=True, pathGlobFilter="*.csv")
-        records = F.posexplode(split_damaged_records(without_byte_order_mark(F.col("value"))))
-        lines = _with_folder_day(files).select("extract_day", records.alias("line_id", "line"))
-        complaint = F.format_string("a raw file of %s has the header %s", iso_day(F.col("extract_day")), "line")
-        header_check = F.assert_true(split_fields(F.col("line")) == F.lit(header), complaint)
-        return conform(lines.where((F.col("line_id") > 0) | header_check.isNotNull()), RAW_LINES)
+    def _require(self, is_finished: Callable[[date], bool], days: Sequence[date]) -> None:
+        missing = [day.isoformat() for day in days if not is_finished(day)]
+        if missing:
+            raise MissingInput(f"no finished raw extract for {', '.join(missing)} under {self.root}")
+
+    def _has_files(self, day: date) -> bool:
+        return any(not name.startswith(("_", ".")) for name in self._storage.names(self.path(day)))
+
+    def _writing_note(self, day: date) -> str:
+        """A file that has content for as long as :meth:`replace` has not finished ``day``."""
+        return f"{self.root}/_writing/{day.isoformat()}"
 
     def _write_many(self, rows: DataFrame, day: Column, days: Sequence[date]) -> None:
         """Write all days in one job.
@@ -109,6 +131,6 @@ class RawDays:
             self._storage.write_text(f"{self.path(day)}/{SUCCESS_MARKER}")
 
 
-def _with_folder_day(scan: DataFrame) -> DataFrame:
-    folder = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-2))
-    return scan.withColumn("extract_day", folder.cast("date"))
+def _with_folder_day(rows: DataFrame, path: str) -> DataFrame:
+    folder = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
+    return rows.withColumn("extract_day", folder.cast("date"))

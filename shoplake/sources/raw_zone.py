@@ -16,7 +16,7 @@ from itertools import accumulate
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BooleanType, LongType, StringType
@@ -26,6 +26,7 @@ from shoplake.schemas import LANDED_FILES, struct
 from shoplake.scratch import materialize
 from shoplake.sources.storage import Storage, WorkFolder
 from shoplake.sources.tables import literal_table
+from shoplake.sources.task_storage import locate
 from shoplake.tasks import Batches, map_batches, spread
 
 _ENTRIES = struct(out_path=StringType(), is_folder=BooleanType())
@@ -36,6 +37,8 @@ _FOLDER_LEVELS = 3
 
 _BYTES_PER_BATCH = 32 << 20
 
+COPIES_PER_LANE = 64
+
 
 class RawZone:
     """Files under ``root``, addressed by their relative ``out_path``.
@@ -52,12 +55,11 @@ class RawZone:
 
     def write(self, files: DataFrame) -> None:
         """Store each row's ``content`` at its ``out_path``. A path that leaves the zone is an error."""
-        path = F.col("out_path")
-        refusal = F.raise_error(F.concat_ws(" ", F.lit("not a path inside the raw zone:"), path))
-        checked = files.select(F.when(is_safe_path(path), path).otherwise(refusal).alias("out_path"), "content")
-        with WorkFolder(self._storage, self.staging) as staging:
-            stored = map_batches(spread(checked, "out_path"), partial(_store, self.root, staging), "files bigint")
-            stored.write.format("noop").mode("append").save()
+        self._write_in_order(spread(files.select(_checked_path(), "content"), "out_path"))
+
+    def write_copies(self, payloads: DataFrame, targets: DataFrame) -> None:
+        """Store at each target's ``out_path`` the ``content`` of the payload with its ``checksum``."""
+        self._write_in_order(deal_copies(payloads, targets.select("checksum", _checked_path())))
 
     def inspect(self, paths: DataFrame) -> DataFrame:
         """Those ``paths`` that lie in the zone, with their file's ``bytes`` if there is one.
@@ -81,31 +83,59 @@ class RawZone:
         # Unless it is stored, Spark takes the listing to be as small as the one row it grew from.
         return materialize(entries.where(~F.col("is_folder")).select("out_path"))
 
+    def _write_in_order(self, rows: DataFrame) -> None:
+        with WorkFolder(self._storage, self.staging) as staging:
+            stored = map_batches(rows, partial(_store, self.root, staging), "files bigint")
+            stored.write.format("noop").mode("append").save()
+
     @staticmethod
     def _inside(paths: DataFrame) -> DataFrame:
         return spread(paths.select("out_path").where(is_safe_path(F.col("out_path"))), "out_path")
 
 
-def _open(location: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path for a location as Hadoop spells it."""
-    scheme, _, rest = location.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), rest
-    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else location)
+def deal_copies(payloads: DataFrame, targets: DataFrame) -> DataFrame:
+    """Deal payloads to tasks, each followed there by the targets that have its ``checksum``.
+
+    A join would put a copy of the content on every target. Here it is shuffled once, or once per
+    lane if it has so many targets that several tasks share them. Only the most wanted payloads, one
+    per core, can have more than a core's share, so that bounds the list of lanes.
+    """
+    cores = targets.sparkSession.sparkContext.defaultParallelism
+    most_wanted = targets.groupBy("checksum").count().orderBy(F.desc("count"), "checksum").limit(cores)
+    lanes = F.least(F.ceil(F.coalesce("count", F.lit(1)) / COPIES_PER_LANE), F.lit(cores))
+    own_lanes = F.when(F.col("out_path").isNull(), F.sequence(F.lit(0), lanes - 1)).otherwise(
+        F.array(F.pmod(F.xxhash64("out_path"), lanes))
+    )
+    both = payloads.select("checksum", "content").unionByName(targets, allowMissingColumns=True)
+    laned = both.join(F.broadcast(most_wanted), "checksum", "left").withColumn("lane", F.explode(own_lanes))
+    task = F.pmod(F.hash("checksum") + F.col("lane"), F.lit(cores)).cast("int")
+    return laned.repartitionById(cores, task).sortWithinPartitions("checksum", F.asc_nulls_first("out_path"))
+
+
+def _checked_path() -> Column:
+    path = F.col("out_path")
+    refusal = F.raise_error(F.concat_ws(" ", F.lit("not a path inside the raw zone:"), path))
+    return F.when(is_safe_path(path), path).otherwise(refusal).alias("out_path")
 
 
 def _store(root: str, staging: str, batches: Batches) -> Batches:
-    system, base = _open(root)
-    unfinished = f"{_open(staging)[1]}/{uuid.uuid4().hex}"
+    """Write each row that has an ``out_path``: its own ``content``, or else the last one with its ``checksum``."""
+    system, base = locate(root)
+    unfinished = f"{locate(staging)[1]}/{uuid.uuid4().hex}"
+    held = {}
     for batch in batches:
-        targets = [f"{base}/{path}" for path in batch.column("out_path").to_pylist()]
-        for folder in set(map(posixpath.dirname, targets)):
+        paths = batch.column("out_path").to_pylist()
+        for folder in {posixpath.dirname(f"{base}/{path}") for path in paths if path}:
             system.create_dir(folder)
-        for target, content in zip(targets, batch.column("content")):
-            with system.open_output_stream(unfinished, compression=None) as stream:
-                stream.write(content.as_buffer())
-            system.move(unfinished, target)
-        yield pa.record_batch({"files": [len(targets)]})
+        checksums = batch.column("checksum").to_pylist() if "checksum" in batch.column_names else paths
+        for path, checksum, content in zip(paths, checksums, batch.column("content")):
+            if content.is_valid:
+                held = {checksum: content.as_buffer()}
+            if path:
+                with system.open_output_stream(unfinished, compression=None) as stream:
+                    stream.write(held[checksum])
+                system.move(unfinished, f"{base}/{path}")
+        yield pa.record_batch({"files": [len(paths)]})
 
 
 def _look_up(system: fs.FileSystem, base: str, paths: Collection[str]) -> dict[str, fs.FileInfo]:
@@ -117,7 +147,7 @@ def _folders_of(path: str) -> Iterator[str]:
 
 
 def _inspect(root: str, batches: Batches) -> Batches:
-    system, base = _open(root)
+    system, base = locate(root)
     schema = to_arrow_schema(_TARGETS)
     for batch in batches:
         targets = _look_up(system, base, batch.column("out_path").to_pylist())
@@ -131,7 +161,7 @@ def _inspect(root: str, batches: Batches) -> Batches:
 
 
 def _load(root: str, batches: Batches) -> Batches:
-    system, base = _open(root)
+    system, base = locate(root)
     schema = to_arrow_schema(LANDED_FILES)
     files, held = [], 0
     for batch in batches:
@@ -150,7 +180,7 @@ def _load(root: str, batches: Batches) -> Batches:
 
 def _expand(root: str, recursive: bool, batches: Batches) -> Batches:
     """Replace each folder by what it holds and pass files on."""
-    system, base = _open(root)
+    system, base = locate(root)
     schema = to_arrow_schema(_ENTRIES)
     for batch in batches:
         entries = batch.to_pylist()

@@ -1,14 +1,15 @@
 """Folders and small marker files, on any file system that the session can reach.
 
 Jobs replace their output through Spark's writers. The only thing this package deletes itself is a
-:class:`WorkFolder`, which it created under a fresh name.
+:class:`WorkFolder`, which the same job created.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.errors import UnsafePath
 
@@ -54,10 +55,15 @@ class Storage:
         system, location = self._resolve(folder)
         return not system.exists(location) or len(system.listStatus(location)) == 0
 
-    def names(self, folder: str) -> list[str]:
-        """The names of what a small ``folder`` holds; none if it is missing."""
+    def names(self, folder: str) -> Iterator[str]:
+        """The names of what ``folder`` holds; none if it is missing."""
         system, location = self._resolve(folder)
-        return [entry.getPath().getName() for entry in system.listStatus(location)] if system.exists(location) else []
+        return (entry.getPath().getName() for entry in (system.listStatus(location) if system.exists(location) else ()))
+
+    def size(self, folder: str) -> int:
+        """The bytes of all files under ``folder``."""
+        system, location = self._resolve(folder)
+        return system.getContentSummary(location).getLength()
 
     def make_folder(self, folder: str) -> None:
         """Create ``folder`` and its parents."""
@@ -90,6 +96,15 @@ class Storage:
         finally:
             stream.close()
 
+    def write_note(self, path: str, line: str) -> None:
+        """Create or replace a file of one line."""
+        self.write_text(path, f"{line}\n")
+
+    def read_note(self, path: str) -> str | None:
+        """That line. A note that is missing, or was cut off before its line end, is None."""
+        text = self.read_text(path)
+        return text[:-1] if text.endswith("\n") else None
+
     def _resolve(self, path: str):
         location = self._path_class(path)
         return location.getFileSystem(self._configuration), location
@@ -114,3 +129,12 @@ class WorkFolder:
 
     def __exit__(self, *_: object) -> None:
         self.remove()
+
+
+class WorkTable(WorkFolder):
+    """A work folder that this job makes by writing ``rows``, in place of any earlier table at ``path``."""
+
+    def __init__(self, storage: Storage, path: str, rows: DataFrame) -> None:
+        self._storage = storage
+        self.path = path
+        rows.write.mode("overwrite").parquet(path)

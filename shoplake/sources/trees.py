@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from shoplake.functions.dates import PARTS
 from shoplake.sources.tables import existing
+from shoplake.sources.task_storage import locate
+from shoplake.tasks import Batches, map_batches
 
 # The three folders above a file, bare as in 2024/12/3/ or labelled as in year=2025/month=01/day=09/.
 _DATED_FILE = r"/(?:year=)?([0-9]+)/(?:month=)?([0-9]+)/(?:day=)?([0-9]+)/[^/]*\z"
@@ -30,6 +35,14 @@ def list_parquet_files(spark: SparkSession, root: str) -> DataFrame:
     return files.select("path", F.col("length").alias("bytes"))
 
 
+def read_layouts(spark: SparkSession, root: str) -> DataFrame:
+    """The ``path`` of every Parquet file under ``root``, and as JSON the ``layout`` that its footer gives.
+
+    A column that was stored without a type has no values either, and is left out.
+    """
+    return map_batches(list_parquet_files(spark, root), _read_footers, "path string, layout string")
+
+
 def parts_of_path(path: Column) -> dict[str, Column]:
     """Integer ``year``, ``month`` and ``day`` from the folders that hold a file."""
     folders = F.concat(F.lit("/"), F.substring_index(path, "/", -4))
@@ -39,5 +52,15 @@ def parts_of_path(path: Column) -> dict[str, Column]:
     }
 
 
+def _read_footers(batches: Batches) -> Batches:
+    def layout(location: str) -> str:
+        system, path = locate(location)
+        typed = [entry for entry in pq.read_schema(path, filesystem=system) if entry.type != pa.null()]
+        return from_arrow_schema(pa.schema(typed), prefer_timestamp_ntz=True).toNullable().json()
+
+    for batch in batches:
+        yield pa.record_batch({"path": batch["path"], "layout": list(map(layout, batch["path"].to_pylist()))})
+
+
 def _tree_reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")

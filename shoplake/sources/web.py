@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import base64
+import gzip
+import re
 import urllib.error
 import urllib.parse
 import urllib.request
+import zlib
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from http.client import HTTPException
-from typing import Protocol
+from itertools import groupby
+from operator import itemgetter
+from typing import NamedTuple, Protocol
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,6 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType
 
 from shoplake.functions.files import fingerprint
+from shoplake.operators.joins import lookup
 from shoplake.schemas import extend, struct
 from shoplake.tasks import Batches, map_batches, spread
 
@@ -28,26 +35,42 @@ OK = "ok"
 UNREACHABLE = "unreachable"
 TIMEOUT = "timeout"
 HTTP_ERROR = "http_error"
+UNDECODABLE = "undecodable"
 
-_RESPONSES = struct(url=StringType(), http_status=IntegerType(), outcome=StringType(), body=BinaryType())
+_RESPONSES = struct(
+    url=StringType(), http_status=IntegerType(), outcome=StringType(), body=BinaryType(), encoding=StringType()
+)
 ANSWERS = extend(_RESPONSES, bytes=LongType(), checksum=StringType())
 
 # What a URL may hold without being percent-encoded, besides letters and digits.
 _URL_PUNCTUATION = "!#$%&'()*+,/:;=?@[]~"
+_WITH_CREDENTIALS = r"(?s)([^/]*://)([^/?#]*)@(.*)"
 
 
 class Web(Protocol):
-    """Answers a table of distinct ``url`` values.
+    """Answers tables of URLs. Every action on a result fetches again, so store it.
 
-    An answer has ``url``, ``http_status`` and ``outcome``, and for the outcome ``ok`` also
-    ``body`` with its size in ``bytes`` and its ``checksum``.
+    An answer has ``url``, ``http_status`` and ``outcome``, and for the outcome ``ok`` also the
+    decoded ``body``, the ``encoding`` it came in, its size in ``bytes`` and its ``checksum``.
     """
 
     def fetch(self, urls: DataFrame) -> DataFrame:
-        """One answer per URL. Every action on the result fetches again, so store it."""
+        """One answer for each of the distinct ``url`` values."""
 
-    def known_failures(self, urls: DataFrame) -> DataFrame:
-        """The ``url`` and ``outcome`` of those URLs that are known to fail without transferring anything."""
+    def fetch_in_turn(self, calls: DataFrame) -> DataFrame:
+        """Try the ``url`` values of each ``queue`` in the order of ``turn``, and none after the first success.
+
+        A URL that several queues reach may be answered more than once.
+        """
+
+
+class Response(NamedTuple):
+    """What became of one request."""
+
+    http_status: int | None
+    outcome: str
+    body: bytes | None = None
+    encoding: str | None = None
 
 
 @dataclass(frozen=True)
@@ -55,6 +78,7 @@ class LiveWeb:
     """GET requests made by the executors, ``connections`` at a time in each task.
 
     Only ``schemes`` are fetched, so that a table of requests cannot read the executors' own files.
+    A ``user:password@`` in a URL is sent as Basic credentials, with that one request only.
     """
 
     timeout_seconds: float = TIMEOUT_SECONDS
@@ -62,35 +86,63 @@ class LiveWeb:
     schemes: tuple[str, ...] = ("http", "https")
 
     def fetch(self, urls: DataFrame) -> DataFrame:
-        """One answer per URL. Every action on the result fetches again, so store it."""
-        responses = map_batches(spread(urls.select("url"), "url"), self._fetch_batches, _RESPONSES)
-        return responses.select("*", *fingerprint("body"))
+        """One answer per URL."""
+        return self.fetch_in_turn(urls.withColumns({"queue": F.col("url"), "turn": F.lit(0)}))
 
-    def known_failures(self, urls: DataFrame) -> DataFrame:
-        """None: only trying a URL tells."""
-        return urls.select("url", F.lit(UNREACHABLE).alias("outcome")).limit(0)
+    def fetch_in_turn(self, calls: DataFrame) -> DataFrame:
+        """Work through each queue inside one task, which remembers the outcome of every URL it has tried."""
+        ordered = spread(calls, "queue").sortWithinPartitions("queue", "turn")
+        return map_batches(ordered, self._work_queues, _RESPONSES).select("*", *fingerprint("body"))
 
-    def get(self, url: str) -> tuple[int | None, str, bytes | None]:
-        """The status, outcome and body of one request."""
+    def get(self, url: str, **call: object) -> Response:
+        """Make one request and decode its answer. The other columns of the ``call`` are passed to :meth:`send`."""
+        address, headers = _without_credentials(url)
         try:
-            if urllib.parse.urlsplit(url).scheme not in self.schemes:
-                return None, UNREACHABLE, None
-            encoded = urllib.parse.quote(url, safe=_URL_PUNCTUATION)
-            with urllib.request.urlopen(encoded, timeout=self.timeout_seconds) as response:
-                return response.status, OK, response.read()
-        except urllib.error.HTTPError as error:
-            return error.code, HTTP_ERROR, None
+            status, encoding, body = self.send(address, {"Accept-Encoding": "gzip, deflate", **headers}, call)
         except (OSError, HTTPException, ValueError) as error:
-            timed_out = isinstance(getattr(error, "reason", error), TimeoutError)
-            return None, TIMEOUT if timed_out else UNREACHABLE, None
+            return Response(None, TIMEOUT if isinstance(getattr(error, "reason", error), TimeoutError) else UNREACHABLE)
+        if status is not None and status >= FIRST_ERROR_STATUS:
+            return Response(status, HTTP_ERROR)
+        try:
+            return Response(status, OK, _decoded(body, encoding), encoding)
+        except (OSError, EOFError, ValueError, zlib.error):
+            return Response(status, UNDECODABLE)
+
+    def send(self, url: str, headers: dict[str, str], call: dict) -> tuple[int | None, str | None, bytes]:
+        """The status, ``Content-Encoding`` and undecoded body that the network gives. Override it to use another."""
+        if urllib.parse.urlsplit(url).scheme not in self.schemes:
+            raise ValueError("the scheme is not allowed")
+        request = urllib.request.Request(urllib.parse.quote(url, safe=_URL_PUNCTUATION))
+        for name, value in headers.items():
+            # Credentials must not follow a redirect to another host.
+            request.add_unredirected_header(name, value)
+        try:
+            with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
+                return response.status, response.headers.get("Content-Encoding"), response.read()
+        except urllib.error.HTTPError as error:
+            return error.code, None, b""
+
+    def _work_queues(self, batches: Batches) -> Batches:
+        schema, outcomes, served = to_arrow_schema(_RESPONSES), {}, set()
+
+        def work(calls: list[dict]) -> list[dict]:
+            answers = []
+            for call in calls:
+                if call["queue"] in served:
+                    break
+                if call["url"] not in outcomes:
+                    answers.append({"url": call["url"], **self.get(**call)._asdict()})
+                    outcomes[call["url"]] = answers[-1]["outcome"]
+                if outcomes[call["url"]] == OK:
+                    served.add(call["queue"])
+            return answers
 
-    def _fetch_batches(self, batches: Batches) -> Batches:
-        schema = to_arrow_schema(_RESPONSES)
         with ThreadPoolExecutor(self.connections) as pool:
             for batch in batches:
-                for start in range(0, batch.num_rows, self.connections):
-                    urls = batch.column("url").slice(start, self.connections).to_pylist()
-                    yield pa.record_batch([urls, *map(list, zip(*pool.map(self.get, urls)))], schema)
+                queues = [list(calls) for _, calls in groupby(batch.to_pylist(), key=itemgetter("queue"))]
+                for start in range(0, len(queues), self.connections):
+                    answered = pool.map(work, queues[start : start + self.connections])
+                    yield pa.RecordBatch.from_pylist([answer for answers in answered for answer in answers], schema)
 
 
 @dataclass(frozen=True)
@@ -105,7 +157,7 @@ class RecordedWeb:
         urls = urls.select("url")
         # Fingerprinting before the join keeps the bodies out of it when only the verdict is read.
         answers = (
-            self.responses.withColumn("outcome", self._outcome())
+            self.responses.withColumns({"outcome": self._outcome(), "encoding": F.lit(None).cast("string")})
             .withColumn("body", F.when(F.col("outcome") == OK, F.col("body")))
             .select(*_RESPONSES.names, *fingerprint("body"))
         )
@@ -113,11 +165,10 @@ class RecordedWeb:
         unrecorded = urls.join(self.responses, "url", "left_anti").withColumn("outcome", F.lit(UNREACHABLE))
         return answers.join(urls, "url").unionByName(unrecorded, allowMissingColumns=True)
 
-    def known_failures(self, urls: DataFrame) -> DataFrame:
-        """All failures: the recording says which they are."""
-        verdicts = self.responses.select("url", self._outcome().alias("outcome"))
-        judged = urls.select("url").join(verdicts, "url", "left").fillna({"outcome": UNREACHABLE})
-        return judged.where(F.col("outcome") != OK)
+    def fetch_in_turn(self, calls: DataFrame) -> DataFrame:
+        """The recording tells beforehand where each queue will end."""
+        judged = calls.join(self.responses.select("url", self._outcome().alias("outcome")), "url", "left")
+        return self.fetch(up_to_first_success(judged).select("url").distinct())
 
     def _outcome(self) -> Column:
         status, wait_ms = F.col("http_status"), F.col("wait_ms")
@@ -127,3 +178,40 @@ class RecordedWeb:
             .when(status >= FIRST_ERROR_STATUS, HTTP_ERROR)
             .otherwise(OK)
         )
+
+
+def up_to_first_success(calls: DataFrame) -> DataFrame:
+    """The calls of each ``queue`` whose ``turn`` is not after one that has the ``outcome`` ``ok``."""
+    ends = calls.where(F.col("outcome") == OK).groupBy("queue").agg(F.min("turn").alias("last_turn"))
+    return lookup(calls, ends, "queue").where(F.col("turn") <= F.coalesce("last_turn", "turn")).drop("last_turn")
+
+
+def _without_credentials(url: str) -> tuple[str, dict[str, str]]:
+    """The URL to ask for, and the header that carries the user and password it held, if any."""
+    parts = re.fullmatch(_WITH_CREDENTIALS, url)
+    if not parts:
+        return url, {}
+    scheme, credentials, rest = parts.groups()
+    user, _, password = credentials.partition(":")
+    token = base64.b64encode(urllib.parse.unquote_to_bytes(f"{user}:{password}")).decode()
+    return scheme + rest, {"Authorization": f"Basic {token}"}
+
+
+def _decoded(body: bytes, encoding: str | None) -> bytes:
+    """Undo the codings that ``Content-Encoding`` lists, and no others: a ``.gz`` file stays compressed."""
+    for coding in reversed(re.findall(r"[^\s,]+", (encoding or "").lower())):
+        if coding in ("gzip", "x-gzip"):
+            body = gzip.decompress(body)
+        elif coding == "deflate":
+            body = _inflated(body)
+        elif coding != "identity":
+            raise ValueError(f"unknown content coding {coding}")
+    return body
+
+
+def _inflated(body: bytes) -> bytes:
+    try:
+        return zlib.decompress(body)
+    except zlib.error:
+        # Some servers leave out the zlib wrapper that the standard asks for.
+        return zlib.decompress(body, -zlib.MAX_WBITS)

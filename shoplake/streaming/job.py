@@ -16,7 +16,8 @@ from pyspark.sql.types import StructType
 from shoplake.errors import LakeError
 from shoplake.lake import Lake
 from shoplake.session import temporary_settings
-from shoplake.sources.partitioned import DayDataset, KeyedTable
+from shoplake.sources.keyed import KeyedTable
+from shoplake.sources.partitioned import DayDataset
 from shoplake.sources.tables import existing, literal_table
 
 
@@ -88,28 +89,24 @@ class MergeJob(StreamJob):
 
     key: ClassVar[tuple[str, ...]]
 
-    @abstractmethod
-    def bucket(self) -> Column:
-        """The bucket of a row of the table; see :class:`KeyedTable`."""
-
     @abstractmethod
     def summarise(self, rows: DataFrame) -> DataFrame:
         """The table as it would be if ``rows`` were all there is."""
 
     @abstractmethod
     def combine(self, summaries: DataFrame) -> DataFrame:
-        """Reduce the union of two such tables to one."""
+        """Reduce the union of several such tables to one."""
 
     @cached_property
     def table(self) -> KeyedTable:
         """The stored table."""
         spark = self.lake.spark
         columns = self.summarise(literal_table(spark, [], self.schema)).schema
-        return KeyedTable(spark, self.lake.path(f"live/{self.name}"), columns, self.key, self.bucket())
+        return KeyedTable(spark, self.lake.path(f"live/{self.name}"), columns, self.key, self.combine)
 
     def merge_batch(self, rows: DataFrame, label: str) -> None:
         """Merge one batch. Merging the last one again changes nothing."""
-        self.table.merge(self.summarise(rows), lambda stored, new: self.combine(stored.unionByName(new)), label)
+        self.table.merge(self.summarise(rows), label)
 
     def writers(self, rows: DataFrame) -> list[DataStreamWriter]:
         return [rows.writeStream.foreachBatch(lambda batch, number: self.merge_batch(batch, self.batch_label(number)))]

@@ -19,7 +19,7 @@ from shoplake.orders.lines import check_lines, loadable_rows, rejected_lines
 from shoplake.orders.store import Store
 from shoplake.orders.versions import missed_its_extract
 from shoplake.schemas import BRONZE_ROWS, EXTRACT, ORDER_VERSIONS, RAW_LINES
-from shoplake.sources.partitioned import DayDataset, id_range_bucket
+from shoplake.sources.partitioned import DayDataset
 from shoplake.streaming.job import MergeJob, StreamJob, append_to
 
 VISIT_GAP = timedelta(minutes=30)
@@ -90,9 +90,6 @@ class DailyTotals(MergeJob):
             rows.write.format("noop").mode("append").save()
         super().merge_batch(rows, label)
 
-    def bucket(self) -> Column:
-        return F.year("order_day")
-
     def summarise(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(F.col("order_date").cast("date").alias("order_day")).agg(
             F.count("*").alias("row_count"),
@@ -132,9 +129,6 @@ class CurrentOrders(MergeJob):
     schema = ORDER_VERSIONS
     key = ("order_id",)
 
-    def bucket(self) -> Column:
-        return id_range_bucket("order_id")
-
     def summarise(self, rows: DataFrame) -> DataFrame:
         return self.combine(rows)
 
@@ -150,9 +144,6 @@ class CustomerDimension(MergeJob):
     key = ("customer_id",)
     attributes = ("customer_name", "customer_email")
 
-    def bucket(self) -> Column:
-        return id_range_bucket("customer_id")
-
     def summarise(self, rows: DataFrame) -> DataFrame:
         day = F.col("order_date")
         seen = {f"{name}_seen": F.when(F.col(name).isNotNull(), day) for name in self.attributes}
@@ -180,7 +171,7 @@ class CustomerDimension(MergeJob):
 class CustomerVisits(MergeJob):
     """Groups each customer's orders into visits that end after a pause of more than ``gap``.
 
-    Visits are stored cut at midnight, so a late order touches only the bucket of its own day,
+    Visits are stored cut at midnight, so a late order meets only its customer's visits of that day,
     where it may join two visits into one. Reading joins the pieces across midnight.
     """
 
@@ -192,9 +183,6 @@ class CustomerVisits(MergeJob):
         super().__init__(lake)
         self.gap = gap
 
-    def bucket(self) -> Column:
-        return F.unix_date("visit_day")
-
     def summarise(self, rows: DataFrame) -> DataFrame:
         # Orders in one slot no longer than the gap belong to one visit, so they can be added up first.
         slot = F.window("order_date", f"{int(self.gap.total_seconds())} seconds")

@@ -35,6 +35,11 @@ def map_groups(rows: DataFrame, key: str, task: Callable[[pa.Table], pa.Table],
     return rows.groupBy(key).applyInArrow(task, schema)
 
 
+def rows_of(batches: Batches) -> Iterator[dict]:
+    """The rows of a task's batches one by one, for work that is paid per row anyway."""
+    return (row for batch in batches for row in batch.to_pylist())
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of ``rows``.
 

@@ -85,12 +85,12 @@ class Awkward:
         self.pick = self.random.choice
 
     def tables(self) -> dict[str, list[tuple]]:
-        """All ten tables."""
+        """All tables."""
         pick, files = self.pick, self.landed_files()
         line_days = [*HISTORY_DAYS[-2:], date(2025, 7, 9)]
         lines = [(pick(line_days), self.line()) for _ in range(400)]
         lines += [(HISTORY_DAYS[0], HEADER_LINE), (HISTORY_DAYS[1], csv_record(self.bronze_row()[:-1]))]
-        return {
+        tables = {
             "ops_customers": [(pick(range(-2, 60)), pick(TEXTS), pick(EMAILS)) for _ in range(70)],
             "ops_products": [(number, pick(TEXTS), pick(TEXTS[:9]), pick(AMOUNTS)) for number in range(-1, 14)],
             "ops_orders": self.with_repeats(self.order_versions()),
@@ -102,6 +102,27 @@ class Awkward:
             "ingest_log": self.with_repeats([self.log_row(pick(files[:60])) for _ in range(200)]),
             "ledger_entries": [self.ledger_entry(number) for number in self.random.sample(range(-9, 400), 300)],
         }
+        blockers = [f"files/tills/{STORE_DAYS[1]}/a.csv/inner", f"files/Tills/{STORE_DAYS[2]}"]
+        tables["landed_files"] = files + [(path, self.moment(), b"in the way") for path in blockers]
+        return tables | self.past_layers(tables["bronze_orders"])
+
+    def past_layers(self, bronze: list[tuple]) -> dict[str, list[tuple]]:
+        """Raw files that equal bronze, lack a row or are damaged; an old quarantine; and facts that have drifted."""
+        same, short, emptied, *damaged = HISTORY_DAYS[:5]
+        lines_of = {day: [csv_record(row[:-1]) for row in bronze if row[-1] == day] for day in (same, short)}
+        files = [(same, [HEADER_LINE, *lines_of[same]]), (short, lines_of[short][1:]), (emptied, [])]
+        files += [(STORE_DAYS[0], []), *((day, [self.line() or "" for _ in range(60)]) for day in damaged * 2)]
+        facts = [(*row[:3], row[5], *row[8:]) for row in bronze]
+        return {
+            "raw_order_files": [(number - 2, day, self.file(lines)) for number, (day, lines) in enumerate(files)],
+            "quarantined_lines": [(number, self.pick(HISTORY_DAYS), self.line()) for number in range(150)],
+            "silver_facts": [*facts[1:], facts[-1], (*facts[0][:-1], STORE_DAYS[3])],
+        }
+
+    def file(self, lines: list[str]) -> bytes:
+        line_end = self.pick(["\n", "\r\n"])
+        text = self.pick(["", BYTE_ORDER_MARK]) + "".join(line + line_end for line in lines)
+        return self.pick([text, text.removesuffix(line_end)]).encode()
 
     def mostly(self, usual: object, *unusual: object) -> object:
         """``usual`` three times in four."""

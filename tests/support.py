@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shoplake.lake import Lake
 from shoplake.orders.store import Store
 from shoplake.schemas import BRONZE_ROWS, CUSTOMERS, ORDERS, PRODUCTS, RAW_LINES
 from shoplake.sources.tables import literal_table
@@ -26,6 +27,8 @@ class Stopped(Exception):
 
 def data_dir(name: str) -> str:
     """One of the table folders under ``TEST_DATA_DIR``; the test is skipped if that one is absent."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the test tables")
     folder = Path(os.environ["TEST_DATA_DIR"]) / name
     if not folder.is_dir():
         pytest.skip(f"{folder} does not exist")
@@ -52,6 +55,14 @@ def data_files(folder: str) -> set[Path]:
     return set(local(folder).rglob("part-*"))
 
 
+def deliver_file(lake: Lake, day: date, text: str, name: str = "orders.csv") -> Path:
+    """Put a file into a day's raw folder, as another tool would."""
+    path = local(lake.raw_orders.path(day)) / name
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(text.encode())
+    return path
+
+
 def bronze_row(order_id: int, day: date, **changes: object) -> tuple:
     """An ordinary bronze row, with ``changes`` to its columns."""
     ordinary = (order_id, day, 1, "Ada", "ada@example.com", 1, "Mug", "Home", 2, 5.0, 10.0, "paid", day)
@@ -88,21 +99,26 @@ def run_sql(sql: str, folder: str) -> pa.Table:
     return pa.table(connection.sql(sql))
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
-    """Assert equal column names, types and rows. Doubles may differ in their last digits."""
+def assert_matches_sql(result: DataFrame, sql: str, folder: str, ordered: bool = False) -> None:
+    """Assert equal column names, types and rows, optionally in order. Doubles may differ in their last digits."""
     actual, expected = result.toArrow(), run_sql(sql, folder)
     assert actual.column_names == expected.column_names
     assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
     assert actual.num_rows == expected.num_rows
-    for ours, theirs in zip(_sorted_rows(actual), _sorted_rows(expected)):
+    arrange = _rows if ordered else _sorted_rows
+    for ours, theirs in zip(arrange(actual), arrange(expected)):
         assert all(map(_same, ours, theirs)), f"{ours} != {theirs}"
 
 
+def _rows(rows: pa.Table) -> list[tuple]:
+    return list(zip(*(values.to_pylist() for values in rows.columns)))
+
+
 def _sorted_rows(rows: pa.Table) -> list[tuple]:
     def order(row: tuple) -> str:
         return repr([round(value, 6) + 0.0 if isinstance(value, float) else value for value in row])
 
-    return sorted(zip(*(values.to_pylist() for values in rows.columns)), key=order)
+    return sorted(_rows(rows), key=order)
 
 
 def _same(ours: object, theirs: object) -> bool:

@@ -31,7 +31,8 @@ def test_the_stages_run_one_by_one_on_a_seeded_store(run, tmp_path):
     assert run(f"audit {lake} --first 2025-08-25 --last 2025-08-26")[1].count("NULL") == 2
     assert "fact_orders: 10" in run(f"silver {lake} --merge 2025-08-25")[1]
     assert run(f"daily {lake} --date 2025-08-25 --retries 0 --incremental") == (0, "OK: 5 rows for 2025-08-25\n")
-    assert [run(f"{command} {lake}")[0] for command in ("backfill --retries 0", "compact", "erase")] == [0, 0, 0]
+    commands = ("backfill --retries 0", "compact", "erase", "reconcile", "migrate")
+    assert {run(f"{command} {lake}")[0] for command in commands} == {0}
 
 
 def test_the_store_may_be_a_folder_or_a_catalog_database(run, tmp_path):
@@ -56,6 +57,7 @@ def test_ingestion_reports_failures_and_leaves_a_sound_zone(run, tmp_path):
     assert list(tmp_path.glob("raw/files/*/*/*"))
     assert run(f"fetch {lake} --url https://nowhere.example/a --id a")[0] == 1
     assert "files/" not in run(f"verify --lake {tmp_path}")[1] + run(f"repair {lake}")[1]
+    assert "feed_tables/tills" in run(f"load-feeds --lake {tmp_path}")[1]
 
 
 def test_every_report_runs_on_a_lake(run, tmp_path):

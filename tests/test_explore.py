@@ -1,10 +1,11 @@
 """Exploring, converting and partitioning tables of unknown schema, and loading feeds."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
-from shoplake.errors import MissingInput, UnsafePath
+from shoplake.errors import LakeError, MissingInput, UnsafePath
 from shoplake.explore.convert import convert_csv, demo_sales
 from shoplake.explore.metrics import sum_text_per_key
 from shoplake.explore.overview import explore
@@ -12,7 +13,11 @@ from shoplake.explore.partition import ensure_dates, partition_table
 from shoplake.explore.profile import profile
 from shoplake.explore.roles import Roles, detect_roles
 from shoplake.feeds.load import TILLS, Feed, load_feed
-from tests.support import bag, data_files, table
+from shoplake.feeds.tables import load_feed_tables
+from shoplake.functions.values import as_typed_number
+from shoplake.plans import storage
+from shoplake.session import temporary_settings
+from tests.support import bag, data_dir, data_files, local, run_sql, table
 
 
 def test_roles_follow_the_lists_and_not_the_table():
@@ -43,6 +48,30 @@ def test_a_strict_sum_fails_on_text_that_is_no_number(spark):
         sum_text_per_key(rows, "day", "value", strict=True).collect()
 
 
+def test_numbers_are_read_as_people_type_them(spark):
+    expected = {"+67": 67.0, " 178.2 ": 178.2, ".5": 0.5, "1e3": 1000.0, None: None, "3d": None, "NaN": None}
+    rows, text = table(spark, "text string", zip(expected)), F.col("text")
+    assert dict(rows.select(text, as_typed_number(text)).collect()) == expected
+    assert rows.limit(5).select(as_typed_number(text, strict=True).alias("n")).dropna().count() == 4
+    with pytest.raises(Exception, match="no number: 3d"):
+        rows.where(text == "3d").select(as_typed_number(text, strict=True)).collect()
+
+
+def test_an_export_keeps_its_order_in_its_files(spark):
+    folder = data_dir("sf0.001")
+    files = sorted(storage.csv_sink(spark, folder).inputFiles())
+    keys = [line.partition(",")[0] for file in files for line in local(file).read_text().splitlines()[1:]]
+    assert [int(key) if key else None for key in keys] == run_sql(storage.CSV_SINK_SQL, folder)["day_key"].to_pylist()
+
+
+def test_the_files_of_a_dataset_are_listed_in_order(spark):
+    folder = data_dir("sf0.001")
+    paths = [row.path for row in storage.dataset_files(spark, folder).where("bytes > 0").collect()]
+    days = run_sql("SELECT DISTINCT strftime(extract_day, 'year=%Y/month=%m/day=%d') FROM bronze_orders", folder)
+    assert paths == sorted(paths) and all(path.endswith(".parquet") for path in paths)
+    assert {path.rpartition("/")[0] for path in paths} == set(days[0].to_pylist())
+
+
 def test_a_profile_takes_maps_and_odd_names(spark):
     values = [(0.0, {"x": 1, "y": 2}), (-0.0, {"y": 2, "x": 1}), (2.0, None)]
     rows = table(spark, "`A.b` double, m map<string,int>", values)
@@ -58,6 +87,28 @@ def test_conversion_types_columns_by_all_their_values(spark, tmp_path):
     assert (conversion.rows, len(conversion.head)) == (5001, 5)
 
 
+def test_conversion_keeps_quoted_line_ends_and_pads_short_records(spark, tmp_path):
+    (tmp_path / "in.csv").write_bytes(b'\r\nid,note,none\r\n1,"a\r\nb\rc\n",\r\n\r\n2\r\n3,5" disk\r\n')
+    converted = convert_csv(spark, str(tmp_path / "in.csv"), str(tmp_path / "out")).table
+    assert converted.dtypes == [("id", "bigint"), ("note", "string"), ("none", "double")]
+    assert bag(converted) == bag([(1, "a\r\nb\rc\n", None), (2, None, None), (3, '5" disk', None)])
+
+
+@pytest.mark.parametrize(("record", "fault"), [("1,2,3", "more fields"), ('1,"open', "broken quoting")])
+def test_conversion_names_the_line_that_it_cannot_read(spark, tmp_path, record, fault):
+    (tmp_path / "in.csv").write_text(f"a,b\n1,2\n{record}\n4,5\n")
+    with pytest.raises(LakeError, match=f"line 3 of .* has {fault}"):
+        convert_csv(spark, str(tmp_path / "in.csv"), str(tmp_path / "out"))
+
+
+def test_one_large_file_with_quoted_line_breaks_is_converted_by_several_tasks(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("id,note\n" + "".join(f'{number},"a\n{number},b"\n' for number in range(20_000)))
+    with temporary_settings(spark, {"spark.sql.files.openCostInBytes": "1k"}):
+        converted = convert_csv(spark, str(tmp_path / "in.csv"), str(tmp_path / "out")).table
+    assert bag(converted) == bag((number, f"a\n{number},b") for number in range(20_000))
+    assert len(converted.inputFiles()) > 1
+
+
 def test_conversion_names_unnamed_columns_but_refuses_files_that_disagree(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in/a.csv").write_text(",day,sales\n0,1,2\n")
@@ -81,14 +132,21 @@ def test_only_a_missing_csv_gives_the_demo_table(spark, tmp_path):
     assert (conversion.table.columns, conversion.rows) == (["a", "b"], 0)
 
 
-def test_dates_are_added_only_if_absent_and_shared_when_days_run_out(spark):
+def test_dates_are_added_only_if_absent_and_shared_only_on_request(spark):
     dated = table(spark, "date date", [(None,)])
     assert ensure_dates(dated, ["date"]) is dated
     assert ensure_dates(spark.range(2).toDF("Date"), ["Date"]).columns == ["Date_original", "row_index", "date"]
-    crowded = ensure_dates(spark.range(0, 70, 10), ["id"], max_days=3).orderBy("id")
+    crowded = ensure_dates(spark.range(0, 70, 10), ["id"], rows_per_day=3).orderBy("id")
     assert [row.date.day for row in crowded.collect()] == [1, 1, 1, 2, 2, 2, 3]
 
 
+def test_a_long_table_gets_a_day_per_row_until_the_calendar_ends(spark):
+    dates = dict(ensure_dates(spark.range(40_000), ["id"]).select("id", "date").collect())
+    assert dates == {number: date(2024, 1, 1) + timedelta(days=number) for number in range(40_000)}
+    with pytest.raises(LakeError, match="at least 3 rows on a day"):
+        ensure_dates(spark.range(5), ["id"], first=date(9999, 12, 30))
+
+
 def test_partitioning_dates_a_dateless_table_and_replaces_the_output(spark, tmp_path):
     source, target = str(tmp_path / "in"), str(tmp_path / "out")
     demo_sales(spark).coalesce(1).write.parquet(source)
@@ -132,3 +190,20 @@ def test_a_feed_is_loaded_from_the_raw_zone_and_its_losses_are_reported(spark, l
         ]
     )
     assert (load.unreadable_files, load.bad_records, load.problems.count()) == (2, 1, 3)
+
+
+def test_each_source_gets_a_table_with_all_its_columns(spark, lake):
+    # The damaged files are made up for the test.
+    files = {
+        "files/shop/d/a.csv": b"N,out_path,n\n1,x,9\n2\n3,y,9,too long\n",
+        "files/shop/d/b.csv": b"n,gap\n2.5,NA\n",
+        "files/shop/d/header.csv": b"never,used\n",
+        "files/shop/d/cut.csv": b'n\n"1',
+        "files/Shop/d/a.csv": b"n\n7\n",
+    }
+    lake.raw_zone.write(table(spark, "out_path string, content binary", files.items()))
+    load = load_feed_tables(lake)
+    tables = {entry.source_id: spark.read.parquet(entry.path).drop("out_path") for entry in load.tables}
+    assert tables["shop"].dtypes[1:] == [("gap", "double"), ("n", "double"), ("out_path_2", "string")]
+    assert bag(tables["shop"]) == bag([(1, None, 1.0, "x"), (2, None, 2.0, None), (1, None, 2.5, None)])
+    assert bag(tables["Shop"]) == bag([(1, 7)]) and (load.unreadable_files, load.overlong_records) == (1, 1)

@@ -7,6 +7,7 @@ from datetime import date, datetime
 from unittest.mock import MagicMock
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoplake.errors import IngestFailed
 from shoplake.ingest.audit import verify_files
@@ -14,7 +15,9 @@ from shoplake.ingest.landing import Ingestion
 from shoplake.ingest.repair import repair
 from shoplake.schemas import MANIFEST, REQUESTS
 from shoplake.sources.manifest import Manifest
+from shoplake.sources.raw_zone import deal_copies
 from shoplake.sources.web import LiveWeb, RecordedWeb
+from shoplake.streaming.files import FileIngest
 from tests.support import Stopped, bag, data_files, local, table
 
 DAY = date(2025, 8, 25)
@@ -27,13 +30,18 @@ class CountingWeb:
 
     recording: RecordedWeb
     fetched: list = field(default_factory=list)
+    passes: int = 0
 
     def fetch(self, urls):
-        self.fetched += [row.url for row in urls.collect()]
-        return self.recording.fetch(urls)
+        return self._noted(self.recording.fetch(urls))
 
-    def known_failures(self, urls):
-        return self.recording.fetch(urls).limit(0)
+    def fetch_in_turn(self, calls):
+        return self._noted(self.recording.fetch_in_turn(calls))
+
+    def _noted(self, answers):
+        self.passes += 1
+        self.fetched += [row.url for row in answers.select("url").collect()]
+        return answers
 
 
 def web_of(spark, bodies):
@@ -100,6 +108,35 @@ def test_a_table_of_requests_acts_like_single_calls_and_fetches_no_more(spark, l
     assert sorted(ingestion.web.fetched) == sorted(needed)
 
 
+def test_any_number_of_dead_urls_takes_two_passes(spark, lake):
+    dead = [f"dead{number}/a" for number in range(200)]
+    ingestion = Ingestion(lake, web_of(spark, {"live/a": b"1", "spare/a": b"2"}))
+    ingestion.run(requests_of(spark, [(url, False) for url in [*dead, "live/a", "spare/a"]]))
+    assert ingestion.web.passes == 2 and sorted(ingestion.web.fetched) == sorted([*dead, "live/a"])
+    assert stored(lake) == {f"{FOLDER}/a": b"1"}
+
+
+def test_a_task_tries_each_queue_until_its_first_success(spark, tmp_path):
+    for name in "bc":
+        (tmp_path / name).write_text(name)
+    queues = {"first": "xybc", "hopeless": "zz"}
+    calls = [(queue, turn, (tmp_path / name).as_uri()) for queue in queues for turn, name in enumerate(queues[queue])]
+    answers = LiveWeb(schemes=("file",)).fetch_in_turn(table(spark, "queue string, turn int, url string", calls[::-1]))
+    assert sorted((row.url[-1], row.body) for row in answers.collect()) == [("b", b"b"), *zip("xyz", [None] * 3)]
+
+
+def test_the_targets_of_one_payload_are_split_before_they_meet_it(spark, lake):
+    payloads = table(spark, "checksum string, content binary", [("hot", b"1"), ("cold", b""), ("unused", b"3")])
+    wanted = [("cold", "cold"), *(("hot", f"hot/{number}") for number in range(600))]
+    targets = table(spark, "checksum string, out_path string", wanted)
+
+    dealt = deal_copies(payloads, targets).withColumn("task", F.spark_partition_id()).where("checksum = 'hot'")
+    shares = dealt.groupBy("task").agg(F.count("content")).collect()
+    assert len(shares) == min(10, spark.sparkContext.defaultParallelism) and {copies for _, copies in shares} == {1}
+    lake.raw_zone.write_copies(payloads, targets)
+    assert stored(lake) == {path: b"1" if checksum == "hot" else b"" for checksum, path in wanted}
+
+
 def test_failed_requests_fail_the_call_after_the_others_are_recorded(spark, lake):
     ingestion = Ingestion(lake, web_of(spark, {"x/good": b"", "x/..": b"escape"}))
     with pytest.raises(IngestFailed, match=r"2 request.*x/dead \(unreachable\); x/\.\. \(unsafe_target\)"):
@@ -116,6 +153,8 @@ def test_a_target_that_a_folder_or_file_stands_in_the_way_of_fails_alone(spark,
         with pytest.raises(IngestFailed, match="unsafe_target"):
             ingestion.ingest_url("x/taken", source, DAY)
     assert stored(lake) == blockers and not ingestion.web.fetched
+    blocked = [(f"files/{source}/{DAY}/taken", 0, 0, 1, None, None) for source in ("feed", "flat")]
+    assert bag(FileIngest(ingestion).read()) == bag(blocked)
 
 
 def test_files_landed_by_a_stopped_run_get_their_manifest_rows_without_a_second_fetch(spark, lake, monkeypatch):

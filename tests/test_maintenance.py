@@ -1,27 +1,55 @@
-"""Jobs that change a loaded lake: catch-up, upsert, compaction and erasure."""
+"""Jobs that change a loaded lake: catch-up, upsert, compaction, erasure, repair and migration."""
 
 import shutil
 from dataclasses import replace
 from datetime import date
+from unittest.mock import MagicMock
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from shoplake.errors import MalformedDays
+from shoplake.orders import repair
 from shoplake.orders.bronze import import_history, load_raw_days, read_bronze
-from shoplake.orders.catchup import catch_up
+from shoplake.orders.catchup import catch_up, catch_up_silver
 from shoplake.orders.compaction import Compaction, compact, partition_sizes
 from shoplake.orders.current import current_facts, rebuild_from_history, upsert_lines
 from shoplake.orders.daily import DailyRun, Retry
-from shoplake.orders.erasure import erase_deleted_customers
+from shoplake.orders.erasure import RawErasure, erase_deleted_customers, erase_from_extracts
 from shoplake.orders.extract import extract_days, read_extracts
-from shoplake.orders.silver import build_silver
+from shoplake.orders.lines import HEADER_LINE
+from shoplake.orders.migration import migrate_bronze
+from shoplake.orders.silver import build_silver, read_facts, read_star
 from shoplake.quality.layers import audit_layers
-from shoplake.schemas import BRONZE_ROWS
+from shoplake.schemas import BRONZE_ROWS, EXTRACT
+from shoplake.sources.catalog import Database
 from shoplake.sources.partitioned import PartitionedDataset
-from tests.support import Stopped, bag, bronze_row, data_files, lines_table, local, order_line, small_store, table
+from tests.support import (
+    Stopped,
+    bag,
+    bronze_row,
+    data_files,
+    deliver_file,
+    lines_table,
+    local,
+    order_line,
+    small_store,
+    table,
+)
 
-ONE, TWO = date(2025, 8, 1), date(2025, 8, 2)
+ONE, TWO, THREE = (date(2025, 8, day) for day in (1, 2, 3))
+GONE = {"customer_id": 2, "customer_name": "Gone", "customer_email": "gone@example.com"}
+
+
+def files_that_mention(lake, word):
+    """The files under the lake, hidden and staged ones too, that hold ``word`` in any case."""
+
+    def content(file):
+        return pq.ParquetFile(file).read().to_pylist() if file.suffix == ".parquet" else file.read_bytes()
+
+    return [file for file in local(lake.root).rglob("*") if file.is_file() and word in str(content(file)).lower()]
 
 
 def append(spark, lake, rows):
@@ -54,6 +82,79 @@ def test_an_audit_names_the_first_layer_that_is_behind(spark, lake):
     assert stale_layers() == {ONE: None, TWO: "silver"}
 
 
+def test_silver_catches_up_with_days_that_a_stopped_catch_up_left_in_bronze(spark, lake):
+    DailyRun(lake, small_store(spark, {ONE: 1}), Retry(retries=0)).run([ONE])
+    store = small_store(spark, {ONE: 3})
+    catch_up(lake, store)
+    assert catch_up(lake, store).where("reloaded").isEmpty()
+    catch_up_silver(lake, store)
+    assert read_facts(lake).count() == 3
+
+
+@pytest.fixture
+def drifted(spark, lake):
+    """A day whose extract has another name and quantity, one whose extract is damaged, and one without any."""
+    import_history(lake, table(spark, BRONZE_ROWS, [bronze_row(1, day) for day in (ONE, TWO, THREE)]))
+    build_silver(lake)
+    deliver_file(lake, ONE, order_line(1, ONE, customer_id=5, qty=9))
+    deliver_file(lake, TWO, f"{order_line(1, TWO, customer_name='Other')}\ncut off")
+    return lake
+
+
+def test_an_audit_compares_names_too_and_takes_days_without_an_extract(drifted):
+    expected = [(ONE, 1, 0, 1, 1, "bronze"), (TWO, 1, 1, 1, 1, "bronze"), (THREE, None, None, 1, 1, None)]
+    assert bag(audit_layers(drifted)) == bag(audit_layers(drifted, [ONE, TWO, THREE])) == bag(expected)
+
+
+def test_a_repair_that_stops_before_silver_is_completed_and_then_has_nothing_to_do(drifted, monkeypatch):
+    sound = {file for file in data_files(drifted.root) if file.parent.name.endswith(("02", "03"))}
+    with monkeypatch.context() as patched, pytest.raises(Stopped):
+        patched.setattr(repair, "realign_star", MagicMock(side_effect=Stopped))
+        repair.repair_layers(drifted)
+
+    repairs = repair.repair_layers(drifted)
+
+    assert repairs == [repair.DayRepair(day, "held" if day == TWO else "kept", day == ONE) for day in (ONE, TWO, THREE)]
+    assert bag(read_star(drifted).select("customer_id", "qty")) == bag([(5, 9), (1, 2), (1, 2)])
+    files = data_files(drifted.root)
+    with pytest.raises(MalformedDays, match="2025-08-02$"):
+        repair.require_none_held(repair.repair_layers(drifted))
+    assert len(sound) == 4 and sound < files == data_files(drifted.root)
+
+
+def store_inferred(lake, day, name="orders.parquet", **changes):
+    """Store one row as a loader that infers its types would."""
+    folder = local(lake.bronze.day_path(day))
+    folder.mkdir(parents=True, exist_ok=True)
+    row = dict(zip(EXTRACT.names, bronze_row(1, day, order_date=day.isoformat()))) | changes
+    pq.write_table(pa.Table.from_pylist([row]), folder / name)
+    return folder / name
+
+
+def test_a_migration_rewrites_only_partitions_of_other_types(spark, lake):
+    import_history(lake, table(spark, BRONZE_ROWS, [bronze_row(2, TWO), bronze_row(3, THREE)]))
+    store_inferred(lake, ONE, qty=2.0, status=float("nan"), category=None)
+    store_inferred(lake, TWO, unit_price=5)
+    typed = data_files(lake.bronze.day_path(THREE))
+
+    assert migrate_bronze(lake) == [ONE, TWO]
+
+    rows = [bronze_row(1, ONE, status=None, category=None), bronze_row(1, TWO)]
+    rows += [bronze_row(2, TWO), bronze_row(3, THREE)]
+    assert bag(read_bronze(lake)) == bag(rows)
+    assert bag(read_facts(lake).select("order_id", "order_date")) == bag(row[:2] for row in rows)
+    files = data_files(lake.bronze.path)
+    assert migrate_bronze(lake) == [] and typed < files == data_files(lake.bronze.path)
+
+
+def test_a_value_that_does_not_fit_keeps_its_partition_as_it_was(lake):
+    kept = [store_inferred(lake, ONE, qty=2.5), store_inferred(lake, TWO, order_date="2025-8-2")]
+    store_inferred(lake, THREE)
+    with pytest.raises(MalformedDays, match="2025-08-01, 2025-08-02$"):
+        migrate_bronze(lake)
+    assert all(file.exists() for file in kept) and bag(read_bronze(lake, [THREE])) == bag([bronze_row(1, THREE)])
+
+
 def test_applying_the_same_lines_again_writes_nothing(spark, lake):
     facts = current_facts(lake)
     rebuild_from_history(facts, table(spark, BRONZE_ROWS, [bronze_row(1, ONE), bronze_row(1, ONE), bronze_row(2, ONE)]))
@@ -114,8 +215,7 @@ def test_a_compaction_that_stops_between_dropping_and_moving_a_partition_loses_n
 
 
 def test_erasure_leaves_no_copy_and_spares_everything_else(spark, lake):
-    gone = {"customer_id": 2, "customer_name": "Gone", "customer_email": "gone@example.com"}
-    history = [bronze_row(1, ONE), bronze_row(2, TWO), bronze_row(3, TWO, **gone)]
+    history = [bronze_row(1, ONE), bronze_row(2, TWO), bronze_row(3, TWO, **GONE)]
     import_history(lake, table(spark, BRONZE_ROWS, history))
     build_silver(lake)
     customers, clean = table(spark, "customer_id bigint", [(1,), (1,)]), data_files(lake.bronze.day_path(ONE))
@@ -127,5 +227,58 @@ def test_erasure_leaves_no_copy_and_spares_everything_else(spark, lake):
     assert bag(lake.warehouse.table("dim_customer")) == bag([(1, "Ada", "ada@example.com"), (2, None, None)])
     files = data_files(lake.root)
     assert clean < files
-    assert not any("gone" in str(pq.ParquetFile(file).read().to_pylist()).lower() for file in files)
+    assert not files_that_mention(lake, "gone")
     assert erase_deleted_customers(lake, customers) == [] and data_files(lake.root) == files
+
+
+@pytest.mark.parametrize("stopped", ["compaction", "bronze", "dimension"])
+def test_erasure_is_complete_after_a_job_was_stopped_while_publishing(spark, lake, monkeypatch, stopped):
+    for row in (bronze_row(1, ONE), bronze_row(2, ONE, **GONE)):
+        append(spark, lake, [row])
+    build_silver(lake)
+    customers = table(spark, "customer_id bigint", [(1,)])
+    owner, folder = (PartitionedDataset, lake.bronze.day_path(ONE))
+    if stopped == "dimension":
+        owner, folder = Database, lake.warehouse.path("dim_customer")
+
+    def drop_and_stop(*_):
+        shutil.rmtree(local(folder))
+        raise Stopped
+
+    with monkeypatch.context() as patched, pytest.raises(Stopped):
+        patched.setattr(owner, "_write", drop_and_stop)
+        compact(lake.bronze) if stopped == "compaction" else erase_deleted_customers(lake, customers)
+    assert lake.warehouse.table("dim_customer").count() == 2
+    compact(lake.bronze)
+
+    erase_deleted_customers(lake, customers)
+
+    assert bag(read_star(lake).select("order_id", "customer_name")) == bag([(1, "Ada"), (2, None)])
+    assert read_bronze(lake).count() == 2 and not files_that_mention(lake, "gone")
+
+
+def test_erasure_changes_nothing_in_the_raw_files_but_what_it_erases(spark, lake):
+    def text(name, email, cut_off):
+        # The damaged lines are made up for the test.
+        kept = order_line(1, ONE, status="é")
+        gone = order_line(2, ONE, customer_id='"2"', customer_name=name, customer_email=email)
+        return f"\ufeff{HEADER_LINE}\r\n{kept}\n{gone}\r\n\n3,x,2,{cut_off}\r\nno,customer"
+
+    file = deliver_file(lake, ONE, text('"Gone,\r\n""É"""', "gone@example.com", '"Gone'))
+    untouched = deliver_file(lake, TWO, order_line(4, TWO))
+    modified, customers = untouched.stat().st_mtime_ns, table(spark, "customer_id bigint", [(1,)])
+    load_raw_days(lake, [ONE])
+
+    assert erase_from_extracts(lake, customers) == RawErasure(1, [ONE], unattributed_records=4)
+
+    erase_deleted_customers(lake, customers)
+    assert file.read_bytes() == text("", "", "").encode() and untouched.stat().st_mtime_ns == modified
+    assert bag(lake.quarantine.read().select("line")) == bag([("",), ("3,x,2,",), ("no,customer",)])
+    assert bag(lake.bronze.read(annotated=True).select("source_file", "line_no")) == bag(zip([file.name] * 2, [2, 3]))
+    assert not files_that_mention(lake, "gone") and erase_from_extracts(lake, customers) == RawErasure(0, [], 4)
+
+
+def test_an_extract_that_spark_wrote_stays_readable_after_erasure(spark, lake):
+    extract_days(lake, small_store(spark, {ONE: 2}), [ONE])
+    erase_from_extracts(lake, table(spark, "customer_id bigint", [(1,)]))
+    assert bag(read_extracts(lake, [ONE]).select("customer_name")) == bag([("Ada",), (None,)])

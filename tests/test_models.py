@@ -157,10 +157,13 @@ def test_active_customers_are_estimated_closely(spark, tables):
             assert row[f"active_{span}d"] == pytest.approx(history[recent].customer_id.nunique(), rel=0.03, abs=1)
 
 
-def test_sketches_built_in_steps_equal_those_built_at_once(spark, lake, shop):
+def test_sketches_of_loaded_reloaded_and_emptied_days_equal_those_built_at_once(spark, lake, shop):
     bronze, stored = read_table(spark, shop, "bronze_orders"), sketches.customer_sketches(lake)
-    for loaded in (F.col("extract_day") < JUNE, F.col("extract_day") >= JUNE):
-        sketches.add_to_sketches(stored, bronze.where(loaded))
+    for loaded in (F.col("extract_day") < JUNE, F.col("extract_day") >= JUNE, F.col("extract_day") == JUNE):
+        sketches.update_sketches(stored, bronze.where(loaded))
+    mistaken = JUNE.replace(year=2030)
+    sketches.update_sketches(stored, bronze.withColumn("extract_day", F.lit(mistaken)))
+    sketches.update_sketches(stored, bronze.limit(0), [mistaken])
     at_once = sorted(analytics.approx_active_customers(spark, shop).collect())
     for stepwise, whole in zip(sorted(sketches.active_customers(stored.read()).collect()), at_once, strict=True):
         assert stepwise[:2] == whole[:2] and stepwise[2:] == pytest.approx(whole[2:], rel=0.01)

@@ -13,7 +13,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shoplake.operators.components import component_roots
-from shoplake.operators.cooccurrence import shared_basket_counts
+from shoplake.operators.cooccurrence import basket_tiles, shared_basket_counts
 from shoplake.operators.id_sets import cube_with_distinct_ids, rows_at_run_edges
 from shoplake.operators.itemsets import frequent_itemsets
 from shoplake.operators.joins import with_group_totals
@@ -86,23 +86,31 @@ def test_a_long_shuffled_chain_is_one_component(spark):
     assert roots_of(spark, list(zip(chain, chain[1:]))) == dict.fromkeys(range(1, 600), 0)
 
 
-@pytest.mark.parametrize("items_per_tile", [7, 1024])
-def test_shared_baskets_equal_brute_force(spark, items_per_tile):
+@pytest.mark.parametrize("items_per_strip", [7, 1024])
+def test_shared_baskets_equal_brute_force(spark, items_per_strip):
     draw = random.Random(1)
     baskets = [draw.sample(range(-5, 55), size) for size in [60, 59, *draw.choices(range(1, 6), k=40_000)]]
     contents = table(spark, "basket int, item bigint", [(n, item) for n, items in enumerate(baskets) for item in items])
     expected = Counter(pair for items in baskets for pair in combinations(sorted(items), 2))
-    actual = shared_basket_counts(contents, ["basket"], "item", 60, items_per_tile)
+    actual = shared_basket_counts(contents, ["basket"], "item", items_per_strip)
     assert bag(actual) == bag((*pair, count) for pair, count in expected.items())
 
 
-@pytest.mark.parametrize("counters_per_pass", [200, 10_000])
-def test_frequent_itemsets_equal_brute_force(spark, counters_per_pass):
+def test_every_huge_basket_is_split_over_tasks(spark):
+    contents = spark.range(4000).select((F.col("id") % 2).alias("basket"), F.col("id").alias("item"))
+    tiles = basket_tiles(contents, ["basket"], "item", 100).withColumn("task", F.spark_partition_id()).collect()
+    tasks = [{tile.task for tile in tiles if tile["items"][0] % 2 == basket} for basket in (0, 1)]
+    assert all(len(own) >= min(4, spark.sparkContext.defaultParallelism) for own in tasks)
+    assert max(len(tile["items"]) * len(tile.others) for tile in tiles) < 150**2
+
+
+@pytest.mark.parametrize(("counters_per_task", "rows_per_block"), [(20, 100), (10_000, 10_000)])
+def test_frequent_itemsets_equal_brute_force(spark, counters_per_task, rows_per_block):
     draw = random.Random(3)
     baskets = [draw.sample(range(-2, 8), draw.randrange(1, 5)) for _ in range(900)] + [[-2, 0, 1, 5, 7, 99]] * 20
     contents = table(spark, "basket int, item bigint", [(n, item) for n, items in enumerate(baskets) for item in items])
     subsets = Counter(part for items in baskets for size in range(1, 7) for part in combinations(sorted(items), size))
-    found = frequent_itemsets(contents, "basket", "item", 20, counters_per_pass).collect()
+    found = frequent_itemsets(contents, "basket", "item", 20, counters_per_task, rows_per_block).collect()
     assert bag((tuple(items), count) for items, count in found) == bag(row for row in subsets.items() if row[1] >= 20)
 
 

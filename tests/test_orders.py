@@ -19,12 +19,24 @@ from shoplake.orders.bronze import (
 from shoplake.orders.extract import extract_day, extract_days
 from shoplake.orders.health import require_day
 from shoplake.orders.lines import HEADER_LINE, check_lines
-from shoplake.orders.silver import DIMENSIONS, FACTS, build_silver, merge_days
+from shoplake.orders.silver import DIMENSIONS, FACTS, build_silver, merge_days, read_facts_dated
 from shoplake.orders.store import with_list_prices
+from shoplake.orders.versions import status_changes
 from shoplake.plans.orders import seed_retail_tables
 from shoplake.schemas import BRONZE_ROWS, PRODUCTS
 from shoplake.session import temporary_settings
-from tests.support import bag, bronze_row, data_files, lines_table, local, order_line, run_sql, small_store, table
+from tests.support import (
+    bag,
+    bronze_row,
+    data_files,
+    deliver_file,
+    lines_table,
+    local,
+    order_line,
+    run_sql,
+    small_store,
+    table,
+)
 
 ONE, TWO, THREE = (date(2025, 8, day) for day in (1, 2, 3))
 
@@ -74,6 +86,13 @@ def test_strict_pricing_fails_on_an_unknown_product(spark):
         with_list_prices(store.orders, table(spark, PRODUCTS, [(2, "Cap", None, 1.0)]), strict=True).count()
 
 
+def test_a_version_that_keeps_its_status_is_no_change(spark):
+    statuses = ["paid", "PAID ", "refunded", None, None]
+    versions = [(1, datetime(2025, 8, 1, hour), 2.5, status) for hour, status in enumerate(statuses)]
+    rows = table(spark, "order_id bigint, recorded_at timestamp_ntz, order_total double, status string", versions)
+    assert bag(status_changes(rows)) == bag([("paid", "refunded", 1, 2.5), ("refunded", None, 1, 2.5)])
+
+
 def test_an_extract_replaces_its_own_day_only(spark, lake):
     other = extract_day(lake, small_store(spark, {ONE: 3, TWO: 2}), "2025-08-02")
     kept = data_files(other.path)
@@ -132,20 +151,47 @@ def test_an_unclosed_quote_does_not_swallow_the_orders_after_it(lake):
     folder.mkdir(parents=True)
     (folder / "sent.csv").write_bytes("\r\n".join(lines).encode("utf-8-sig"))
 
-    assert load_day(lake, ONE) == DayLoad(ONE, 2, 2, loaded=True)
+    assert load_day(lake, ONE) == DayLoad(ONE, 2, 3, loaded=True)
 
     assert bag(read_bronze(lake)) == bag([bronze_row(2, ONE), bronze_row(3, ONE, customer_name="Bo\r\nYard")])
-    assert bag(lake.quarantine.read().select("line", "reason")) == bag([(cut_off, "quoting"), (stray, "quoting")])
+    rejects = [(2, cut_off, "quoting"), (6, "", "blank"), (7, stray, "quoting")]
+    assert bag(lake.quarantine.read().select("line_id", "line", "reason")) == bag(rejects)
 
 
-def test_a_delivered_file_with_other_columns_is_refused(lake):
-    folder = local(lake.raw_orders.path(ONE))
-    folder.mkdir(parents=True)
+@pytest.mark.parametrize("names", [None, ["orders.csv"], ["part-00000.csv", "_SUCCESS"], ["part-00000"]])
+def test_the_same_lines_load_alike_from_a_table_and_from_files_of_any_name(spark, lake, names):
+    # The damaged lines are made up for the test.
+    bad = ['2,2025-08-01,1,"open', order_line(4, ONE, customer_name='A"da'), order_line(5, ONE, status='"pa"id'), ""]
+    damaged = [HEADER_LINE, order_line(1, ONE), bad[0], order_line(3, ONE, status='"a\nb"'), *bad[1:], HEADER_LINE]
+    days = {ONE: damaged, TWO: [order_line(9, TWO)]}
+
+    def load(strict):
+        if names is None:
+            return load_lines(lake, lines_table(spark, [(day, line) for day in days for line in days[day]]), strict)
+        for day, lines in days.items():
+            for name, text in zip(names, ["\n".join(lines), ""]):
+                deliver_file(lake, day, text, name)
+        return load_raw_days(lake, list(days), strict)
+
+    assert load(strict=True) == [DayLoad(ONE, 2, 4, loaded=False), DayLoad(TWO, 1, 0, loaded=True)]
+    assert order_ids(lake) == bag([(TWO, 9)])
+    assert load(strict=False)[0] == DayLoad(ONE, 2, 4, loaded=True)
+    assert bag(read_bronze(lake)) == bag([bronze_row(1, ONE), bronze_row(3, ONE, status="a\nb"), bronze_row(9, TWO)])
+    assert bag(lake.quarantine.read().select("line")) == bag(zip(bad))
+
+
+def test_a_strict_load_refuses_a_file_with_other_columns_and_loads_the_other_days(lake):
     swapped = HEADER_LINE.replace("unit_price,order_total", "order_total,unit_price")
-    (folder / "sent.csv").write_text(f"{swapped}\n{order_line(1, ONE)}\n")
-    with pytest.raises(Exception, match="a raw file of 2025-08-01 has the header"):
-        load_day(lake, ONE)
-    assert read_bronze(lake).isEmpty()
+    deliver_file(lake, ONE, f"{swapped}\n{order_line(1, ONE)}\n")
+    deliver_file(lake, TWO, order_line(2, TWO))
+    with pytest.raises(MalformedDays, match="2025-08-01$"):
+        require_loaded(load_raw_days(lake, [ONE, TWO], strict=True))
+    assert order_ids(lake) == bag([(TWO, 2)]) and lake.quarantine.read().first().line == swapped
+
+
+def test_an_empty_file_is_a_day_without_orders(lake):
+    deliver_file(lake, ONE, "")
+    assert load_day(lake, ONE) == DayLoad(ONE, 0, 0, loaded=True)
 
 
 def test_a_raw_day_that_came_out_empty_clears_its_partition_and_quarantine(spark, lake):
@@ -217,6 +263,35 @@ def test_a_merge_ends_like_a_rebuild(spark, lake, lines):
     assert merged == merged_again == star()
 
 
+def test_merging_a_day_reads_no_other_month_of_bronze(spark, lake):
+    july = date(2025, 7, 31)
+    history = [bronze_row(1, july, customer_name="b"), bronze_row(2, ONE, customer_name="a", product_id=2)]
+    import_history(lake, table(spark, BRONZE_ROWS, history))
+    build_silver(lake)
+    for file in data_files(lake.bronze.day_path(july)):
+        file.write_bytes(b"made unreadable for the test")
+
+    for day in (ONE, TWO):
+        load_lines(lake, lines_table(spark, [(day, order_line(3, day, customer_name="c"))]))
+        merge_days(lake, [day])
+
+    assert bag(lake.warehouse.table("dim_customer")) == bag([(1, "b", "ada@example.com")])
+    assert bag(lake.warehouse.table("dim_product").select("product_id")) == bag([(1,)])
+
+
+def test_checking_a_day_opens_only_the_partitions_that_hold_it(spark, lake):
+    history = [bronze_row(1, ONE), bronze_row(2, ONE, extract_day=TWO), bronze_row(3, THREE)]
+    import_history(lake, table(spark, BRONZE_ROWS, history))
+    build_silver(lake)
+    later = date(2025, 9, 9)
+    load_lines(lake, lines_table(spark, [(later, order_line(4, ONE))]))
+    merge_days(lake, [later])
+
+    opened = {local(file).parent.name for file in read_facts_dated(lake, [ONE]).inputFiles()}
+    assert opened == {f"extract_day={day}" for day in (ONE, TWO, later)}
+    assert require_day(lake, ONE).row_count == 3
+
+
 def test_the_health_check_goes_by_order_date(spark, lake):
     import_history(lake, table(spark, BRONZE_ROWS, [bronze_row(1, ONE, extract_day=TWO)]))
     build_silver(lake)

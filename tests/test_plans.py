@@ -10,6 +10,7 @@ from shoplake.plans.inputs import open_lines
 from tests.support import assert_matches_sql
 
 STATED = {name: plan for name, plan in all_plans().items() if sql_of(plan)}
+SORTED = ("multi_key_sort",)
 
 
 def compare(spark, tables, name):
@@ -19,7 +20,7 @@ def compare(spark, tables, name):
         with pytest.raises(MissingInput):
             plan(spark, tables)
     else:
-        assert_matches_sql(plan(spark, tables), sql_of(plan), tables)
+        assert_matches_sql(plan(spark, tables), sql_of(plan), tables, ordered=name in SORTED)
 
 
 @pytest.fixture(scope="module")

@@ -1,11 +1,15 @@
 """Readers, writers and the journal."""
 
+import base64
+import gzip
 import itertools
 import urllib.error
 import urllib.request
+import zlib
 from datetime import date
 from unittest.mock import MagicMock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -16,11 +20,11 @@ from shoplake.scratch import CHECKPOINT_SETTING, disposable_scratch, materialize
 from shoplake.sources.catalog import Database
 from shoplake.sources.csv_files import read_csv, write_csv
 from shoplake.sources.journal import Journal
-from shoplake.sources.partitioned import KeyedTable, id_range_bucket
+from shoplake.sources.keyed import KeyedTable
 from shoplake.sources.storage import Storage
 from shoplake.sources.tables import JdbcDatabase
 from shoplake.sources.trees import read_dated_tree
-from shoplake.sources.web import LiveWeb
+from shoplake.sources.web import LiveWeb, Response
 from tests.support import Stopped, bag, data_files, local, table
 
 DAYS = [date(2025, 8, day) for day in (1, 2, 3)]
@@ -66,6 +70,16 @@ def test_an_unfinished_raw_day_is_not_read(spark, lake):
         lake.raw_orders.read(DAYS[:1], rows.schema)
 
 
+def test_a_raw_day_whose_extract_stopped_is_not_loaded(spark, lake, monkeypatch):
+    raw = lake.raw_orders
+    monkeypatch.setattr(raw, "_seal", MagicMock(side_effect=Stopped))
+    with pytest.raises(Stopped):
+        raw.replace(table(spark, "day date", zip(DAYS)), F.col("day"), DAYS)
+    assert raw.days() == DAYS
+    with pytest.raises(MissingInput, match="2025-08-01"):
+        raw.require_ready(DAYS)
+
+
 def test_a_journal_publishes_a_staged_change_exactly_until_it_succeeds(spark, tmp_path):
     publish = MagicMock(side_effect=[Stopped, None])
     journal = Journal(Storage(spark), str(tmp_path), publish)
@@ -85,23 +99,34 @@ def test_a_journal_publishes_a_staged_change_exactly_until_it_succeeds(spark, tm
 @pytest.fixture
 def keyed(spark, tmp_path):
     schema = StructType.fromDDL("id bigint, note string")
-    stored = KeyedTable(spark, str(tmp_path), schema, ["id"], id_range_bucket("id", 10))
+    stored = KeyedTable(spark, str(tmp_path), schema, ["id"])
     stored.replace_all(table(spark, stored.schema, [(1, "old"), (2, "old"), (11, "old")]))
     return stored
 
 
-def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, keyed):
-    far_away = data_files(f"{keyed.path}/bucket=1")
-    keyed.upsert(table(spark, keyed.schema, [(2, None), (25, "new")]))
+def test_the_newest_row_of_a_key_replaces_the_others(spark, keyed):
+    stored = data_files(keyed.path)
+    keyed.merge(table(spark, keyed.schema, [(2, None), (25, "new")]))
     assert bag(keyed.read()) == bag([(1, "old"), (2, None), (11, "old"), (25, "new")])
-    assert data_files(f"{keyed.path}/bucket=1") == far_away
-    assert not data_files(f"{keyed.path}/_journal")
+    assert stored < data_files(keyed.path)
+
+
+def test_rows_written_follow_the_batches_and_not_the_table(spark, keyed):
+    keyed.replace_all(spark.range(200_000).withColumn("note", F.lit("old")))
+    expected, seen, written = {}, data_files(keyed.path), 0
+    for batch in range(12):
+        changes = {key: f"batch {batch}" for key in range(batch % 3, 200_000, 20_000)}
+        keyed.merge(table(spark, keyed.schema, changes.items()))
+        written += sum(pq.read_metadata(file).num_rows for file in data_files(keyed.path) - seen)
+        expected, seen = expected | changes, seen | data_files(keyed.path)
+    assert written < 3 * 120 and len(list(local(keyed.path).iterdir())) < 8
+    assert keyed.read().count() == 200_000 and bag(keyed.read().where("note <> 'old'")) == bag(expected.items())
 
 
 def test_a_merge_that_fails_leaves_the_old_table(spark, keyed):
     before, failure = bag(keyed.read()), F.raise_error("made to fail").cast("string")
     with pytest.raises(Exception, match="made to fail"):
-        keyed.merge(keyed.read(), lambda stored, _: stored.withColumn("note", failure))
+        keyed.merge(keyed.read().withColumn("note", failure))
     assert bag(keyed.read()) == before
 
 
@@ -153,8 +178,48 @@ def test_urls_are_fetched_on_the_executors(spark, tmp_path):
 def test_network_errors_become_outcomes(monkeypatch, error, expected):
     opener = MagicMock(side_effect=error)
     monkeypatch.setattr(urllib.request, "urlopen", opener)
-    assert LiveWeb().get("https://feeds.example/a b") == expected
-    opener.assert_called_once_with("https://feeds.example/a%20b", timeout=30)
+    assert LiveWeb().get("https://feeds.example/a b") == Response(*expected)
+    (((request,), options),) = opener.call_args_list
+    assert (request.full_url, options) == ("https://feeds.example/a%20b", {"timeout": 30})
+
+
+def answer_with(monkeypatch, encoding, body):
+    opener = MagicMock()
+    response = opener.return_value.__enter__.return_value
+    response.status, response.headers, response.read.return_value = 200, {"Content-Encoding": encoding}, body
+    monkeypatch.setattr(urllib.request, "urlopen", opener)
+    return opener
+
+
+def test_credentials_go_with_their_own_request_only(monkeypatch):
+    opener, web = answer_with(monkeypatch, None, b""), LiveWeb()
+    # The user and password are made up for the test.
+    web.get("https://me:p%40ss@feeds.example/a@b")
+    web.get("https://feeds.example/a@b")
+    signed, plain = (call.args[0] for call in opener.call_args_list)
+    assert signed.full_url == plain.full_url == "https://feeds.example/a@b"
+    assert signed.unredirected_hdrs["Authorization"] == f"Basic {base64.b64encode(b'me:p@ss').decode()}"
+    assert not signed.headers and not plain.has_header("Authorization")
+
+
+PACKED = gzip.compress(b"body", mtime=0)
+
+
+@pytest.mark.parametrize(
+    ("encoding", "sent", "landed"),
+    [
+        ("GZIP", PACKED, b"body"),
+        ("deflate", zlib.compress(b"body")[2:-4], b"body"),
+        ("gzip, deflate", zlib.compress(PACKED), b"body"),
+        (None, PACKED, PACKED),
+        ("gzip", PACKED[:-9], None),
+        ("br", b"body", None),
+    ],
+)
+def test_only_declared_encodings_are_undone(monkeypatch, encoding, sent, landed):
+    answer_with(monkeypatch, encoding, sent)
+    response = LiveWeb().get("https://feeds.example/a.gz")
+    assert (response.outcome, response.body) == ("ok" if landed else "undecodable", landed)
 
 
 def test_a_jdbc_table_is_read_in_ranges_of_its_key():

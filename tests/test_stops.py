@@ -40,8 +40,9 @@ def erasure(lake):
 
 def stream_batch(lake):
     job, rows = CustomerDimension(lake), table(lake.spark, BRONZE_ROWS, HISTORY)
-    job.merge_batch(rows, "first")
-    return lambda: job.merge_batch(rows, "second"), lambda: bag(job.read())
+    for label in ("first", "second", "third"):
+        job.merge_batch(rows, label)
+    return lambda: job.merge_batch(rows, "fourth, which also folds the runs"), lambda: bag(job.read())
 
 
 def ingestion(lake):
