@@ -31,7 +31,7 @@ from shoplake.llm.frames import nulls_last, store
 from shoplake.llm.task_files import list_files, new_output_folder, publish_file
 from shoplake.operators.joins import with_group_totals
 from shoplake.sources.storage import Storage
-from shoplake.tasks import Batches, map_batches
+from shoplake.tasks import Batches, map_batches, rows_of
 
 # Fixed values of the WARC 1.1 standard.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -80,11 +80,11 @@ def convert_arc(
     files = list_files(spark, source, "*.{arc,arc.gz}")
 
     def list_responses(batches: Batches) -> Batches:
-        paths = (path for batch in batches for path in batch["path"].to_pylist())
+        paths = (file["path"] for file in rows_of(batches))
         return in_batches((capture for path in paths for capture in ArcFile(root, path).captures()), CAPTURES)
 
     def rewrite(batches: Batches) -> Batches:
-        by_file = groupby((row for batch in batches for row in batch.to_pylist()), key=itemgetter("path"))
+        by_file = groupby(rows_of(batches), key=itemgetter("path"))
         return in_batches((ArcFile(root, path).write_warc(target, rows, compression) for path, rows in by_file), REPORT)
 
     captures = map_batches(files, list_responses, from_arrow_schema(CAPTURES))

@@ -19,7 +19,7 @@ from shoplake.llm.archives.arc import LONGEST_HEADER, read_exactly
 from shoplake.llm.frames import named, store
 from shoplake.llm.task_files import list_files, open_file
 from shoplake.operators.joins import with_group_totals
-from shoplake.tasks import Batches, map_batches
+from shoplake.tasks import Batches, map_batches, rows_of
 
 GZIP_MAGIC = b"\x1f\x8b"
 BATCH_ROWS = 2_000
@@ -57,7 +57,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     """
 
     def rows(batches: Batches) -> Iterator[dict]:
-        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+        for path in (file["path"] for file in rows_of(batches)):
             with open_archive(path) as stream:
                 for fields, block in read_records(stream):
                     is_http = fields.get("content-type", "").startswith("application/http")
@@ -77,7 +77,8 @@ def list_captures(records: DataFrame) -> DataFrame:
     """
     facts = F.struct("url", "http_head", F.length("payload").cast("long").alias("payload_bytes"))
     links = named(holder=F.coalesce("refers_to", "record_id"), own=F.when(F.col("record_type") == "response", facts))
-    captures = store(records.where(F.col("record_type").isin("response", "revisit")).select("*", *links).drop("payload"))
+    is_capture = F.col("record_type").isin("response", "revisit")
+    captures = store(records.where(is_capture).select("*", *links).drop("payload"))
     return with_group_totals(captures, ["holder"], "record_id", original=(F.max, F.col("own"))).drop("holder", "own")
 
 

@@ -94,6 +94,7 @@ class BitmapScreen:
         allowance = hashes.lengths * (1 - self.threshold) / (1 + self.threshold)
 
         def survives(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-            return np.bitwise_count(bitmaps[left] ^ bitmaps[right]).sum(1) <= np.ceil(allowance[left] + allowance[right])
+            differences = np.bitwise_count(bitmaps[left] ^ bitmaps[right]).sum(1)
+            return differences <= np.ceil(allowance[left] + allowance[right])
 
         return survives

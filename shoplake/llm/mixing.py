@@ -72,7 +72,9 @@ def plan_mix(
     return unboxed(planned, "size", "source_size", "target", "taken", "copies")
 
 
-def mix(docs: DataFrame, weights: DataFrame, budget_share: float = 1.0, max_epochs: int = 3, seed: int = 0) -> DataFrame:
+def mix(
+    docs: DataFrame, weights: DataFrame, budget_share: float = 1.0, max_epochs: int = 3, seed: int = 0
+) -> DataFrame:
     """The mix itself: each row as often as :func:`plan_mix` takes it, with its own columns only."""
     rows = boxed(docs, **{name: F.col(name) for name in ("doc_id", "source", "text")})
     planned = plan_mix(rows, weights, budget_share=budget_share, max_epochs=max_epochs, seed=seed)

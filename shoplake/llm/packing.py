@@ -139,5 +139,6 @@ def _exchange(group: pa.Table, capacity: int) -> pa.Table:
 def _certified(items: pa.Table, partition: int, bins: np.ndarray, capacity: int) -> pa.Table:
     lengths = items["length"].to_numpy()
     certificate = (partition, len(np.unique(bins)), lower_bound(lengths, capacity))
-    placement = [(partition << 32) + bins, offsets_in_bins(lengths, bins), *(np.full(len(bins), n) for n in certificate)]
+    placement = [(partition << 32) + bins, offsets_in_bins(lengths, bins)]
+    placement += [np.full(len(bins), figure) for figure in certificate]
     return pa.table({name: items[name] for name in ("row", "length", "tie")} | dict(zip(PLACEMENT, placement)))

@@ -59,6 +59,34 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return mark_near_duplicates(docs, similar_documents(width=4)).drop("text")
 
 
+NEAR_DUPLICATE_GROUPS_SQL = r"""
+WITH RECURSIVE worded AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
+    ) AS words
+    FROM documents
+),
+shingles AS (
+    SELECT DISTINCT doc_id,
+           unnest(list_transform(range(1, greatest(len(words) - 2, 2)), lambda n: array_to_string(words[n:n + 3], ' ')))
+               AS shingle
+    FROM worded WHERE len(words) > 0
+),
+sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
+links AS (
+    SELECT a.doc_id, b.doc_id AS other FROM sized a JOIN sized b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))
+),
+reached(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION SELECT reached.doc_id, links.other FROM reached JOIN links ON links.doc_id = reached.other
+)
+SELECT doc_id, (SELECT count(*) FROM shingles WHERE shingles.doc_id = reached.doc_id) AS n_shingles,
+       min(other) AS component_id, doc_id = min(other) AS kept
+FROM reached GROUP BY doc_id
+"""
+
+
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn threshold rules from the quality labels, and say which rule, if any, rejects each document."""
     measured = measure_documents(open_documents(spark, data_dir))

@@ -3,18 +3,16 @@
 from __future__ import annotations
 
 import io
-import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import BinaryIO
-from urllib.parse import quote
 
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.errors import UnsafePath
 from shoplake.sources.storage import Storage
+from shoplake.sources.task_storage import locate
 
 
 def new_output_folder(spark: SparkSession, folder: str) -> str:
@@ -34,7 +32,7 @@ def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
 
 def open_file(location: str) -> io.BufferedReader:
     """Open a file to read its bytes as they are stored."""
-    system, path = _resolve(location)
+    system, path = locate(location)
     return io.BufferedReader(system.open_input_stream(path, compression=None), 1 << 20)
 
 
@@ -44,14 +42,8 @@ def publish_file(folder: str, name: str) -> Iterator[BinaryIO]:
 
     A task that dies leaves nothing that readers see, and a repeated task replaces its own file.
     """
-    system, path = _resolve(folder)
+    system, path = locate(folder)
     draft = f"{path}/.{uuid.uuid4().hex}.draft"
     with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
         yield stream
     system.move(draft, f"{path}/{name}")
-
-
-def _resolve(location: str) -> tuple[FileSystem, str]:
-    """Hadoop writes locations without escapes, which Arrow expects."""
-    root, path = re.fullmatch(r"(\w+:(?://[^/]*)?)(/.*)", location).groups()
-    return FileSystem.from_uri(root.replace("s3a:", "s3:") + quote(path))

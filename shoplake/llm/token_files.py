@@ -36,7 +36,7 @@ from shoplake.operators.ordering import in_order
 from shoplake.scratch import disposable_scratch
 from shoplake.sources.storage import Storage
 from shoplake.sources.tables import read_parquet
-from shoplake.tasks import Batches, map_batches, spread
+from shoplake.tasks import Batches, map_batches, rows_of, spread
 
 MAGIC = b"SVB1"
 FILE_HEADER = "<4sI"
@@ -75,7 +75,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     location = Storage(spark).qualify(folder)
 
     def task(batches: Batches) -> Batches:
-        for entry in (entry for batch in batches for entry in batch.to_pylist()):
+        for entry in rows_of(batches):
             start = entry["start"]
             with open_file(f"{location}/{entry['file']}") as stream:
                 for doc_ids, ids in read_frames(stream):
