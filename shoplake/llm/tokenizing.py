@@ -153,10 +153,10 @@ def _cut(texts: Ragged, word_starts: np.ndarray) -> tuple[Ragged, np.ndarray]:
     or comma after a letter.
     """
     before, after = texts.values[:-1], texts.values[1:]
-    word_follows = word_starts[after]
     edges = np.zeros(len(texts.values) + 1, bool)
-    edges[:-2] = _BLANK[before] & word_follows
-    edges[1:-1] |= ((before == ord("\n")) & word_follows) | (_LETTER[before] & _STOP[after])
     edges[texts.offsets] = True
+    word_follows = word_starts[after] & ~edges[1:-1]
+    edges[:-2] |= _BLANK[before] & word_follows
+    edges[1:-1] |= ((before == ord("\n")) & word_follows) | (_LETTER[before] & _STOP[after])
     bounds = np.flatnonzero(edges)
     return Ragged(texts.values, np.diff(bounds)), np.diff(np.searchsorted(bounds, texts.offsets))

@@ -48,7 +48,7 @@ def unpacked(ids):
 
 @pytest.mark.parametrize("name", [BYTES, WORDS])
 @given(st.lists(st.lists(st.sampled_from(TRICKY), max_size=25).map("".join) | st.text(), min_size=1, max_size=20))
-@example(["\n\n<|endoftext|>"])
+@example(["\n\n<|endoftext|>", "\n\n", "a"])
 @settings(deadline=None, max_examples=150, database=None)
 def test_fragments_give_the_ids_of_whole_texts(name, texts):
     ours = encoder(name).encode(pa.array(texts)).to_arrow().to_pylist()
