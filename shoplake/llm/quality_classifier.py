@@ -68,8 +68,9 @@ class QualityModel:
     def score(self, measured: DataFrame) -> DataFrame:
         """Add ``score``, the chance of a quality label of 1, to the result of ``with_statistics``.
 
-        A score depends on the row's text alone, so repeated rows get equal ones. Null and empty
-        texts are scored too, as the text whose statistics are all zero.
+        A score depends on the row's whole text alone, however long, so repeated rows get equal ones
+        and nulls in other columns do not matter. Null and empty texts are scored too, with all
+        statistics zero. An input column ``score`` is replaced, and no rows give no rows.
         """
 
         def calibrated(points: pa.Array) -> pa.Array:

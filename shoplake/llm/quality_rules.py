@@ -2,7 +2,7 @@
 
 Two fixed rules come first: too few words, and too much repetition. The others are learned by
 sequential covering, after Fürnkranz and Widmer, "Incremental Reduced Error Pruning" (1994). A rule
-is grown on two thirds of the examples, one threshold at a time, and pruned on the rest; the
+is grown on two thirds of each class, one threshold at a time, and pruned on the rest; the
 examples it covers are set aside, and the next rule is learned from those that remain.
 """
 
@@ -61,8 +61,9 @@ class DecisionList:
     def judge(self, measured: DataFrame) -> DataFrame:
         """Add ``base_failed``, ``kept`` and ``rejected_by`` to the result of ``with_statistics``.
 
-        Each row is judged by its own text alone, so repeated rows and ties get equal verdicts.
-        Null and empty texts fail the fixed rules.
+        Each row is judged by its own whole text, however long, so repeated rows get equal verdicts
+        and nulls in other columns do not matter. Null and empty texts fail the fixed rules. Input
+        columns with these three names are replaced, and no rows give no rows.
         """
         reason = self.rejected_by()
         return measured.withColumns({"base_failed": _base_failed(), "kept": reason.isNull(), "rejected_by": reason})
@@ -116,7 +117,8 @@ def cover(examples: Examples, max_rules: int, max_conditions: int) -> tuple[Rule
     """Learn rules for the poor examples until one is no better than chance on examples it has not seen."""
     rules = []
     while len(rules) < max_rules:
-        held_back = np.arange(len(examples.poor)) % 3 == 0
+        place_in_class = np.where(examples.poor, np.cumsum(examples.poor), np.cumsum(~examples.poor))
+        held_back = place_in_class % 3 == 0
         rule = _prune(_grow(examples[~held_back], max_conditions), examples[held_back])
         if not rule:
             break
