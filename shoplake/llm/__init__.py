@@ -1,5 +1,6 @@
 """Preparing a text corpus for language-model training: filtering, deduplication, mixing and packing.
 
-A corpus is a DataFrame with ``doc_id`` and ``text``, and for some operators ``source``. Operators
-that add columns keep all others, and replace an input column that has the name of an added one.
+A corpus is a DataFrame with an integer ``doc_id``, a ``text``, and for some operators a ``source``.
+Operators that add columns keep all others, and replace an input column that has the name of an
+added one.
 """

@@ -11,8 +11,7 @@ multisets still collide with a chance of about 2^-1024; it rises only if all the
 multiples of 256. The hash is meant against accidents, not against an adversary.
 
 A paragraph is a line with a word, taken exactly as it is. Null, empty and blank texts have none,
-and their fingerprint is all zeros; a null fingerprint is read as that one. Everything here works
-row by row, so ties, repeated rows, empty tables and other columns need no care.
+and their fingerprint is all zeros; a null fingerprint is read as that one.
 """
 
 from __future__ import annotations
@@ -30,7 +29,10 @@ EMPTY = "0" * (LANES * LANE_DIGITS)
 
 
 def with_fingerprints(docs: DataFrame) -> DataFrame:
-    """Add the ``fingerprint`` of each row's ``text``."""
+    """Add the ``fingerprint`` of each row's whole ``text``, however long, in place of any such column.
+
+    No other column is read, so repeated rows get equal fingerprints, and no rows give no rows.
+    """
     return docs.withColumn("fingerprint", fingerprint(F.col("text")))
 
 

@@ -49,6 +49,11 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def spelled_row() -> Column:
+    """The whole row as text, which unlike a map column can be hashed."""
+    return F.to_json(F.struct("*"))
+
+
 def unit_draw(seed: int, *identity: Column | str) -> Column:
     """A number strictly between 0 and 1 that depends on its arguments only, not on partitioning."""
     return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 12) + 0.5) / 2.0**52

@@ -35,7 +35,8 @@ def dedupe_lines(docs: DataFrame, similarity: Similarity | None = None, min_char
     lines of fewer than ``min_chars`` visible characters, always stay. A null text stays null
     and has no lines, and a text that loses all lines becomes empty. Lines of any length are
     compared whole. Repeated rows are one document and share its result; different texts under one
-    id are ordered by their hash, and null ids come last. No rows give no rows.
+    id are ordered by their hash, and null ids come last. Input columns with the two added names are
+    replaced, and no rows give no rows.
     """
 
     def takes_part(line: Column) -> Column:

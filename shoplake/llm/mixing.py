@@ -54,7 +54,8 @@ def plan_mix(
     Null is a source like any other, and a source without a positive weight gets nothing. A null
     size is 0, and a quality that is null, not a number or not positive is the least possible.
     Rows with the same source, ``doc_id`` and quality draw the same key and are taken together, as
-    if they were one document. No rows give no rows.
+    if they were one document. Null and empty texts have size 0, and long ones are counted whole.
+    Input columns with these five names are replaced, and no rows give no rows.
     """
     size = word_count(F.col("text")) if size is None else F.coalesce(size.cast("long"), F.lit(0))
     quality = prose_share(F.col("text")) if quality is None else quality.cast("double")

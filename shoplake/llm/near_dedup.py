@@ -45,7 +45,8 @@ def mark_near_duplicates(docs: DataFrame, similarity: Similarity | None = None)
 
     Null, empty and blank texts have no shingles and are linked with nothing, not even each other.
     Texts of any length are compared whole. Repeated rows are one document and share its result.
-    A null id counts as greater than all others, and no rows give no rows.
+    A null id counts as greater than all others. Input columns with these three names are replaced,
+    and no rows give no rows.
     """
     similarity = similarity or similar_documents()
     rows = boxed(docs, place=_place(), n_shingles=set_size(similarity.shingles))

@@ -19,7 +19,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from shoplake.functions.columns import whole_quotient
 from shoplake.llm.arrays import Ragged
 from shoplake.llm.bins import best_fit_decreasing, lower_bound, offsets_in_bins, repack_unfilled
-from shoplake.llm.frames import boxed, store, unboxed
+from shoplake.llm.frames import boxed, spelled_row, store, unboxed
 from shoplake.llm.tokenizing import Vocabulary, texts_by_id
 from shoplake.operators.ordering import in_order
 from shoplake.tasks import Batches, map_batches, map_groups
@@ -62,13 +62,15 @@ def pack(pieces: DataFrame, capacity: int, partition_pieces: int = 50_000, excha
     the last two are equal, no packing of that partition is shorter. Partitions with a gap meet up
     to ``exchanges`` times, as long as that saves sequences.
 
-    Other columns travel with their rows, so drop ``ids`` first and let :func:`assemble` fetch
-    them. Repeated rows are placed one by one, ties in length are broken by a hash of the row, and
-    no rows give no rows. A null length takes no room; one outside 0 to ``capacity`` is an error.
+    Input columns with these five names are replaced. Others travel with their rows, so drop ``ids``
+    first and let :func:`assemble` fetch them. Repeated rows are placed one by one, ties in length
+    are broken by a hash of the row, and no rows give no rows. A null length takes no room; one
+    outside 0 to ``capacity`` is an error.
     """
     length = F.coalesce(F.col("length").cast("long"), F.lit(0))
     fitting = F.when(length.between(0, capacity), length).otherwise(F.raise_error("a piece does not fit a sequence"))
-    items = store(boxed(pieces, length=fitting, tie=F.xxhash64("*"), serial=F.monotonically_increasing_id()))
+    tie = F.xxhash64(spelled_row())
+    items = store(boxed(pieces, length=fitting, tie=tie, serial=F.monotonically_increasing_id()))
     partitions = max(1, math.ceil(items.count() / partition_pieces))
     dealt = items.select("row", "length", "tie", F.pmod(F.xxhash64("serial"), F.lit(partitions)).alias("partition"))
 

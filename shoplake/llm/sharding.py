@@ -8,11 +8,11 @@ Both sorts are range sorts, so a source of any size is spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.columns import whole_quotient
-from shoplake.llm.frames import boxed, store, unboxed, unit_draw
+from shoplake.llm.frames import boxed, spelled_row, store, unboxed, unit_draw
 from shoplake.operators.joins import with_group_totals
 from shoplake.operators.ordering import in_order
 
@@ -21,13 +21,16 @@ def assign_shards(rows: DataFrame, shards: int, stratum: str = "source", seed: i
     """Add ``shard``, from 0, and ``slot``, the row's place in it. Row counts differ by one at most.
 
     The result depends on the rows and the seed only. Null is a stratum like any other, repeated
-    rows get a slot each, and with fewer rows than shards some shards stay empty. All columns go
-    through both sorts; :func:`write_shards` spares texts that.
+    rows get a slot each, and with fewer rows than shards some shards, or all, stay empty. Input
+    columns with these two names are replaced. All others, whatever they hold and however long, go
+    through both sorts unchanged; :func:`write_shards` spares texts that.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    drawn = store(boxed(rows, stratum=F.col(stratum), draw=F.xxhash64(F.lit(seed), _spelled_row())))
-    shuffled = in_order(drawn, ["draw"], by=["stratum"]).numbered("number").rows
+    draw = F.xxhash64(F.lit(seed), spelled_row())
+    # The serial number only lets the sort part equal rows, which are interchangeable.
+    drawn = store(boxed(rows, stratum=F.col(stratum), draw=draw, serial=F.monotonically_increasing_id()))
+    shuffled = in_order(drawn, ["draw", "serial"], by=["stratum"]).numbered("number").rows
     sized = with_group_totals(shuffled, ["stratum"], "number", first=(F.min, F.col("number")), size=(F.sum, F.lit(1)))
     # A phase of its own keeps many small strata from gathering in the middle shard.
     fraction = (F.col("number") - F.col("first") + unit_draw(seed, "stratum")) / F.col("size")
@@ -42,13 +45,8 @@ def assign_shards(rows: DataFrame, shards: int, stratum: str = "source", seed: i
 
 def write_shards(docs: DataFrame, folder: str, shards: int, stratum: str = "source", seed: int = 0) -> None:
     """Write ``docs`` to a new ``folder`` as Parquet, in ``shard=<n>`` folders whose files are in slot order."""
-    keyed = boxed(docs, key=F.unhex(F.md5(_spelled_row())), stratum=F.col(stratum))
+    keyed = boxed(docs, key=F.unhex(F.md5(spelled_row())), stratum=F.col(stratum))
     places = assign_shards(keyed.drop("row"), shards, "stratum", seed)
     placed = unboxed(places.join(keyed.select("key", "row").dropDuplicates(["key"]), "key"), "shard", "slot")
     ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(folder)
-
-
-def _spelled_row() -> Column:
-    """The whole row as text, which unlike a map column can be hashed."""
-    return F.to_json(F.struct("*"))

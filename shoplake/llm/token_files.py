@@ -49,9 +49,9 @@ FRAME_TOKENS = 1 << 18
 def write_token_files(docs: DataFrame, vocabulary: Vocabulary, folder: str) -> None:
     """Tokenize all ``docs`` and write them to ``folder``, which must be new or empty.
 
-    A null or empty text is stored as the end id alone. Every row is stored, repeated ones too.
-    Null ids come first, and rows with equal ids are ordered by a hash of their text. Other columns
-    are not read, and no rows give a folder with an empty manifest.
+    A null or empty text is stored as the end id alone, and a long one whole. Every row is stored,
+    repeated ones too. Null ids come first, and rows with equal ids are ordered by a hash of their
+    text. Other columns, whatever their names, are not read, and no rows give an empty manifest.
     """
     spark = docs.sparkSession
     folder = new_output_folder(spark, folder)
