@@ -62,15 +62,13 @@ class Ragged:
     def window_hashes(self, width: int) -> Ragged:
         """A 64-bit hash of every run of ``width`` values. A shorter row is one run, an empty row none."""
         counts = np.where(self.lengths > 0, np.maximum(self.lengths - width + 1, 1), 0)
-        spans = self.lengths + width - 1
-        total = int(spans.sum())
-        padded = np.zeros(total + width, np.uint64)
-        padded[:total][_leading(self.lengths, spans)] = self.values
-        rolling = padded[:total].copy()
-        for shift in range(1, width):
-            rolling *= _GOLDEN
-            rolling += padded[shift : shift + total]
-        hashes = rolling[_leading(counts, spans)]
+        spans, rolling, covered = np.maximum(self.lengths, width), self.values.astype(np.uint64), 1
+        if (self.lengths < width).any():
+            rolling = np.insert(rolling, np.repeat(self.offsets[1:], spans - self.lengths), 0)
+        while step := min(covered, width - covered):
+            doubled = rolling[:-step] * np.uint64(pow(int(_GOLDEN), covered, 2**64))
+            rolling, covered = np.add(doubled, rolling[step:], out=doubled), covered + step
+        hashes = rolling[_leading(counts, spans)[: len(rolling)]]
         hashes ^= hashes >> np.uint64(31)
         hashes *= _MIXER
         return Ragged(hashes, counts)

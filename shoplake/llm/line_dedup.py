@@ -8,6 +8,7 @@ Of each component one line stays: the first, by ``doc_id`` and then by place in
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,8 @@ from shoplake.llm.words import WORD_CHARACTER
 
 BITMAP_ADDRESS_BITS = 11
 
+_KEY = ["text_hash", "id", "no_id"]
+
 
 def similar_lines(width: int = 9, threshold: float = 0.8, bands: int = 20, rows: int = 5) -> Similarity:
     """Similarity on shingles of ``width`` characters. By default 99.96% of pairs at the threshold share a band."""
@@ -38,46 +41,64 @@ def dedupe_lines(docs: DataFrame, similarity: Similarity | None = None, min_char
     id are ordered by their hash, and null ids come last. Input columns with the two added names are
     replaced, and no rows give no rows.
     """
-
-    def takes_part(line: Column) -> Column:
-        return line.rlike(rf"\A(?:\s*+{WORD_CHARACTER}){{{max(min_chars, 1)}}}")
-
-    # What identifies and orders a document, without nulls, so that plain equality joins it.
-    document = {"no_id": F.isnull("doc_id"), "id": F.zeroifnull("doc_id"), "text_hash": F.xxhash64("text")}
-    key = list(reversed(document))
-    lines = (
-        docs.select(*named(**document), "text")
-        .select(*document, F.posexplode_outer(F.split("text", "\n")).alias("number", "text"))
-        .where(takes_part(F.col("text")))
-        .select(F.struct(*document, "number").alias("place"), "text")
-    )
+    lines = _lines(docs, min_chars)
     firsts = first_places(lines)
-    echoes = near_copies(lines, firsts, similarity or similar_lines())
+    echoes = near_copies(lines, firsts, similarity or similar_lines(), partial(_with_lines, docs))
     verdicts = firsts.select("place.*", F.lit(False).alias("goes")).union(echoes.select("place.*", F.lit(True)))
     listed, going = (F.collect_list(F.when(F.col("goes") == goes, F.col("number"))) for goes in (False, True))
-    by_document = verdicts.repartition(*key).groupBy(*key).agg(F.array_except(listed, going).alias("staying"))
+    staying = verdicts.repartition(*_KEY).groupBy(*_KEY).agg(F.array_except(listed, going).alias("staying"))
 
     def remaining(all_lines: Column) -> Column:
-        exempt = F.array_compact(F.transform(all_lines, lambda line, number: F.when(~takes_part(line), number)))
-        numbers = F.sort_array(F.concat(exempt, F.coalesce("staying", F.array())))
+        exempt = F.transform(all_lines, lambda line, number: F.when(~_takes_part(line, min_chars), number))
+        numbers = F.sort_array(F.concat(F.array_compact(exempt), F.coalesce("staying", F.array())))
         return F.transform(numbers, lambda number: all_lines[number])
 
     rewritten = (
-        boxed(docs, **document)
-        .join(by_document, key, "left")
+        boxed(docs, **_document())
+        .join(staying, _KEY, "left")
         .withColumn("lines", F.split("row.text", "\n"))
         .withColumn("remaining", given(F.col("lines"), remaining))
         .withColumns(
             {
                 "row": F.col("row").withField("text", F.array_join("remaining", "\n")),
-                "n_lines": F.coalesce(F.array_size("lines"), F.lit(0)),
-                "n_removed": F.coalesce(F.array_size("lines") - F.array_size("remaining"), F.lit(0)),
+                "n_lines": F.zeroifnull(F.array_size("lines")),
+                "n_removed": F.zeroifnull(F.array_size("lines") - F.array_size("remaining")),
             }
         )
     )
     return unboxed(rewritten, "n_lines", "n_removed")
 
 
+def _document() -> dict[str, Column]:
+    """What identifies and orders a document, without nulls, so that plain equality joins it."""
+    return {"no_id": F.isnull("doc_id"), "id": F.zeroifnull("doc_id"), "text_hash": F.xxhash64("text")}
+
+
+def _takes_part(line: Column, min_chars: int) -> Column:
+    return line.rlike(rf"\A(?:\s*+{WORD_CHARACTER}){{{max(min_chars, 1)}}}")
+
+
+def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
+    """The ``place`` and ``text`` of each line that takes part."""
+    return (
+        docs.select(*named(**_document()), "text")
+        .select(*_KEY, F.posexplode_outer(F.split("text", "\n")).alias("number", "text"))
+        .where(_takes_part(F.col("text"), min_chars))
+        .select(F.struct(*_document(), "number").alias("place"), "text")
+    )
+
+
+def _with_lines(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Add the ``text`` at each ``place``, splitting only the documents that are asked for, once each."""
+    asked = wanted.groupBy(*(f"place.{name}" for name in _KEY)).agg(F.collect_list(F.struct("*")).alias("asked"))
+
+    def answered(all_lines: Column) -> Column:
+        return F.transform("asked", lambda row: row.withField("text", all_lines[row["place"]["number"]]))
+
+    found = docs.select(*named(**_document()), "text").join(asked, _KEY)
+    return found.select(F.inline(given(F.split("text", "\n"), answered)))
+
+
 @dataclass(frozen=True)
 class BitmapScreen:
     """Prunes pairs without losing any that reach ``threshold``.

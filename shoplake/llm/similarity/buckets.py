@@ -13,6 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shoplake.llm.arrays import Ragged, text_chunks
 from shoplake.llm.similarity.minhash import Similarity
@@ -40,24 +41,26 @@ def shared_buckets(nodes: DataFrame, similarity: Similarity, distinct_texts: int
             yield _cells(probes, probes[:, BUCKET] % slots, known=False)
             yield _cells(shared, shared[:, NODE] % slots, known=True)
 
-    cells = map_batches(nodes.select("node", "text"), deal, "slot long, known boolean, entries binary")
-    return map_groups(cells, "slot", _members, "bucket long, node long").distinct()
+    # Sorted, a repeated task flushes at the same rows, and copies of a text are neighbours.
+    ordered = nodes.select("node", "text").sortWithinPartitions("node")
+    cells = map_batches(ordered, deal, "slot int, known boolean, entries binary")
+    evenly = cells.repartitionById(partitions, F.col("slot"))
+    return map_groups(evenly, "slot", _members, "bucket long, node long").distinct()
 
 
 def _entries(batches: Batches, similarity: Similarity) -> Iterator[np.ndarray]:
-    """Arrays of (bucket, node), of bounded size, in each of which a node has its entries once."""
-    waiting, seen = [], set()
+    """Arrays of (bucket, node), of bounded size, in which a node has its entries once."""
+    waiting, last = [], None
     for chunk in text_chunks(batches, similarity.shingles.chunk_bytes):
-        fresh = {node: row for row, node in enumerate(chunk["node"].to_numpy().tolist()) if node not in seen}
-        if not fresh:
-            continue
-        seen.update(fresh)
-        hashes = similarity.shingles.hashes(chunk["text"].take(list(fresh.values())))
-        buckets = similarity.buckets(similarity.signatures(hashes))
-        waiting.append(np.column_stack([buckets.ravel(), np.repeat(list(fresh), similarity.bands)]))
-        if len(seen) * similarity.bands >= FLUSH_ENTRIES:
+        nodes = chunk["node"].to_numpy()
+        fresh, last = np.append(nodes[0] != last, nodes[1:] != nodes[:-1]), nodes[-1]
+        if fresh.any():
+            hashes = similarity.shingles.hashes(chunk["text"].filter(fresh))
+            buckets = similarity.buckets(similarity.signatures(hashes))
+            waiting.append(np.column_stack([buckets.ravel(), np.repeat(nodes[fresh], similarity.bands)]))
+        if sum(map(len, waiting)) >= FLUSH_ENTRIES:
             yield np.concatenate(waiting)
-            waiting, seen = [], set()
+            waiting = []
     if waiting:
         yield np.concatenate(waiting)
 
@@ -74,7 +77,7 @@ def _meet(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _cells(entries: np.ndarray, slots: np.ndarray, known: bool) -> pa.RecordBatch:
-    used, counts = np.unique(slots, return_counts=True)
+    used, counts = np.unique(slots.astype(np.int32), return_counts=True)
     packed = Ragged(entries.take(np.argsort(slots), axis=0).ravel(), 2 * counts)
     return pa.record_batch({"slot": used, "known": np.full(len(used), known), "entries": packed.to_arrow()})
 

@@ -12,6 +12,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,34 +29,38 @@ BLOCK_NODES = 512
 
 
 def first_places(items: DataFrame) -> DataFrame:
-    """The ``node`` and first ``place`` of each distinct text, stored.
+    """The ``node`` and first ``place`` of each distinct text, told apart by 128 bits of hash, stored.
 
     ``items`` has a ``text``, which must not be blank, and a ``place`` of any type that can be ordered.
     """
-    copies = items.groupBy(_node(), F.unhex(F.md5("text")))
+    copies = items.groupBy(_node(), F.xxhash64(F.lit("second opinion"), "text"))
     return store(copies.agg(F.min("place").alias("place")).select("node", "place"))
 
 
 def near_copies(
-    items: DataFrame, firsts: DataFrame, similarity: Similarity, block_nodes: int = BLOCK_NODES
+    items: DataFrame,
+    firsts: DataFrame,
+    similarity: Similarity,
+    with_texts: Callable[[DataFrame], DataFrame] | None = None,
+    block_nodes: int = BLOCK_NODES,
 ) -> DataFrame:
     """Each ``place`` of ``firsts`` whose text is linked to an earlier one, and the ``first`` in its component.
 
-    ``firsts`` are the :func:`first_places` of ``items``. ``block_nodes`` bounds the size of a block
-    and has no effect on the result.
+    ``firsts`` are the :func:`first_places` of ``items``. ``with_texts`` adds the ``text`` to rows
+    with a ``place``, for callers that can do so more cheaply than by a join to ``items``.
+    ``block_nodes`` bounds the size of a block and has no effect on the result.
     """
-    nodes = items.select(_node(), "place", "text")
-    members = store(shared_buckets(nodes, similarity, firsts.count()))
+    members = store(shared_buckets(items.select(_node(), "text"), similarity, firsts.count()))
     wanted = firsts.join(_hubs(members), "node").groupBy("node", "hub").agg(F.min("place").alias("place"))
-    # Joining by place as well spreads the copies of a frequent text over all tasks.
-    candidates = store(nodes.join(wanted, ["node", "place"]).withColumn("bytes", F.octet_length("text")).distinct())
+    fetched = with_texts(wanted) if with_texts else wanted.join(items.select("place", "text"), "place")
+    candidates = store(fetched.withColumn("bytes", F.octet_length("text")).distinct())
     spokes = store(verified_links(_spoke_tiles(candidates), similarity))
     labels = _labels(candidates, spokes, similarity.shingles.chunk_bytes, block_nodes)
     seats = store(_open_seats(members, labels))
     crowded = F.col("bucket_size") > block_nodes
     if not seats.where(crowded).isEmpty():
         seats = seats.where(~crowded).unionByName(store(without_loners(seats.where(crowded), candidates, similarity)))
-    bridges = verified_links(_block_tiles(seats, candidates), similarity)
+    bridges = store(verified_links(_block_tiles(seats, candidates), similarity))
 
     roots = find_roots(spokes.unionByName(bridges))
     placed = candidates.join(roots, "node", "left").select("place", F.coalesce("root", "node").alias("root"))
@@ -135,11 +141,8 @@ def _block_tiles(seats: DataFrame, candidates: DataFrame) -> DataFrame:
         .distinct()
     )
     seated = seats.select("node", "label", "block").distinct().join(candidates, "node")
-    blocks = seated.groupBy("block").agg(F.collect_list(_member("label")))
-    tiles = lookup(pairs, blocks.toDF("left", "ours"), "left", "inner")
-    tiles = lookup(tiles, blocks.toDF("right", "theirs"), "right", "inner")
-    alone = F.col("left") == F.col("right")
-    return tiles.select(
-        F.when(alone, F.col("ours")).otherwise(F.concat("ours", "theirs")).alias("members"),
-        F.when(alone, 0).otherwise(F.size("ours")).alias("split"),
-    )
+    blocks = seated.groupBy("block").agg(F.collect_list(_member("label")).alias("members"))
+    halves = lookup(pairs.withColumn("block", F.explode(F.array_distinct(F.array("left", "right")))), blocks, "block")
+    tiles = halves.repartition("left", "right").groupBy("left", "right").agg(F.collect_list("members").alias("halves"))
+    split = F.when(F.size("halves") > 1, F.size(F.col("halves")[0])).otherwise(0)
+    return tiles.select(*named(members=F.flatten("halves"), split=split))

@@ -1,18 +1,18 @@
 """The sets that texts are compared by.
 
 Each kind of shingle comes in two forms. ``hashes`` is fast and serves to find and prune
-candidates; ``exact`` spells the shingles out, so that no link rests on a hash.
+candidates; ``overlap`` counts the shingles themselves, so that no link rests on a hash.
 """
 
 from __future__ import annotations
 
-import string
 from dataclasses import dataclass
 from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column
 
 from shoplake.llm.arrays import Ragged
@@ -33,11 +33,16 @@ class WordShingles:
         """A hash of every shingle of each text, repeats included."""
         return hash_words(*split_words(pc.ascii_lower(texts))).window_hashes(self.width)
 
-    def exact(self, text: bytes) -> set[bytes]:
-        """The shingles of one UTF-8 text that has a word."""
+    def prepared(self, text: bytes) -> set[bytes]:
+        """A UTF-8 text that has a word, as :meth:`overlap` takes it."""
         words = text.lower().split()
         return set(map(b" ".join, zip(*(words[shift:] for shift in range(self.width))))) or {b" ".join(words)}
 
+    def overlap(self, left: set[bytes], right: set[bytes]) -> tuple[int, int]:
+        """The number of shingles in both texts, and in either."""
+        common = len(left & right)
+        return common, len(left) + len(right) - common
+
 
 @dataclass(frozen=True)
 class CharacterShingles:
@@ -49,18 +54,29 @@ class CharacterShingles:
 
     def hashes(self, texts: pa.Array) -> Ragged:
         """A hash of every shingle of each text, repeats included."""
-        spelled = [self._normalized(text) for text in texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)]
+        spelled = [self.prepared(text) for text in texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)]
         points = np.frombuffer("".join(spelled).encode("utf-32-le"), np.uint32)
         return Ragged(points, np.fromiter(map(len, spelled), np.int64, len(spelled))).window_hashes(self.width)
 
-    def exact(self, text: bytes) -> set[str]:
-        """The shingles of one UTF-8 text that is not blank."""
-        spelled = self._normalized(text)
-        return {spelled[start : start + self.width] for start in range(max(1, len(spelled) - self.width + 1))}
+    def prepared(self, text: bytes) -> str:
+        """A UTF-8 line that is not blank, as :meth:`overlap` takes it. Line ends fill a short one up."""
+        return text.lower().strip().decode(errors="replace").ljust(self.width, "\n")
+
+    def overlap(self, left: str, right: str) -> tuple[int, int]:
+        """The number of shingles in both texts, and in either."""
+        shingles = self._sortable(left + right)
+        ours, theirs = shingles[: len(left) - self.width + 1], shingles[len(left) :]
+        either = _count_distinct(np.concatenate([ours, theirs]))
+        return _count_distinct(ours) + _count_distinct(theirs) - either, either
 
-    @staticmethod
-    def _normalized(text: bytes) -> str:
-        return text.lower().decode(errors="replace").strip(string.whitespace)
+    def _sortable(self, text: str) -> np.ndarray:
+        """Each shingle as a number whose digits are the text's characters, or as bytes if those are too many."""
+        points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        digit_of = np.cumsum(np.bincount(points) > 0) - 1
+        base = int(digit_of[-1]) + 1
+        if base**self.width < 2**63:
+            return np.correlate(digit_of.take(points), base ** np.arange(self.width))
+        return sliding_window_view(points, self.width).copy().view(f"S{4 * self.width}").ravel()
 
 
 Shingles = WordShingles | CharacterShingles
@@ -69,3 +85,8 @@ Shingles = WordShingles | CharacterShingles
 def set_size(shingles: Shingles) -> Column:
     """The number of distinct shingles in each row's ``text``."""
     return measure_texts(lambda texts: pa.array(shingles.hashes(texts).repeats()[0], pa.int64()), "long")
+
+
+def _count_distinct(values: np.ndarray) -> int:
+    ordered = np.sort(values)
+    return 1 + int(np.count_nonzero(ordered[1:] != ordered[:-1]))

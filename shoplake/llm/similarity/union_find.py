@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from shoplake.llm.frames import store
 from shoplake.operators.components import component_roots
 from shoplake.tasks import Batches, map_batches
 
@@ -67,4 +68,5 @@ def find_roots(links: DataFrame) -> DataFrame:
                 forest = Forest()
         yield forest.links()
 
-    return component_roots(map_batches(links.hint("rebalance", "right"), unite, LINKS), "left", "right")
+    # Which links a task returns depends on the order of its input, so two attempts must not mix in a shuffle.
+    return component_roots(store(map_batches(links.hint("rebalance", "right"), unite, LINKS)), "left", "right")

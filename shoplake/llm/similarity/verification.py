@@ -46,7 +46,7 @@ def _verify(tiles: pa.RecordBatch, similarity: Similarity) -> Iterator[tuple[int
     hashes = similarity.shingles.hashes(texts)
     signatures = similarity.signatures(hashes)
     may_be_similar = similarity.screen(hashes, signatures)
-    shingles = cache(lambda row: similarity.shingles.exact(texts[row].as_buffer().to_pybytes()))
+    prepared = cache(lambda row: similarity.shingles.prepared(texts[row].as_buffer().to_pybytes()))
     numerator, denominator = similarity.ratio
 
     forest = Forest()
@@ -54,15 +54,18 @@ def _verify(tiles: pa.RecordBatch, similarity: Similarity) -> Iterator[tuple[int
         candidates = rows[pairs]
         for left, right in candidates[may_be_similar(*candidates.T)].tolist():
             if forest.find(labels[left]) != forest.find(labels[right]):
-                ours, theirs = shingles(left), shingles(right)
-                common = len(ours & theirs)
-                if common * denominator >= numerator * (len(ours) + len(theirs) - common):
+                common, either = similarity.shingles.overlap(prepared(left), prepared(right))
+                if common * denominator >= numerator * either:
                     forest.unite(labels[left], labels[right])
                     yield labels[left], labels[right]
 
 
 def _candidates(tiles: pa.RecordBatch, buckets: np.ndarray) -> Iterator[np.ndarray]:
     """Bounded arrays of the pairs of members that their tile compares and that share a bucket."""
+    if len(buckets) == 2 * len(tiles):
+        # A tile exists because two of its members share a bucket, and these have no others.
+        yield np.arange(len(buckets)).reshape(-1, 2)
+        return
     waiting, count, start = [], 0, 0
     for size, split in zip(tiles["members"].value_lengths().to_pylist(), tiles["split"].to_pylist()):
         own = buckets[start : start + size]

@@ -109,6 +109,16 @@ def test_forests_of_different_tasks_are_joined(spark):
     assert dict(roots) == dict.fromkeys(set(nodes) - {min(nodes)}, min(nodes))
 
 
+@pytest.mark.parametrize("letters", [2, 40, 3000])
+def test_character_overlap_is_exact_in_alphabets_of_any_size(letters):
+    draw, shingles = random.Random(letters), similar_lines().shingles
+    line = "".join(chr(0x4E00 + draw.randrange(letters)) for _ in range(400))
+    for left, right in [(line, line[50:] + "x"), (line[:3], line[:3]), (line[:8], line[:9])]:
+        ours, theirs = character_shingles(left), character_shingles(right)
+        prepared = (shingles.prepared(text.encode()) for text in (left, right))
+        assert shingles.overlap(*prepared) == (len(ours & theirs), len(ours | theirs))
+
+
 def test_one_line_of_each_component_stays(spark):
     draw = random.Random(4)
     pool = [*families(draw, 30), "", "  ", "Hi", " hi\r"]
