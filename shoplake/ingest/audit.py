@@ -76,4 +76,4 @@ def duplicate_files(files: DataFrame) -> DataFrame:
 def probe(requests: DataFrame, web: Web) -> DataFrame:
     """Fetch each requested URL once and report its fingerprint or why it fails. Nothing is landed."""
     demand = requests.groupBy("url").agg(F.count("*").alias("requests"))
-    return demand.join(materialize(web.fetch(demand).drop("body")), "url")
+    return demand.join(materialize(web.fetch(demand).drop("body", "encoding")), "url")

@@ -137,10 +137,10 @@ def download_needed(calls: DataFrame, web: Web, path: str) -> DataFrame:
     web.fetch(heads.union(forced).distinct()).write.options(**_LARGE_ROWS).parquet(f"{path}/first")
 
     judged = queues.join(_read_answers(spark, path).select("url", "outcome"), "url", "left")
-    waiting = up_to_first_success(judged).where(F.col("outcome").isNull()).drop("outcome")
+    waiting = materialize(up_to_first_success(judged).where(F.col("outcome").isNull()).drop("outcome"))
     if waiting.isEmpty():
         return _read_answers(spark, path).drop("body")
-    web.fetch_in_turn(materialize(waiting)).write.options(**_LARGE_ROWS).parquet(f"{path}/later")
+    web.fetch_in_turn(waiting).write.options(**_LARGE_ROWS).parquet(f"{path}/later")
     best = F.max(F.struct((F.col("outcome") == OK).alias("is_ok"), "outcome", "bytes", "checksum")).alias("best")
     return _read_answers(spark, path).groupBy("url").agg(best).select("url", "best.*")
 

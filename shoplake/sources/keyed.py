@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shoplake.errors import LakeError
 from shoplake.sources.storage import Storage
 from shoplake.sources.tables import conform, literal_table
 
@@ -111,6 +112,8 @@ class KeyedTable:
         return commit
 
     def _last_commit(self) -> Commit:
-        folders = self._storage.names(self.path)
+        folders = [name for name in self._storage.names(self.path) if not name.startswith(("_", "."))]
+        if not all(name.startswith("run-") for name in folders):
+            raise LakeError(f"{self.path} holds data that is not a run of this table, and would be overlooked")
         notes = (self._storage.read_note(f"{self.path}/{name}/{COMMIT_NOTE}") for name in folders)
         return max((Commit(*json.loads(note)) for note in notes if note), default=Commit())

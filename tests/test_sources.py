@@ -123,6 +123,12 @@ def test_rows_written_follow_the_batches_and_not_the_table(spark, keyed):
     assert keyed.read().count() == 200_000 and bag(keyed.read().where("note <> 'old'")) == bag(expected.items())
 
 
+def test_a_folder_of_another_layout_is_not_taken_for_an_empty_table(spark, tmp_path):
+    spark.range(1).write.parquet(str(tmp_path / "bucket=0"))
+    with pytest.raises(LakeError, match="not a run"):
+        KeyedTable(spark, str(tmp_path), spark.range(1).schema, ["id"]).read()
+
+
 def test_a_merge_that_fails_leaves_the_old_table(spark, keyed):
     before, failure = bag(keyed.read()), F.raise_error("made to fail").cast("string")
     with pytest.raises(Exception, match="made to fail"):
