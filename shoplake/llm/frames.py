@@ -19,6 +19,8 @@ STORE_SETTINGS = {
     # Nothing reads a step's shuffles once its result is stored, and they can be as large as the corpus.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    # Both the executor and its Python worker hold a batch, and tasks work on a few megabytes at a time.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 
