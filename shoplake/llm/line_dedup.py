@@ -7,28 +7,23 @@ Of each component one line stays: the first, by ``doc_id`` and then by place in
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.arrays import Ragged
 from shoplake.llm.frames import boxed, given, named, unboxed
 from shoplake.llm.similarity.groups import first_places, near_copies
-from shoplake.llm.similarity.minhash import PairTest, Similarity
+from shoplake.llm.similarity.minhash import Similarity
 from shoplake.llm.similarity.shingles import CharacterShingles
 from shoplake.llm.words import WORD_CHARACTER
 
-BITMAP_ADDRESS_BITS = 11
-
 _KEY = ["text_hash", "id", "no_id"]
 
 
 def similar_lines(width: int = 9, threshold: float = 0.8, bands: int = 20, rows: int = 5) -> Similarity:
     """Similarity on shingles of ``width`` characters. By default 99.96% of pairs at the threshold share a band."""
-    return Similarity(CharacterShingles(width), threshold, bands, rows, BitmapScreen(threshold))
+    return Similarity(CharacterShingles(width), threshold, bands, rows)
 
 
 def dedupe_lines(docs: DataFrame, similarity: Similarity | None = None, min_chars: int = 1) -> DataFrame:
@@ -97,26 +92,3 @@ def _with_lines(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
     found = docs.select(*named(**_document()), "text").join(asked, _KEY)
     return found.select(F.inline(given(F.split("text", "\n"), answered)))
-
-
-@dataclass(frozen=True)
-class BitmapScreen:
-    """Prunes pairs without losing any that reach ``threshold``.
-
-    Each set is hashed into a bitmap. Every bit in which two bitmaps differ stands for a shingle
-    that only one of the sets has, and similar sets have few of those.
-    """
-
-    threshold: float
-
-    def __call__(self, hashes: Ragged, signatures: np.ndarray) -> PairTest:
-        bits = np.zeros((len(hashes.lengths), 1 << BITMAP_ADDRESS_BITS), bool)
-        bits[hashes.owners, hashes.values >> np.uint64(64 - BITMAP_ADDRESS_BITS)] = True
-        bitmaps = np.packbits(bits, axis=1).view(np.uint64)
-        allowance = hashes.lengths * (1 - self.threshold) / (1 + self.threshold)
-
-        def survives(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-            differences = np.bitwise_count(bitmaps[left] ^ bitmaps[right]).sum(1)
-            return differences <= np.ceil(allowance[left] + allowance[right])
-
-        return survives

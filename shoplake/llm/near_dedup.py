@@ -17,10 +17,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.arrays import Ragged
 from shoplake.llm.frames import boxed, named, nulls_last, store, text_or_empty, unboxed
 from shoplake.llm.similarity.groups import first_places, near_copies
-from shoplake.llm.similarity.minhash import PairTest, Similarity
+from shoplake.llm.similarity.minhash import Similarity
 from shoplake.llm.similarity.shingles import WordShingles, set_size
 from shoplake.llm.words import has_word
 from shoplake.operators.joins import with_group_totals
@@ -79,16 +78,14 @@ class BayesianScreen:
 
     needed: dict[int, int]
 
-    def __call__(self, hashes: Ragged, signatures: np.ndarray) -> PairTest:
-        def survives(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-            alive, matches, start = np.ones(len(left), bool), np.zeros(len(left), np.int64), 0
-            for stop, needed in self.needed.items():
-                matches[alive] += (signatures[left[alive], start:stop] == signatures[right[alive], start:stop]).sum(1)
-                alive &= matches >= needed
-                start = stop
-            return alive
-
-        return survives
+    def __call__(self, signatures: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        alive, matches, start = np.ones(len(left), bool), np.zeros(len(left), np.int64), 0
+        for stop, needed in self.needed.items():
+            batch = np.ascontiguousarray(signatures[:, start:stop])
+            matches[alive] += np.count_nonzero(batch.take(left[alive], 0) == batch.take(right[alive], 0), axis=1)
+            alive &= matches >= needed
+            start = stop
+        return alive
 
 
 def _place() -> Column:

@@ -11,10 +11,8 @@ import numpy as np
 from shoplake.llm.arrays import Ragged
 from shoplake.llm.similarity.shingles import Shingles
 
-# Tells, for pairs given as two arrays of row numbers, which of them may still be similar.
-PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
-# Builds such a test from the shingle hashes and the signatures of some texts.
-Screen = Callable[[Ragged, np.ndarray], PairTest]
+# Given signatures and pairs of their rows, as two arrays, tells which pairs may still be similar.
+Screen = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -22,14 +20,14 @@ class Similarity:
     """Texts are linked if the Jaccard similarity of their ``shingles`` reaches ``threshold``.
 
     They become candidates by agreeing in all ``rows`` signature values of one of the ``bands``,
-    and ``screen`` spares hopeless candidates the exact comparison.
+    and a ``screen`` may drop hopeless candidates before the exact comparison.
     """
 
     shingles: Shingles
     threshold: float
     bands: int
     rows: int
-    screen: Screen
+    screen: Screen | None = None
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1 or min(self.shingles.width, self.bands, self.rows) < 1:

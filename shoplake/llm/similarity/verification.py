@@ -21,7 +21,8 @@ from shoplake.llm.similarity.minhash import Similarity
 from shoplake.llm.similarity.union_find import LINKS, Forest, link_batch
 from shoplake.tasks import Batches, map_batches
 
-PAIRS_AT_ONCE = 1 << 15
+PAIRS_AT_ONCE = 1 << 13
+BITS_PER_SHINGLE = 8
 
 
 def verified_links(tiles: DataFrame, similarity: Similarity) -> DataFrame:
@@ -37,6 +38,26 @@ def verified_links(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     return map_batches(tiles.select("members", "split"), task, LINKS)
 
 
+class OverlapBound:
+    """Rules pairs out by their full sets, without losing any that reach ``threshold``.
+
+    Each set is hashed into a bitmap. Every bit in which two bitmaps differ stands for a shingle
+    that only one of the sets has, and similar sets have few of those.
+    """
+
+    def __init__(self, hashes: Ragged, threshold: float) -> None:
+        address_bits = max(6, int(BITS_PER_SHINGLE * np.median(hashes.lengths)).bit_length())
+        bits = np.zeros((len(hashes.lengths), 1 << address_bits), bool)
+        bits[hashes.owners, hashes.values >> np.uint64(64 - address_bits)] = True
+        self._bitmaps = np.packbits(bits, axis=1).view(np.uint64)
+        self._allowance = hashes.lengths * (1 - threshold) / (1 + threshold)
+
+    def allows(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether each pair of rows may reach the threshold."""
+        differences = np.bitwise_count(self._bitmaps.take(left, 0) ^ self._bitmaps.take(right, 0)).sum(1)
+        return differences <= np.ceil(self._allowance[left] + self._allowance[right])
+
+
 def _verify(tiles: pa.RecordBatch, similarity: Similarity) -> Iterator[tuple[int, int]]:
     members = tiles["members"].flatten()
     coded = members.field("text").dictionary_encode()
@@ -44,15 +65,21 @@ def _verify(tiles: pa.RecordBatch, similarity: Similarity) -> Iterator[tuple[int
     labels = dict(zip(rows.tolist(), members.field("label").to_numpy().tolist()))
 
     hashes = similarity.shingles.hashes(texts)
-    signatures = similarity.signatures(hashes)
-    may_be_similar = similarity.screen(hashes, signatures)
+    signatures = cache(lambda: similarity.signatures(hashes))
+    bound = OverlapBound(hashes, similarity.threshold)
     prepared = cache(lambda row: similarity.shingles.prepared(texts[row].as_buffer().to_pybytes()))
     numerator, denominator = similarity.ratio
+    if len(rows) == 2 * len(tiles):
+        # A tile exists because two of its members share a bucket, and these have no others.
+        candidates = [rows.reshape(-1, 2)]
+    else:
+        candidates = (rows[pairs] for pairs in _candidates(tiles, similarity.buckets(signatures())[rows]))
 
     forest = Forest()
-    for pairs in _candidates(tiles, similarity.buckets(signatures)[rows]):
-        candidates = rows[pairs]
-        for left, right in candidates[may_be_similar(*candidates.T)].tolist():
+    for pairs in candidates:
+        if similarity.screen:
+            pairs = pairs[similarity.screen(signatures(), *pairs.T)]
+        for left, right in pairs[bound.allows(*pairs.T)].tolist():
             if forest.find(labels[left]) != forest.find(labels[right]):
                 common, either = similarity.shingles.overlap(prepared(left), prepared(right))
                 if common * denominator >= numerator * either:
@@ -62,10 +89,6 @@ def _verify(tiles: pa.RecordBatch, similarity: Similarity) -> Iterator[tuple[int
 
 def _candidates(tiles: pa.RecordBatch, buckets: np.ndarray) -> Iterator[np.ndarray]:
     """Bounded arrays of the pairs of members that their tile compares and that share a bucket."""
-    if len(buckets) == 2 * len(tiles):
-        # A tile exists because two of its members share a bucket, and these have no others.
-        yield np.arange(len(buckets)).reshape(-1, 2)
-        return
     waiting, count, start = [], 0, 0
     for size, split in zip(tiles["members"].value_lengths().to_pylist(), tiles["split"].to_pylist()):
         own = buckets[start : start + size]

@@ -99,7 +99,7 @@ def test_signatures_estimate_similarity_and_the_screen_keeps_its_promise(shared,
     signatures, left = similarity.signatures(hashes), np.arange(0, 1000, 2)
     agreement = (signatures[left] == signatures[left + 1]).mean(axis=1)
     assert agreement.mean() == pytest.approx(shared / 100, abs=0.01) and agreement.std() < 0.045
-    assert similarity.screen(hashes, signatures)(left, left + 1).sum() in survivors
+    assert similarity.screen(signatures, left, left + 1).sum() in survivors
 
 
 def test_forests_of_different_tasks_are_joined(spark):
