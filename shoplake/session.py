@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One run or batch generates more classes than the default of 100, and would compile them all again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # By default every day's folder is listed by a task of its own, which takes longer to start than to run.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
