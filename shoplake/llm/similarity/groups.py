@@ -141,7 +141,8 @@ def _block_tiles(seats: DataFrame, candidates: DataFrame) -> DataFrame:
         .distinct()
     )
     seated = seats.select("node", "label", "block").distinct().join(candidates, "node")
-    blocks = seated.groupBy("block").agg(F.collect_list(_member("label")).alias("members"))
+    # Sorted, a block is the same row in every attempt, as the rebalancing in a lookup needs it to be.
+    blocks = seated.groupBy("block").agg(F.sort_array(F.collect_list(_member("label"))).alias("members"))
     halves = lookup(pairs.withColumn("block", F.explode(F.array_distinct(F.array("left", "right")))), blocks, "block")
     tiles = halves.repartition("left", "right").groupBy("left", "right").agg(F.collect_list("members").alias("halves"))
     split = F.when(F.size("halves") > 1, F.size(F.col("halves")[0])).otherwise(0)
