@@ -14,15 +14,16 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm.frames import boxed, store, unboxed
+from shoplake.llm.frames import STORE_SETTINGS, boxed, unboxed
 from shoplake.llm.line_dedup import dedupe_lines
 from shoplake.llm.mixing import cycling_weights, mix
 from shoplake.llm.near_dedup import drop_near_duplicates
 from shoplake.llm.plans import SOURCE_WEIGHTS, measure_documents, open_documents, pack_documents
 from shoplake.llm.quality_rules import learn_rules
 from shoplake.llm.words import has_word
-from shoplake.session import build_session
-from shoplake.sources.tables import read_table
+from shoplake.scratch import disposable_scratch, scratch_path
+from shoplake.session import build_session, temporary_settings
+from shoplake.sources.tables import read_table, replace_parquet
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,8 +70,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents. Each result is written as Parquet and read back for the next stage."""
     docs = open_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        with disposable_scratch(spark), temporary_settings(spark, STORE_SETTINGS):
+            docs = replace_parquet(stage(spark, docs, sf_dir), scratch_path(spark, name))
     return docs
 
 
