@@ -53,7 +53,7 @@ def migrate_bronze(lake: Lake) -> list[date]:
     value does not fit its type, its partition stays as it was, no star is built, and
     :class:`MalformedDays` names the day once the others are migrated.
     """
-    found = survey_bronze(lake)
+    found = stored_layouts(lake)
     legacy = {files.day for files in found if files.is_legacy}
     misfits = days_in(read_as_found(lake, found, legacy).where("misfit"), "extract_day")
     if not misfits:
@@ -70,7 +70,7 @@ def migrate_bronze(lake: Lake) -> list[date]:
     return migrated
 
 
-def survey_bronze(lake: Lake) -> list[StoredFiles]:
+def stored_layouts(lake: Lake) -> list[StoredFiles]:
     """The layouts in each partition. Files are named one by one only where a partition has several."""
     lake.bronze.recover()
     files = read_layouts(lake.spark, lake.bronze.path)

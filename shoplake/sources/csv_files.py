@@ -68,12 +68,12 @@ def read_inferred_csv(spark: SparkSession, path: str, missing: Sequence[str] = M
     checked = records.withColumn("fields", F.when(is_loose_record(text), split_fields(text)))
     values = (
         without_missing(F.get("fields", place), missing).cast(kind).alias(name)
-        for place, (name, kind) in enumerate(_survey_columns(checked, missing, path).items())
+        for place, (name, kind) in enumerate(_infer_columns(checked, missing, path).items())
     )
     return records.where(~F.col("is_first")).select(evaluated_once(split_fields(text)).alias("fields")).select(*values)
 
 
-def _survey_columns(records: DataFrame, missing: Sequence[str], path: str) -> dict[str, DataType]:
+def _infer_columns(records: DataFrame, missing: Sequence[str], path: str) -> dict[str, DataType]:
     """The name and type of each column, found in one pass that also checks the files' shape."""
     cells = records.select("is_first", F.posexplode_outer("fields").alias("place", "field"))
     kinds = cells.groupBy("place", F.when(F.col("is_first"), F.col("field")).alias("name"))
