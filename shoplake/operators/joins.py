@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplake.scratch import materialize
+
 # An aggregate that can be applied to its own partial results (F.sum, F.min or F.max) and its input.
 Fold = tuple[Callable[[Column], Column], Column]
 
 SALT = "_salt"
+SALTS = "_salts"
 SALTS_PER_CORE = 4
 
 
@@ -37,8 +41,7 @@ def with_group_totals(rows: DataFrame, by: Sequence[str], spread_on: str, **tota
     Groups are cut into slices by a hash of ``spread_on``, a column with many values. Only one
     summary per slice meets the others, and the join back is per slice as well.
     """
-    salts = rows.sparkSession.sparkContext.defaultParallelism * SALTS_PER_CORE
-    salted = rows.withColumn(SALT, F.pmod(F.xxhash64(spread_on), F.lit(salts)))
+    salted = rows.withColumn(SALT, F.pmod(F.xxhash64(spread_on), F.lit(_slices(rows))))
     group = Window.partitionBy(*by)
     summaries = (
         salted.groupBy(*by, SALT)
@@ -46,3 +49,41 @@ def with_group_totals(rows: DataFrame, by: Sequence[str], spread_on: str, **tota
         .withColumns({name: fold(F.col(name)).over(group) for name, (fold, _) in totals.items()})
     )
     return join_matching_nulls(salted, summaries, [*by, SALT]).drop(SALT)
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The values of ``key`` that are too frequent for one task, and their ``salts``. Build with :func:`hot_keys`.
+
+    Adaptive execution splits a key only if its rows are large going into a join. These keys are
+    split even where the rows are small, but the summary that each picks up, or the work on it, is not.
+    """
+
+    key: str
+    salts: DataFrame
+
+    def join(self, rows: DataFrame, summary: DataFrame, *spread_on: str) -> DataFrame:
+        """An inner join on the key, in which a hot key's ``rows`` are sliced by a hash of ``spread_on``.
+
+        Only the summaries of hot keys are copied, once per slice.
+        """
+        sliced = self._with_salts(rows).withColumn(SALT, F.pmod(F.xxhash64(*spread_on), SALTS))
+        copies = self._with_salts(summary).withColumn(SALT, F.explode(F.sequence(F.lit(0), F.col(SALTS) - 1)))
+        return sliced.drop(SALTS).join(copies.drop(SALTS), [self.key, SALT]).drop(SALT)
+
+    def _with_salts(self, rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(self.salts), self.key, "left").fillna(1, SALTS)
+
+
+def hot_keys(rows: DataFrame, key: str) -> HotKeys:
+    """Find the keys that hold more than one even slice of ``rows``, which are read twice.
+
+    There are fewer such keys than slices, a few per core, so their list can always be broadcast.
+    """
+    share = rows.count() // _slices(rows) + 1
+    salts = rows.groupBy(key).agg(F.ceil(F.count("*") / share).alias(SALTS))
+    return HotKeys(key, materialize(salts.where(F.col(SALTS) > 1)))
+
+
+def _slices(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism * SALTS_PER_CORE

@@ -16,7 +16,7 @@ from shoplake.operators.components import component_roots
 from shoplake.operators.cooccurrence import basket_tiles, shared_basket_counts
 from shoplake.operators.id_sets import cube_with_distinct_ids, rows_at_run_edges
 from shoplake.operators.itemsets import frequent_itemsets
-from shoplake.operators.joins import with_group_totals
+from shoplake.operators.joins import SALTS_PER_CORE, hot_keys, with_group_totals
 from shoplake.operators.ordering import BLOCK, in_order
 from shoplake.operators.sampling import stratified_sample
 from shoplake.session import temporary_settings
@@ -67,6 +67,22 @@ def test_group_totals_equal_a_window(spark):
     assert bag(actual) == bag(rows.select("*", F.count("*").over(group), F.min("value").over(group)))
 
 
+@pytest.mark.parametrize("count", [0, 1, 500])
+def test_a_salted_join_equals_a_plain_one(spark, count):
+    rows = skewed_rows(spark, count)
+    summary, hot = rows.groupBy("key").count(), hot_keys(rows, "key")
+    assert bag(hot.join(rows, summary, "id")) == bag(rows.join(summary, "key"))
+    assert hot.salts.count() < spark.sparkContext.defaultParallelism * SALTS_PER_CORE
+
+
+def test_a_salted_join_spreads_a_hot_key_and_no_other(spark):
+    rows = spark.range(6000).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 1000))
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = hot_keys(rows, "key").join(rows, rows.groupBy("key").count(), "id")
+        tasks = Counter(key for key, _ in bag(joined.select("key", F.spark_partition_id())))
+    assert tasks.pop(-1) > 1 and set(tasks.values()) == {1}
+
+
 def roots_of(spark, edges):
     return dict(component_roots(table(spark, "a bigint, b bigint", edges), "a", "b").collect())
 
