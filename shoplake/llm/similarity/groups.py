@@ -8,6 +8,9 @@
 4. What remains is cut into blocks of bounded size, and blocks that meet in an open bucket are
    compared in a task. No bucket is capped, so every link between candidates is found or implied.
 5. Union-find joins the links into components.
+
+One bucket, hub or block may concern a third of the texts, so the joins that carry a row per text or
+pair of blocks are salted.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from shoplake.llm.similarity.loners import without_loners
 from shoplake.llm.similarity.minhash import Similarity
 from shoplake.llm.similarity.union_find import find_roots
 from shoplake.llm.similarity.verification import verified_links
-from shoplake.operators.joins import lookup
+from shoplake.operators.joins import HotKeys, hot_keys, with_group_totals
 
 BLOCK_NODES = 512
 
@@ -51,21 +54,23 @@ def near_copies(
     ``block_nodes`` bounds the size of a block and has no effect on the result.
     """
     members = store(shared_buckets(items.select(_node(), "text"), similarity, firsts.count()))
-    wanted = firsts.join(_hubs(members), "node").groupBy("node", "hub").agg(F.min("place").alias("place"))
+    hot_buckets = hot_keys(members, "bucket")
+    wanted = firsts.join(_hubs(members, hot_buckets), "node").groupBy("node", "hub").agg(F.min("place").alias("place"))
     fetched = with_texts(wanted) if with_texts else wanted.join(items.select("place", "text"), "place")
     candidates = store(fetched.withColumn("bytes", F.octet_length("text")).distinct())
     spokes = store(verified_links(_spoke_tiles(candidates), similarity))
     labels = _labels(candidates, spokes, similarity.shingles.chunk_bytes, block_nodes)
-    seats = store(_open_seats(members, labels))
+    seats = store(_open_seats(members, labels, hot_buckets))
     crowded = F.col("bucket_size") > block_nodes
     if not seats.where(crowded).isEmpty():
-        seats = seats.where(~crowded).unionByName(store(without_loners(seats.where(crowded), candidates, similarity)))
+        hopeful = without_loners(seats.where(crowded), candidates, similarity, hot_buckets)
+        seats = seats.where(~crowded).unionByName(store(hopeful))
     bridges = store(verified_links(_block_tiles(seats, candidates), similarity))
 
     roots = find_roots(spokes.unionByName(bridges))
     placed = candidates.join(roots, "node", "left").select("place", F.coalesce("root", "node").alias("root"))
-    leaders = placed.groupBy("root").agg(F.min("place").alias("first"))
-    return lookup(placed, leaders, "root", "inner").where(F.col("place") != F.col("first")).select("place", "first")
+    led = with_group_totals(placed, ["root"], "place", first=(F.min, F.col("place")))
+    return led.where(F.col("place") != F.col("first")).select("place", "first")
 
 
 def _node() -> Column:
@@ -73,15 +78,15 @@ def _node() -> Column:
     return F.xxhash64("text").alias("node")
 
 
-def _hubs(members: DataFrame) -> DataFrame:
+def _hubs(members: DataFrame, hot_buckets: HotKeys) -> DataFrame:
     """The ``hub`` of each ``node``: of all nodes in its buckets, the one whose own buckets are fullest."""
     sizes = members.groupBy("bucket").count()
-    reach = lookup(members, sizes, "bucket").groupBy("node").agg(
+    reach = hot_buckets.join(members, sizes, "node").groupBy("node").agg(
         F.sum("count").alias("reach"), F.collect_list("bucket").alias("buckets")
     )
     contenders = reach.select(F.explode("buckets").alias("bucket"), F.struct("reach", "node").alias("leader"))
     leaders = contenders.groupBy("bucket").agg(F.max("leader").alias("leader"))
-    return lookup(members, leaders, "bucket").groupBy("node").agg(F.max("leader")["node"].alias("hub"))
+    return hot_buckets.join(members, leaders, "node").groupBy("node").agg(F.max("leader")["node"].alias("hub"))
 
 
 def _member(label: str) -> Column:
@@ -91,7 +96,8 @@ def _member(label: str) -> Column:
 def _spoke_tiles(candidates: DataFrame) -> DataFrame:
     """One tile for each candidate and its hub."""
     hubs = candidates.select(F.col("node").alias("hub"), _member("node").alias("centre"))
-    paired = candidates.where(F.col("node") != F.col("hub")).join(hubs, "hub")
+    spokes = candidates.where(F.col("node") != F.col("hub"))
+    paired = hot_keys(spokes, "hub").join(spokes, hubs, "node")
     return paired.select(*named(members=F.array(_member("node"), "centre"), split=F.lit(1)))
 
 
@@ -107,19 +113,19 @@ def _labels(candidates: DataFrame, spokes: DataFrame, block_bytes: int, block_no
             room=F.greatest("bytes", F.lit(block_bytes // block_nodes)),
         ),
     )
-    sides = sided.groupBy("side").agg(F.ceil(F.sum("room") / block_bytes).alias("parts"))
-    block = F.struct("side", F.pmod("node", "parts").alias("part"))
-    return lookup(sided, sides, "side", "inner").select("node", "label", block.alias("block"))
+    measured = with_group_totals(sided, ["side"], "node", side_room=(F.sum, F.col("room")))
+    block = F.struct("side", F.pmod("node", F.ceil(F.col("side_room") / block_bytes)).alias("part"))
+    return measured.select("node", "label", block.alias("block"))
 
 
-def _open_seats(members: DataFrame, labels: DataFrame) -> DataFrame:
+def _open_seats(members: DataFrame, labels: DataFrame, hot_buckets: HotKeys) -> DataFrame:
     """The members, with ``label``, ``block`` and ``bucket_size``, of the buckets that hubs did not settle."""
     seats = members.join(labels, "node")
     size, hub = F.count("*"), F.col("block.side.hub")
     is_one_spoke = (size == 2) & (F.min(hub) == F.max(hub)) & F.bool_or(F.col("node") == hub)
     is_open = (F.min("label") != F.max("label")) & ~is_one_spoke
     buckets = seats.groupBy("bucket").agg(*named(bucket_size=size, is_open=is_open))
-    return lookup(seats, buckets.where("is_open").drop("is_open"), "bucket", "inner")
+    return hot_buckets.join(seats, buckets.where("is_open").drop("is_open"), "node")
 
 
 def _block_tiles(seats: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -141,9 +147,10 @@ def _block_tiles(seats: DataFrame, candidates: DataFrame) -> DataFrame:
         .distinct()
     )
     seated = seats.select("node", "label", "block").distinct().join(candidates, "node")
-    # Sorted, a block is the same row in every attempt, as the rebalancing in a lookup needs it to be.
+    # Sorted, a block is the same row, and so gives the same links, in every attempt of its task.
     blocks = seated.groupBy("block").agg(F.sort_array(F.collect_list(_member("label"))).alias("members"))
-    halves = lookup(pairs.withColumn("block", F.explode(F.array_distinct(F.array("left", "right")))), blocks, "block")
+    needed = store(pairs.withColumn("block", F.explode(F.array_distinct(F.array("left", "right")))))
+    halves = hot_keys(needed, "block").join(needed, blocks, "left", "right")
     tiles = halves.repartition("left", "right").groupBy("left", "right").agg(F.collect_list("members").alias("halves"))
     split = F.when(F.size("halves") > 1, F.size(F.col("halves")[0])).otherwise(0)
     return tiles.select(*named(members=F.flatten("halves"), split=split))

@@ -17,17 +17,17 @@ from shoplake.llm.arrays import text_chunks
 from shoplake.llm.frames import named, store
 from shoplake.llm.similarity.minhash import Similarity
 from shoplake.llm.similarity.shingles import Shingles, set_size
-from shoplake.operators.joins import lookup
+from shoplake.operators.joins import HotKeys
 from shoplake.tasks import Batches, map_batches
 
 
-def without_loners(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def without_loners(seats: DataFrame, texts: DataFrame, similarity: Similarity, hot_buckets: HotKeys) -> DataFrame:
     """Those ``seats`` whose ``node`` may be similar to another in its ``bucket``, given each node's ``text``."""
     crowd = texts.select("node", "text").join(seats.select("node").distinct(), "node")
     sizes = crowd.select("node", set_size(similarity.shingles).alias("set_size"))
     counts = store(sizes.join(_own_shingles(crowd, similarity.shingles), "node", "left").fillna(0, "own"))
     counted = seats.join(counts, "node")
-    bounded = lookup(counted, counted.groupBy("bucket").agg(F.min("set_size").alias("least")), "bucket", "inner")
+    bounded = hot_buckets.join(counted, counted.groupBy("bucket").agg(F.min("set_size").alias("least")), "node")
 
     numerator, denominator = similarity.ratio
     shared = F.col("set_size") - F.col("own")

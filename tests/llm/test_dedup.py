@@ -13,6 +13,7 @@ from shoplake.llm.near_dedup import drop_near_duplicates, least_matches, mark_ne
 from shoplake.llm.similarity.groups import first_places, near_copies
 from shoplake.llm.similarity.loners import without_loners
 from shoplake.llm.similarity.union_find import LINKS, find_roots
+from shoplake.operators.joins import hot_keys
 from shoplake.session import temporary_settings
 from tests.llm.corpus import ODD_TEXTS, components, documents, edited, lower_ascii, prose, words_of
 from tests.support import bag, table
@@ -57,6 +58,19 @@ def test_buckets_larger_than_a_block_lose_no_link(spark):
     assert dict(found.collect()) == {number: first for number, first in expected.items() if number != first}
 
 
+def test_a_hot_group_is_whole_when_its_joins_are_sliced_over_many_tasks(spark):
+    draw = random.Random(5)
+    base = prose(draw, 150)
+    near = [edited(draw, base, draw.randint(1, 3)) for _ in range(200)]
+    texts = list(dict.fromkeys([*near, *(prose(draw, 20) for _ in range(400))]))
+    expected = components({number: word_shingles(text, 5) for number, text in enumerate(texts)})
+    items = documents(spark, texts).withColumnRenamed("doc_id", "place")
+    as_at_scale = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with temporary_settings(spark, as_at_scale):
+        found = near_copies(items, first_places(items), similar_documents(), block_nodes=16).collect()
+    assert dict(found) == {number: first for number, first in expected.items() if number != first}
+
+
 def test_the_threshold_itself_links_and_odd_rows_have_their_stated_results(spark):
     rows = [(5, "a b c d e"), (5, "a b c d e"), (None, "A b c d"), (7, "b c d e"), (8, "c d e"), (None, "alone")]
     docs = table(spark, "doc_id long, text string", rows).withColumns({"place": F.lit(1), "KEPT": F.lit("old")})
@@ -75,7 +89,7 @@ def test_texts_that_only_share_a_passage_leave_their_bucket(spark):
     texts = [f"{passage} {prose(draw, 15)}" for _ in range(20)]
     nodes = documents(spark, [*texts, f"{texts[0]} more"]).withColumnRenamed("doc_id", "node")
     seats = nodes.select("node", F.lit(0).alias("bucket"))
-    assert bag(without_loners(seats, nodes, similar_documents())) == bag([(0, 0), (20, 0)])
+    assert bag(without_loners(seats, nodes, similar_documents(), hot_keys(seats, "bucket"))) == bag([(0, 0), (20, 0)])
 
 
 def test_the_pruning_limit_is_where_the_posterior_crosses_the_miss_probability():
