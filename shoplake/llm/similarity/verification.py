@@ -69,7 +69,7 @@ def _verify(tiles: pa.RecordBatch, similarity: Similarity) -> Iterator[tuple[int
     bound = OverlapBound(hashes, similarity.threshold)
     prepared = cache(lambda row: similarity.shingles.prepared(texts[row].as_buffer().to_pybytes()))
     numerator, denominator = similarity.ratio
-    if len(rows) == 2 * len(tiles):
+    if np.all(tiles["members"].value_lengths().to_numpy() == 2):
         # A tile exists because two of its members share a bucket, and these have no others.
         candidates = [rows.reshape(-1, 2)]
     else:

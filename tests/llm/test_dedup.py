@@ -13,6 +13,7 @@ from shoplake.llm.near_dedup import drop_near_duplicates, least_matches, mark_ne
 from shoplake.llm.similarity.groups import first_places, near_copies
 from shoplake.llm.similarity.loners import without_loners
 from shoplake.llm.similarity.union_find import LINKS, find_roots
+from shoplake.llm.similarity.verification import verified_links
 from shoplake.operators.joins import hot_keys
 from shoplake.session import temporary_settings
 from tests.llm.corpus import ODD_TEXTS, components, documents, edited, lower_ascii, prose, words_of
@@ -58,6 +59,20 @@ def test_buckets_larger_than_a_block_lose_no_link(spark):
     assert dict(found.collect()) == {number: first for number, first in expected.items() if number != first}
 
 
+@pytest.mark.parametrize("sizes", [(1, 2, 3), (3, 2, 1), (1, 3), (2, 2), (1, 1)])
+def test_tiles_of_any_sizes_in_one_batch_lose_no_link(spark, sizes):
+    draw, texts, tiles = random.Random(6), [], []
+    for size in sizes:
+        base = prose(draw, 200)
+        near = [edited(draw, base, 1) for _ in range(size)]
+        tiles.append((list(enumerate(near, len(texts))), 0))
+        texts += near
+    expected = components({number: word_shingles(text, 5) for number, text in enumerate(texts)})
+    batch = table(spark, "members array<struct<label: long, text: string>>, split int", tiles).coalesce(1)
+    found = find_roots(verified_links(batch, similar_documents()))
+    assert dict(found.collect()) == {number: first for number, first in expected.items() if number != first}
+
+
 def test_a_hot_group_is_whole_when_its_joins_are_sliced_over_many_tasks(spark):
     draw = random.Random(5)
     base = prose(draw, 150)
