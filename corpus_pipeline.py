@@ -18,7 +18,7 @@ from shoplake.llm.frames import STORE_SETTINGS, boxed, unboxed
 from shoplake.llm.line_dedup import dedupe_lines
 from shoplake.llm.mixing import cycling_weights, mix
 from shoplake.llm.near_dedup import drop_near_duplicates
-from shoplake.llm.plans import SOURCE_WEIGHTS, measure_documents, open_documents, pack_documents
+from shoplake.llm.plans import SOURCE_WEIGHTS, measure_documents, open_documents, pack_tokens
 from shoplake.llm.quality_rules import learn_rules
 from shoplake.llm.words import has_word
 from shoplake.scratch import disposable_scratch, scratch_path
@@ -54,8 +54,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row, and so every copy, in sequences of 4,096 tokens. A null text is one end token."""
-    return pack_documents(docs)
+    """Place every row, and so every copy, in sequences of 4,096 tokens. A null text is one end token.
+
+    Returns one row per piece, with its token ``ids``, its ``sequence_id`` and its ``offset`` there.
+    """
+    return pack_tokens(docs)
 
 
 STAGES = [
@@ -79,6 +82,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and pack a corpus.")
     parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="new folder for the placements, as Parquet")
+    parser.add_argument("output", help="new folder for the placed pieces and their token ids, as Parquet")
     arguments = parser.parse_args()
     run(build_session(), arguments.data_dir).write.parquet(arguments.output)

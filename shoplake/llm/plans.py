@@ -43,9 +43,16 @@ def measure_documents(docs: DataFrame) -> DataFrame:
 
 def pack_documents(docs: DataFrame) -> DataFrame:
     """Place the pieces of ``docs`` in sequences of 4,096 word-level tokens."""
-    vocabulary = Vocabulary.load(docs.sparkSession, tokenizer_file("word_bpe_49k.json"), end_id=1)
-    pieces = cut_into_pieces(docs, vocabulary, SEQUENCE_TOKENS)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pack(_pieces(docs).drop("ids"), SEQUENCE_TOKENS)
+
+
+def pack_tokens(docs: DataFrame) -> DataFrame:
+    """Like :func:`pack_documents`, with each piece's ``ids``. A sequence is its pieces' ids in ``offset`` order."""
+    # Different texts may share a ``doc_id``, and 32 bits are too few to tell their pieces apart.
+    key = F.struct("doc_id", "piece", F.unhex(F.md5("ids")).alias("digest"))
+    pieces = store(_pieces(docs).withColumn("key", key))
+    placed = pack(pieces.drop("ids"), SEQUENCE_TOKENS)
+    return placed.join(pieces.select("key", "ids").dropDuplicates(["key"]), "key").drop("key")
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,5 +142,10 @@ def token_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_token_files(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
+def _pieces(docs: DataFrame) -> DataFrame:
+    vocabulary = Vocabulary.load(docs.sparkSession, tokenizer_file("word_bpe_49k.json"), end_id=1)
+    return cut_into_pieces(docs, vocabulary, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
+
+
 def _held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)

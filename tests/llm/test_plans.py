@@ -1,6 +1,7 @@
 """The ready-made corpus plans and the pipeline, on realistic and on odd tables."""
 
 import random
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from shoplake.llm import plans
 from shoplake.llm.frames import store
+from shoplake.llm.packing import cut_into_pieces
+from shoplake.llm.tokenizing import Vocabulary, tokenizer_file
 from shoplake.sources.tables import read_table
 from tests.llm.corpus import ODD_TEXTS, edited, prose
 from tests.support import assert_matches_sql, bag, data_dir, table
@@ -75,5 +78,15 @@ def test_a_later_stage_keeps_rows_of_nulls_and_repeats(spark, folder, name, stag
     assert name == "packing" or bag(result) == bag(rows)
 
 
+def test_the_last_stage_returns_the_token_ids_of_every_piece(spark, folder):
+    rows = [*enumerate(ODD_TEXTS), *[(50, "some words")] * 2, (50, "other words"), (None, "one"), (None, "two")]
+    docs = table(spark, "doc_id long, text string", rows)
+    vocabulary = Vocabulary.load(spark, tokenizer_file("word_bpe_49k.json"), end_id=1)
+    pieces = cut_into_pieces(docs, vocabulary, plans.SEQUENCE_TOKENS)
+    packed = corpus_pipeline.pack_sequences(spark, docs, folder)
+    assert bag(packed.select(*pieces.columns)) == bag(pieces)
+    assert all(row.ids_crc32 == zlib.crc32(row.ids) for row in packed.collect())
+
+
 def test_an_empty_corpus_passes_through_the_pipeline(spark, folder):
     assert corpus_pipeline.run(spark, folder).collect() == []
