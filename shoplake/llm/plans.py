@@ -8,20 +8,22 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from shoplake.llm.frames import named, store, text_or_empty
+from shoplake.llm.frames import STORE_SETTINGS, named, store, text_or_empty
 from shoplake.llm.line_dedup import dedupe_lines
 from shoplake.llm.mixing import cycling_weights, plan_mix, prose_share
 from shoplake.llm.near_dedup import mark_near_duplicates, similar_documents
 from shoplake.llm.packing import cut_into_pieces, pack
 from shoplake.llm.quality_classifier import fit_quality_model
 from shoplake.llm.quality_rules import learn_rules
-from shoplake.llm.sharding import assign_shards
+from shoplake.llm.sharding import write_shards
 from shoplake.llm.text_statistics import with_statistics
 from shoplake.llm.token_files import read_token_files, write_token_files
 from shoplake.llm.tokenizing import Vocabulary, tokenizer_file
 from shoplake.llm.words import word_count
 from shoplake.scratch import scratch_path
+from shoplake.session import temporary_settings
 from shoplake.sources.tables import read_table
 from shoplake.tasks import widen
 
@@ -116,11 +118,16 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deal all documents into 40 shards of equal row counts, each with the corpus's mixture of sources."""
+    """Write all documents as 40 shards of equal row counts and mixtures of sources, and list what the shards hold."""
+    docs, folder = read_table(spark, data_dir, "documents"), scratch_path(spark, "shards")
+    with temporary_settings(spark, STORE_SETTINGS):
+        write_shards(docs, folder, SHARDS)
+    # An empty corpus leaves no file to take the schema from.
+    schema = StructType([*docs.select("doc_id", "text", "source").schema]).add("slot", "long").add("shard", "integer")
     content = text_or_empty().cast("binary")
     # A stored record is its text and 16 bytes of framing.
     measures = named(size=F.length(content).cast("long") + 16, text_crc32=F.crc32(content))
-    placed = assign_shards(read_table(spark, data_dir, "documents").select("doc_id", "source", *measures), SHARDS)
+    placed = spark.read.schema(schema).parquet(folder).select("*", *measures)
     labelled = placed.withColumns({"law": F.lit("rows"), "grown_shard": F.lit(None).cast("int")})
     return labelled.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard", "source")
 

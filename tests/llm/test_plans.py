@@ -3,6 +3,7 @@
 import random
 import zlib
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,8 +13,8 @@ from shoplake.llm.frames import store
 from shoplake.llm.packing import cut_into_pieces
 from shoplake.llm.tokenizing import Vocabulary, tokenizer_file
 from shoplake.sources.tables import read_table
-from tests.llm.corpus import ODD_TEXTS, edited, prose
-from tests.support import assert_matches_sql, bag, data_dir, table
+from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, edited, prose
+from tests.support import assert_matches_sql, bag, data_dir, local, table
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, kept string, row int, size string"
 
@@ -38,6 +39,22 @@ def test_both_filters_agree_with_the_labels(spark, corpus):
     assert agreement(spark, corpus, held_out, F.col("predicted") == 1) > 0.95
 
 
+@pytest.mark.parametrize("copies", [0, 4])
+def test_shards_are_listed_from_files_that_hold_the_texts(spark, tmp_path, copies):
+    rows = [(n or None, text, "web" if n % 3 else None) for n, text in enumerate(ODD_TEXTS)] * copies
+    table(spark, DOCUMENTS, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    listed = plans.stratified_shards(spark, str(tmp_path))
+
+    stored, expected = [], []
+    for file in map(local, listed.inputFiles()):
+        for row in pq.ParquetFile(file).read().to_pylist():
+            content, shard = (row["text"] or "").encode(), int(file.parent.name.removeprefix("shard="))
+            stored.append((row["doc_id"], row["text"], row["source"]))
+            expected.append((row["doc_id"], len(content) + 16, zlib.crc32(content), shard, row["slot"], row["source"]))
+    assert bag(stored) == bag(rows)
+    assert bag(listed.drop("law", "grown_shard")) == bag(expected)
+
+
 @pytest.fixture
 def folder(spark, tmp_path):
     table(spark, "doc_id long, quality int", []).write.parquet(str(tmp_path / "labels.parquet"))
