@@ -4,23 +4,28 @@ from __future__ import annotations
 
 import hashlib
 import logging
+import math
 import re
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructType
-
-from shoplake.feeds.parse import field_named, later_records, with_headers
-from shoplake.functions.columns import column, distinct_names, evaluated_once, sum_or_zero
-from shoplake.functions.values import inferred_type, type_rank, without_missing
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType, StringType, StructType
+
+from shoplake.feeds import table_files
+from shoplake.feeds.parse import later_records, with_headers
+from shoplake.functions.columns import distinct_names, evaluated_once, sum_or_zero, whole_quotient
+from shoplake.functions.files import byte_size
+from shoplake.functions.values import INFERRED_TYPES, inferred_type, type_rank, without_missing
 from shoplake.ingest.targets import landed_files
 from shoplake.lake import Lake
 from shoplake.schemas import struct
 from shoplake.scratch import disposable_scratch, materialize
+from shoplake.sources.storage import WorkFolder
 from shoplake.sources.tables import literal_table, replace_parquet
-from shoplake.tasks import cluster_by, run_together
+from shoplake.tasks import map_batches, run_together, send_code_with_tasks, spread
 
 log = logging.getLogger(__name__)
 
@@ -28,6 +33,15 @@ ROW_ORIGIN = struct(out_path=StringType(), record_no=LongType())
 CELL_VALUES = struct(bigint_value=LongType(), double_value=DoubleType(), string_value=StringType())
 CELL = StructType([*struct(column_name=StringType(), column_type=StringType()), *CELL_VALUES])
 
+# About how much of a table one task holds in memory and stores as one file.
+PART_BYTES = 32 << 20
+# So many consecutive records of a file go to the same part.
+_RUN_RECORDS = 1024
+
+_COLUMNS = ArrayType(struct(name=StringType(), stored=StringType(), type=StringType()))
+_TO_WRITE = struct(source_key=LongType(), path=StringType(), columns=_COLUMNS, parts=LongType())
+_TO_READ = struct(source_id=StringType(), path=StringType(), columns=_COLUMNS)
+
 
 @dataclass(frozen=True)
 class FeedTable:
@@ -63,15 +77,13 @@ def load_feed_tables(lake: Lake, files: DataFrame | None = None) -> FeedTables:
 
     A table has the columns of all its files, each in the narrowest type that holds all its values.
     Fields that a short record or its file lacks are null; a record longer than its header is left
-    out and counted. Files are parsed once, and each table then reads only its own source's records.
+    out and counted. Files are parsed once, and one job writes all tables, however many there are.
     """
     with disposable_scratch(lake.spark):
-        parsed = _parsed(landed_files(lake) if files is None else files)
-        parsed = materialize(cluster_by(parsed, "source_key"), partition_by=["source_key"])
-        numbered = parsed.select("*", F.posexplode("records").alias("index", "fields"))
-        tables = {key: FeedTable(source, _table_path(lake, source), kinds) for key, source, kinds in _columns(parsed)}
-        writes = (partial(_write, table, numbered.where(F.col("source_key") == key)) for key, table in tables.items())
-        run_together(lake.spark, writes)
+        parsed = materialize(_parsed(landed_files(lake) if files is None else files))
+        loaded = parsed.where(F.array_size("records") > 0)
+        tables = {key: FeedTable(source, _table_path(lake, source), kinds) for key, source, kinds in _columns(loaded)}
+        _replace(lake, _layouts(tables, loaded), loaded)
 
         faults = parsed.select("out_path", F.col("column_names").isNull().alias("unreadable"), "overlong_records")
         faulty = faults.where(F.col("unreadable") | (F.col("overlong_records") > 0))
@@ -83,17 +95,13 @@ def load_feed_tables(lake: Lake, files: DataFrame | None = None) -> FeedTables:
 
 def read_cells(spark: SparkSession, tables: list[FeedTable]) -> DataFrame:
     """All ``tables`` in one layout: a row per cell, with its source and origin and the columns of ``CELL``."""
-
-    def cell(name: str, stored: str, kind: DataType) -> Column:
-        values = (column(stored) if entry.dataType == kind else F.lit(None) for entry in CELL_VALUES)
-        return F.struct(F.lit(name), F.lit(kind.simpleString()), *values).cast(CELL)
-
-    def cells(table: FeedTable) -> DataFrame:
-        row = F.array(*(cell(name, stored, table.columns[name]) for name, stored in table.stored_names.items()))
-        return table.read(spark).select(F.lit(table.source_id).cast("string"), *ROW_ORIGIN.names, F.inline(row))
-
-    nothing = literal_table(spark, [], StructType([*struct(source_id=StringType()), *ROW_ORIGIN, *CELL]))
-    return reduce(DataFrame.union, map(cells, tables), nothing)
+    cells = StructType([*struct(source_id=StringType()), *ROW_ORIGIN, *CELL])
+    folders = literal_table(spark, [(table.source_id, table.path, _described(table)) for table in tables], _TO_READ)
+    parts = map_batches(spread(folders), table_files.list_parts, StructType([*_TO_READ, *struct(part=LongType())]))
+    # The parts of a large table go to the tasks in turn; dealt by chance, several would meet in one.
+    cores = spark.sparkContext.defaultParallelism
+    dealt = parts.repartitionById(cores, F.pmod(F.hash("source_id") + F.col("part"), F.lit(cores)).cast("int"))
+    return map_batches(dealt, partial(table_files.read_parts, to_arrow_schema(cells)), cells)
 
 
 def _parsed(files: DataFrame) -> DataFrame:
@@ -104,11 +112,12 @@ def _parsed(files: DataFrame) -> DataFrame:
         .withColumn("records", F.filter("later", lambda fields: F.size(fields) <= F.size("column_names")))
         .withColumn("overlong_records", F.array_size("later") - F.array_size("records"))
         .withColumn("source_key", F.xxhash64("source_id"))
-        .select("out_path", "source_id", "column_names", "records", "overlong_records", "source_key")
+        .withColumn("bytes", byte_size("text"))
+        .select("out_path", "source_id", "column_names", "records", "overlong_records", "source_key", "bytes")
     )
 
 
-def _columns(parsed: DataFrame) -> list[tuple[int, str | None, dict[str, DataType]]]:
+def _columns(loaded: DataFrame) -> list[tuple[int, str | None, dict[str, DataType]]]:
     """The key, the id and the column types of each source. These are the schemas, so they are few."""
 
     def judged(name: Column) -> Column:
@@ -116,23 +125,73 @@ def _columns(parsed: DataFrame) -> list[tuple[int, str | None, dict[str, DataTyp
         rank = F.array_max(F.transform("records", lambda fields: type_rank(F.get(fields, place))))
         return F.struct(name.alias("name"), rank.alias("rank"))
 
-    per_file = parsed.where(F.array_size("records") > 0).select(
-        "source_key", "source_id", F.inline(F.transform(F.array_distinct("column_names"), judged))
-    )
+    per_file = loaded.select("source_key", "source_id", F.inline(F.transform(F.array_distinct("column_names"), judged)))
     widest = per_file.groupBy("source_key", "source_id", "name").agg(F.max("rank").alias("rank"))
     sources = widest.groupBy("source_key", "source_id").agg(F.sort_array(F.collect_list(F.struct("name", "rank"))))
-    return [
-        (key, source, {name: inferred_type(rank) for name, rank in ranks}) for key, source, ranks in sources.collect()
-    ]
+    # Making a type is a call into the JVM.
+    kind = cache(inferred_type)
+    return [(key, source, {name: kind(rank) for name, rank in ranks}) for key, source, ranks in sources.collect()]
+
+
+def _described(table: FeedTable) -> list[tuple[str, str, str]]:
+    return [(name, stored, table.columns[name].simpleString()) for name, stored in table.stored_names.items()]
+
+
+def _layouts(tables: dict[int, FeedTable], loaded: DataFrame) -> DataFrame:
+    """Each table's ``source_key``, ``path`` and ``columns``, and the number of ``parts`` that its size calls for."""
+    rows = F.array_size("records")
+    sizes = loaded.groupBy("source_key").agg(F.sum(rows), F.sum(F.col("bytes") + rows * byte_size("out_path")))
 
+    def layout(key: int, row_count: int, text_bytes: int) -> tuple:
+        table = tables[key]
+        cells = row_count * (len(ROW_ORIGIN) + len(table.columns))
+        return key, table.path, _described(table), math.ceil((text_bytes + 8 * cells) / PART_BYTES)
 
-def _write(table: FeedTable, records: DataFrame) -> None:
-    values = (
-        without_missing(field_named(name)).cast(table.columns[name]).alias(stored)
-        for name, stored in table.stored_names.items()
+    return literal_table(loaded.sparkSession, (layout(*size) for size in sizes.collect()), _TO_WRITE)
+
+
+def _typed_rows(layouts: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Each record's table, ``part`` and origin, and its values in one array per type, which suits any table."""
+
+    def places(kind: str) -> Column:
+        own = F.filter("columns", lambda entry: entry["type"] == kind)
+        return F.transform(own, lambda entry: (F.array_position("column_names", entry["name"]) - 1).cast("int"))
+
+    def values(kind: str) -> Column:
+        return F.transform(kind, lambda place: without_missing(F.get("fields", place)).cast(kind)).alias(kind)
+
+    joined = loaded.join(F.broadcast(layouts), "source_key")
+    placed = joined.withColumns({kind: places(kind) for kind in INFERRED_TYPES})
+    run = whole_quotient(F.col("index"), _RUN_RECORDS)
+    return placed.select("*", F.posexplode("records").alias("index", "fields")).select(
+        "source_key",
+        F.pmod(F.xxhash64("out_path", run), F.col("parts")).alias("part"),
+        "out_path",
+        (F.col("index") + 1).cast("bigint").alias("record_no"),
+        *map(values, INFERRED_TYPES),
     )
-    rows = records.select("out_path", (F.col("index") + 1).cast("bigint").alias("record_no"), *values)
-    rows.write.mode("overwrite").parquet(table.path)
+
+
+def _replace(lake: Lake, layouts: DataFrame, loaded: DataFrame) -> None:
+    """A table of one part is replaced by a rename; any other is emptied first, and marked once it is whole."""
+    folders = spread(layouts.select("path", "parts"))
+    outdated = map_batches(folders, table_files.find_leftovers, "path string").collect()
+    run_together(lake.spark, (partial(_write_empty, lake.spark, path) for (path,) in outdated))
+
+    targets = layouts.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    parts = targets.groupBy("source_key", "part").cogroup(_typed_rows(layouts, loaded).groupBy("source_key", "part"))
+    send_code_with_tasks()
+    with WorkFolder(lake.storage, lake.path("runs/feed_tables")) as staging:
+        written = parts.applyInArrow(lambda target, rows: table_files.write_part(staging, target, rows), "rows bigint")
+        written.write.format("noop").mode("append").save()
+    map_batches(folders, table_files.mark_complete, "tables bigint").write.format("noop").mode("append").save()
+
+
+def _write_empty(spark: SparkSession, path: str) -> None:
+    """Replace a table by one without files: a partitioned write of no rows makes none."""
+    options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+    writer = literal_table(spark, [], ROW_ORIGIN).write.mode("overwrite").options(**options)
+    writer.partitionBy("out_path").parquet(path)
 
 
 def _table_path(lake: Lake, source_id: str | None) -> str:

@@ -13,7 +13,7 @@ from shoplake.explore.partition import ensure_dates, partition_table
 from shoplake.explore.profile import profile
 from shoplake.explore.roles import Roles, detect_roles
 from shoplake.feeds.load import TILLS, Feed, load_feed
-from shoplake.feeds.tables import load_feed_tables
+from shoplake.feeds.tables import load_feed_tables, read_cells
 from shoplake.functions.values import as_typed_number
 from shoplake.plans import storage
 from shoplake.session import temporary_settings
@@ -207,3 +207,61 @@ def test_each_source_gets_a_table_with_all_its_columns(spark, lake):
     assert tables["shop"].dtypes[1:] == [("gap", "double"), ("n", "double"), ("out_path_2", "string")]
     assert bag(tables["shop"]) == bag([(1, None, 1.0, "x"), (2, None, 2.0, None), (1, None, 2.5, None)])
     assert bag(tables["Shop"]) == bag([(1, 7)]) and (load.unreadable_files, load.overlong_records) == (1, 1)
+
+
+def landed(spark, texts):
+    return table(spark, "out_path string, content binary", [(path, text.encode()) for path, text in texts.items()])
+
+
+def test_more_sources_take_no_more_jobs_to_load_reload_and_read(spark, lake):
+    context = spark.sparkContext
+
+    def jobs_and_tasks(sources, run):
+        files = landed(spark, {f"files/s{n}/a.csv": f"own_{n}\n{n}\n" for n in range(sources)})
+        group = lake.path(run)
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            cells = read_cells(spark, load_feed_tables(lake, files).tables)
+            found = bag(cells)
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        expected = [(f"s{n}", f"files/s{n}/a.csv", 1, f"own_{n}", "bigint", n, None, None) for n in range(sources)]
+        assert found == bag(expected)
+        return len(context.statusTracker().getJobIdsForGroup(group)), cells.rdd.getNumPartitions()
+
+    few_jobs, few_tasks = jobs_and_tasks(3, "few")
+    for run in ("many", "many again"):
+        jobs, tasks = jobs_and_tasks(60, run)
+        assert 0 < jobs <= few_jobs and tasks <= few_tasks
+
+
+def test_a_feed_table_is_split_by_size_and_keeps_no_rows_of_earlier_loads(spark, lake, monkeypatch):
+    monkeypatch.setattr("shoplake.feeds.tables.PART_BYTES", 100_000)
+    path = lake.path("bronze/feed_tables/shop")
+    spark.range(5).write.parquet(path)
+    (silent,) = load_feed_tables(lake, landed(spark, {"files/silent/a.csv": "n\n1\n"})).tables
+
+    def files_after_loading(records):
+        text = "n\n" + "".join(f"{records + n}\n" for n in range(records))
+        (shop,) = load_feed_tables(lake, landed(spark, {"files/shop/a.csv": text})).tables
+        expected = bag(("files/shop/a.csv", n + 1, records + n) for n in range(records))
+        assert bag(spark.read.parquet(path)) == expected and (local(path) / "_SUCCESS").exists()
+        assert bag(read_cells(spark, [shop]).select("out_path", "record_no", "bigint_value")) == expected
+        return len(data_files(path))
+
+    small, large, smaller, shrunk, again = map(files_after_loading, (2, 20_000, 6_000, 3, 1))
+    assert large > smaller > small == shrunk == again == 1
+    assert bag(silent.read(spark)) == bag([("files/silent/a.csv", 1, 1)])
+
+
+def test_spark_reads_a_feed_table_whatever_its_columns_are_called(spark, lake):
+    text = 'a.b,,"x,\n`y`", n,record_no,É,é\n1,2.5,"two\nlines",NA,9223372036854775808,-7\n'
+    (stored,) = load_feed_tables(lake, landed(spark, {"top.csv": text})).tables
+    values = {"": 2.5, " n": None, "a.b": 1, "record_no": 2.0**63, "x,\n`y`": "two\nlines", "É": -7, "é": None}
+    assert spark.read.parquet(stored.path).dtypes == stored.read(spark).dtypes
+    assert bag(stored.read(spark)) == bag([("top.csv", 1, *values.values())])
+    cells = read_cells(spark, [stored]).drop("out_path", "record_no", "column_type")
+    assert bag(cells) == bag(
+        (None, name, *(value if isinstance(value, kind) else None for kind in (int, float, str)))
+        for name, value in values.items()
+    )
