Let small raw files share tasks when erasing customers

Symptom: raw_extract_erasure took 253 CPU seconds for 630,000 records in 3,587 small files (13,225 a GB: JVM 4,509, Python 8,421, GC 179).
Evidence: Work was paid per file: three reading stages had 900 Python tasks each and the rewrite 1,183, together 237 of 280 task seconds. With fewer tasks, carrying each file's whole path through a regex and a sorting join for every record showed next.
Fix: Files fill tasks by bytes, folder by folder, and rewrites are sized by bytes too. The file id is read from the name alone, and deleted customers are found from ids alone before records are matched to them.
Effect: at 1 GB of input CPU 1690 -> 778 s, shuffle 1.13 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.74 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 9696 -> 2861 s, shuffle 8.16 -> 7.41 GB, spill 0.75 -> 0.00 GB, read 4.32 -> 4.45 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 973 -> 268 MB; with hot keys, at 1 GB of input CPU 1890 -> 746 s, shuffle 1.13 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.74 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -120,9 +120,10 @@ def _erase_from_files(lake: Lake, accounts: DataFrame) -> tuple[int, int]:
     # With one character per byte, places in the text are places in the file, whatever its encoding.
     lines = _attributed(records.withColumn("line", F.decode("record", "ISO-8859-1")).drop("record"))
     places = materialize(lines.select("path", "file_bytes", "offset", "customer_id", "unattributed", "personal"))
+    # Deleted customers are usually few. Stored, they have a known size, and Spark need not shuffle all places.
+    deleted = materialize(_deleted_customers(places, accounts))
     cuts = (
-        places.dropna(subset="customer_id")
-        .join(accounts, "customer_id", "left_anti")
+        places.join(deleted, "customer_id", "left_semi")
         .select("path", "file_bytes", "offset", F.inline("personal"))
         .where(F.col("length") > 0)
         .withColumn("offset", F.col("offset") + F.col("start"))
@@ -130,6 +131,13 @@ def _erase_from_files(lake: Lake, accounts: DataFrame) -> tuple[int, int]:
     return cut_from_files(cuts), places.where("unattributed").count()
 
 
+def _deleted_customers(rows: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The distinct ids in ``rows`` that have no account. Unlike an anti join, one aggregation sorts neither side."""
+    named = rows.select("customer_id", F.lit(False).alias("has_account")).dropna()
+    ids = named.unionByName(accounts.withColumn("has_account", F.lit(True))).groupBy("customer_id")
+    return ids.agg(F.every(~F.col("has_account")).alias("is_deleted")).where("is_deleted").select("customer_id")
+
+
 def _erase_from_quarantine(lake: Lake, accounts: DataFrame) -> tuple[list[date], int]:
     """Return the rewritten days and the number of unattributed records."""
 

@@ -73,7 +73,9 @@ def raw_extract_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     lake.quarantine.replace_all(set_aside, F.col("extract_day"))
     erase_from_extracts(lake, open_table(spark, data_dir, "ops_customers"))
 
-    records = lake.raw_orders.read_records(lake.raw_orders.days(), len(EXTRACT)).select(
+    stored = lake.raw_orders.read_records(lake.raw_orders.days(), len(EXTRACT))
+    # The id is in the file's name; searching the folders too, for every record, costs more than reading it.
+    records = stored.withColumn("path", F.substring_index("path", "/", -1)).select(
         raw_file_id("path").alias("item_id"), "line_no", "extract_day", F.col("record").cast("string").alias("line")
     )
     numbered = in_order(records, ["line_no"], by=["item_id"]).running(record_no=(F.sum, F.lit(1))).rows

@@ -17,6 +17,7 @@ from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 from typing import BinaryIO
 
 import numpy as np
@@ -24,12 +25,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType
 
 from shoplake.functions.columns import sum_or_zero
 from shoplake.functions.csv_text import BYTE_ORDER_MARK
+from shoplake.schemas import struct
 from shoplake.scratch import materialize
+from shoplake.sources.tables import literal_table
 from shoplake.sources.task_storage import COMPRESSIONS, open_content
-from shoplake.tasks import Batches, map_batches, rows_of
+from shoplake.tasks import FILES_PER_TASK, Batches, map_batches, rows_of, task_share
 
 RECORDS = "path string, file_bytes bigint, line_no bigint, offset bigint, is_first boolean, record binary"
 
@@ -53,8 +57,8 @@ def read_records(spark: SparkSession, paths: str | list[str], fields: int | None
     everywhere in Spark, names that start with ``_`` or ``.`` are markers, not data, and a
     compressed file cannot be split.
     """
-    files = spark.read.format("binaryFile").load(paths).select("path", "length")
-    total, largest = files.agg(sum_or_zero("length"), F.zeroifnull(F.max("length"))).first()
+    files = _list_files(spark, paths)
+    count, total, largest = files.agg(F.count("*"), sum_or_zero("length"), F.zeroifnull(F.max("length"))).first()
     size, tasks = _split_size(spark, total)
     compressed = F.concat(F.lit("."), F.substring_index("path", ".", -1)).isin(*COMPRESSIONS)
     step = F.when(compressed, TO_THE_END).otherwise(size)
@@ -66,9 +70,33 @@ def read_records(spark: SparkSession, paths: str | list[str], fields: int | None
     else:
         # Every split is a whole file, so the first pass has nothing to find out.
         splits = splits.withColumns({"lines_before": F.lit(0), "inside": F.lit(False)})
+    if count > spark.sparkContext.defaultParallelism:
+        splits = _bundled(splits)
     return map_batches(splits, partial(_read_splits, fields), RECORDS)
 
 
+def _list_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Each file's ``path`` and ``length``. Spark sizes this scan as if it read the files, so its tasks are merged."""
+    files = spark.read.format("binaryFile").load(paths).select("path", "length")
+    return files.coalesce(max(files.rdd.getNumPartitions() // FILES_PER_TASK, spark.sparkContext.defaultParallelism))
+
+
+def _bundled(splits: DataFrame) -> DataFrame:
+    """Fill one task after another with splits, folder by folder.
+
+    A task thus meets few folders, and a large folder is still divided. The driver holds a row per folder.
+    """
+    share = task_share(F.least("stop", "length") - F.col("start"))
+    sized = splits.withColumns({"folder": F.regexp_replace("path", "/[^/]*$", ""), "share": share})
+    shares = dict(sorted(sized.groupBy("folder").sum("share").collect()))
+    *firsts, total = accumulate(shares.values(), initial=0.0)
+    folders = literal_table(splits.sparkSession, zip(shares, firsts), struct(folder=StringType(), first=DoubleType()))
+    in_folder = Window.partitionBy("folder").orderBy("path", "start")
+    task = (F.col("first") + F.sum("share").over(in_folder) - F.col("share")).cast("int")
+    placed = sized.join(F.broadcast(folders), "folder").withColumn("task", task)
+    return placed.repartitionById(math.ceil(total), F.col("task")).select(*splits.columns)
+
+
 def _split_size(spark: SparkSession, total: int) -> tuple[int, int]:
     """The bytes per split, by the settings and the rule of Spark's own file scans, and the number of tasks."""
     settings = spark._jsparkSession.sessionState().conf()

@@ -10,10 +10,12 @@ from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from shoplake.functions.columns import sum_or_zero
 from shoplake.scratch import disposable_scratch, materialize
 from shoplake.sources.task_storage import coded, locate, open_content
-from shoplake.tasks import Batches, map_batches, rows_of
+from shoplake.tasks import Batches, map_batches, rows_of, task_share
 
 COPY_BYTES = 8 << 20
 
@@ -27,8 +29,10 @@ def cut_from_files(cuts: DataFrame) -> int:
     """
     with disposable_scratch(cuts.sparkSession):
         cuts = materialize(cuts.select("path", "file_bytes", "offset", "length"))
-        files = cuts.select("path").distinct().count()
-        ordered = cuts.repartition(max(files, 1), "path").sortWithinPartitions("path", "offset")
+        shares = cuts.groupBy("path").agg(task_share(F.max("file_bytes")).alias("share"))
+        files, filled_tasks = shares.agg(F.count("*"), F.ceil(sum_or_zero("share"))).first()
+        tasks = max(filled_tasks, min(files, cuts.sparkSession.sparkContext.defaultParallelism), 1)
+        ordered = cuts.repartition(tasks, "path").sortWithinPartitions("path", "offset")
         map_batches(ordered, _cut_files, "path string").write.format("noop").mode("append").save()
     return files
 

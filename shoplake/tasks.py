@@ -17,6 +17,10 @@ Batches = Iterator[pa.RecordBatch]
 CONCURRENT_ACTIONS = 8
 WRITE_LANES = 8
 
+# Starting a Python task costs more than handling a small file, so small files share a task up to either limit.
+FILE_BYTES_PER_TASK = 4 << 20
+FILES_PER_TASK = 256
+
 
 def send_code_with_tasks() -> None:
     """Have functions of this package travel with their tasks, so that executors need not install it."""
@@ -49,6 +53,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
+def task_share(file_bytes: Column) -> Column:
+    """The part of a task that a file of this size fills; 1 for a file that is worth a task of its own."""
+    return F.least(F.greatest(file_bytes / FILE_BYTES_PER_TASK, F.lit(1 / FILES_PER_TASK)), F.lit(1.0))
+
+
 def widen(scan: DataFrame) -> DataFrame:
     """Spread a file scan that has fewer tasks than there are cores, ahead of costly work per row."""
     return spread(scan) if scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism else scan

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
+import re
 from collections import Counter
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import date, datetime, time
 from pathlib import Path
 
@@ -45,6 +48,13 @@ def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
+def plan_text(rows: DataFrame) -> str:
+    """The physical plan of ``rows``, without running it and without the numbers of its columns."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return re.sub(r"#\d+L?", "", printed.getvalue())
+
+
 def local(path: str) -> Path:
     """A ``file:`` location as a path."""
     return Path(path.removeprefix("file:"))

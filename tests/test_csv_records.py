@@ -3,14 +3,17 @@
 import gzip
 import random
 import re
+from unittest.mock import MagicMock
 
 import pytest
+from pyspark.sql import functions as F
 
+from shoplake import tasks
 from shoplake.session import temporary_settings
-from shoplake.sources import csv_records
+from shoplake.sources import csv_records, file_edits
 from shoplake.sources.csv_records import read_records
 from shoplake.sources.file_edits import cut_from_files
-from tests.support import bag, table
+from tests.support import bag, plan_text, table
 
 FIELD = rb'(?:"(?:[^"]|"")*"|[^",\r\n]*)'
 PIECES = [b"a", b",", b",", b'"', b"\n", b"\r\n", b"\r", "é".encode()]
@@ -58,6 +61,28 @@ def test_records_do_not_depend_on_where_the_files_are_split(spark, tmp_path, fil
         assert read_all(spark, tmp_path, fields) == expected_records(files, fields)
 
 
+def test_many_small_files_are_read_in_one_task(spark, tmp_path, files):
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    assert read_records(spark, str(tmp_path), 3).rdd.getNumPartitions() == 1
+
+
+def test_tasks_are_filled_folder_by_folder_and_a_large_folder_is_divided(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tasks, "FILE_BYTES_PER_TASK", 16)
+    cores = spark.sparkContext.defaultParallelism
+    counts = {"a": 2, "b": 2, "hot": 4 * cores, "z": 3}
+    for folder, count in counts.items():
+        (tmp_path / folder).mkdir()
+        for number in range(count):
+            (tmp_path / folder / f"{number}.csv").write_bytes(b"1,2\n")
+
+    records = read_records(spark, [str(tmp_path / folder) for folder in counts])
+
+    dealt = records.groupBy(F.split_part("path", F.lit("/"), F.lit(-2)), F.spark_partition_id()).count()
+    hot = [("hot", task + 1, 4) for task in range(cores)]
+    assert bag(dealt) == bag([("a", 0, 2), ("b", 0, 2), *hot, ("z", cores + 1, 3)])
+
+
 def test_a_compressed_file_is_read_block_by_block(spark, tmp_path, files, monkeypatch):
     monkeypatch.setattr(csv_records, "BLOCK_BYTES", 50)
     packed = {"all.csv.gz": b"".join(list(files.values())[-8:])}
@@ -73,3 +98,15 @@ def test_cutting_from_a_file_twice_cuts_once(spark, tmp_path, name, pack, unpack
     for _ in range(2):
         cut_from_files(table(spark, "path string, file_bytes long, offset long, length int", stretches))
     assert unpack(file.read_bytes()) == b"34589" and list(tmp_path.iterdir()) == [file]
+
+
+def test_small_files_share_the_tasks_that_cut_them(spark, tmp_path, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    files = [tmp_path / str(number) for number in range(5 * cores)]
+    stretches = [(f"file:{file}", file.write_bytes(b"0123"), offset, 1) for offset in (2, 0) for file in files]
+    monkeypatch.setattr(file_edits, "map_batches", mapped := MagicMock(wraps=file_edits.map_batches))
+
+    assert cut_from_files(table(spark, "path string, file_bytes long, offset long, length int", stretches)) == 5 * cores
+
+    assert {file.read_bytes() for file in files} == {b"13"}
+    assert f"hashpartitioning(path, {cores})" in plan_text(mapped.call_args.args[0])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shoplake.errors import MalformedDays
 from shoplake.orders import repair
-from shoplake.orders.bronze import import_history, load_raw_days, read_bronze
+from shoplake.orders.bronze import import_history, load_raw_days, quarantine_lines, read_bronze
 from shoplake.orders.catchup import catch_up, catch_up_silver
 from shoplake.orders.compaction import Compaction, compact, partition_sizes
 from shoplake.orders.current import current_facts, rebuild_from_history, upsert_lines
@@ -24,6 +24,7 @@ from shoplake.orders.migration import migrate_bronze
 from shoplake.orders.silver import build_silver, read_facts, read_star
 from shoplake.quality.layers import audit_layers
 from shoplake.schemas import BRONZE_ROWS, EXTRACT
+from shoplake.session import temporary_settings
 from shoplake.sources.catalog import Database
 from shoplake.sources.partitioned import PartitionedDataset
 from tests.support import (
@@ -35,6 +36,7 @@ from tests.support import (
     lines_table,
     local,
     order_line,
+    plan_text,
     small_store,
     table,
 )
@@ -278,6 +280,36 @@ def test_erasure_changes_nothing_in_the_raw_files_but_what_it_erases(spark, lake
     assert not files_that_mention(lake, "gone") and erase_from_extracts(lake, customers) == RawErasure(0, [], 4)
 
 
+def test_erasure_of_many_small_files_keeps_repeated_empty_and_null_records(spark, lake):
+    def text(**customer):
+        # The damaged lines are made up for the test.
+        order = order_line(2, ONE, **customer)
+        return f"{order}\n\n{order}\n{order_line(3, ONE, customer_id=None)}\n"
+
+    names = [f"{number}.csv" for number in range(spark.sparkContext.defaultParallelism)]
+    files = [deliver_file(lake, day, text(**GONE), name) for day in (ONE, TWO) for name in names]
+    empty = deliver_file(lake, THREE, "")
+    quarantine_lines(lake, lines_table(spark, [(ONE, line) for line in (None, "", "3,x,2,Gone", "3,x,2,Gone", ",,,")]))
+
+    erasure = erase_from_extracts(lake, table(spark, "customer_id bigint", [(1,), (1,), (None,)]))
+
+    assert erasure == RawErasure(len(files), [ONE], unattributed_records=2 * len(files) + 3)
+    assert {file.read_text() for file in files} == {text(customer_id=2, customer_name=None, customer_email=None)}
+    assert empty.read_bytes() == b""
+    assert bag(lake.quarantine.read().select("line")) == bag(zip([None, "", "3,x,2,", "3,x,2,", ",,,"]))
+
+
+def test_few_deleted_customers_are_found_without_shuffling_the_records(spark, lake, monkeypatch):
+    deliver_file(lake, ONE, f"{order_line(1, ONE, customer_id=3)}\n{order_line(2, ONE, **GONE)}")
+    plans = []
+    monkeypatch.setattr("shoplake.orders.erasure.cut_from_files", lambda cuts: plans.append(plan_text(cuts)))
+
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        erase_from_extracts(lake, spark.range(3, 50_000).toDF("customer_id"))
+
+    assert "BroadcastHashJoin" in plans[0] and "hashpartitioning" not in plans[0]
+
+
 def test_an_extract_that_spark_wrote_stays_readable_after_erasure(spark, lake):
     extract_days(lake, small_store(spark, {ONE: 2}), [ONE])
     erase_from_extracts(lake, table(spark, "customer_id bigint", [(1,)]))
