Read the days of a legacy bronze tree in one pass

Symptom: legacy_bronze_migration read 20.0 million rows and took 94 CPU seconds for a table of 1.8 million rows.
Evidence: The old tree was scanned seven times, three of them only to list days: those with misfits, those with rows and those with late facts. These scans took each row's day from its file path by regex; listing the days with rows cost nearly as much as staging them.
Fix: One pass over the dates and converted columns stores a small summary that answers all three questions. The day comes from Spark's partition columns, and from the path only in folders that those do not cover.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1655 -> 862 s, shuffle 3.14 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 3.04 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 6156 -> 2602 s, shuffle 18.80 -> 18.81 GB, spill 0.00 -> 0.00 GB, read 19.75 -> 17.35 GB, longest task 30 -> 13 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1550 -> 986 s, shuffle 3.25 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 3.04 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -16,15 +16,26 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, DoubleType, FloatType, NumericType, StringType, StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DoubleType,
+    FloatType,
+    IntegerType,
+    NumericType,
+    StringType,
+    StructType,
+)
 
 from shoplake.days import days_in
 from shoplake.errors import MalformedDays
+from shoplake.functions.dates import PARTS, date_from_parts
 from shoplake.functions.values import as_type
 from shoplake.lake import Lake
+from shoplake.operators.joins import join_matching_nulls
 from shoplake.orders.silver import replace_star
 from shoplake.schemas import BRONZE_ROWS, EXTRACT, ORIGIN, extend
-from shoplake.scratch import cached
+from shoplake.scratch import cached, disposable_scratch, materialize
 from shoplake.sources.tables import literal_table
 from shoplake.sources.trees import parts_of_path, read_layouts
 
@@ -33,11 +44,15 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class StoredFiles:
-    """Files of one ``day`` that have one ``layout``: their paths, or their folder if they are all it holds."""
+    """Files of one ``day`` that have one ``layout``: their paths, or their folder if they are all it holds.
+
+    With ``is_partition``, that folder is one from whose name Spark can take the day.
+    """
 
     day: date
     layout: StructType
     paths: list[str]
+    is_partition: bool = False
 
     @property
     def is_legacy(self) -> bool:
@@ -55,15 +70,19 @@ def migrate_bronze(lake: Lake) -> list[date]:
     """
     found = stored_layouts(lake)
     legacy = {files.day for files in found if files.is_legacy}
-    misfits = days_in(read_as_found(lake, found, legacy).where("misfit"), "extract_day")
-    if not misfits:
-        replace_star(lake, read_as_found(lake, found).select(*BRONZE_ROWS.names))
+    bronze = read_as_found(lake, found)
+    with disposable_scratch(lake.spark):
+        # One pass finds the days that have rows, those that have misfits, and the star's late facts.
+        dates = materialize(bronze.select("extract_day", "order_date", "misfit").distinct())
+        filled = days_in(dates, "extract_day")
+        misfits = [day for day in days_in(dates.where("misfit"), "extract_day") if day in legacy]
+        if not misfits:
+            replace_star(lake, bronze.select(*BRONZE_ROWS.names), dates)
     migrated = sorted(legacy.difference(misfits))
     if migrated:
         rows = read_as_found(lake, found, migrated)
-        without_rows = set(migrated).difference(days_in(rows, "extract_day"))
         lake.bronze.rewrite(lake.bronze.filed_under(rows, F.col("extract_day")))
-        lake.bronze.clear_days(without_rows)
+        lake.bronze.clear_days(set(migrated).difference(filled))
     log.info("migrated %d bronze partitions", len(migrated))
     if misfits:
         raise MalformedDays(f"not migrated because a value does not fit its type: {', '.join(map(str, misfits))}")
@@ -74,11 +93,19 @@ def stored_layouts(lake: Lake) -> list[StoredFiles]:
     """The layouts in each partition. Files are named one by one only where a partition has several."""
     lake.bronze.recover()
     files = read_layouts(lake.spark, lake.bronze.path)
-    with cached(files.withColumn("day", _folder_day("path")).dropna()) as dated:
+    with cached(files.withColumn("day", _folder_day("path"))) as dated:
         days = dated.groupBy("day").agg((F.min("layout") != F.max("layout")).alias("is_mixed"))
         place = F.when(F.col("is_mixed"), F.col("path")).otherwise(F.regexp_replace("path", "/[^/]*$", ""))
-        groups = dated.join(days, "day").groupBy("day", "layout").agg(F.collect_set(place)).collect()
-    return [StoredFiles(day, StructType.fromJson(json.loads(layout)), paths) for day, layout, paths in groups]
+        judged = join_matching_nulls(dated, days, ["day"], "inner")
+        groups = judged.groupBy("day", "layout").agg(F.collect_set(place)).collect()
+    # Files without a day may lie below a day's folder, where Spark would count them among the partition's.
+    is_tidy = all(group.day for group in groups)
+    folder = lake.bronze.day_path
+    return [
+        StoredFiles(day, StructType.fromJson(json.loads(layout)), paths, is_tidy and paths == [folder(day)])
+        for day, layout, paths in groups
+        if day
+    ]
 
 
 def read_as_found(lake: Lake, found: list[StoredFiles], days: Collection[date] | None = None) -> DataFrame:
@@ -86,13 +113,23 @@ def read_as_found(lake: Lake, found: list[StoredFiles], days: Collection[date] |
     paths = defaultdict(list)
     for files in found:
         if days is None or files.day in days:
-            paths[files.layout] += files.paths
+            paths[files.layout, files.is_partition] += files.paths
     nothing = literal_table(lake.spark, [], extend(StructType([*BRONZE_ROWS, *ORIGIN]), misfit=BooleanType()))
-    return reduce(DataFrame.unionByName, (_converted(lake, *group) for group in paths.items()), nothing)
+    return reduce(DataFrame.unionByName, (_converted(lake, *kind, group) for kind, group in paths.items()), nothing)
+
+
+def _read_dated(lake: Lake, layout: StructType, are_partitions: bool, paths: list[str]) -> tuple[DataFrame, Column]:
+    """The rows at ``paths`` and their day. Spark parses a partition's name once; any other path costs every row."""
+    reader = lake.spark.read.option("pathGlobFilter", "*.parquet")
+    if not are_partitions:
+        return reader.schema(layout).parquet(*paths), _folder_day("_metadata.file_path")
+    stored = StructType([entry for entry in layout if entry.name.lower() not in PARTS])
+    schema = extend(stored, **dict.fromkeys(PARTS, IntegerType()))
+    return reader.schema(schema).option("basePath", lake.bronze.path).parquet(*paths), date_from_parts()
 
 
-def _converted(lake: Lake, layout: StructType, paths: list[str]) -> DataFrame:
-    rows = lake.spark.read.schema(layout).parquet(*paths, pathGlobFilter="*.parquet")
+def _converted(lake: Lake, layout: StructType, are_partitions: bool, paths: list[str]) -> DataFrame:
+    rows, day = _read_dated(lake, layout, are_partitions, paths)
     values, misfit = [], F.lit(False)
     for entry in [*EXTRACT, *ORIGIN]:
         kind = layout[entry.name].dataType if entry.name in layout.names else None
@@ -101,8 +138,9 @@ def _converted(lake: Lake, layout: StructType, paths: list[str]) -> DataFrame:
             stored = F.when(~F.isnan(stored), stored)
         value = _exactly_as(stored, kind, entry.dataType)
         values.append(value.alias(entry.name))
-        misfit |= stored.isNotNull() & value.isNull()
-    return rows.select(*values, _folder_day("_metadata.file_path").alias("extract_day"), misfit.alias("misfit"))
+        if kind != entry.dataType:
+            misfit |= stored.isNotNull() & value.isNull()
+    return rows.select(*values, day.alias("extract_day"), misfit.alias("misfit"))
 
 
 def _exactly_as(value: Column, stored: DataType | None, wanted: DataType) -> Column:

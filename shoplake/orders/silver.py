@@ -60,11 +60,16 @@ def build_silver(lake: Lake) -> dict[str, int]:
     return counts
 
 
-def replace_star(lake: Lake, bronze: DataFrame | None = None) -> None:
-    """Create or replace the three tables from all of ``bronze``, by default the lake's own."""
+def replace_star(lake: Lake, bronze: DataFrame | None = None, dates: DataFrame | None = None) -> None:
+    """Create or replace the three tables from all of ``bronze``, by default the lake's own.
+
+    A caller that already has every pair of ``order_date`` and ``extract_day`` in ``bronze`` saves a
+    scan by passing them as ``dates``.
+    """
     bronze = lake.warehouse.replace_view("bronze_orders", read_bronze(lake) if bronze is None else bronze)
     # Each bronze file holds one day, so the facts reach their partitions without a shuffle.
-    _rebuild_around(lake, bronze, partial(lake.warehouse.replace_table, FACTS, fact_rows(bronze), ["extract_day"]))
+    write_facts = partial(lake.warehouse.replace_table, FACTS, fact_rows(bronze), ["extract_day"])
+    _rebuild_around(lake, bronze, write_facts, dates)
 
 
 def realign_star(lake: Lake, days: Collection[date]) -> None:
@@ -150,10 +155,13 @@ def star_counts(lake: Lake) -> dict[str, int]:
     return dict(table_counts(**dimensions, **{FACTS: read_facts(lake)}).collect())
 
 
-def _rebuild_around(lake: Lake, bronze: DataFrame, write_facts: Callable[[], object]) -> None:
+def _rebuild_around(
+    lake: Lake, bronze: DataFrame, write_facts: Callable[[], object], dates: DataFrame | None = None
+) -> None:
     lake.storage.write_text(_state_path(lake))
     others = [partial(replace_dimension, lake, name, bronze) for name in DIMENSIONS]
-    run_together(lake.spark, [*others, write_facts, partial(_late_facts(lake).replace_all, _filed_late(bronze))])
+    late = _filed_late(bronze if dates is None else dates)
+    run_together(lake.spark, [*others, write_facts, partial(_late_facts(lake).replace_all, late)])
     _note_unmerged(lake, ())
 
 

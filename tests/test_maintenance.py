@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplake.errors import MalformedDays
-from shoplake.orders import repair
+from shoplake.orders import migration, repair
 from shoplake.orders.bronze import import_history, load_raw_days, quarantine_lines, read_bronze
 from shoplake.orders.catchup import catch_up, catch_up_silver
 from shoplake.orders.compaction import Compaction, compact, partition_sizes
@@ -20,13 +20,13 @@ from shoplake.orders.daily import DailyRun, Retry
 from shoplake.orders.erasure import RawErasure, erase_deleted_customers, erase_from_extracts
 from shoplake.orders.extract import extract_days, read_extracts
 from shoplake.orders.lines import HEADER_LINE
-from shoplake.orders.migration import migrate_bronze
-from shoplake.orders.silver import build_silver, read_facts, read_star
+from shoplake.orders.migration import migrate_bronze, read_as_found, stored_layouts
+from shoplake.orders.silver import DIMENSIONS, build_silver, read_facts, read_facts_dated, read_star
 from shoplake.quality.layers import audit_layers
 from shoplake.schemas import BRONZE_ROWS, EXTRACT
 from shoplake.session import temporary_settings
 from shoplake.sources.catalog import Database
-from shoplake.sources.partitioned import PartitionedDataset
+from shoplake.sources.partitioned import MonthDataset, PartitionedDataset
 from tests.support import (
     Stopped,
     bag,
@@ -157,6 +157,52 @@ def test_a_value_that_does_not_fit_keeps_its_partition_as_it_was(lake):
     assert all(file.exists() for file in kept) and bag(read_bronze(lake, [THREE])) == bag([bronze_row(1, THREE)])
 
 
+def test_looking_for_misfits_reads_only_converted_columns_and_parses_no_paths(lake):
+    store_inferred(lake, ONE, qty=2.0)
+    plan = plan_text(read_as_found(lake, stored_layouts(lake)).select("extract_day", "misfit"))
+    assert "ReadSchema: struct<order_date:string,qty:double>" in plan and "file_path" not in plan
+
+
+def test_a_migration_lists_days_and_late_facts_without_further_scans_of_bronze(lake, monkeypatch):
+    def watched(function, place):
+        def call(*arguments):
+            scans.append(any("/bronze/" in file for file in arguments[place].inputFiles()))
+            return function(*arguments)
+
+        return call
+
+    scans = []
+    store_inferred(lake, TWO, order_date=ONE.isoformat())
+    monkeypatch.setattr(migration, "days_in", watched(migration.days_in, 0))
+    monkeypatch.setattr(MonthDataset, "replace_all", watched(MonthDataset.replace_all, 1))
+
+    migrate_bronze(lake)
+
+    assert sum(scans) == len(DIMENSIONS)
+    assert bag(read_facts_dated(lake, [ONE]).select("order_date", "extract_day")) == bag([(ONE, TWO)])
+
+
+def test_a_migration_keeps_repeats_and_nulls_and_retypes_an_empty_partition(lake):
+    repeated = store_inferred(lake, ONE, customer_id=None, order_date=None, customer_name="", year="unrelated")
+    pq.write_table(pq.ParquetFile(repeated).read().take([0, 0]), repeated)
+    empty = store_inferred(lake, TWO)
+    pq.write_table(pq.ParquetFile(empty).read().slice(0, 0), empty)
+
+    assert migrate_bronze(lake) == [ONE, TWO]
+
+    assert bag(read_bronze(lake)) == bag([bronze_row(1, ONE, customer_id=None, order_date=None, customer_name="")] * 2)
+    assert bag(read_facts(lake).select("customer_id", "extract_day")) == bag([(None, ONE)] * 2)
+    assert not any(files.is_legacy for files in stored_layouts(lake))
+
+
+@pytest.mark.parametrize(("folder", "days"), [("2025/8/2", [ONE, TWO]), ("year=2025/month=08/day=01/old", [ONE])])
+def test_a_tree_as_found_includes_bare_day_folders_but_no_subfolders(lake, folder, days):
+    other = local(lake.bronze.path) / folder
+    other.mkdir(parents=True)
+    shutil.copy(store_inferred(lake, ONE), other)
+    assert bag(read_as_found(lake, stored_layouts(lake)).select("extract_day")) == bag(zip(days))
+
+
 def test_applying_the_same_lines_again_writes_nothing(spark, lake):
     facts = current_facts(lake)
     rebuild_from_history(facts, table(spark, BRONZE_ROWS, [bronze_row(1, ONE), bronze_row(1, ONE), bronze_row(2, ONE)]))
