@@ -143,6 +143,25 @@ def test_a_raw_file_is_loaded_into_the_partition_asked_for(lake, sealed):
     assert bag(lake.quarantine.read().select("line", "reason")) == bag(zip(bad, ["bad_value", "field_count"]))
 
 
+def test_many_small_raw_files_become_one_bronze_file_a_day(spark, lake):
+    names = [f"{number}.csv" for number in range(2 * spark.sparkContext.defaultParallelism)]
+    order = order_line(1, ONE, customer_name=None, qty=None)
+    # The damaged lines are made up for the test.
+    bad = ["", order_line(2, ONE, customer_id=None)]
+    for day in (ONE, TWO):
+        deliver_file(lake, day, "", "empty.csv")
+        for name in names:
+            deliver_file(lake, day, "\n".join([HEADER_LINE, order, *bad, order]), name)
+
+    loads = load_raw_days(lake, [ONE, TWO])
+
+    assert loads == [DayLoad(day, 2 * len(names), 2 * len(names), loaded=True) for day in (ONE, TWO)]
+    stored = lake.bronze.read_days([TWO], annotated=True).select("source_file", "line_no", "customer_name", "qty")
+    assert bag(stored) == bag((name, line_no, None, None) for name in names for line_no in (2, 5))
+    assert bag(lake.quarantine.read_days([TWO]).select("line")) == bag(zip(bad * len(names)))
+    assert len(data_files(lake.bronze.path)) == 2
+
+
 def test_an_unclosed_quote_does_not_swallow_the_orders_after_it(lake):
     # The damaged lines are made up for the test.
     cut_off, stray = '1,2025-08-01,1,"cut off, mid', order_line(4, ONE, customer_name='B"o')
